@@ -1,0 +1,43 @@
+"""Feature vectors from sensor readings that may be missing."""
+
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.numbers import finite
+from skyledger.functions.times import to_utc
+
+SEED = 7
+
+
+def with_features(rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    """Add ``features``: each input, with 0 for a missing or non-finite one, and whether it is missing."""
+    columns = {}
+    for name, value in inputs.items():
+        known = finite(value.cast("double"))
+        columns[f"_value_{name}"] = F.coalesce(known, F.lit(0.0))
+        columns[f"_missing_{name}"] = known.isNull().cast("double")
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+    return assembler.transform(rows.withColumns(columns)).drop(*columns)
+
+
+def readings(*names: str) -> dict[str, Column]:
+    """Columns as inputs for :func:`with_features`."""
+    return {name: F.col(name) for name in names}
+
+
+def is_before(epoch_seconds: Column, cut: datetime) -> Column:
+    """Whether a time lies before the cut that separates training data from the rest."""
+    return epoch_seconds < int(to_utc(cut).replace(tzinfo=UTC).timestamp())
+
+
+def or_prior(examples: DataFrame, label: float) -> DataFrame:
+    """The examples, or if there are none a single one without readings, so that a model can be fitted."""
+    if not examples.isEmpty():
+        return examples
+    return examples.sparkSession.range(1).select(F.lit(label).alias("label")).unionByName(
+        examples.limit(0), allowMissingColumns=True
+    )
