@@ -1,6 +1,8 @@
 """General helpers for building expressions."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,17 @@ def first_true(conditions: Mapping[str, Column], otherwise: str | None = None) -
     return chain.otherwise(otherwise)
 
 
+def null_if_any(value: Column, *markers: object) -> Column:
+    """``value``, or null if it equals one of ``markers``. Unlike ``when``, this computes it once."""
+    return reduce(F.nullif, map(F.lit, markers), value)
+
+
+def number_table(values: Sequence) -> Column:
+    """A list of finite numbers, or of such lists, as one literal. ``lit`` would send them one by one."""
+    nested = bool(values) and isinstance(values[0], Sequence)
+    return F.from_json(F.lit(json.dumps(values)), "array<array<double>>" if nested else "array<double>")
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a one-row generator, for use in ``select`` or ``withColumn``.
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType
 
-from skyledger.functions.columns import ColumnOrName, first_true
-from skyledger.functions.numbers import finite
+from skyledger.functions.columns import ColumnOrName, first_true, null_if_any
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -79,18 +78,26 @@ def to_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def _numeric(value: Column, kind: DataType | str, from_text: Column) -> Column:
+    """A JSON number cast directly, which is the common case, and a JSON string by ``from_text``."""
+    held = F.schema_of_variant(value)
+    return F.when(held == "STRING", from_text).when(held != "BOOLEAN", value.try_cast(kind))
+
+
 def to_number(value: Column) -> Column:
     """A finite number, quoted or not; null for anything else."""
     text = to_text(value)
-    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    number = _numeric(value, "double", F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    return null_if_any(number, float("inf"), float("-inf"))
 
 
 def to_integer(value: Column, kind: DataType | str = "long") -> Column:
     """A number, quoted or not, without its fraction; null for anything else or if out of range."""
     text = to_text(value)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(kind)).when(
+    from_text = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(kind)).when(
         text.rlike(_NUMBER), text.try_cast("double").try_cast(kind)
     )
+    return _numeric(value, kind, from_text)
 
 
 def to_flag(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.columns import ColumnOrName, null_if_any
 
 # Unicode white space at either end. The look-behind keeps long inner runs from being rescanned.
 _PADDING = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
@@ -13,16 +13,21 @@ MISSING_MARKERS = ("", "None")
 
 
 def strip(text: ColumnOrName) -> Column:
-    """``text`` without the white space around it; ``trim`` alone would remove only spaces."""
-    return F.regexp_replace(text, _PADDING, "")
+    """``text`` without the white space around it.
+
+    ``trim`` removes only spaces, but is much faster than a pattern. It is enough whenever what it
+    leaves begins and ends with a visible ASCII character.
+    """
+    trimmed = F.trim(text)
+    is_bare = trimmed.between("!", "~") & F.substring(trimmed, -1, 1).between("!", "~")
+    return F.when(is_bare, trimmed).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def normalize_text(text: ColumnOrName) -> Column:
     """Stripped text with its case kept, or null if it only marks a missing value."""
-    stripped = strip(text)
-    return F.when(~stripped.isin(*MISSING_MARKERS), stripped)
+    return null_if_any(strip(text), *MISSING_MARKERS)
 
 
 def search_term(text: ColumnOrName) -> Column:
     """What a user typed, stripped and in lower case; null if that leaves nothing."""
-    return F.nullif(F.lower(strip(text)), F.lit(""))
+    return null_if_any(F.lower(strip(text)), "")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.functions.columns import number_table
 from skyledger.functions.numbers import is_finite
 from skyledger.models.features import SEED
 from skyledger.operators import tracks
@@ -19,24 +20,26 @@ PHASE_MEASURES = ("velocity", "baro_altitude", "vertical_rate")
 
 WAYPOINTS = 5
 
+_MAX_FITS = 4
 
-def _fit_centres(points: DataFrame, clusters: int, attempts: int) -> KMeansModel:
-    """The best of several fits to weighted points: the one with most clusters in use, then least cost."""
 
-    def fit(attempt: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=clusters, weightCol="weight", initSteps=3, tol=1e-2, seed=SEED + attempt).fit(points)
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
+def _fit_centres(points: DataFrame, clusters: int) -> KMeansModel:
+    """Fit k-means to weighted points, starting afresh if a cluster ends up without any."""
+    for attempt in range(_MAX_FITS):
+        kmeans = KMeans(k=clusters, weightCol="weight", initSteps=2 + attempt, tol=1e-2, seed=SEED + attempt)
+        model = kmeans.fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model
 
-    return min(map(fit, range(attempts)), key=lambda outcome: outcome[:2])[2]
 
-
-def _with_cluster(points: DataFrame, coordinates: Column, clusters: int, attempts: int = 1) -> DataFrame:
+def _with_cluster(points: DataFrame, coordinates: Column, clusters: int) -> DataFrame:
     """Add each point's ``centre``, as an array. No more points than clusters are their own centres."""
     if points.limit(clusters + 1).count() <= clusters:
         return points.withColumn("centre", coordinates)
     vectors = points.withColumn("features", array_to_vector(coordinates))
-    model = _fit_centres(vectors, clusters, attempts)
-    centres = F.from_json(F.lit(str([centre.tolist() for centre in model.clusterCenters()])), "array<array<double>>")
+    model = _fit_centres(vectors, clusters)
+    centres = number_table([centre.tolist() for centre in model.clusterCenters()])
     return model.transform(vectors).withColumn("centre", F.get(centres, "prediction")).drop("features", "prediction")
 
 
@@ -46,7 +49,7 @@ def _numbered(clusters: DataFrame, name: str, order: Sequence[Column | str]) ->
     return clusters.select(number.alias(name), "*").drop("centre")
 
 
-def flight_phases(reports: DataFrame, clusters: int = 5, attempts: int = 2) -> DataFrame:
+def flight_phases(reports: DataFrame, clusters: int = 5) -> DataFrame:
     """The typical regimes of airborne reports, such as climb, cruise and descent, and their sizes.
 
     Speed, altitude and climb rate are each scaled by their standard deviation. Equal readings are
@@ -60,7 +63,7 @@ def flight_phases(reports: DataFrame, clusters: int = 5, attempts: int = 2) -> D
     points = SavedCopy(airborne.groupBy(*PHASE_MEASURES).agg(F.count("*").alias("weight"))).rows
     scaled = F.array(*(F.col(name) / scale for name, scale in scales.items()))
     centres = (
-        _with_cluster(points, scaled, clusters, attempts)
+        _with_cluster(points, scaled, clusters)
         .groupBy("centre")
         .agg(
             *((F.col("centre")[axis] * scale).alias(name) for axis, (name, scale) in enumerate(scales.items())),

@@ -8,74 +8,99 @@ share is 1 for the usual reading, and tiny for an airliner that claims to be par
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once, number_table
 from skyledger.functions.numbers import finite
 from skyledger.operators import cleaning
 
-_MISSING = -99
-_LAST_BIN = 16
+# Readings fall into bins 0 to 31, with zero at the start of bin 16; one more bin is for missing ones.
+_MISSING = 32
+_BINS = _MISSING + 1
 
 # The rarity of a combination that never occurred while learning.
 _UNSEEN = 1e-9
 
+# For each sensor under suspicion: the binned reading that gives the context, and its own.
+RELATIONS = {
+    "on_ground": ("speed", "flag"),
+    "velocity": ("level", "speed"),
+    "vertical_rate": ("level", "climb"),
+    "altimeters": ("flag", "disagreement"),
+    "altitude": ("flag", "level"),
+}
+
 
 def _bin(value: Column, width: float) -> Column:
-    """The bin of a reading. Extremes share the outermost bins, so there are at most 34 in all."""
-    clamped = F.least(F.greatest(value / width, F.lit(-_LAST_BIN)), F.lit(_LAST_BIN))
-    return F.when(value.isNull(), _MISSING).otherwise(F.floor(clamped)).cast("int")
+    clamped = F.least(F.greatest(value / width + _MISSING / 2, F.lit(0)), F.lit(_MISSING - 1))
+    return F.when(value.isNull(), _MISSING).otherwise(clamped.cast("int"))
 
 
-def _relations() -> dict[str, tuple[Column, Column]]:
-    """For each sensor under suspicion, the bin of its context and the bin of its own reading."""
-    speed, barometric, geometric = finite("velocity"), finite("baro_altitude"), finite("geo_altitude")
-    level = _bin(F.coalesce(geometric, barometric), 1500)
-    return {
-        "on_ground": (_bin(speed, 30), _bin(F.col("on_ground").cast("double"), 1)),
-        "velocity": (level, _bin(speed, 30)),
-        "vertical_rate": (level, _bin(finite("vertical_rate") + 2.5, 5)),
-        "baro_altitude": (_bin(geometric, 4000), _bin(barometric - geometric + 500, 1000)),
-        "altitude": (F.lit(0), level),
-    }
+def _with_bins(reports: DataFrame) -> DataFrame:
+    barometric, geometric = finite("baro_altitude"), finite("geo_altitude")
+    bins = F.struct(
+        _bin(F.col("on_ground").cast("int"), 1).alias("flag"),
+        _bin(finite("velocity"), 30).alias("speed"),
+        _bin(F.coalesce(geometric, barometric) + 500, 1500).alias("level"),
+        _bin(finite("vertical_rate") + 2.5, 5).alias("climb"),
+        _bin(barometric - geometric + 1000, 2000).alias("disagreement"),
+    )
+    return cleaning.with_drop_reason(cleaning.normalize_reports(reports.withColumn("bins", evaluated_once(bins))))
 
 
 def learn_normal_readings(reports: DataFrame) -> DataFrame:
-    """The ``rarity`` of every ``reading`` of a ``suspect`` sensor in each ``context``; at most 34² rows each."""
+    """The ``rarity`` of every ``reading`` of a ``suspect`` sensor in each ``context``.
+
+    Reports that cleaning would drop are not normal, and are not learned from.
+    """
+    bins = F.col("bins")
     observations = (
-        F.struct(F.lit(suspect).alias("suspect"), context.alias("context"), reading.alias("reading"))
-        for suspect, (context, reading) in _relations().items()
+        F.struct(F.lit(suspect).alias("suspect"), bins[context].alias("context"), bins[reading].alias("reading"))
+        for suspect, (context, reading) in RELATIONS.items()
     )
     counts = (
-        reports.select(F.inline(F.array(*observations)))
+        _with_bins(reports)
+        .where(F.col("drop_reason").isNull())
+        .groupBy(bins)
+        .count()
+        .select(F.inline(F.array(*observations)), "count")
         .where(F.col("reading") != _MISSING)
         .groupBy("suspect", "context", "reading")
-        .count()
+        .agg(F.sum("count").alias("reports"))
     )
     context = Window.partitionBy("suspect", "context")
-    return counts.withColumn("rarity", F.sum("count").over(context.orderBy("count")) / F.sum("count").over(context))
+    at_most_as_common = F.sum("reports").over(context.orderBy("reports"))
+    return counts.withColumn("rarity", at_most_as_common / F.sum("reports").over(context))
+
+
+def _rarity_tables(profile: DataFrame) -> dict[str, Column]:
+    """The profile as literal tables. The fixed bins bound it to 33 x 32 rows per suspect."""
+    tables = {suspect: [[_UNSEEN] * _MISSING + [1.0] for _ in range(_BINS)] for suspect in RELATIONS}
+    for row in profile.collect():
+        tables[row.suspect][row.context][row.reading] = row.rarity
+    return {suspect: number_table(table) for suspect, table in tables.items()}
 
 
-def score_faults(reports: DataFrame, profile: DataFrame, max_rarity: float = 0.005) -> DataFrame:
+def score_faults(reports: DataFrame, profile: DataFrame, max_rarity: float = 0.01) -> DataFrame:
     """Score reports against a learned ``profile``, without a shuffle. A missing reading is no fault.
 
-    Adds ``fault_score`` (minus the decimal logarithm of the least rarity), ``is_fault``, the
-    ``suspect`` sensor of a fault, and ``passes_limits``: whether the fixed rules would keep the report.
+    Gives each report's ``fault_score`` (minus the decimal logarithm of its least rarity),
+    ``is_fault``, the ``suspect`` sensor of a fault, and whether it ``passes_limits`` of cleaning.
     """
-    relations = _relations()
-    screened = cleaning.with_drop_reason(cleaning.normalize_reports(reports.withColumn("raw", F.struct("*"))))
-    scored = screened.select("raw.*", "drop_reason")
-    findings = []
-    for suspect, (context, reading) in relations.items():
-        names = [f"{suspect}_{part}" for part in ("context", "reading", "rarity")]
-        histogram = profile.where(F.col("suspect") == suspect).select("context", "reading", "rarity").toDF(*names)
-        # The clamped bins bound a histogram to 34 * 34 rows, so it is safe to broadcast.
-        scored = scored.join(F.broadcast(histogram), [context == F.col(names[0]), reading == F.col(names[1])], "left")
-        rarity = F.when(reading == _MISSING, 1.0).otherwise(F.coalesce(names[2], F.lit(_UNSEEN)))
-        findings.append(F.struct(rarity.alias("rarity"), F.lit(suspect).alias("suspect")))
-
+    bins, tables = F.col("bins"), _rarity_tables(profile)
+    findings = (
+        F.struct(tables[suspect][bins[context]][bins[reading]].alias("rarity"), F.lit(suspect).alias("suspect"))
+        for suspect, (context, reading) in RELATIONS.items()
+    )
     is_fault = F.col("worst.rarity") < max_rarity
-    return scored.withColumn("worst", F.least(*findings)).select(
-        *reports.columns,
-        F.log10(1 / F.col("worst.rarity")).alias("fault_score"),
-        F.when(is_fault, F.col("worst.suspect")).alias("suspect"),
-        is_fault.alias("is_fault"),
-        F.col("drop_reason").isNull().alias("passes_limits"),
+    return (
+        _with_bins(reports)
+        .withColumn("worst", evaluated_once(F.least(*findings)))
+        .select(
+            "snapshot_id",
+            "pos",
+            "icao24",
+            F.log10(1 / F.col("worst.rarity")).alias("fault_score"),
+            is_fault.alias("is_fault"),
+            F.when(is_fault, F.col("worst.suspect")).alias("suspect"),
+            F.col("drop_reason").isNull().alias("passes_limits"),
+        )
     )

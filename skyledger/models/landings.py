@@ -22,7 +22,7 @@ def airborne_situations(reports: DataFrame) -> DataFrame:
     fixes = tracks.fixes(reports, "on_ground", "baro_altitude", "velocity", "vertical_rate")
     now, following = F.struct("time_position"), F.col("next")
     return (
-        tracks.along_tracks(fixes.drop("latitude", "longitude"), latest={"last_ground": F.col("on_ground")})
+        tracks.along_tracks(fixes.drop("latitude", "longitude"), latest={"last_ground": tracks.is_on_ground})
         .where(~F.col("on_ground"))
         .select(
             "icao24",

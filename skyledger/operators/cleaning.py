@@ -164,15 +164,14 @@ def screen_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     state = F.col("state")
     velocity, altitude = (payloads.entry(state, name) for name in ("velocity", "baro_altitude"))
     typed = {name: payloads.typed_entry(state, name) for name in (*schemas.SILVER_COLUMNS, "last_contact")}
-    reports = _newest_states(payloads.check_payloads(snapshots)).withColumns(
-        {
-            **typed,
-            "callsign": normalize_text(typed["callsign"]),
-            "origin_country": normalize_text(typed["origin_country"]),
-            "on_ground": json_values.is_truthy(payloads.entry(state, "on_ground")),
-            # Judged before conversion: a sensor that sends junk is faulty, but it is not silent.
-            "has_signal": json_values.is_present(velocity) | json_values.is_present(altitude),
-        }
+    typed["on_ground"] = json_values.is_truthy(payloads.entry(state, "on_ground"))
+    # Judged before conversion: a sensor that sends junk is faulty, but it is not silent.
+    has_signal = json_values.is_present(velocity) | json_values.is_present(altitude)
+    reports = (
+        _newest_states(payloads.check_payloads(snapshots))
+        .withColumns(typed)
+        .withColumn("has_signal", evaluated_once(has_signal))
+        .withColumns({name: normalize_text(name) for name in ("callsign", "origin_country")})
     )
     verdict = F.col("verdict")
     reason = F.when(verdict != payloads.ACCEPTED, verdict).otherwise(F.col("drop_reason"))

@@ -8,7 +8,7 @@ carries neighbours and totals across the cuts. The result equals that of the pla
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
@@ -16,6 +16,9 @@ CHUNK = "_chunk"
 Step = Callable[[Column, Column], Column]
 """What a row adds to a total, given the previous row (null for a key's first) and the row itself."""
 
+Condition = Callable[[Column], Column]
+"""A test of one row."""
+
 _CHUNKS_PER_TASK = 4
 
 
@@ -44,7 +47,7 @@ def scan_in_order(
     key: Sequence[str],
     order: str,
     totals: Mapping[str, Step] | None = None,
-    latest: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Condition] | None = None,
 ) -> DataFrame:
     """Give each row its place among the rows of its key, in which ``order`` must be unique.
 
@@ -57,39 +60,35 @@ def scan_in_order(
     - one for each of ``latest``: the nearest earlier row for which its condition is true.
     """
     totals, latest = totals or {}, latest or {}
-    fields = [name for name in chunked.columns if name not in (*key, CHUNK)]
     row, previous = F.col("_row"), F.col("previous")
+    in_chunk = Window.partitionBy(*key, CHUNK).orderBy("_order")
+
+    def step_in_chunk(step: Step) -> Column:
+        return F.when(previous.isNotNull(), step(previous, row)).otherwise(0)
 
-    in_chunk = Window.partitionBy(*key, CHUNK).orderBy(F.col("_order"))
-    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    local = (
+    # Packed into one column, which sorts by ``order``, the rows take a single shuffle that both
+    # the windows and the summaries read.
+    others = [name for name in chunked.columns if name not in (*key, CHUNK, order)]
+    linked = (
         chunked.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-        .select(
-            *key,
-            CHUNK,
-            F.col(order).alias("_order"),
-            F.struct(*fields).alias("_row"),
-            *(condition.alias(f"_is_{name}") for name, condition in latest.items()),
-        )
-        .withColumns(
-            {
-                "previous": F.lag(row).over(in_chunk),
-                "next": F.lead(row).over(in_chunk),
-                "first": F.first(row).over(so_far),
-                **{name: F.last(F.when(F.col(f"_is_{name}"), row), True).over(earlier) for name in latest},
-            }
-        )
-        .select(
-            "*",
-            *(
-                F.sum(F.when(previous.isNotNull(), step(previous, row)).otherwise(0)).over(so_far).alias(name)
-                for name, step in totals.items()
-            ),
-        )
+        .select(*key, CHUNK, F.struct(order, *others).alias("_row"))
+        .repartition(*key, CHUNK)
+        .withColumn("_order", row[order])
+        .withColumns({"previous": F.lag(row).over(in_chunk), "next": F.lead(row).over(in_chunk)})
     )
-
-    carried = _carry_across_chunks(local.where(F.col("next").isNull()), key, totals, latest)
+    summaries = linked.groupBy(*key, CHUNK).agg(
+        F.min(row).alias("_first"),
+        F.max(row).alias("_last"),
+        *(F.sum(step_in_chunk(step)).alias(name) for name, step in totals.items()),
+        *(F.max(F.when(matches(row), row)).alias(name) for name, matches in latest.items()),
+    )
+    local = linked.select(
+        "*",
+        *(F.sum(step_in_chunk(step)).over(_so_far(in_chunk)).alias(name) for name, step in totals.items()),
+        *(F.max(F.when(matches(row), row)).over(_earlier(in_chunk)).alias(name) for name, matches in latest.items()),
+    )
+    # The rows are in place and sorted already, so a merge join moves only the summaries.
+    carried = _carry_across_chunks(summaries, key, totals, latest).hint("merge")
     return local.join(carried, [*key, CHUNK]).select(
         *key,
         "_row.*",
@@ -101,34 +100,36 @@ def scan_in_order(
     )
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _carry_across_chunks(
-    ends: DataFrame, key: Sequence[str], totals: Mapping[str, Step], latest: Mapping[str, Column]
+    summaries: DataFrame, key: Sequence[str], totals: Mapping[str, Step], latest: Mapping[str, Condition]
 ) -> DataFrame:
-    """What each chunk needs from the others, worked out from the last row of every chunk."""
+    """What each chunk needs to know of the other chunks of its key."""
     chunks = Window.partitionBy(*key).orderBy(CHUNK)
-    so_far = chunks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
 
     def total_at_first_row(name: str, step: Step) -> Column:
-        entering = F.coalesce(step(F.col("_carried_previous"), F.col("first")), F.lit(0))
-        return F.sum(F.col(f"_before_{name}") + entering).over(so_far)
-
-    def latest_before(name: str) -> Column:
-        in_chunk = F.when(F.col(f"_is_{name}"), F.col("_row")).otherwise(F.col(name))
-        return F.last(in_chunk, True).over(earlier)
+        entering = F.coalesce(step(F.col("_carried_previous"), F.col("_first")), F.lit(0))
+        return F.sum(F.col(f"_before_{name}") + entering).over(_so_far(chunks))
 
-    return ends.select(
+    return summaries.select(
         "*",
-        F.lag("_row").over(chunks).alias("_carried_previous"),
+        F.lag("_last").over(chunks).alias("_carried_previous"),
         *(F.lag(name, default=0).over(chunks).alias(f"_before_{name}") for name in totals),
     ).select(
         *key,
         CHUNK,
         "_carried_previous",
-        F.lead("first").over(chunks).alias("_carried_next"),
-        F.first("first").over(so_far).alias("_carried_first"),
+        F.lead("_first").over(chunks).alias("_carried_next"),
+        F.first("_first").over(_so_far(chunks)).alias("_carried_first"),
         *(total_at_first_row(name, step).alias(f"_carried_{name}") for name, step in totals.items()),
-        *(latest_before(name).alias(f"_carried_{name}") for name in latest),
+        *(F.max(name).over(_earlier(chunks)).alias(f"_carried_{name}") for name in latest),
     )
 
 

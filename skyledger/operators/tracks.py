@@ -15,7 +15,7 @@ from skyledger.functions.times import DAY_SECONDS, WINDOW_SECONDS, exceeds_by
 from skyledger.operators.aircraft import POSITION_KEY
 from skyledger.operators.cleaning import MAX_VELOCITY
 from skyledger.operators.grouping import first_per_key
-from skyledger.operators.sequences import Step, chunk_by_width, each_row, scan_in_order
+from skyledger.operators.sequences import Condition, Step, chunk_by_width, each_row, scan_in_order
 
 # Two and a half poll intervals: one missed poll does not break a track, but two do.
 MAX_GAP_SECONDS = 4500
@@ -33,13 +33,18 @@ def fixes(reports: DataFrame, *extra: str) -> DataFrame:
 
 
 def along_tracks(
-    track_fixes: DataFrame, totals: Mapping[str, Step] | None = None, latest: Mapping[str, Column] | None = None
+    track_fixes: DataFrame, totals: Mapping[str, Step] | None = None, latest: Mapping[str, Condition] | None = None
 ) -> DataFrame:
     """:func:`scan_in_order` over each aircraft's fixes, a day (at most 86,400 fixes) at a time."""
     days = chunk_by_width(track_fixes, "time_position", DAY_SECONDS)
     return scan_in_order(days, ["icao24"], "time_position", totals, latest)
 
 
+def is_on_ground(fix: Column) -> Column:
+    """Whether a fix was reported from the surface."""
+    return fix["on_ground"]
+
+
 def this_fix() -> Column:
     """A row's own time and position, in the form of its ``previous`` and ``next``."""
     return F.struct("time_position", "latitude", "longitude")
@@ -149,7 +154,7 @@ def route_counts(reports: DataFrame, max_seconds: int = DAY_SECONDS) -> DataFram
     origin, destination = geo.grid_cell(departure), geo.grid_cell(geo.point())
     touches_down = F.col("on_ground") & ~F.col("previous.on_ground")
     return (
-        along_tracks(flagged, latest={"departure": F.col("on_ground")})
+        along_tracks(flagged, latest={"departure": is_on_ground})
         .where(touches_down & follows_within(departure, this_fix(), max_seconds) & (origin != destination))
         .groupBy(
             origin["lat_cell"].alias("from_lat"),

@@ -1,6 +1,5 @@
 """Building the stored silver and gold layers, with the gate between them."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,19 +13,29 @@ from skyledger.sources.datasets import spread
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table, save_result
 
-logger = logging.getLogger(__name__)
-
 
 def replace_snapshots(layer: Table, rows: DataFrame, snapshots: DataFrame, span: Span = EVERYTHING) -> None:
     """Make ``rows`` all that the layer holds of ``snapshots``, which lie in ``span``.
 
-    New snapshots are simply appended. Partitions are rewritten only where an earlier run, finished
-    or not, left rows of these snapshots.
+    New snapshots are simply appended. Stored rows are copied only where an earlier run, finished
+    or not, left some of these snapshots among others that must stay.
     """
-    if layer.exists():
-        layer.recover()
-        stored = span.read(layer).select(*layer.partition_by, "snapshot_id").distinct()
-        layer.delete(stored.join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+    if not layer.exists():
+        layer.append(rows)
+        return
+    layer.recover()
+    [partition] = layer.partition_by
+    stored = Span(dates=span.dates).read(layer).select(partition, "snapshot_id").distinct()
+    redone = snapshots.select("snapshot_id", F.lit(True).alias("is_outdated")).distinct()
+    marked = stored.join(redone, "snapshot_id", "left")
+    outdated, staying = marked.agg(
+        F.collect_set(F.when(F.col("is_outdated"), F.col(partition))), F.count_if(F.col("is_outdated").isNull())
+    ).first()
+    if not staying:
+        layer.overwrite(rows, outdated)
+        return
+    if outdated:
+        layer.delete(marked.where("is_outdated").drop("is_outdated"))
     layer.append(rows)
 
 

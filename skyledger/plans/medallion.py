@@ -120,12 +120,17 @@ class MedallionRun:
             logger.exception("the failure callback itself failed")
 
 
+def new_run_id(as_of: datetime) -> str:
+    """An id that no other run has, and that sorts by time."""
+    return f"{as_of:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def run_medallion(
     snapshots: DataFrame, output: str, as_of: datetime, settings: Settings = DEFAULT_SETTINGS
 ) -> Lake:
     """Take bronze ``snapshots`` through every stage into the lake at ``output``, and return the lake."""
     lake = Lake(snapshots.sparkSession, output)
-    MedallionRun(lake, f"{as_of:%Y%m%d%H%M%S}-{uuid.uuid4().hex}", as_of, snapshots, settings).run()
+    MedallionRun(lake, new_run_id(as_of), as_of, snapshots, settings).run()
     return lake
 
 

@@ -97,5 +97,4 @@ def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which readings go together, and score every report by its rarest combination."""
     reports = _archive(spark, data_dir)
     profile = save_result(faults.learn_normal_readings(reports), new_folder(spark, "fault-model"))
-    scored = faults.score_faults(reports, profile)
-    return scored.select("snapshot_id", "pos", "icao24", "fault_score", "suspect", "is_fault", "passes_limits")
+    return faults.score_faults(reports, profile)

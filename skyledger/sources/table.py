@@ -75,8 +75,7 @@ class Table:
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
         """The rows of some partitions, without listing the others. Absent ones have no rows."""
-        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in partitions)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        present = [folder for folder in map(self._folder, partitions) if files.exists(self.spark, folder)]
         if not present:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -105,9 +104,9 @@ class Table:
             stored = self.read_partitions(partitions).where(F.col(key[0]).between(low, high))
             self.append(rows.join(stored, list(key), "left_anti"))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave all others alone."""
-        self._write(self._arrange(rows), "overwrite")
+    def overwrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and ``partitions`` even if no row does."""
+        self._swap(self._arrange(rows), partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> dict:
         """Insert rows, or replace those stored under their key; return :meth:`partition_sizes`.
@@ -162,9 +161,9 @@ class Table:
     def truncate(self, *partition: object) -> None:
         """Leave no rows in one partition, given by its values. Dynamic overwrite cannot do that."""
         self.create()
-        fixed = dict(zip(self.partition_by, partition))
-        if not files.exists(self.spark, "/".join([self.path, *(f"{k}={v}" for k, v in fixed.items())])):
+        if not files.exists(self.spark, self._folder(*partition)):
             return
+        fixed = dict(zip(self.partition_by, partition))
         view = f"table_{uuid.uuid4().hex}"
         self._reader().option("partitionOverwriteMode", "static").load(self.path).createTempView(view)
         spec = ", ".join(f"{name} = '{value}'" for name, value in fixed.items())
@@ -175,14 +174,20 @@ class Table:
             self.spark.catalog.dropTempView(view)
 
     def _publish(self, folder: str, partitions: Sequence[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(folder)
-        self._write(rows, "overwrite")
-        filled = set(map(str, self.partition_sizes(rows)))
-        for partition in partitions:
-            if partition not in filled:
-                self.truncate(partition)
+        self._swap(self.spark.read.schema(self.schema).parquet(folder), partitions)
         files.write_text(self.spark, f"{folder}/{_PUBLISHED}", "")
 
+    def _swap(self, rows: DataFrame, partitions: Collection) -> None:
+        """Overwrite, and then empty those of ``partitions`` that still have their old files."""
+        before = {value: files.children(self.spark, self._folder(value)) for value in partitions}
+        self._write(rows, "overwrite")
+        for value, old_files in before.items():
+            if old_files and files.children(self.spark, self._folder(value)) == old_files:
+                self.truncate(value)
+
+    def _folder(self, *partition: object) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, partition))])
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).schema(self.schema).options(**self.options)
 
