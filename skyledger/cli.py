@@ -104,6 +104,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data_dir, **clock), args)
 
 
+def _list_queries() -> None:
+    for name, query in available_queries().items():
+        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+
+
 def _add_clock(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--as-of", type=lambda text: to_utc(datetime.fromisoformat(text)), default=utc_now(), help="default: now"
@@ -137,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="skyledger", description="Air-traffic analytics on PySpark.")
     parser.add_argument("--master", help="for example local[*]; default: that of spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, action: Callable, summary: str, *option_groups: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
@@ -170,12 +175,17 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query over a data folder", _add_clock, _add_output)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data_dir")
+
+    commands.add_parser("list", help="describe the ready-made queries")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(arguments)
+    if args.command == "list":
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(args.master), args)

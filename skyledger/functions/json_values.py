@@ -81,7 +81,7 @@ def to_text(value: Column) -> Column:
 def _numeric(value: Column, kind: DataType | str, from_text: Column) -> Column:
     """A JSON number cast directly, which is the common case, and a JSON string by ``from_text``."""
     held = F.schema_of_variant(value)
-    return F.when(held == "STRING", from_text).when(held != "BOOLEAN", value.try_cast(kind))
+    return F.when(~held.isin("STRING", "BOOLEAN"), value.try_cast(kind)).when(held == "STRING", from_text)
 
 
 def to_number(value: Column) -> Column:

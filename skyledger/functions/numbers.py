@@ -24,6 +24,12 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """``value``, or the nearer limit if it lies outside them. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def floor_to(value: ColumnOrName, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above an integer, in integer arithmetic."""
     return F.try_subtract(value, F.pmod(value, F.lit(step)))

@@ -4,7 +4,8 @@
 session zone, which shifts the times that daylight saving skips. These helpers avoid them.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,9 +47,23 @@ def instant(moment: datetime) -> Column:
     return F.expr(instant_sql(moment))
 
 
+def to_epoch(moment: datetime) -> float:
+    """``moment`` in seconds since 1970."""
+    return to_utc(moment).replace(tzinfo=UTC).timestamp()
+
+
+def is_on_dates(day: ColumnOrName, dates: Collection[date]) -> Column:
+    """Whether a date column holds one of ``dates``."""
+    return as_column(day).isin([F.lit(str(value)).cast("date") for value in dates])
+
+
+def is_in_calendar(seconds: ColumnOrName) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999, which timestamps can hold."""
+    return as_column(seconds).between(FIRST_EPOCH, LAST_EPOCH)
+
+
 def _in_calendar(seconds: ColumnOrName) -> Column:
-    seconds = as_column(seconds)
-    return F.when(seconds.between(FIRST_EPOCH, LAST_EPOCH), seconds)
+    return F.when(is_in_calendar(seconds), as_column(seconds))
 
 
 def epoch_timestamp(seconds: ColumnOrName) -> Column:

@@ -1 +1,4 @@
 """Models learned from the report archive and the staging table."""
+
+# Every model draws from this seed, so that equal inputs give equal models.
+SEED = 7

@@ -1,16 +1,19 @@
 """Predicting which airborne aircraft will be on the ground at the next poll."""
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models.features import SEED, or_prior, readings, with_features
+from skyledger.functions.numbers import clamp
+from skyledger.functions.times import POLL_SECONDS
+from skyledger.models.trees import BinnedTree
 from skyledger.operators import tracks
 
 # A next fix that comes later than this is not from the next poll.
 HORIZON_SECONDS = 2400
 
-_INPUTS = ("baro_altitude", "velocity", "vertical_rate", "climbed", "accelerated", "since_previous", "since_ground")
+_READING_BINS = {"baro_altitude": 500, "velocity": 25, "vertical_rate": 2}
+
+LANDING_TREE = BinnedTree({**_READING_BINS, "since_ground": POLL_SECONDS}, depth=6)
 
 
 def airborne_situations(reports: DataFrame) -> DataFrame:
@@ -19,20 +22,14 @@ def airborne_situations(reports: DataFrame) -> DataFrame:
     ``landed`` is the ground flag of the fix at ``next_time``, and null if that was not in the next
     poll. Nothing else looks ahead.
     """
-    fixes = tracks.fixes(reports, "on_ground", "baro_altitude", "velocity", "vertical_rate")
     now, following = F.struct("time_position"), F.col("next")
     return (
-        tracks.along_tracks(fixes.drop("latitude", "longitude"), latest={"last_ground": tracks.is_on_ground})
+        tracks.along_tracks(reports, "on_ground", *_READING_BINS, latest={"last_ground": tracks.is_on_ground})
         .where(~F.col("on_ground"))
         .select(
             "icao24",
             "time_position",
-            "baro_altitude",
-            "velocity",
-            "vertical_rate",
-            (F.col("baro_altitude") - F.col("previous.baro_altitude")).alias("climbed"),
-            (F.col("velocity") - F.col("previous.velocity")).alias("accelerated"),
-            tracks.seconds_between(F.col("previous"), now).alias("since_previous"),
+            *_READING_BINS,
             tracks.seconds_between(F.col("last_ground"), now).alias("since_ground"),
             following["time_position"].alias("next_time"),
             F.when(tracks.follows_within(now, following, HORIZON_SECONDS), following["on_ground"]).alias("landed"),
@@ -42,14 +39,9 @@ def airborne_situations(reports: DataFrame) -> DataFrame:
 
 def train_landings(situations: DataFrame, model_path: str) -> None:
     """Learn from the situations whose outcome is known, and save the model in a new folder."""
-    examples = situations.select(*_INPUTS, F.col("landed").cast("double").alias("label")).dropna(subset="label")
-    forest = RandomForestRegressor(
-        numTrees=12, maxDepth=6, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=SEED
-    )
-    forest.fit(with_features(or_prior(examples, 0.0), readings(*_INPUTS))).save(model_path)
+    LANDING_TREE.train(situations, F.col("landed"), model_path)
 
 
 def forecast_landings(situations: DataFrame, model_path: str) -> DataFrame:
     """Add ``p_landed``, the probability of being on the ground at the next poll."""
-    model = RandomForestRegressionModel.load(model_path).setPredictionCol("p_landed")
-    return model.transform(with_features(situations, readings(*_INPUTS))).drop("features")
+    return LANDING_TREE.predict(situations, model_path, "p_landed").withColumn("p_landed", clamp("p_landed", 0, 1))

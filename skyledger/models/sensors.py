@@ -1,48 +1,36 @@
-"""Filling in a report's missing ground flag or speed from its other sensors.
+"""Filling in a report's missing ground flag or speed from its other sensors."""
 
-Both relations are sharp and not linear, with missing readings a signal of their own, which suits
-a decision tree. A tree is grown from histograms, so all training rows can be used.
-"""
-
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models.features import SEED, or_prior, readings, with_features
-from skyledger.operators.cleaning import plausible_velocity
-
-GROUND_INPUTS = ("velocity", "baro_altitude", "geo_altitude", "vertical_rate")
-VELOCITY_INPUTS = ("baro_altitude", "geo_altitude", "vertical_rate", "on_ground")
-
-
-def _train(examples: DataFrame, inputs: tuple[str, ...], depth: int, model_path: str) -> None:
-    tree = DecisionTreeRegressor(maxDepth=depth, maxBins=64, minInstancesPerNode=10, seed=SEED)
-    labelled = examples.select(*inputs, "label").where(F.col("label").isNotNull())
-    tree.fit(with_features(or_prior(labelled, 0.0), readings(*inputs))).save(model_path)
+from skyledger.functions.numbers import clamp
+from skyledger.models.trees import BinnedTree
+from skyledger.operators.cleaning import MAX_VELOCITY, plausible_velocity
 
+_HEIGHT_BINS = {"baro_altitude": 250, "geo_altitude": 250, "vertical_rate": 2}
 
-def _predict(reports: DataFrame, inputs: tuple[str, ...], model_path: str, column: str) -> DataFrame:
-    model = DecisionTreeRegressionModel.load(model_path).setPredictionCol(column)
-    return model.transform(with_features(reports, readings(*inputs))).drop("features")
+GROUND_TREE = BinnedTree({"velocity": 10, **_HEIGHT_BINS}, depth=5)
+VELOCITY_TREE = BinnedTree({"on_ground": 1, **_HEIGHT_BINS}, depth=7)
 
 
 def train_ground_state(reports: DataFrame, model_path: str) -> None:
     """Learn the ground flag from the reports that have one, and save the model in a new folder."""
-    _train(reports.withColumn("label", F.col("on_ground").cast("double")), GROUND_INPUTS, 5, model_path)
+    GROUND_TREE.train(reports, F.col("on_ground"), model_path)
 
 
 def score_ground_state(reports: DataFrame, model_path: str) -> DataFrame:
     """Add ``p_ground``, the share of similar training reports that were on the ground, and ``predicted``."""
-    scored = _predict(reports, GROUND_INPUTS, model_path, "p_ground")
-    return scored.withColumn("predicted", F.col("p_ground") >= 0.5)
+    scored = GROUND_TREE.predict(reports, model_path, "p_ground")
+    return scored.withColumns({"p_ground": clamp("p_ground", 0, 1), "predicted": F.col("p_ground") >= 0.5})
 
 
 def train_velocity(reports: DataFrame, model_path: str) -> None:
     """Learn speed from the reports that have a plausible one, and save the model in a new folder."""
-    _train(reports.withColumn("label", plausible_velocity()), VELOCITY_INPUTS, 7, model_path)
+    VELOCITY_TREE.train(reports, plausible_velocity(), model_path)
 
 
 def impute_velocity(reports: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_velocity``, and make an implausible ``velocity`` null."""
-    scored = _predict(reports, VELOCITY_INPUTS, model_path, "predicted_velocity")
-    return scored.withColumn("velocity", plausible_velocity())
+    return VELOCITY_TREE.predict(reports, model_path, "predicted_velocity").withColumns(
+        {"velocity": plausible_velocity(), "predicted_velocity": clamp("predicted_velocity", 0, MAX_VELOCITY)}
+    )

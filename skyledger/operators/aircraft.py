@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import geo
 from skyledger.functions.times import epoch_date
-from skyledger.operators.sequences import chunk_by_quantile, each_change, scan_in_order
+from skyledger.operators.sequences import OrderedScan, each_change
 
 POSITION_KEY = ("icao24", "time_position")
 
@@ -56,18 +56,15 @@ def position_history(silver: DataFrame) -> DataFrame:
     )
 
 
-def country_history(silver: DataFrame, polls: DataFrame | None = None) -> DataFrame:
+def country_history(silver: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The runs of polls in which an address reported the same country, numbered per address.
 
-    ``polls`` is any cheaper source of the snapshot ids, such as the reports before cleaning.
+    ``like`` is a cheaper place to look for hot addresses, such as the reports before cleaning.
     """
-    sightings = silver.select("icao24", "snapshot_id", "origin_country")
-    numbered = scan_in_order(
-        chunk_by_quantile(sightings, "snapshot_id", like=polls),
-        ["icao24"],
-        "snapshot_id",
-        totals={"version_no": each_change("origin_country")},
+    scan = OrderedScan(
+        ["icao24"], "snapshot_id", ["origin_country"], totals={"version_no": each_change("origin_country")}
     )
+    numbered = scan.over(silver, like)
     return numbered.groupBy("icao24", F.col("version_no").cast("int").alias("version_no"), "origin_country").agg(
         F.min("snapshot_id").alias("first_snapshot_id"),
         F.max("snapshot_id").alias("last_snapshot_id"),

@@ -74,7 +74,7 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
     """Give decoded reports their silver values, and add ``has_signal``."""
     return reports.withColumns(
         {
-            **{name: nan_to_null(name) for name in schemas.SENSOR_FIELDS},
+            **{name: nan_to_null(name) for name in schemas.SENSOR_FIELDS if name in reports.columns},
             "callsign": normalize_text("callsign"),
             "origin_country": normalize_text("origin_country"),
             "on_ground": F.coalesce("on_ground", F.lit(False)),
@@ -82,9 +82,14 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
     ).withColumn("has_signal", F.col("velocity").isNotNull() | F.col("baro_altitude").isNotNull())
 
 
+def newest_first() -> list[Column]:
+    """The order of an aircraft's reports in one poll: by latest contact, and as listed on a tie."""
+    return [F.desc_nulls_last("last_contact"), F.asc("pos")]
+
+
 def newest_reports(reports: DataFrame) -> DataFrame:
-    """Each aircraft's report with the latest contact in each poll; the first listed on a tie."""
-    return first_per_key(reports, AIRCRAFT_IN_POLL, [F.desc_nulls_last("last_contact"), "pos"])
+    """Each aircraft's newest report in each poll."""
+    return first_per_key(reports, AIRCRAFT_IN_POLL, newest_first())
 
 
 def latest_per_aircraft(reports: DataFrame) -> DataFrame:
@@ -118,10 +123,11 @@ def rejected_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
         .where(F.col("reports") > 1)
         .select(*AIRCRAFT_IN_POLL, F.col("pos").alias("newest_pos"))
     )
-    screened = with_drop_reason(normalize_reports(reports.withColumn("raw", F.struct("*"))), rules)
+    normalized = normalize_reports(reports.withColumn("raw", F.struct("*")))
+    screened = normalized.select("raw.*", first_true(rules.violations()).alias("drop_reason"))
     displaced = F.col("pos") != F.col("newest_pos")
     return (
-        join_lookup(screened.select("raw.*", "drop_reason"), contested, AIRCRAFT_IN_POLL, "left")
+        join_lookup(screened, contested, AIRCRAFT_IN_POLL, "left")
         .select(
             *reports.columns,
             F.when(displaced, "duplicate").otherwise(F.col("drop_reason")).alias("reason"),

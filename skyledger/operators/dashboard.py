@@ -1,7 +1,5 @@
 """The data behind the dashboard, from today's summary and the rolling 24-hour view."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,23 +30,23 @@ def country_index(today: DataFrame, rolling: DataFrame) -> DataFrame:
     return renamed.join(rolling, "origin_country", "full")
 
 
-def index_json(index: DataFrame) -> DataFrame:
-    """Each country's index entry as JSON that cannot close the ``<script>`` it is embedded in.
+def entry_json() -> Column:
+    """A country's index entry as JSON that cannot close the ``<script>`` it is embedded in.
 
     A view that lacks the country contributes no members; a null measure is written as null.
     """
+    today = list(TODAY_FIELDS.values())
+    rolling = ["flights_last_24h", "avg_velocity_last_24h", timestamp_text("last_loaded_at").alias("last_loaded_at")]
 
-    def entry(*members: str) -> Column:
+    def entry(members: list) -> Column:
         return F.to_json(F.create_map("origin_country", F.struct(*members)), {"ignoreNullFields": "false"})
 
     text = (
-        F.when(F.col("rank_today").isNull(), entry(*ROLLING_MEASURES))
-        .when(F.col("flights_last_24h").isNull(), entry(*TODAY_FIELDS.values()))
-        .otherwise(entry(*TODAY_FIELDS.values(), *ROLLING_MEASURES))
-    )
-    return index.withColumn("last_loaded_at", timestamp_text("last_loaded_at")).select(
-        "origin_country", F.replace(text, F.lit("</"), F.lit("<\\/")).alias("entry_json")
+        F.when(F.col("rank_today").isNull(), entry(rolling))
+        .when(F.col("flights_last_24h").isNull(), entry(today))
+        .otherwise(entry(today + rolling))
     )
+    return F.replace(text, F.lit("</"), F.lit("<\\/")).alias("entry_json")
 
 
 def headline_figures(index: DataFrame) -> DataFrame:
@@ -83,26 +81,28 @@ def country_names(index: DataFrame) -> DataFrame:
 
 
 def report(index: DataFrame) -> DataFrame:
-    """The whole dashboard as one table, with the sections kpi, today, rolling and names."""
-
-    def figure(place: int, label: str, amount: str = "NULL", moment: str = "NULL") -> str:
-        return f"struct({place} AS place, '{label}' AS label, {amount} AS amount, {moment} AS last_loaded_at)"
-
-    def section(name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.toDF(*columns).withColumn("section", F.lit(name)).to(REPORT)
-
-    figures = [
-        figure(1, "flights_today", amount="flights_today"),
-        figure(2, "countries_today", amount="countries_today"),
-        figure(3, "flights_last_24h", amount="flights_last_24h"),
-        figure(4, "last_loaded", moment="last_loaded_at"),
-    ]
-    headlines = headline_figures(index).selectExpr(f"inline(array({', '.join(figures)}))")
-    lists = [
-        section("today", top_volume_series(index), "label", "amount", "avg_velocity"),
-        section("rolling", top_rolling_activity(index), "label", "amount", "avg_velocity", "last_loaded_at"),
-        section("names", country_names(index), "label"),
-    ]
-    place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("amount"), "label"))
-    placed = reduce(DataFrame.union, lists).withColumn("place", place)
-    return section("kpi", headlines, *headlines.columns).union(placed)
+    """The whole dashboard as one table, with the sections kpi, today, rolling and names.
+
+    The rows of ``names`` carry the search index as ``entry_json``. ``index`` is read twice.
+    """
+    headlines = headline_figures(index).selectExpr(
+        "'kpi' AS section",
+        """stack(4,
+            1, 'flights_today', flights_today, NULL,
+            2, 'countries_today', countries_today, NULL,
+            3, 'flights_last_24h', flights_last_24h, NULL,
+            4, 'last_loaded', NULL, last_loaded_at
+        ) AS (place, label, amount, last_loaded_at)""",
+    )
+    listings = index.select("*", entry_json()).selectExpr(
+        "origin_country AS label",
+        """stack(3,
+            'today', total_flights_today, avg_velocity_today, NULL, NULL,
+            'rolling', flights_last_24h, avg_velocity_last_24h, last_loaded_at, NULL,
+            'names', NULL, NULL, NULL, entry_json
+        ) AS (section, amount, avg_velocity, last_loaded_at, entry_json)""",
+    )
+    place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc_nulls_last("amount"), "label"))
+    is_listed = (F.col("section") == "names") | (F.col("amount").isNotNull() & (F.col("place") <= LIST_LENGTH))
+    lists = listings.withColumn("place", place).where(is_listed)
+    return headlines.unionByName(lists, allowMissingColumns=True).select(*REPORT.names, "entry_json")

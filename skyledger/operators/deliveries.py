@@ -6,11 +6,12 @@ A load replaces a window rather than adding to it, so the last line for a window
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once
 from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.times import parse_timestamp
 from skyledger.operators.gold import has_window_key
 from skyledger.operators.grouping import first_per_key
-from skyledger.operators.sequences import chunk_by_quantile, each_change, scan_in_order
+from skyledger.operators.sequences import OrderedScan, each_change
 from skyledger.schemas import FLOAT_MEASURES, LINE_ORDER, MEASURES, WINDOW_KEY
 
 
@@ -21,7 +22,7 @@ def without_nan(windows: DataFrame) -> DataFrame:
 
 def convert_lines(lines: DataFrame) -> DataFrame:
     """Give delivered lines the staging types and a ``loadable`` flag. Copies of a line stay."""
-    typed = without_nan(lines).withColumn("window_start", parse_timestamp("window_start"))
+    typed = without_nan(lines).withColumn("window_start", evaluated_once(parse_timestamp("window_start")))
     return typed.withColumn("loadable", has_window_key())
 
 
@@ -65,13 +66,13 @@ def late_window_replace(lines: DataFrame) -> DataFrame:
 
 def window_history(lines: DataFrame) -> DataFrame:
     """Every version that a window has had, with the period in which it was the current one."""
-    per_batch = first_per_key(loadable_lines(lines), [*WINDOW_KEY, "batch_id"], [F.desc("line_no")])
-    numbered = scan_in_order(
-        chunk_by_quantile(per_batch.drop("line_no"), "batch_id", like=lines),
+    numbered = OrderedScan(
         WINDOW_KEY,
         "batch_id",
+        [*MEASURES, "produced_at"],
+        ties=[F.desc("line_no")],
         totals={"version_no": each_change(*MEASURES)},
-    )
+    ).over(loadable_lines(lines))
     superseded = each_change(*MEASURES)(F.struct(*MEASURES), F.col("next")) == 1
     opening = F.struct("batch_id", *MEASURES, F.col("produced_at").alias("valid_from"))
     return (
@@ -108,18 +109,22 @@ def reconcile(lines: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
-def merge_outcomes(conformed: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def merge_outcomes(lines: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per batch, the lines that insert, update or are rejected if all are merged in their order."""
     inserts = (
-        conformed.where("loadable")
+        loadable_lines(lines)
         .groupBy(*WINDOW_KEY)
         .agg(F.min("batch_id").alias("batch_id"))
         .join(stored_keys, list(WINDOW_KEY), "left_anti")
         .groupBy("batch_id")
         .agg(F.count("*").alias("rows_inserted"))
     )
-    sizes = conformed.groupBy("batch_id").agg(
-        F.count_if("loadable").alias("rows_merged"), F.count_if(~F.col("loadable")).alias("rows_rejected")
+    sizes = (
+        convert_lines(lines)
+        .select(*LINE_ORDER, "loadable")
+        .distinct()
+        .groupBy("batch_id")
+        .agg(F.count_if("loadable").alias("rows_merged"), F.count_if(~F.col("loadable")).alias("rows_rejected"))
     )
     return (
         sizes.join(inserts, "batch_id", "left")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
 from skyledger.functions.numbers import floor_to, median_of_sorted
-from skyledger.functions.times import DAY_SECONDS, MICROS, POLL_SECONDS, epoch_micros, epoch_timestamp, instant
+from skyledger.functions.times import MICROS, POLL_SECONDS, epoch_micros, epoch_timestamp, instant
 from skyledger.operators.payloads import count_states
-from skyledger.operators.sequences import chunk_by_quantile, chunk_by_width, each_row, scan_in_order
+from skyledger.operators.sequences import OrderedScan, each_row
 from skyledger.operators.views import is_stale
 
 _POLLS_PER_BLOCK = 1024
@@ -22,13 +22,9 @@ def poll_gaps(snapshots: DataFrame, as_of: datetime) -> DataFrame:
         for moment in (F.col("landed_at"), instant(as_of))
     )
     served = snapshots.select("feed", slot.alias("slot")).where(F.col("slot") < horizon).distinct()
-    gaps = scan_in_order(chunk_by_width(served, "slot", 30 * DAY_SECONDS), ["feed"], "slot").select(
-        "feed",
-        (F.col("slot") + POLL_SECONDS).alias("start"),
-        F.coalesce("next.slot", horizon).alias("end"),
-    )
-    start, end = F.col("start"), F.col("end")
-    return gaps.where(start < end).select(
+    polls = OrderedScan(["feed"], "slot").over(served)
+    start, end = F.col("slot") + POLL_SECONDS, F.coalesce("next.slot", horizon)
+    return polls.where(start < end).select(
         "feed",
         epoch_timestamp(start).alias("gap_start"),
         epoch_timestamp(end).alias("gap_end"),
@@ -45,12 +41,8 @@ def repeated_payloads(snapshots: DataFrame) -> DataFrame:
     digests = snapshots.select(
         "snapshot_id", "feed", "landed_at", evaluated_once(F.sha2("payload", 256)).alias("digest")
     )
-    copies = scan_in_order(
-        chunk_by_quantile(digests, "snapshot_id", like=snapshots),
-        ["feed", "digest"],
-        "snapshot_id",
-        totals={"copy_no": each_row},
-    )
+    scan = OrderedScan(["feed", "digest"], "snapshot_id", ["landed_at"], totals={"copy_no": each_row})
+    copies = scan.over(digests, like=snapshots)
     return copies.where(F.col("copy_no") > 1).select(
         "snapshot_id",
         "feed",
@@ -66,13 +58,8 @@ def volume_drops(snapshots: DataFrame, history: int = 48) -> DataFrame:
     A feed's polls are numbered and cut into blocks, and each block gets a copy of the polls just
     before it, so the sliding median never needs a whole feed in one task.
     """
-    counts = count_states(snapshots).select("snapshot_id", "feed", "state_count")
-    numbered = scan_in_order(
-        chunk_by_quantile(counts, "snapshot_id", like=snapshots),
-        ["feed"],
-        "snapshot_id",
-        totals={"poll_no": each_row},
-    )
+    scan = OrderedScan(["feed"], "snapshot_id", ["state_count"], totals={"poll_no": each_row})
+    numbered = scan.over(count_states(snapshots), like=snapshots)
     size = max(_POLLS_PER_BLOCK, history)
     own_block, next_block = floor_to("poll_no", size), floor_to(F.col("poll_no") + history, size)
     recent = Window.partitionBy("feed", "block").orderBy("poll_no").rowsBetween(-history, -1)

@@ -9,7 +9,7 @@ from skyledger import schemas
 from skyledger.functions.columns import first_true
 from skyledger.operators import cleaning, payloads
 from skyledger.operators.grouping import join_lookup
-from skyledger.operators.sequences import chunk_by_quantile, each_change, scan_in_order
+from skyledger.operators.sequences import OrderedScan, each_change
 
 PASSED = "passed"
 
@@ -143,17 +143,12 @@ def alerts(snapshots: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAUL
 
 def failure_streaks(files: DataFrame, silver: DataFrame) -> DataFrame:
     """Group each feed's consecutive gate failures into incidents, with the time of recovery."""
-    outcomes = gate_report(files, silver).select(
-        "feed", "snapshot_id", "written_at", "verdict", "row_count", (F.col("verdict") != PASSED).alias("failed")
-    )
-    numbered = scan_in_order(
-        chunk_by_quantile(outcomes, "snapshot_id", like=files),
-        ["feed"],
-        "snapshot_id",
-        totals={"streak_no": each_change("failed")},
-    )
+    outcomes = gate_report(files, silver).withColumn("failed", F.col("verdict") != PASSED)
+    details = ["written_at", "verdict", "row_count", "failed"]
     return (
-        numbered.where("failed")
+        OrderedScan(["feed"], "snapshot_id", details, totals={"streak_no": each_change("failed")})
+        .over(outcomes, like=files)
+        .where("failed")
         .groupBy("feed", "streak_no")
         .agg(
             F.min("snapshot_id").alias("first_snapshot_id"),

@@ -78,9 +78,8 @@ def newest_per_window(gold: DataFrame) -> DataFrame:
 
 def stage_counts(reports: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
     """Per snapshot of decoded reports, the rows entering and leaving cleaning, the gate and gold."""
-    needed = ["last_contact", "time_position", "origin_country", "velocity", "drop_reason"]
-    screened = cleaning.with_drop_reason(cleaning.normalize_reports(reports), rules)
-    newest = cleaning.latest_per_aircraft(screened.select(*cleaning.AIRCRAFT_IN_POLL, "pos", *needed))
+    latest = cleaning.latest_per_aircraft(reports.select("snapshot_id", "pos", "last_contact", *schemas.SILVER_COLUMNS))
+    newest = cleaning.with_drop_reason(cleaning.normalize_reports(latest), rules)
 
     kept = F.col("drop_reason").isNull()
     counts = {"reports": F.sum("reports"), **gate.evidence_after_cleaning(kept)}

@@ -5,31 +5,45 @@ saved to shared storage, so the plan stays short and a lost executor costs one p
 """
 
 from collections.abc import Callable
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# A guess can mislead, so after this many passes only the steps run, which always converge.
+_MAX_GUESSES = 6
+
+# A node's mass in PageRank after the latest step, the step before that, and so on.
+_MASSES = [f"mass_{age}" for age in range(7)]
+
 
 def converge(
     start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Transform,
     is_done: Callable[[DataFrame], bool],
     steps_per_pass: int = 1,
+    guess_limit: Transform | None = None,
 ) -> DataFrame:
-    """Apply ``step`` until ``is_done``, saving and testing the state after each pass of some steps."""
+    """Apply ``step`` until ``is_done``, saving and testing the state after each pass of some steps.
+
+    If there is a way to ``guess_limit`` from a state, the next pass starts from that guess.
+    """
     state, saved = start, None
-    while True:
+    for pass_no in count():
         for _ in range(steps_per_pass):
             state = step(state)
         outdated, saved = saved, SavedCopy(state)
         if outdated:
             outdated.discard()
-        state = saved.rows
-        if is_done(state):
-            return state
+        if is_done(saved.rows):
+            return saved.rows
+        state = guess_limit(saved.rows) if guess_limit and pass_no < _MAX_GUESSES else saved.rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,23 +79,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(F.explode(F.array(high, low)).alias("node"), low.alias("component")).distinct()
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
 def _with_loops(edges: DataFrame) -> DataFrame:
     """Saved ``edges``, plus a loop at every node whose other columns are null.
 
     A node's own value travels along its loop. One step thus reads the state only once, and the
     plan of several steps grows in proportion to their number instead of doubling with each.
     """
-    loops = _nodes(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(True).alias("is_loop"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    loops = nodes.withColumns({"dst": F.col("src"), "is_loop": F.lit(True)})
     return SavedCopy(edges.withColumn("is_loop", F.lit(False)).unionByName(loops, allowMissingColumns=True)).rows
 
 
-def _arrivals(state: DataFrame, paths: DataFrame):
-    """Every node's state sent along its edges, grouped by the node at which it arrives."""
-    return paths.join(state.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+def _looped_nodes(paths: DataFrame) -> DataFrame:
+    return paths.where("is_loop").select(F.col("src").alias("node"))
+
+
+def _arrivals(state: DataFrame, paths: DataFrame) -> GroupedData:
+    """Every node's state sent along its edges, grouped by the node at which it arrives.
+
+    The state is partitioned by node already, and the steps of a pass share one shuffle of the paths.
+    """
+    senders = state.withColumnRenamed("node", "src").hint("shuffle_hash")
+    return paths.join(senders, "src").groupBy(F.col("dst").alias("node"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
@@ -95,24 +114,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     paths = _with_loops(join_lookup(edges, outflow, ["src"]).select("src", "dst", share))
-    mass = F.col("mass")
+    mass, mass_before = map(F.col, _MASSES[:2])
+    aged = (F.max(F.when(F.col("is_loop"), F.col(newer))).alias(older) for newer, older in pairwise(_MASSES))
+    after_step = [(1 + F.coalesce(F.sum(mass * F.col("share")), F.lit(0.0))).alias(_MASSES[0]), *aged]
 
     def step(state: DataFrame) -> DataFrame:
-        return _arrivals(state, paths).agg(
-            (1 + F.coalesce(F.sum(mass * F.col("share")), F.lit(0.0))).alias("mass"),
-            F.max(F.when(F.col("is_loop"), mass)).alias("before"),
-        )
+        return _arrivals(state, paths).agg(*after_step)
 
     def is_close(state: DataFrame) -> bool:
-        change = mass - F.col("before")
-        least, most = state.agg(F.min(change), F.max(change)).first()
+        least, most = state.agg(F.min(mass - mass_before), F.max(mass - mass_before)).first()
         return most is None or most - least <= tolerance * (1 - most)
 
-    start = paths.where("is_loop").select(F.col("src").alias("node"), F.lit(1 / (1 - damping)).alias("mass"))
-    masses = converge(start, step, is_close, steps_per_pass=8)
+    start = _looped_nodes(paths).withColumns(dict.fromkeys(_MASSES, F.lit(1 / (1 - damping))))
+    masses = converge(start, step, is_close, steps_per_pass=8, guess_limit=_extrapolate_masses)
     return masses.select("node", (mass / masses.agg(F.sum(mass)).scalar()).alias("score"))
 
 
+def _extrapolate_masses(state: DataFrame) -> DataFrame:
+    """Mix the latest masses so that their changes cancel as far as possible, which halves the steps.
+
+    This is reduced rank extrapolation. Its weights follow from the changes' 6 x 6 inner products.
+    """
+    changes = [f"({newer} - {older})" for newer, older in pairwise(_MASSES)]
+    products = state.selectExpr(*(f"sum({one} * {other})" for one in changes for other in changes)).first()
+    weights, *_ = np.linalg.lstsq(np.reshape(tuple(products), (len(changes), -1)), np.ones(len(changes)))
+    mixed = sum(F.col(name) * float(weight) for name, weight in zip(_MASSES, weights))
+    return state.withColumn(_MASSES[0], F.coalesce(F.try_divide(mixed, F.lit(float(weights.sum()))), _MASSES[0]))
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node``'s least distance from any of ``origins``, null if it cannot be reached.
 
@@ -134,5 +163,4 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     start = origins.select("node", *(F.lit(0).cast(field.dataType).alias(field.name) for field in lengths))
     reached = converge(start, step, is_settled, steps_per_pass=6)
-    nodes = paths.where("is_loop").select(F.col("src").alias("node"))
-    return nodes.join(reached.select("node", *names), "node", "left")
+    return _looped_nodes(paths).join(reached.select("node", *names), "node", "left")

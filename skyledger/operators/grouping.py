@@ -4,11 +4,33 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
+# The session setting for the number of rows above which a key counts as hot, and its default.
+HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
+HOT_KEY_ROWS = 20_000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that are too large for one task; None if there are none.
+
+    It names at most as many keys as there are shuffle partitions. Any key beyond the largest so
+    many is no larger than an average partition.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    digest = F.xxhash64(*key)
+    large = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > limit)
+    hot = [row["digest"] for row in large.orderBy(F.desc("count")).take(shuffle_partitions(rows))]
+    return digest.isin(hot) if hot else None
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``. Null is a key like any other.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import finite, floor_to
 from skyledger.functions.times import HOUR_SECONDS, POLL_SECONDS, epoch_date, epoch_timestamp
 from skyledger.operators.grouping import join_lookup
-from skyledger.operators.sequences import chunk_by_width, scan_in_order
+from skyledger.operators.sequences import OrderedScan
 from skyledger.schemas import SENSOR_FIELDS
 
 LATENESS_PERCENTILES = (50, 95, 99)
@@ -50,12 +50,8 @@ def report_lateness(reports: DataFrame) -> DataFrame:
         .groupBy("hour", delay)
         .count()
     )
-    cumulative = scan_in_order(
-        chunk_by_width(histogram, "delay", 100_000),
-        ["hour"],
-        "delay",
-        totals={"at_or_below": lambda previous, row: row["count"]},
-    )
+    scan = OrderedScan(["hour"], "delay", ["count"], totals={"at_or_below": lambda previous, row: row["count"]})
+    cumulative = scan.over_chunks(histogram, F.shiftright(delay, 16))
     sizes = histogram.groupBy("hour").agg(F.sum(count).alias("reports"))
     percentiles = (
         F.min(F.when(F.col("at_or_below") * 100 >= F.col("reports") * percent, delay)).alias(f"p{percent}_delay")

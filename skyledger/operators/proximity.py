@@ -41,9 +41,10 @@ def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARAT
     """The pairs of airborne aircraft that are close in position, altitude and time in one poll.
 
     Aircraft are placed in a grid over altitude, time and three Earth-centred axes, which has no
-    seam at longitude 180 or the poles. Each looks into its own box, and into a neighbouring one
-    only if it is near that edge: about three boxes in all. Boxes are small along every axis, so
-    the pairs compared stay in proportion to the pairs found, even in crowded airspace.
+    seam at longitude 180 or the poles. One that is near the upper edge of its box also visits the
+    box beyond, which makes fewer than two boxes on average. A pair counts in the one box where no
+    axis has both of them visiting. Boxes are small along every axis, so the pairs compared stay in
+    proportion to the pairs found, even in crowded airspace.
     """
     x, y, z = geo.cartesian_km(geo.point())
     axes = {
@@ -60,18 +61,25 @@ def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARAT
         *((value / _BOX_WIDTHS).alias(axis) for axis, value in axes.items()),
     )
 
-    residents = airborne.withColumns({axis: _box(F.col(axis)) for axis in axes})
-    visitors = airborne
-    for axis in axes:
-        within_reach = F.sequence(_box(F.col(axis) - _REACH), _box(F.col(axis) + _REACH))
-        visitors = visitors.withColumn(axis, F.explode(within_reach))
+    placed = airborne.withColumn("visiting", F.lit(0))
+    for bit, axis in enumerate(axes):
+        home = _box(F.col(axis))
+        placed = (
+            placed.withColumn("step", F.explode(F.sequence(F.lit(0), _box(F.col(axis) + _REACH) - home)))
+            .withColumns({axis: home + F.col("step"), "visiting": F.col("visiting") + F.shiftleft("step", bit)})
+            .drop("step")
+        )
+
+    def side(name: str) -> DataFrame:
+        return placed.select("snapshot_id", *axes, F.struct("aircraft.*", "visiting").alias(name))
 
     a, b = F.col("a"), F.col("b")
+    counts_here = (a["visiting"].bitwiseAND(b["visiting"]) == 0) & (a["icao24"] < b["icao24"])
     time_gap = F.try_subtract(a["time_position"], b["time_position"])
     return (
-        visitors.withColumnRenamed("aircraft", "a")
-        .join(residents.withColumnRenamed("aircraft", "b"), ["snapshot_id", *axes])
-        .where((a["icao24"] < b["icao24"]) & time_gap.between(-separation.seconds, separation.seconds))
+        side("a")
+        .join(side("b"), ["snapshot_id", *axes])
+        .where(counts_here & time_gap.between(-separation.seconds, separation.seconds))
         .select(
             "snapshot_id",
             a["icao24"].alias("icao24_a"),

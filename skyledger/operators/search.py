@@ -12,22 +12,25 @@ from skyledger.operators.grouping import first_per_key, join_lookup
 _HOUR = HOUR_SECONDS * MICROS
 _DAY = DAY_SECONDS * MICROS
 
+_JOINED_LETTERS = 12
+
 
 def country_lookup(searches: DataFrame, index: DataFrame) -> DataFrame:
     """Match each search to a country: an equal name, or else the busiest name that starts with it.
 
-    The best answer to every possible search is worked out from the index alone. That makes the
-    match an equi-join, rather than a comparison of every search with every name.
+    Each different search is answered once. An equi-join on its first letters finds the few names
+    that can match, and only those are compared with it in full.
     """
-    name = F.col("name")
-    candidates = (
+    name, term = F.col("name"), F.col("term")
+    terms = searches.select("search_id", search_term("search_text").alias("term"))
+    beginnings = F.transform(F.sequence(F.lit(1), F.lit(_JOINED_LETTERS)), lambda letters: F.left(name, letters))
+    names = (
         index.select("origin_country", "total_flights_today", "flights_last_24h")
         .withColumn("name", F.lower("origin_country"))
-        .where(name != "")
-        .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .withColumn("term", F.left(name, F.col("letters")))
-        .withColumn("is_exact", F.col("term") == name)
+        .withColumn("beginning", F.explode(F.array_distinct(beginnings)))
     )
+    matches = (F.left(term, F.lit(_JOINED_LETTERS)) == F.col("beginning")) & name.startswith(term)
+    candidates = terms.select(term).distinct().join(names, matches).withColumn("is_exact", term == name)
     preference = [
         F.desc("is_exact"),
         F.col("total_flights_today").isNull(),
@@ -35,7 +38,6 @@ def country_lookup(searches: DataFrame, index: DataFrame) -> DataFrame:
         "origin_country",
     ]
     answers = first_per_key(candidates, ["term"], preference)
-    terms = searches.select("search_id", search_term("search_text").alias("term"))
     outcomes = {"blank": F.col("term").isNull(), "exact": F.col("is_exact"), "prefix": ~F.col("is_exact")}
     return join_lookup(terms, answers, ["term"], "left").select(
         "search_id",

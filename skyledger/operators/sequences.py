@@ -1,17 +1,19 @@
-"""Lag, lead and running totals that never gather a whole key in one task.
+"""Neighbours and running totals within keys, of which one may hold a large share of all rows.
 
-A window over one aircraft or feed would sort all of that key's rows in a single task. Here the
-order is cut into chunks instead. Windows run within each chunk; one summary row per chunk then
-carries neighbours and totals across the cuts. The result equals that of the plain window.
+Ordinary keys go through a plain window. That would sort all rows of a hot key in one task, so hot
+keys are found first and their order is cut into chunks. Windows then run within each chunk, and
+one summary row per chunk carries neighbours and totals across the cuts. The result is the same.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
+from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.operators.grouping import find_hot_keys, first_per_key, shuffle_partitions
 
 Step = Callable[[Column, Column], Column]
 """What a row adds to a total, given the previous row (null for a key's first) and the row itself."""
@@ -19,85 +21,150 @@ Step = Callable[[Column, Column], Column]
 Condition = Callable[[Column], Column]
 """A test of one row."""
 
-_CHUNKS_PER_TASK = 4
 
+def each_row(previous: Column, row: Column) -> Column:
+    """The step that numbers a key's rows from 1."""
+    return F.lit(1)
 
-def chunk_by_width(rows: DataFrame, order: str, width: int) -> DataFrame:
-    """Cut an integer order into ranges of ``width``, which bounds a chunk to about as many rows."""
-    return rows.withColumn(CHUNK, F.expr(f"coalesce({order} div {width}, 0)"))
 
+def each_change(*columns: str) -> Step:
+    """The step that numbers, from 1, the runs of rows that are equal in ``columns``."""
 
-def chunk_by_quantile(rows: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
-    """Cut an order of unknown spacing, such as ids, into ranges that hold equal shares of the rows.
+    def step(previous: Column, row: Column) -> Column:
+        before, now = (F.struct(*(side[name].alias(name) for name in columns)) for side in (previous, row))
+        return (previous.isNull() | (before != now)).cast("int")
 
-    The cuts cost one scan of the order column. They can be taken from ``like``, a cheaper source
-    of similar values; they affect only the balance of work, never a result.
-    """
-    spark = rows.sparkSession
-    count = _CHUNKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [cut / count for cut in range(1, count)]
-    cuts = (rows if like is None else like).approxQuantile(order, shares, 0.5 / count)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    chunked = Bucketizer(splits=splits, inputCol=order, outputCol=CHUNK).transform(rows)
-    return chunked.withColumn(CHUNK, F.coalesce(F.col(CHUNK).cast("int"), F.lit(0)))
-
-
-def scan_in_order(
-    chunked: DataFrame,
-    key: Sequence[str],
-    order: str,
-    totals: Mapping[str, Step] | None = None,
-    latest: Mapping[str, Condition] | None = None,
-) -> DataFrame:
-    """Give each row its place among the rows of its key, in which ``order`` must be unique.
-
-    ``chunked`` comes from :func:`chunk_by_width` or :func:`chunk_by_quantile`. Rows with a null
-    key are left out. These columns are added:
+    return step
+
+
+@dataclass(frozen=True)
+class OrderedScan:
+    """A walk through the rows of each ``key`` by ``order``, a number that is never null.
+
+    Its result has the key, the order and ``columns``, leaves out null keys, and adds:
 
     - ``previous``, ``next`` and ``first``: the neighbours and the key's first row, as structs of
-      all columns but the key, so select only what is needed beforehand;
-    - one for each of ``totals``: the sum of its steps up to and including the row;
-    - one for each of ``latest``: the nearest earlier row for which its condition is true.
+      the order and ``columns``;
+    - a column for each of ``totals``: the sum of its steps up to and including the row;
+    - a column for each of ``latest``: the nearest earlier row for which its condition is true.
+
+    If a key can have an order value twice, ``ties`` sorts those rows, and only the first is kept.
     """
-    totals, latest = totals or {}, latest or {}
-    row, previous = F.col("_row"), F.col("previous")
-    in_chunk = Window.partitionBy(*key, CHUNK).orderBy("_order")
-
-    def step_in_chunk(step: Step) -> Column:
-        return F.when(previous.isNotNull(), step(previous, row)).otherwise(0)
-
-    # Packed into one column, which sorts by ``order``, the rows take a single shuffle that both
-    # the windows and the summaries read.
-    others = [name for name in chunked.columns if name not in (*key, CHUNK, order)]
-    linked = (
-        chunked.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-        .select(*key, CHUNK, F.struct(order, *others).alias("_row"))
-        .repartition(*key, CHUNK)
-        .withColumn("_order", row[order])
-        .withColumns({"previous": F.lag(row).over(in_chunk), "next": F.lead(row).over(in_chunk)})
-    )
-    summaries = linked.groupBy(*key, CHUNK).agg(
-        F.min(row).alias("_first"),
-        F.max(row).alias("_last"),
-        *(F.sum(step_in_chunk(step)).alias(name) for name, step in totals.items()),
-        *(F.max(F.when(matches(row), row)).alias(name) for name, matches in latest.items()),
-    )
-    local = linked.select(
-        "*",
-        *(F.sum(step_in_chunk(step)).over(_so_far(in_chunk)).alias(name) for name, step in totals.items()),
-        *(F.max(F.when(matches(row), row)).over(_earlier(in_chunk)).alias(name) for name, matches in latest.items()),
-    )
-    # The rows are in place and sorted already, so a merge join moves only the summaries.
-    carried = _carry_across_chunks(summaries, key, totals, latest).hint("merge")
-    return local.join(carried, [*key, CHUNK]).select(
-        *key,
-        "_row.*",
-        F.coalesce("previous", "_carried_previous").alias("previous"),
-        F.coalesce("next", "_carried_next").alias("next"),
-        F.col("_carried_first").alias("first"),
-        *((F.col(f"_carried_{name}") + F.col(name)).alias(name) for name in totals),
-        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in latest),
-    )
+
+    key: Sequence[str]
+    order: str
+    columns: Sequence[str] = ()
+    ties: Sequence[ColumnOrName] = ()
+    totals: Mapping[str, Step] = field(default_factory=dict)
+    latest: Mapping[str, Condition] = field(default_factory=dict)
+
+    def over(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Scan ``rows``, after counting their keys to find the hot ones.
+
+        If ``rows`` are costly, the keys are counted in ``like``: the rows that they derive from,
+        with the order and at least a part of the key. That affects only the balance of the work.
+        """
+        like = rows if like is None else like
+        is_hot = find_hot_keys(like, [name for name in self.key if name in like.columns])
+        if is_hot is None:
+            return self._over_whole_keys(rows)
+        chunks = 2 * shuffle_partitions(rows)
+        cuts = like.where(is_hot).approxQuantile(self.order, [cut / chunks for cut in range(chunks)], 0.25 / chunks)
+        splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
+        chunked = Bucketizer(splits=splits, inputCol=self.order, outputCol="_range").transform(rows.where(is_hot))
+        return self._over_whole_keys(rows.where(~is_hot)).unionByName(self.over_chunks(chunked, "_range"))
+
+    def over_chunks(self, rows: DataFrame, chunk: ColumnOrName) -> DataFrame:
+        """Scan ``rows`` with all keys cut at each change of ``chunk``, which never falls as the order rises."""
+        row, previous = F.col("_row"), F.col("previous")
+        in_chunk = Window.partitionBy(*self.key, "_chunk").orderBy("_order")
+        steps = {name: F.when(previous.isNotNull(), step(previous, row)) for name, step in self.totals.items()}
+        marks = {name: F.max(F.when(matches(row), row)) for name, matches in self.latest.items()}
+
+        rows = self._with_key(rows)
+        if self.ties:
+            rows = first_per_key(rows, [*self.key, self.order], self.ties)
+        # Packed into one column, the rows take a single shuffle that windows and summaries both read.
+        linked = (
+            rows.select(*self.key, F.coalesce(as_column(chunk).cast("long"), F.lit(0)).alias("_chunk"), self._packed())
+            .repartition(*self.key, "_chunk")
+            .withColumn("_order", row[self.order])
+            .withColumns({"previous": F.lag(row).over(in_chunk), "next": F.lead(row).over(in_chunk)})
+        )
+        summaries = linked.groupBy(*self.key, "_chunk").agg(
+            F.min(row).alias("_first"),
+            F.max(row).alias("_last"),
+            *(_total(step).alias(name) for name, step in steps.items()),
+            *(mark.alias(name) for name, mark in marks.items()),
+        )
+        local = linked.select(
+            "*",
+            *(_total(step).over(_so_far(in_chunk)).alias(name) for name, step in steps.items()),
+            *(mark.over(_earlier(in_chunk)).alias(name) for name, mark in marks.items()),
+        )
+        # The rows are in place and sorted already, so a merge join moves only the summaries.
+        return local.join(self._carried(summaries).hint("merge"), [*self.key, "_chunk"]).select(
+            *self.key,
+            "_row.*",
+            F.coalesce("previous", "_carried_previous").alias("previous"),
+            F.coalesce("next", "_carried_next").alias("next"),
+            F.col("_carried_first").alias("first"),
+            *((F.col(f"_carried_{name}") + F.col(name)).alias(name) for name in self.totals),
+            *(F.coalesce(name, f"_carried_{name}").alias(name) for name in self.latest),
+        )
+
+    def _over_whole_keys(self, rows: DataFrame) -> DataFrame:
+        row, previous = F.col("_row"), F.col("previous")
+        in_order = Window.partitionBy(*self.key).orderBy(self.order)
+        rows = self._with_key(rows)
+        if self.ties:
+            is_repeat = F.lag(self.order).over(in_order.orderBy(self.order, *self.ties)) == F.col(self.order)
+            rows = rows.withColumn("_is_repeat", is_repeat).where("_is_repeat IS NOT TRUE")
+        linked = rows.select(*self.key, self.order, *self.columns, self._packed()).select(
+            "*",
+            F.lag(row).over(in_order).alias("previous"),
+            F.lead(row).over(in_order).alias("next"),
+            F.first(row).over(_so_far(in_order)).alias("first"),
+            *(
+                F.last(F.when(matches(row), row), ignorenulls=True).over(_earlier(in_order)).alias(name)
+                for name, matches in self.latest.items()
+            ),
+        )
+        totals = (_total(step(previous, row)).over(_so_far(in_order)).alias(name) for name, step in self.totals.items())
+        return linked.select("*", *totals).drop("_row")
+
+    def _carried(self, summaries: DataFrame) -> DataFrame:
+        """What each chunk needs to know of the other chunks of its key."""
+        chunks = Window.partitionBy(*self.key).orderBy("_chunk")
+
+        def total_at_first_row(name: str, step: Step) -> Column:
+            entering = F.coalesce(step(F.col("_carried_previous"), F.col("_first")), F.lit(0))
+            return F.sum(F.col(f"_before_{name}") + entering).over(_so_far(chunks))
+
+        return summaries.select(
+            "*",
+            F.lag("_last").over(chunks).alias("_carried_previous"),
+            *(F.lag(name, default=0).over(chunks).alias(f"_before_{name}") for name in self.totals),
+        ).select(
+            *self.key,
+            "_chunk",
+            "_carried_previous",
+            F.lead("_first").over(chunks).alias("_carried_next"),
+            F.first("_first").over(_so_far(chunks)).alias("_carried_first"),
+            *(total_at_first_row(name, step).alias(f"_carried_{name}") for name, step in self.totals.items()),
+            *(F.max(name).over(_earlier(chunks)).alias(f"_carried_{name}") for name in self.latest),
+        )
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+
+    def _packed(self) -> Column:
+        """A row as one struct, which sorts by the order."""
+        return F.struct(self.order, *self.columns).alias("_row")
+
+
+def _total(step: Column) -> Column:
+    return F.sum(F.coalesce(step, F.lit(0)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -106,43 +173,3 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _carry_across_chunks(
-    summaries: DataFrame, key: Sequence[str], totals: Mapping[str, Step], latest: Mapping[str, Condition]
-) -> DataFrame:
-    """What each chunk needs to know of the other chunks of its key."""
-    chunks = Window.partitionBy(*key).orderBy(CHUNK)
-
-    def total_at_first_row(name: str, step: Step) -> Column:
-        entering = F.coalesce(step(F.col("_carried_previous"), F.col("_first")), F.lit(0))
-        return F.sum(F.col(f"_before_{name}") + entering).over(_so_far(chunks))
-
-    return summaries.select(
-        "*",
-        F.lag("_last").over(chunks).alias("_carried_previous"),
-        *(F.lag(name, default=0).over(chunks).alias(f"_before_{name}") for name in totals),
-    ).select(
-        *key,
-        CHUNK,
-        "_carried_previous",
-        F.lead("_first").over(chunks).alias("_carried_next"),
-        F.first("_first").over(_so_far(chunks)).alias("_carried_first"),
-        *(total_at_first_row(name, step).alias(f"_carried_{name}") for name, step in totals.items()),
-        *(F.max(name).over(_earlier(chunks)).alias(f"_carried_{name}") for name in latest),
-    )
-
-
-def each_row(previous: Column, row: Column) -> Column:
-    """The step that numbers a key's rows from 1."""
-    return F.lit(1)
-
-
-def each_change(*columns: str) -> Step:
-    """The step that numbers, from 1, the runs of rows that are equal in ``columns``."""
-
-    def step(previous: Column, row: Column) -> Column:
-        before, now = (F.struct(*(side[name].alias(name) for name in columns)) for side in (previous, row))
-        return (previous.isNull() | (before != now)).cast("int")
-
-    return step

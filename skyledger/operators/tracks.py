@@ -14,8 +14,7 @@ from skyledger.functions.numbers import nan_to_null
 from skyledger.functions.times import DAY_SECONDS, WINDOW_SECONDS, exceeds_by
 from skyledger.operators.aircraft import POSITION_KEY
 from skyledger.operators.cleaning import MAX_VELOCITY
-from skyledger.operators.grouping import first_per_key
-from skyledger.operators.sequences import Condition, Step, chunk_by_width, each_row, scan_in_order
+from skyledger.operators.sequences import Condition, OrderedScan, Step, each_row
 
 # Two and a half poll intervals: one missed poll does not break a track, but two do.
 MAX_GAP_SECONDS = 4500
@@ -26,18 +25,22 @@ def located_reports(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & geo.has_position())
 
 
-def fixes(reports: DataFrame, *extra: str) -> DataFrame:
-    """One row per aircraft and position time, with the coordinates and any ``extra`` columns."""
-    first_polled = first_per_key(located_reports(reports), POSITION_KEY, ["snapshot_id", "pos"])
-    return first_polled.select(*POSITION_KEY, "latitude", "longitude", *extra)
-
-
 def along_tracks(
-    track_fixes: DataFrame, totals: Mapping[str, Step] | None = None, latest: Mapping[str, Condition] | None = None
+    reports: DataFrame,
+    *extra: str,
+    totals: Mapping[str, Step] | None = None,
+    latest: Mapping[str, Condition] | None = None,
 ) -> DataFrame:
-    """:func:`scan_in_order` over each aircraft's fixes, a day (at most 86,400 fixes) at a time."""
-    days = chunk_by_width(track_fixes, "time_position", DAY_SECONDS)
-    return scan_in_order(days, ["icao24"], "time_position", totals, latest)
+    """An :class:`OrderedScan` of each aircraft's fixes, with their coordinates and ``extra`` columns."""
+    scan = OrderedScan(
+        ["icao24"],
+        "time_position",
+        ["latitude", "longitude", *extra],
+        ties=["snapshot_id", "pos"],
+        totals=totals or {},
+        latest=latest or {},
+    )
+    return scan.over(located_reports(reports), like=reports)
 
 
 def is_on_ground(fix: Column) -> Column:
@@ -45,6 +48,11 @@ def is_on_ground(fix: Column) -> Column:
     return fix["on_ground"]
 
 
+def is_in_the_air(fix: Column) -> Column:
+    """Whether a fix was reported from the air. A fix without a ground flag is neither."""
+    return ~fix["on_ground"]
+
+
 def this_fix() -> Column:
     """A row's own time and position, in the form of its ``previous`` and ``next``."""
     return F.struct("time_position", "latitude", "longitude")
@@ -64,7 +72,7 @@ def follows_within(start: Column, end: Column, seconds: int) -> Column:
 def aircraft_tracks(reports: DataFrame) -> DataFrame:
     """Every fix with its number, the time and distance from the one before, and the distance so far."""
     previous = F.col("previous")
-    return along_tracks(fixes(reports), totals={"fix_no": each_row, "total_km": geo.distance_km}).select(
+    return along_tracks(reports, totals={"fix_no": each_row, "total_km": geo.distance_km}).select(
         *POSITION_KEY,
         "fix_no",
         "latitude",
@@ -84,10 +92,10 @@ def leg_fixes(reports: DataFrame, *extra: str, max_gap: int = MAX_GAP_SECONDS) -
     def starts_leg(previous: Column, fix: Column) -> Column:
         return (~fix["on_ground"] & ~continues_leg(previous, fix)).cast("int")
 
-    flagged = fixes(reports, "on_ground", *extra).withColumn("on_ground", F.coalesce("on_ground", F.lit(False)))
+    flagged = reports.withColumn("on_ground", F.coalesce("on_ground", F.lit(False)))
     previous = F.col("previous")
     return (
-        along_tracks(flagged, totals={"leg_no": starts_leg})
+        along_tracks(flagged, "on_ground", *extra, totals={"leg_no": starts_leg})
         .where(~F.col("on_ground"))
         .withColumn("continues_leg", continues_leg(previous, this_fix()))
         .withColumn("step_km", F.when(F.col("continues_leg"), geo.distance_km(previous, this_fix())).otherwise(0.0))
@@ -119,7 +127,7 @@ def position_jumps(reports: DataFrame, max_velocity: float = MAX_VELOCITY) -> Da
         return geo.distance_km(start, end) * 1000 / seconds_between(start, end)
 
     return (
-        along_tracks(fixes(reports, "snapshot_id"))
+        along_tracks(reports, "snapshot_id")
         .select(
             *POSITION_KEY,
             "snapshot_id",
@@ -140,7 +148,7 @@ def resample(reports: DataFrame, step: int = WINDOW_SECONDS, max_gap: int = MAX_
     share = (grid_time - time) / seconds_between(this_fix(), following)
     position = F.when(grid_time == time, geo.point()).otherwise(geo.interpolate(this_fix(), following, share))
     return (
-        along_tracks(fixes(reports))
+        along_tracks(reports)
         .withColumn("grid_time", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))))
         .withColumn("position", position)
         .select("icao24", grid_time, "position.*", (grid_time != time).alias("interpolated"))
@@ -149,12 +157,11 @@ def resample(reports: DataFrame, step: int = WINDOW_SECONDS, max_gap: int = MAX_
 
 def route_counts(reports: DataFrame, max_seconds: int = DAY_SECONDS) -> DataFrame:
     """Trips per pair of one-degree cells: from a ground fix, through the air, to the next ground fix."""
-    flagged = fixes(reports, "on_ground").where(F.col("on_ground").isNotNull())
     departure = F.col("departure")
     origin, destination = geo.grid_cell(departure), geo.grid_cell(geo.point())
-    touches_down = F.col("on_ground") & ~F.col("previous.on_ground")
+    touches_down = F.col("on_ground") & (F.col("last_airborne.time_position") > departure["time_position"])
     return (
-        along_tracks(flagged, latest={"departure": is_on_ground})
+        along_tracks(reports, "on_ground", latest={"departure": is_on_ground, "last_airborne": is_in_the_air})
         .where(touches_down & follows_within(departure, this_fix(), max_seconds) & (origin != destination))
         .groupBy(
             origin["lat_cell"].alias("from_lat"),

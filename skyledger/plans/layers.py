@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import cleaning, gate, gold, payloads
+from skyledger.operators.grouping import join_lookup
 from skyledger.plans.bronze import with_ingest_date
 from skyledger.plans.lake import EVERYTHING, GATE_REPORT, Lake, Span
 from skyledger.sources.datasets import spread
@@ -35,7 +36,7 @@ def replace_snapshots(layer: Table, rows: DataFrame, snapshots: DataFrame, span:
         layer.overwrite(rows, outdated)
         return
     if outdated:
-        layer.delete(marked.where("is_outdated").drop("is_outdated"))
+        layer.rewrite(outdated, join_lookup(layer.read_partitions(outdated), redone, ["snapshot_id"], "left_anti"))
     layer.append(rows)
 
 

@@ -102,12 +102,11 @@ class MedallionRun:
         layers.build_gold(self.lake, self.span)
 
     def _load(self) -> dict:
-        return {"windows": self.lake.staging.load_gold(self.span.read(self.lake.gold), self._as_of)}
+        return {"merged": self.lake.staging.load_gold(self.span.read(self.lake.gold), self._as_of).lines_merged}
 
     def _dashboard(self) -> dict:
         catalog = self.lake.staging.serve(self._as_of, self._settings.catalog_name)
-        today = catalog.read(catalog.country_daily_summary).where(f"flight_date = DATE '{self._as_of.date()}'")
-        reports.publish_dashboard(self.lake.dashboard, today, catalog.read(catalog.rolling_24h_activity), self._as_of)
+        reports.refresh_dashboard(self.lake.dashboard, catalog, self._as_of)
         return {"views": catalog.analytics}
 
     def _alert(self, failure: StageFailed) -> None:

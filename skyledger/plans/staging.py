@@ -1,18 +1,19 @@
 """The staging table: the newest metrics of every five-minute window and country."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import instant
+from skyledger.functions.times import instant, is_on_dates
 from skyledger.operators import deliveries, gold
 from skyledger.schemas import DATE, GOLD_LINES, LINE_ORDER, LONG, STAGING, TEXT, WINDOW_KEY, schema
 from skyledger.sources.catalog import Catalog
 from skyledger.sources.scratch import SavedCopy
-from skyledger.sources.table import Layout, Table
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,41 +21,54 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load of gold lines did. Copies of a line count once."""
+    """What a load did, and the dates whose windows it touched. Copies of a line count once."""
 
     lines_merged: int
     lines_rejected: int
     dates: frozenset[date]
 
 
+def _months(dates: Collection[date]) -> set[date]:
+    return {day.replace(day=1) for day in dates}
+
+
+def _dated(windows: DataFrame) -> DataFrame:
+    day = F.to_date("window_start")
+    return windows.withColumns({"flight_date": day, "flight_month": F.trunc(day, "month")})
+
+
 class Staging:
-    """The stored staging table, partitioned by ``flight_date``.
+    """The stored staging table.
 
     Each row remembers the ``batch_id`` (or snapshot) and ``line_no`` that it came from. Loads can
     therefore be repeated, or arrive in any order, and an older one never undoes a newer one.
+
+    A day has only 288 windows per country, too few for a file of its own. So the partitions are
+    months, within which a filter on ``flight_date`` skips row groups.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
             spark,
             path,
-            schema(STAGING, batch_id=LONG, line_no=LONG, flight_date=DATE),
-            partition_by=["flight_date"],
+            schema(STAGING, batch_id=LONG, line_no=LONG, flight_date=DATE, flight_month=DATE),
+            partition_by=["flight_month"],
             sort_by=WINDOW_KEY,
-            layout=Layout.FILE_PER_PARTITION,
         )
         self.quarantine = Table(
             spark,
             f"{path}_quarantine",
-            schema(GOLD_LINES, reason=TEXT, produced_on=DATE),
-            partition_by=["produced_on"],
+            schema(GOLD_LINES, reason=TEXT, produced_month=DATE),
+            partition_by=["produced_month"],
             sort_by=LINE_ORDER,
         )
         self._catalog: Catalog | None = None
 
-    def read(self) -> DataFrame:
-        """The table without its bookkeeping columns."""
-        return self.table.read().select(STAGING.names)
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The table, or just some dates of it, without its bookkeeping columns."""
+        if dates is None:
+            return self.table.read().select(STAGING.names)
+        return self.table.read_partitions(_months(dates)).where(is_on_dates("flight_date", dates)).select(STAGING.names)
 
     def serve(self, as_of: datetime | None = None, name: str | None = None) -> Catalog:
         """Put the table and its views under SQL names, which later loads keep current."""
@@ -66,33 +80,33 @@ class Staging:
     def adopt(self, rows: DataFrame) -> None:
         """Take over rows of another staging table, with their load times, below anything loaded here."""
         if self.table.exists():
-            self._upsert(rows)
+            self._upsert(rows, self.table.partitions_of(_dated(rows)))
         else:
-            self.table.overwrite(rows.withColumn("flight_date", F.to_date("window_start")))
+            self.table.overwrite(_dated(rows))
 
-    def load_gold(self, metrics: DataFrame, load_time: datetime) -> int:
-        """Upsert the gold rows of any number of snapshots; return how many windows they cover."""
-        newest = gold.newest_per_window(deliveries.without_nan(metrics))
-        stamped = newest.withColumns({"batch_id": F.col("snapshot_id"), "load_time": instant(load_time)})
-        return sum(self._upsert(stamped).values())
+    def load_gold(self, metrics: DataFrame, load_time: datetime) -> LoadReport:
+        """Upsert the gold rows of any number of snapshots. The latest snapshot wins each window."""
+        merged = dict(metrics.groupBy(F.to_date("window_start")).count().collect())
+        stamps = {"batch_id": F.col("snapshot_id"), "load_time": instant(load_time)}
+        self._upsert(deliveries.without_nan(metrics).withColumns(stamps), merged)
+        return LoadReport(sum(merged.values()), 0, frozenset(merged))
 
     def load_lines(self, lines: DataFrame, load_time: datetime) -> LoadReport:
         """Upsert delivered gold lines, and quarantine those that name no window or no country."""
-        rejected = deliveries.rejected_lines(lines).withColumn("produced_on", F.to_date("produced_at"))
-        self.quarantine.append_new(rejected, LINE_ORDER)
-        winners = deliveries.winning_lines(deliveries.loadable_lines(lines))
-        touched = self._upsert(winners.withColumn("load_time", instant(load_time)))
-        counts = dict(deliveries.convert_lines(lines).groupBy("loadable").agg(F.count_distinct(*LINE_ORDER)).collect())
-        report = LoadReport(counts.get(True, 0), counts.get(False, 0), frozenset(touched))
+        day = F.when(gold.has_window_key(), F.to_date("window_start"))
+        merged = dict(deliveries.convert_lines(lines).groupBy(day).agg(F.count_distinct(*LINE_ORDER)).collect())
+        rejected = merged.pop(None, 0)
+        month = F.trunc(F.to_date("produced_at"), "month")
+        self.quarantine.append_new(deliveries.rejected_lines(lines).withColumn("produced_month", month), LINE_ORDER)
+        self._upsert(deliveries.loadable_lines(lines).withColumn("load_time", instant(load_time)), merged)
+        report = LoadReport(sum(merged.values()), rejected, frozenset(merged))
         logger.info("merged %d gold lines and rejected %d", report.lines_merged, report.lines_rejected)
         return report
 
-    def _upsert(self, windows: DataFrame) -> dict[date, int]:
-        rows = windows.withColumn("flight_date", F.to_date("window_start"))
-        touched = self.table.upsert(rows, WINDOW_KEY, version=LINE_ORDER)
+    def _upsert(self, windows: DataFrame, dates: Collection[date]) -> None:
+        self.table.upsert(_dated(windows), _months(dates), WINDOW_KEY, version=LINE_ORDER)
         if self._catalog:
             self._catalog.refresh()
-        return touched
 
 
 def load_warehouse(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> DataFrame:
@@ -101,10 +115,7 @@ def load_warehouse(warehouse: Warehouse, lines: DataFrame, load_time: datetime)
     Spark settles which line wins each window, so the database receives every key only once.
     """
     warehouse.create_if_absent()
-    conformed = SavedCopy(deliveries.conform_lines(lines))
-    stored_keys = warehouse.read().select(*WINDOW_KEY)
-    outcomes = SavedCopy(deliveries.merge_outcomes(conformed.rows, stored_keys))
-    winners = deliveries.winning_lines(conformed.rows.where("loadable"))
+    outcomes = SavedCopy(deliveries.merge_outcomes(lines, warehouse.read().select(*WINDOW_KEY)))
+    winners = deliveries.winning_lines(deliveries.loadable_lines(lines))
     warehouse.upsert(winners.withColumn("load_time", instant(load_time)))
-    conformed.discard()
     return outcomes.rows

@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import instant
-from skyledger.models import clustering, faults, landings, sensors, traffic
-from skyledger.models.features import is_before
+from skyledger.functions.times import instant, to_epoch
+from skyledger.models import corridors, faults, landings, phases, sensors, traffic
 from skyledger.operators import sketches
 from skyledger.operators.cleaning import plausible_velocity
 from skyledger.sources.datasets import read_dataset
@@ -49,7 +48,7 @@ def approx_frequent_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ground_state_classifier(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
     """Learn the ground flag from the sensors, and estimate it for every report not learned from."""
     reports, model_path = _archive(spark, data_dir), new_folder(spark, "ground-model")
-    is_training = F.col("on_ground").isNotNull() & is_before(F.col("snapshot_time"), cut)
+    is_training = F.col("on_ground").isNotNull() & (F.col("snapshot_time") < to_epoch(cut))
     sensors.train_ground_state(reports.where(is_training), model_path)
     scored = sensors.score_ground_state(reports.where(~is_training), model_path)
     return scored.select("snapshot_id", "pos", "on_ground", "p_ground", "predicted")
@@ -58,7 +57,7 @@ def ground_state_classifier(spark: SparkSession, data_dir: str, cut: datetime =
 def velocity_imputation(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
     """Learn speed from altitude and climb, and estimate it for every report not learned from."""
     reports, model_path = _archive(spark, data_dir), new_folder(spark, "velocity-model")
-    is_training = plausible_velocity().isNotNull() & is_before(F.col("snapshot_time"), cut)
+    is_training = plausible_velocity().isNotNull() & (F.col("snapshot_time") < to_epoch(cut))
     sensors.train_velocity(reports.where(is_training), model_path)
     scored = sensors.impute_velocity(reports.where(~is_training), model_path)
     return scored.select("snapshot_id", "pos", "velocity", "predicted_velocity")
@@ -68,8 +67,8 @@ def landing_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAININ
     """Predict which airborne aircraft will be on the ground at the next poll, beside what happened."""
     model_path = new_folder(spark, "landing-model")
     examples = SavedCopy(landings.airborne_situations(_archive(spark, data_dir)).dropna(subset="landed")).rows
-    landings.train_landings(examples.where(is_before(F.col("next_time"), cut)), model_path)
-    scored = landings.forecast_landings(examples.where(~is_before(F.col("time_position"), cut)), model_path)
+    landings.train_landings(examples.where(F.col("next_time") < to_epoch(cut)), model_path)
+    scored = landings.forecast_landings(examples.where(F.col("time_position") >= to_epoch(cut)), model_path)
     return scored.select("icao24", "time_position", "landed", "p_landed")
 
 
@@ -85,12 +84,12 @@ def traffic_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAININ
 
 def flight_phase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group airborne reports into five flight regimes."""
-    return clustering.flight_phases(_archive(spark, data_dir))
+    return phases.flight_phases(_archive(spark, data_dir))
 
 
 def air_corridor_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster whole flights by shape into air corridors, with the traffic on each."""
-    return clustering.air_corridors(_archive(spark, data_dir))
+    return corridors.air_corridors(_archive(spark, data_dir))
 
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:

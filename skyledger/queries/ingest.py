@@ -39,7 +39,7 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_expired(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """List the snapshots that retention would remove, without removing any."""
-    return bronze.expired(read_dataset(spark, data_dir, "bronze_snapshots"), as_of).select(*_LISTING)
+    return read_dataset(spark, data_dir, "bronze_snapshots").where(bronze.is_expired(as_of)).select(*_LISTING)
 
 
 def bronze_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

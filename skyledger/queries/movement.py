@@ -27,7 +27,7 @@ def cross_poll_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of the country that each aircraft address reported."""
     reports = _archive(spark, data_dir)
-    return save_result(aircraft.country_history(clean_states(reports), polls=reports), new_folder(spark, "countries"))
+    return save_result(aircraft.country_history(clean_states(reports), like=reports), new_folder(spark, "countries"))
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def country_index(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def country_index_json(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Serialize the country index as JSON that is safe to embed in a web page."""
-    return dashboard.index_json(country_index(spark, data_dir, as_of))
+    return country_index(spark, data_dir, as_of).select("origin_country", dashboard.entry_json())
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

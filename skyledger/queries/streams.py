@@ -16,7 +16,7 @@ from skyledger.streaming.traffic import RollingActivity, WindowTraffic
 
 def medallion_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Take each landed snapshot from its payload to an initially empty staging table."""
-    job = MedallionStream(spark, new_folder(spark, "lake"), clock=lambda: as_of)
+    job = MedallionStream(spark, new_folder(spark, "lake"), clock=lambda: as_of, until="load")
     return job.catch_up(stream_dataset(spark, data_dir, "bronze_snapshots"))
 
 

@@ -83,10 +83,11 @@ class Catalog:
         self._spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.window_metrics} (
                 {schemas.WINDOW_METRICS.toDDL()},
-                load_time TIMESTAMP_NTZ DEFAULT {NOW_SQL}
+                load_time TIMESTAMP_NTZ DEFAULT {NOW_SQL},
+                flight_date DATE COMMENT 'the date of window_start, by which files are skipped'
             )
             USING parquet
-            PARTITIONED BY (flight_date DATE)
+            PARTITIONED BY (flight_month DATE)
             LOCATION {location}
             TBLPROPERTIES ('skyledger.location' = {location})
         """)

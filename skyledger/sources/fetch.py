@@ -3,7 +3,7 @@
 import time
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from datetime import datetime
 from http.client import HTTPException
 from urllib.request import urlopen
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once, first_true
 from skyledger.functions.json_values import is_json
-from skyledger.functions.times import instant, to_utc
+from skyledger.functions.times import instant, to_epoch
 from skyledger.sources.landing import IDS_PER_MILLISECOND, landed_name
 
 REQUEST_TIMEOUT_SECONDS = 30.0
@@ -64,7 +64,7 @@ def fetch_snapshots(
 
 def poll(spark: SparkSession, addresses: Mapping[str, str], now: datetime, **options) -> DataFrame:
     """Fetch one snapshot from each feed's address, as bronze rows that also have a ``status``."""
-    first_id = int(to_utc(now).replace(tzinfo=UTC).timestamp() * 1000) * IDS_PER_MILLISECOND
+    first_id = int(to_epoch(now) * 1000) * IDS_PER_MILLISECOND
     numbered = [(first_id + place, *source) for place, source in enumerate(sorted(addresses.items()))]
     sources = spark.createDataFrame(numbered, "snapshot_id long, feed string, address string")
     return (

@@ -1,7 +1,6 @@
-"""Partitioned file tables, with the row-level changes that plain Parquet lacks.
+"""Partitioned folders of files, changed through Spark's partition overwrite.
 
-A change reads and rewrites only the partitions that it touches, through Spark's partition
-overwrite. A table has one writer at a time.
+A change reads and rewrites only the partitions that it touches. A table has one writer at a time.
 """
 
 import json
@@ -22,7 +21,6 @@ from skyledger.sources.scratch import SavedCopy, cached
 _OWNER_MARK = "_skyledger_table"
 _PENDING = "_pending"
 _READY = "_ready.json"
-_PUBLISHED = "_published"
 
 
 class Layout(Enum):
@@ -71,19 +69,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. An absent table is an error."""
-        return self._reader().load(self.path).select(self.schema.names)
+        return self._reader().load(self.path).selectExpr(*self.schema.names)
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
         """The rows of some partitions, without listing the others. Absent ones have no rows."""
-        present = [folder for folder in map(self._folder, partitions) if files.exists(self.spark, folder)]
-        if not present:
+        folders = [self._folder(value) for value in self.stored_among(partitions)]
+        if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        return self._reader().option("basePath", self.path).load(present).select(self.schema.names)
+        return self._reader().option("basePath", self.path).load(folders).selectExpr(*self.schema.names)
 
-    def partition_sizes(self, rows: DataFrame) -> dict:
-        """How many of ``rows`` fall into each partition."""
-        return dict(rows.groupBy(self.partition_by[0]).count().collect())
+    def stored_among(self, partitions: Collection) -> list:
+        """Those of ``partitions`` that the table has."""
+        return [value for value in partitions if files.exists(self.spark, self._folder(value))]
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that ``rows`` fall into."""
+        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -98,9 +100,7 @@ class Table:
             self.append(rows)
             return
         with cached(rows):
-            partitions, low, high = rows.agg(
-                F.collect_set(self.partition_by[0]), F.min(key[0]), F.max(key[0])
-            ).first()
+            partitions, low, high = rows.agg(F.collect_set(self.partition_by[0]), F.min(key[0]), F.max(key[0])).first()
             stored = self.read_partitions(partitions).where(F.col(key[0]).between(low, high))
             self.append(rows.join(stored, list(key), "left_anti"))
 
@@ -108,33 +108,30 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and ``partitions`` even if no row does."""
         self._swap(self._arrange(rows), partitions)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> dict:
-        """Insert rows, or replace those stored under their key; return :meth:`partition_sizes`.
+    def upsert(self, rows: DataFrame, partitions: Collection, key: Sequence[str], version: Sequence[str] = ()) -> None:
+        """Insert rows, or replace those stored under their key. Repeating it changes nothing.
 
-        ``rows`` hold each key once, and the key decides the partition. A stored row with greater
-        ``version`` columns is kept, so a late delivery of old data changes nothing.
-        """
-        with SavedCopy(rows.to(self.schema)) as changes:
-            touched = self.partition_sizes(changes)
-            if not (touched and self.exists()):
-                self.overwrite(changes)
-                return touched
-            self.recover()
-            stored = self.read_partitions(touched).withColumn("_incoming", F.lit(False))
-            both = stored.union(changes.withColumn("_incoming", F.lit(True)))
-            newest_first = [F.desc_nulls_last(name) for name in (*version, "_incoming")]
-            self.rewrite(touched, first_per_key(both, key, newest_first))
-            return touched
-
-    def delete(self, keys: DataFrame) -> int:
-        """Take out the rows that match ``keys`` in all its columns; return the size of ``keys``.
-
-        ``keys`` includes the partition column.
+        The key decides the partition, and ``partitions`` must include those of all ``rows``. With
+        ``version`` columns a key may come often: the greatest version wins, even if it is the
+        stored one, so that a late delivery of old data changes nothing.
         """
-        touched = self.partition_sizes(keys)
-        if touched:
-            self.rewrite(touched, self.read_partitions(touched).join(keys, keys.columns, "left_anti"))
-        return sum(touched.values())
+        self.recover()
+        rows = rows.to(self.schema)
+        newest_first = [F.desc_nulls_last(name) for name in version]
+        if stored := self.stored_among(partitions):
+            old = self.read_partitions(stored).withColumn("_is_stored", F.lit(True))
+            both = old.union(rows.withColumn("_is_stored", F.lit(False)))
+            self.rewrite(stored, first_per_key(both, key, [*newest_first, "_is_stored"]))
+        else:
+            self.overwrite(first_per_key(rows, key, newest_first) if version else rows)
+
+    def delete_where(self, condition: Column) -> int:
+        """Take out the rows for which ``condition`` is true, and return their number."""
+        self.recover()
+        counts = dict(self.read().where(condition).groupBy(self.partition_by[0]).count().collect())
+        if counts:
+            self.rewrite(counts, self.read_partitions(counts).where(~condition.eqNullSafe(True)))
+        return sum(counts.values())
 
     def rewrite(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``; they may be derived from the table.
@@ -155,7 +152,7 @@ class Table:
         for name in files.children(self.spark, f"{self.path}/{_PENDING}"):
             folder = f"{self.path}/{_PENDING}/{name}"
             partitions = files.read_json(self.spark, f"{folder}/{_READY}")
-            if partitions is not None and not files.exists(self.spark, f"{folder}/{_PUBLISHED}"):
+            if partitions is not None:
                 self._publish(folder, partitions)
 
     def truncate(self, *partition: object) -> None:
@@ -175,7 +172,7 @@ class Table:
 
     def _publish(self, folder: str, partitions: Sequence[str]) -> None:
         self._swap(self.spark.read.schema(self.schema).parquet(folder), partitions)
-        files.write_text(self.spark, f"{folder}/{_PUBLISHED}", "")
+        files.write_text(self.spark, f"{folder}/{_READY}", json.dumps(None))
 
     def _swap(self, rows: DataFrame, partitions: Collection) -> None:
         """Overwrite, and then empty those of ``partitions`` that still have their old files."""

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,16 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import finite
+from skyledger.functions.times import epoch_micros
 from skyledger.sources.scratch import cached
 
-# Databases differ in whether case and trailing spaces tell names apart, and in how long a key may
-# be. The primary key is therefore a digest of the window and the country.
+# Databases differ in whether case and trailing spaces tell names apart, in how long a key may be
+# and in how they treat time zones. The primary key is therefore the window in microseconds since
+# 1970, which also keeps a load's rows together in the index, and a digest of the country.
+_KEY = ("window_key", "country_key")
 _COLUMNS = """
-    window_key CHAR(64) NOT NULL,
+    window_key BIGINT NOT NULL,
+    country_key CHAR(32) NOT NULL,
     window_start TIMESTAMP NOT NULL,
     origin_country VARCHAR(32000) NOT NULL,
     total_flights BIGINT,
@@ -44,14 +47,15 @@ class Warehouse:
         try:
             self._execute(f"SELECT COUNT(*) FROM {self.table} WHERE 1 = 0")
         except Py4JJavaError:
-            self._execute(f"CREATE TABLE {self.table} ({_COLUMNS}, PRIMARY KEY (window_key))")
+            self._execute(f"CREATE TABLE {self.table} ({_COLUMNS}, PRIMARY KEY ({', '.join(_KEY)}))")
 
     def read(self) -> DataFrame:
-        """The table, with lower-case column names, read over even ranges of its primary key."""
-        cuts = [f"{256 * part // self.max_connections:02x}" for part in range(self.max_connections)]
-        ranges = [f"window_key >= '{low}' AND window_key < '{high}'" for low, high in pairwise([*cuts, "g"])]
+        """The table, with lower-case column names, read in parallel over even ranges of time."""
+        first, last = (self._execute(f"SELECT {end}(window_key) FROM {self.table}") for end in ("MIN", "MAX"))
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=options)
+        rows = self.spark.read.jdbc(
+            self.url, self.table, "window_key", first, last, self.max_connections, properties=options
+        )
         return rows.toDF(*(name.lower() for name in rows.columns)).select(schemas.STAGING.names)
 
     def upsert(self, windows: DataFrame) -> None:
@@ -60,10 +64,10 @@ class Warehouse:
         The executors fill a work table in parallel, and one ``MERGE`` applies it atomically.
         Measures that SQL cannot hold, NaN and the infinities, are sent as null.
         """
-        key = F.sha2(F.concat_ws("|", F.col("window_start").cast("string"), "origin_country"), 256)
-        storable = windows.withColumns({name: finite(name) for name in schemas.FLOAT_MEASURES})
+        keys = {"window_key": epoch_micros("window_start"), "country_key": F.sha2("origin_country", 256).substr(1, 32)}
+        storable = windows.withColumns({**keys, **{name: finite(name) for name in schemas.FLOAT_MEASURES}})
         options = {**self.properties, "batchsize": "10000", "numPartitions": str(self.max_connections)}
-        with cached(storable.select(key.alias("window_key"), *schemas.STAGING.names)) as rows:
+        with cached(storable.select(*_KEY, *schemas.STAGING.names).sortWithinPartitions(*_KEY)) as rows:
             with self._work_table() as sent:
                 rows.write.jdbc(self.url, sent, "append", options)
                 self._merge_once(sent, rows.count())
@@ -78,11 +82,11 @@ class Warehouse:
             self._merge(distinct)
 
     def _merge(self, source: str) -> None:
-        columns = ["window_key", *schemas.STAGING.names]
+        columns = [*_KEY, *schemas.STAGING.names]
         updates = ", ".join(f"{name} = incoming.{name}" for name in (*schemas.MEASURES, "load_time"))
         self._execute(f"""
             MERGE INTO {self.table} existing USING {source} incoming
-            ON existing.window_key = incoming.window_key
+            ON {" AND ".join(f"existing.{name} = incoming.{name}" for name in _KEY)}
             WHEN MATCHED THEN UPDATE SET {updates}
             WHEN NOT MATCHED THEN INSERT ({", ".join(columns)})
             VALUES ({", ".join(f"incoming.{name}" for name in columns)})

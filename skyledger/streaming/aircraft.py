@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import floor_to, nan_to_null
-from skyledger.functions.times import DAY_SECONDS, exceeds_by, partition_date
-from skyledger.operators import cleaning, tracks
+from skyledger.functions.times import exceeds_by, partition_date
+from skyledger.operators import tracks
+from skyledger.operators.cleaning import newest_first
 from skyledger.operators.grouping import first_per_key, join_lookup
-from skyledger.operators.sequences import chunk_by_quantile, chunk_by_width, scan_in_order
+from skyledger.operators.sequences import OrderedScan
 from skyledger.schemas import ARCHIVE, DATE, INT, LONG, TEXT, only, schema
 from skyledger.sources.scratch import SavedCopy, cached
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, bucket_of
+from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
 from skyledger.streaming.traffic import is_timely
 
 POSITIONS = only(ARCHIVE, "icao24", "time_position", "snapshot_id", "pos", "latitude", "longitude")
@@ -24,8 +25,6 @@ SESSIONS = schema(icao24=TEXT, first_contact=LONG, final_contact=LONG, reports=L
 GROUND_STATES = only(ARCHIVE, "icao24", "snapshot_id", "snapshot_time", "on_ground")
 GROUND_EVENTS = schema(icao24=TEXT, snapshot_id=LONG, event=TEXT, previous_snapshot_id=LONG, snapshot_time=LONG)
 
-_AIRCRAFT_BUCKETS = 8
-
 
 class NewPositions(StreamJob):
     """Appends each aircraft position once, however many polls deliver it and however late they come.
@@ -71,11 +70,11 @@ class LastPositions(StreamJob):
             .withColumn("baro_altitude", nan_to_null("baro_altitude"))
             .groupBy("icao24")
             .agg(F.max_by(F.struct(*LAST_REPORT.names), recency).alias("newest"), F.count("*").alias("reports"))
-            .select("icao24", "newest.*", "reports", bucket_of("icao24", _AIRCRAFT_BUCKETS).alias("bucket"))
+            .select("icao24", "newest.*", "reports", bucket_of("icao24").alias("bucket"))
         )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._positions.upsert(batch, ["icao24"])
+        self._positions.upsert(batch, BUCKETS, ["icao24"])
 
     def read(self) -> DataFrame:
         return self._positions.read().select(LAST_POSITIONS.names)
@@ -104,35 +103,31 @@ class ContactSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        table, gap = self._sessions, F.lit(self._max_gap)
+        table = self._sessions
         table.create()
         table.recover()
-        reach = batch.groupBy("icao24").agg(
-            F.try_subtract(F.min("first_contact"), gap).alias("since"),
-            F.try_add(F.max("final_contact"), gap).alias("until"),
-        )
-        with cached(reach):
-            first_date = reach.agg(F.min(partition_date("since"))).first()[0]
-            if first_date is None:
-                return
-            recent = table.read().where(f"date >= DATE '{first_date}'")
-            if not recent.where(F.col("epoch") == epoch).isEmpty():
-                return
-            reached = (
-                join_lookup(recent, reach, ["icao24"])
-                .where("(final_contact >= since) IS NOT FALSE AND (first_contact <= until) IS NOT FALSE")
-                .select(*SESSIONS.names, "date")
-            )
-            sessions = self._merge(reached.select(SESSIONS.names).union(batch))
-            merged = SavedCopy(sessions.withColumns({"epoch": F.lit(epoch), "date": partition_date("final_contact")}))
-            touched = table.partition_sizes(merged.rows.select("date").union(reached.select("date")))
+        [first_date] = batch.agg(partition_date(F.try_subtract(F.min("first_contact"), F.lit(self._max_gap)))).first()
+        recent = table.read().where(f"date >= DATE '{first_date}'")
+        [last_epoch] = recent.agg(F.max("epoch")).first()
+        if last_epoch == epoch:
+            return
+        reached = recent.limit(0) if last_epoch is None else self._within_reach(recent, batch)
+        sessions = self._merge(reached.select(SESSIONS.names).union(batch))
+        with SavedCopy(sessions.withColumn("date", partition_date("final_contact"))) as merged:
+            touched = table.partitions_of(merged.select("date").union(reached.select("date")))
             others = table.read_partitions(touched).join(reached, ["icao24", "first_contact"], "left_anti")
-            table.rewrite(touched, others.unionByName(merged.rows))
-        merged.discard()
+            table.rewrite(touched, others.unionByName(merged.withColumn("epoch", F.lit(epoch))))
 
     def read(self) -> DataFrame:
         return self._sessions.read().select(SESSIONS.names)
 
+    def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The stored sessions that the new reports of their aircraft might extend or join."""
+        reach = batch.groupBy("icao24").agg(F.min("first_contact").alias("since"), F.max("final_contact").alias("until"))
+        too_early = exceeds_by("since", "final_contact", self._max_gap)
+        too_late = exceeds_by("first_contact", "until", self._max_gap)
+        return join_lookup(stored, reach, ["icao24"]).where(~too_early & ~too_late).select(stored.columns)
+
     def _merge(self, periods: DataFrame) -> DataFrame:
         """Join overlapping or nearby periods of contact into sessions.
 
@@ -154,9 +149,9 @@ class ContactSessions(StreamJob):
         def after_silence(previous: Column, piece: Column) -> Column:
             return exceeds_by(piece["first_contact"], previous["final_contact"], width).cast("int")
 
-        weeks = chunk_by_width(pieces, "slot", 7 * DAY_SECONDS)
         return (
-            scan_in_order(weeks, ["icao24"], "slot", totals={"session_no": after_silence})
+            OrderedScan(["icao24"], "slot", SESSIONS.names[1:], totals={"session_no": after_silence})
+            .over(pieces, like=periods.withColumn("slot", first_slot))
             .groupBy("icao24", "session_no")
             .agg(
                 F.min("first_contact").alias("first_contact"),
@@ -185,32 +180,22 @@ class TakeoffsAndLandings(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self._states.recover()
-        known = self._states.read_partitions(range(_AIRCRAFT_BUCKETS)).select(GROUND_STATES.names)
+        known = self._states.read_partitions(BUCKETS).select(GROUND_STATES.names)
         seen_until = known.select("icao24", F.col("snapshot_id").alias("seen_until"))
-        polled = (
-            join_lookup(cleaning.newest_reports(batch), seen_until, ["icao24"], "left")
-            .where("(snapshot_id > seen_until) IS NOT FALSE")
-            .select(GROUND_STATES.names)
-        )
-        states = scan_in_order(
-            chunk_by_quantile(polled.union(known), "snapshot_id", like=batch), ["icao24"], "snapshot_id"
-        ).select(
+        polled = join_lookup(batch, seen_until, ["icao24"], "left").where("(snapshot_id > seen_until) IS NOT FALSE")
+        scan = OrderedScan(["icao24"], "snapshot_id", ["snapshot_time", "on_ground"], ties=newest_first())
+        states = scan.over(polled.unionByName(known, allowMissingColumns=True), like=batch).select(
             *GROUND_STATES.names,
             F.col("previous.snapshot_id").alias("previous_snapshot_id"),
             (F.col("on_ground") != F.col("previous.on_ground")).alias("is_change"),
             F.col("next").isNull().alias("is_newest"),
         )
-        notable = SavedCopy(states.where("is_change OR is_newest"))
-        events = notable.rows.where("is_change").withColumns(
-            {
-                "event": F.when(F.col("on_ground"), "landing").otherwise("takeoff"),
-                "date": partition_date("snapshot_time"),
-            }
-        )
-        self._events.append_new(events, ["snapshot_id", "icao24"])
-        newest = notable.rows.where("is_newest").withColumn("bucket", bucket_of("icao24", _AIRCRAFT_BUCKETS))
-        self._states.upsert(newest, ["icao24"])
-        notable.discard()
+        event = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
+        with SavedCopy(states.where("is_change OR is_newest")) as notable:
+            changes = notable.where("is_change").withColumns({"event": event, "date": partition_date("snapshot_time")})
+            self._events.append_new(changes, ["snapshot_id", "icao24"])
+            newest = notable.where("is_newest").withColumn("bucket", bucket_of("icao24"))
+            self._states.upsert(newest, BUCKETS, ["icao24"])
 
     def read(self) -> DataFrame:
         return self._events.read().select(GROUND_EVENTS.names)

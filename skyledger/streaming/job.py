@@ -11,10 +11,13 @@ from skyledger.functions.times import POLL_SECONDS
 
 POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
 
+# The partitions of a table that has one row per key and no date to go by. Each can have many files.
+BUCKETS = range(4)
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The partition of a key in a table that has one row per key and no date to go by."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+
+def bucket_of(key: str) -> Column:
+    """The one of :data:`BUCKETS` that a key belongs in."""
+    return F.pmod(F.hash(key), F.lit(len(BUCKETS)))
 
 
 class StreamJob(ABC):

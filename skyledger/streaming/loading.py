@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import utc_now
 from skyledger.plans.lake import Lake
-from skyledger.plans.medallion import DEFAULT_SETTINGS, MedallionRun, Settings
+from skyledger.plans.medallion import DEFAULT_SETTINGS, STAGES, MedallionRun, Settings
 from skyledger.plans.staging import Staging
 from skyledger.schemas import WINDOW_METRICS
 from skyledger.sources import files
@@ -23,15 +23,23 @@ class MedallionStream(StreamJob):
     So there is no stream state: the staging table itself knows which snapshot won each window.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS, clock: Clock = utc_now):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        clock: Clock = utc_now,
+        until: str = STAGES[-1],
+    ):
         super().__init__(spark, root)
         self.lake = Lake(spark, root)
         self._settings = settings
+        self._until = until
         self._clock = clock
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         stream_id = files.read_json(self.spark, f"{self.root}/checkpoint/metadata")["id"]
-        MedallionRun(self.lake, f"{stream_id}-{epoch}", self._clock(), batch, self._settings).run()
+        MedallionRun(self.lake, f"{stream_id}-{epoch}", self._clock(), batch, self._settings).run(self._until)
 
     def read(self) -> DataFrame:
         return self.lake.staging.read()

@@ -7,7 +7,7 @@ from skyledger.plans.bronze import with_ingest_date
 from skyledger.schemas import DATE, INT, LONG, SNAPSHOT_ID, TEXT, TIMESTAMP, schema
 from skyledger.sources.datasets import spread
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, bucket_of
+from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
 
 ALERTS = schema(SNAPSHOT_ID, feed=TEXT, landed_at=TIMESTAMP, stage=TEXT, reason=TEXT, rows_held=LONG)
 
@@ -40,10 +40,10 @@ class FeedStatus(StreamJob):
         self._status = Table(spark, f"{root}/status", schema(FEED_STATUS, bucket=INT), ["bucket"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return feeds.feed_activity(arrivals).withColumn("bucket", bucket_of("feed", 4))
+        return feeds.feed_activity(arrivals).withColumn("bucket", bucket_of("feed"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._status.upsert(batch, ["feed"])
+        self._status.upsert(batch, BUCKETS, ["feed"])
 
     def read(self) -> DataFrame:
         return self._status.read().select(FEED_STATUS.names)

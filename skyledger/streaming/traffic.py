@@ -1,9 +1,9 @@
 """Streams that add up traffic across polls, from decoded reports.
 
 A watermark would drop polls that are delivered late, and without one the stream's state would
-grow for ever. So each micro-batch stores its own partial aggregates, in partitions that a retry
-overwrites, and the results that it touches are computed again from the partials of their time.
-The work per micro-batch depends on the time that it covers, not on the length of the history.
+grow for ever. So each micro-batch stores its own contribution, in partitions that a retry
+overwrites, and the results that it touches are computed again from the contributions of their
+time. The work per micro-batch depends on the time that it covers, not on the length of the history.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,12 @@ from skyledger.functions.times import (
     WINDOW_SECONDS,
     epoch_timestamp,
     exceeds_by,
+    is_in_calendar,
+    is_on_dates,
     partition_date,
 )
 from skyledger.operators.cleaning import MAX_VELOCITY, plausible_velocity, with_country
-from skyledger.operators.grouping import join_lookup
 from skyledger.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, WINDOW_KEY, schema
-from skyledger.sources.scratch import cached
 from skyledger.sources.table import Layout, Table
 from skyledger.streaming.job import StreamJob
 
@@ -34,9 +34,9 @@ ROLLING_ACTIVITY = schema(
     period_end=TIMESTAMP, origin_country=TEXT, reports=LONG, avg_velocity=DOUBLE, last_poll_time=LONG
 )
 
-_PARTIAL = schema(
-    slot=LONG, origin_country=TEXT, reports=LONG, velocity_sum=DOUBLE, velocities=LONG, date=DATE, epoch=LONG
-)
+_CONTRIBUTION = schema(date=DATE, epoch=LONG, slot=LONG, origin_country=TEXT)
+_SIGHTINGS = schema(_CONTRIBUTION, icao24=TEXT, velocity=DOUBLE)
+_HALF_HOURS = schema(_CONTRIBUTION, reports=LONG, velocity_sum=DOUBLE, velocities=LONG, last_poll_time=LONG)
 
 
 def is_timely(tolerance: int = HOUR_SECONDS) -> Column:
@@ -46,55 +46,40 @@ def is_timely(tolerance: int = HOUR_SECONDS) -> Column:
     return F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & ~too_old & ~too_early
 
 
-def _partial_sums() -> list[Column]:
-    return [
-        F.count("*").alias("reports"),
-        F.sum("velocity").alias("velocity_sum"),
-        F.count("velocity").alias("velocities"),
-    ]
-
-
-def _totals() -> list[Column]:
-    mean = F.try_divide(F.sum("velocity_sum"), F.sum("velocities"))
-    return [F.sum("reports").alias("reports"), mean.alias("avg_velocity")]
-
-
 class WindowTraffic(StreamJob):
-    """Keeps reports, distinct aircraft and speeds per five-minute window and country, over all polls."""
+    """Keeps reports, distinct aircraft and speeds per five-minute window and country, over all polls.
+
+    An exact count of aircraft needs their addresses, so the sightings themselves are stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        partial = schema(_PARTIAL, icao24=TEXT, max_velocity=DOUBLE)
-        self._partials = Table(spark, f"{root}/partials", partial, ["date", "epoch"], sort_by=["slot"])
-        self._windows = Table(
-            spark, f"{root}/windows", schema(WINDOW_TRAFFIC, date=DATE), ["date"], layout=Layout.FILE_PER_PARTITION
-        )
+        self._sightings = Table(spark, f"{root}/sightings", _SIGHTINGS, ["date", "epoch"], layout=Layout.UNSHUFFLED)
+        self._windows = Table(spark, f"{root}/windows", schema(WINDOW_TRAFFIC, date=DATE), ["date"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        reports = arrivals.withColumn("velocity", nan_to_null("velocity"))
-        usable = reports.where(is_timely() & F.coalesce(F.col("velocity") <= MAX_VELOCITY, F.lit(True)))
+        velocity = nan_to_null("velocity")
+        usable = is_timely() & is_in_calendar("time_position") & F.coalesce(velocity <= MAX_VELOCITY, F.lit(True))
         slot = floor_to("time_position", WINDOW_SECONDS).alias("slot")
-        return with_country(usable).select(slot, "origin_country", "icao24", "velocity")
+        return arrivals.where(usable).select(slot, "origin_country", "icao24", velocity.alias("velocity"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        partials = (
-            batch.groupBy("slot", "origin_country", "icao24")
-            .agg(*_partial_sums(), F.max("velocity").alias("max_velocity"))
-            .withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
-        )
-        with cached(partials):
-            self._partials.overwrite(partials)
-            stored = self._partials.read_partitions(self._partials.partition_sizes(partials))
-            windows = (
-                join_lookup(stored, partials.select("slot").distinct(), ["slot"], "left_semi")
-                .groupBy("date", "slot", "origin_country")
-                .agg(
-                    *_totals(),
-                    F.count_distinct("icao24").alias("aircraft"),
-                    F.max("max_velocity").alias("max_velocity"),
-                )
+        dated = batch.withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
+        first, last, dates = dated.agg(F.min("slot"), F.max("slot"), F.collect_set("date")).first()
+        self._sightings.overwrite(with_country(dated))
+        windows = (
+            self._sightings.read_partitions(dates)
+            .where(F.col("slot").between(first, last))
+            .groupBy("slot", "origin_country")
+            .agg(
+                F.count("*").alias("reports"),
+                F.count_distinct("icao24").alias("aircraft"),
+                F.avg("velocity").alias("avg_velocity"),
+                F.max("velocity").alias("max_velocity"),
             )
-            self._windows.upsert(windows.withColumn("window_start", epoch_timestamp("slot")), WINDOW_KEY)
+            .withColumns({"window_start": epoch_timestamp("slot"), "date": partition_date("slot")})
+        )
+        self._windows.upsert(windows, dates, WINDOW_KEY)
 
     def read(self) -> DataFrame:
         return self._windows.read().select(WINDOW_TRAFFIC.names)
@@ -108,35 +93,45 @@ class RollingActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._partials = Table(spark, f"{root}/partials", schema(_PARTIAL, last_poll_time=LONG), ["date", "epoch"])
-        self._activity = Table(
-            spark, f"{root}/activity", schema(ROLLING_ACTIVITY, date=DATE), ["date"], layout=Layout.FILE_PER_PARTITION
-        )
+        self._half_hours = Table(spark, f"{root}/half_hours", _HALF_HOURS, ["date", "epoch"])
+        self._activity = Table(spark, f"{root}/activity", schema(ROLLING_ACTIVITY, date=DATE), ["date"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return with_country(arrivals).select("snapshot_time", "origin_country", plausible_velocity().alias("velocity"))
+        polled = arrivals.where(is_in_calendar("snapshot_time"))
+        return polled.select("snapshot_time", "origin_country", plausible_velocity().alias("velocity"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        slot = F.col("slot")
-        period_ends = F.explode(F.sequence(slot + POLL_SECONDS, slot + DAY_SECONDS, F.lit(POLL_SECONDS)))
-        days_around = F.explode(F.array(*(partition_date(slot + shift * DAY_SECONDS) for shift in (-1, 0, 1))))
-        partials = (
-            batch.groupBy(floor_to("snapshot_time", POLL_SECONDS).alias("slot"), "origin_country")
-            .agg(*_partial_sums(), F.max("snapshot_time").alias("last_poll_time"))
-            .withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
+        slot, end = F.col("slot"), F.col("end")
+        slotted = batch.withColumn("slot", floor_to("snapshot_time", POLL_SECONDS))
+        dates_around = (F.collect_set(partition_date(slot + days * DAY_SECONDS)) for days in (-1, 0, 1))
+        first, last, days_before, days, days_after = (
+            slotted.select(slot).distinct().agg(F.min(slot), F.max(slot) + DAY_SECONDS, *dates_around).first()
         )
-        with cached(partials):
-            self._partials.overwrite(partials)
-            nearby = self._partials.partition_sizes(partials.select(days_around.alias("date")))
-            stored = self._partials.read_partitions(nearby).withColumn("end", period_ends)
-            touched = partials.select("slot").distinct().select(period_ends.alias("end")).distinct()
-            periods = (
-                join_lookup(stored, touched, ["end"], "left_semi")
-                .groupBy("end", "origin_country")
-                .agg(*_totals(), F.max("last_poll_time").alias("last_poll_time"))
-                .withColumns({"period_end": epoch_timestamp("end"), "date": partition_date("end")})
+        self._half_hours.overwrite(
+            with_country(slotted)
+            .groupBy(slot, "origin_country")
+            .agg(
+                F.count("*").alias("reports"),
+                F.sum("velocity").alias("velocity_sum"),
+                F.count("velocity").alias("velocities"),
+                F.max("snapshot_time").alias("last_poll_time"),
             )
-            self._activity.upsert(periods, ["period_end", "origin_country"])
+            .withColumns({"date": partition_date(slot), "epoch": F.lit(epoch)})
+        )
+        touched = {*days, *days_after}
+        periods = (
+            self._half_hours.read_partitions(touched.union(days_before))
+            .withColumn("end", F.explode(F.sequence(slot + POLL_SECONDS, slot + DAY_SECONDS, F.lit(POLL_SECONDS))))
+            .where(end.between(first, last))
+            .groupBy(end, "origin_country")
+            .agg(
+                F.sum("reports").alias("reports"),
+                F.try_divide(F.sum("velocity_sum"), F.sum("velocities")).alias("avg_velocity"),
+                F.max("last_poll_time").alias("last_poll_time"),
+            )
+            .withColumns({"period_end": epoch_timestamp(end), "date": partition_date(end)})
+        )
+        self._activity.upsert(periods.where(is_on_dates("date", touched)), touched, ["period_end", "origin_country"])
 
     def read(self) -> DataFrame:
         return self._activity.read().select(ROLLING_ACTIVITY.names)
