@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def data_files(folder: str) -> list[Path]:
+    """The Parquet files under a folder, which must have some. Every write gives them new names."""
+    found = sorted(Path(folder).rglob("*.parquet"))
+    assert found, f"no data in {folder}"
+    return found
+
+
 def report(icao24: str | None = "aaa001", **changes: object) -> dict:
     """A healthy report of a cruising aircraft at noon."""
     usual = {

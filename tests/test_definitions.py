@@ -3,19 +3,33 @@
 import pytest
 
 from skyledger.cli import available_queries
+from skyledger.operators.gold import EmptyInputError
 from skyledger.queries import definitions
 from tests.comparing import assert_same_rows, run_duckdb
 
 QUERIES = available_queries()
 
+NEED_ROWS = ["check_gold_input", "gold_aggregate"]
 
-@pytest.mark.parametrize("dataset", ["data_dir", "odd_dir", "empty_dir"])
+
+@pytest.mark.parametrize("dataset", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", definitions.names())
 def test_query_equals_its_definition(spark, request, name, dataset):
     folder = request.getfixturevalue(dataset)
     assert_same_rows(QUERIES[name](spark, folder), run_duckdb(definitions.sql_for(name), folder))
 
 
+@pytest.mark.parametrize("name", sorted(set(definitions.names()) - set(NEED_ROWS)))
+def test_query_equals_its_definition_without_rows(spark, empty_dir, name):
+    assert_same_rows(QUERIES[name](spark, empty_dir), run_duckdb(definitions.sql_for(name), empty_dir))
+
+
+@pytest.mark.parametrize("name", NEED_ROWS)
+def test_empty_silver_is_refused(spark, empty_dir, name):
+    with pytest.raises(EmptyInputError):
+        QUERIES[name](spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(definitions.names())))
 def test_query_without_a_definition_gives_nothing_for_nothing(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
