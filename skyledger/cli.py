@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ from skyledger.session import build_session
 from skyledger.sources import fetch, landing
 from skyledger.sources.scratch import SavedCopy
 from skyledger.sources.table import save_result
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.job import POLL_INTERVAL
 from skyledger.streaming.loading import MedallionStream
 
@@ -44,8 +47,14 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
     return CleaningRules(args.max_velocity, args.max_position_age, args.max_altitude)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(rules=_rules(args), retention=timedelta(days=args.retention_days), catalog_name=args.catalog)
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    return Settings(
+        rules=_rules(args),
+        retention=timedelta(days=args.retention_days),
+        catalog_name=args.catalog,
+        warehouse=Warehouse(spark, args.jdbc_url, properties) if args.jdbc_url else None,
+    )
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -62,7 +71,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         snapshots = spark.read.schema(schemas.BRONZE).parquet(args.snapshots) if args.snapshots else None
     run_id = args.run_id or new_run_id(args.as_of)
     logger.info("run id: %s", run_id)
-    run = MedallionRun(Lake(spark, args.lake), run_id, args.as_of, snapshots, _settings(args))
+    run = MedallionRun(Lake(spark, args.lake), run_id, args.as_of, snapshots, _settings(spark, args))
     if args.stage:
         run.run_stage(args.stage)
     else:
@@ -73,7 +82,7 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     addresses = dict(source.split("=", 1) for source in args.sources)
     with SavedCopy(fetch.poll(spark, addresses, args.as_of, schemes=("http", "https", "file"))) as fetched:
         answers = fetched.where("status = 'ok'").drop("status")
-        MedallionRun(Lake(spark, args.lake), new_run_id(args.as_of), args.as_of, answers, _settings(args)).run()
+        MedallionRun(Lake(spark, args.lake), new_run_id(args.as_of), args.as_of, answers, _settings(spark, args)).run()
         if failed := dict(fetched.where("status != 'ok'").select("feed", "status").collect()):
             sys.exit(f"feeds that could not be fetched: {failed}")
 
@@ -83,7 +92,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         arrivals = landing.stream_landed_files(spark, args.landing)
     else:
         arrivals = spark.readStream.schema(schemas.BRONZE).parquet(args.snapshots)
-    job = MedallionStream(spark, args.lake, _settings(args))
+    job = MedallionStream(spark, args.lake, _settings(spark, args))
     job.start(arrivals, every=None if args.once else POLL_INTERVAL).awaitTermination()
 
 
@@ -125,6 +134,8 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     _add_limits(command)
     command.add_argument("--retention-days", type=float, default=bronze.RETENTION.days)
     command.add_argument("--catalog", help="what the SQL namespaces are named after")
+    command.add_argument("--jdbc-url", help="a database whose table window_metrics is loaded too")
+    command.add_argument("--jdbc-properties", type=Path, help="a JSON file of its settings, such as user and password")
 
 
 def _add_input(command: argparse.ArgumentParser, required: bool) -> None:

@@ -26,8 +26,7 @@ def finite(value: ColumnOrName) -> Column:
 
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value``, or the nearer limit if it lies outside them. Null stays null."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(as_column(value).isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def floor_to(value: ColumnOrName, step: int) -> Column:

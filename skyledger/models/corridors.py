@@ -85,8 +85,8 @@ def _with_line(flights: DataFrame, corridors: int) -> DataFrame:
     """Add the centre ``line`` of each flight's corridor. Few flights are each a corridor of their own."""
     if flights.count() <= corridors:
         return flights.withColumn("line", _marks_of(F.col("path")))
-    shaped = flights.withColumn("features", array_to_vector(_shape(F.col("path"))))
-    model = KMeans(k=corridors, tol=1.0, seed=SEED).fit(shaped)
+    shaped = flights.withColumn("features", array_to_vector(F.col("shape")))
+    model = KMeans(k=corridors, maxIter=10, seed=SEED).fit(shaped)
     lines = number_table([_centre_line(centre) for centre in model.clusterCenters()])
     return model.transform(shaped).withColumn("line", F.get(lines, "prediction"))
 
@@ -101,6 +101,7 @@ def air_corridors(reports: DataFrame, corridors: int = 200, half_width_km: float
     A corridor is given by the ends and middle of its centre line. ``spread_km`` is its flights' mean
     distance from those points, and ``core_flights`` are those within ``half_width_km`` of them.
     """
+    flights = SavedCopy(flight_paths(reports).withColumn("shape", _shape(F.col("path")))).rows
     line = F.col("line")
 
     def distance_from_line(path: Column) -> Column:
@@ -113,7 +114,7 @@ def air_corridors(reports: DataFrame, corridors: int = 200, half_width_km: float
     # All lines have the same size, so this window is over all corridors, whose number is fixed.
     busiest_first = Window.partitionBy(F.array_size(line)).orderBy(F.desc("flights"), line)
     return (
-        _with_line(SavedCopy(flight_paths(reports)).rows, corridors)
+        _with_line(flights, corridors)
         .withColumn("offset", F.least(distance_from_line(F.col("path")), distance_from_line(F.reverse("path"))))
         .groupBy(line)
         .agg(

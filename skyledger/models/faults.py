@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once, number_table
-from skyledger.functions.numbers import finite
+from skyledger.functions.numbers import clamp, finite
 from skyledger.operators import cleaning
 
 # Readings fall into bins 0 to 31, with zero at the start of bin 16; one more bin is for missing ones.
@@ -30,8 +30,7 @@ RELATIONS = {
 
 
 def _bin(value: Column, width: float) -> Column:
-    clamped = F.least(F.greatest(value / width + _MISSING / 2, F.lit(0)), F.lit(_MISSING - 1))
-    return F.when(value.isNull(), _MISSING).otherwise(clamped.cast("int"))
+    return F.coalesce(clamp(value / width + _MISSING / 2, 0, _MISSING - 1).cast("int"), F.lit(_MISSING))
 
 
 def _with_bins(reports: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def _with_bins(reports: DataFrame) -> DataFrame:
         _bin(finite("vertical_rate") + 2.5, 5).alias("climb"),
         _bin(barometric - geometric + 1000, 2000).alias("disagreement"),
     )
-    return cleaning.with_drop_reason(cleaning.normalize_reports(reports.withColumn("bins", evaluated_once(bins))))
+    return reports.withColumn("drop_reason", cleaning.first_violation()).withColumn("bins", evaluated_once(bins))
 
 
 def learn_normal_readings(reports: DataFrame) -> DataFrame:

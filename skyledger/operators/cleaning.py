@@ -3,6 +3,7 @@
 The order matters. Duplicates go first, so an older report never stands in for a dropped one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ AIRCRAFT_IN_POLL = ("snapshot_id", "icao24")
 
 MAX_VELOCITY = 350.0
 
+# The text columns that are stripped. An address is an identifier, and stays as it came.
+_NAMES = ("callsign", "origin_country")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -33,16 +37,19 @@ class CleaningRules:
     max_altitude: float | None = None
     """Barometric altitude in metres; by default any altitude is kept."""
 
-    def violations(self) -> dict[str, Column]:
-        """The reasons to drop a normalized report, in order. A null condition keeps it."""
+    def violations(self, value: Callable[[str], Column] = F.col) -> dict[str, Column]:
+        """The reasons to drop a report, in order. A null condition keeps it.
+
+        ``value`` gives a column's normalized value; by default the report is normalized already.
+        """
         reasons = {
-            "no_signal": ~F.col("has_signal"),
-            "no_country": F.col("origin_country").isNull(),
-            "too_fast": F.col("velocity") > self.max_velocity,
+            "no_signal": ~value("has_signal"),
+            "no_country": value("origin_country").isNull(),
+            "too_fast": value("velocity") > self.max_velocity,
             "stale": exceeds_by("last_contact", "time_position", self.max_position_age),
         }
         if self.max_altitude is not None:
-            reasons["too_high"] = F.col("baro_altitude") > self.max_altitude
+            reasons["too_high"] = value("baro_altitude") > self.max_altitude
         return reasons
 
 
@@ -70,16 +77,25 @@ def apply_rule(reports: DataFrame, reason: str, rules: CleaningRules = DEFAULT_R
     return reports.where(~F.coalesce(rules.violations()[reason], F.lit(False)))
 
 
+def normalized_value(name: str) -> Column:
+    """The silver value of a decoded report's column, or of ``has_signal``."""
+    if name == "has_signal":
+        return normalized_value("velocity").isNotNull() | normalized_value("baro_altitude").isNotNull()
+    if name == "on_ground":
+        return F.coalesce(name, F.lit(False))
+    if name in _NAMES:
+        return normalize_text(name)
+    return nan_to_null(name) if name in schemas.SENSOR_FIELDS else F.col(name)
+
+
 def normalize_reports(reports: DataFrame) -> DataFrame:
-    """Give decoded reports their silver values, and add ``has_signal``."""
-    return reports.withColumns(
-        {
-            **{name: nan_to_null(name) for name in schemas.SENSOR_FIELDS if name in reports.columns},
-            "callsign": normalize_text("callsign"),
-            "origin_country": normalize_text("origin_country"),
-            "on_ground": F.coalesce("on_ground", F.lit(False)),
-        }
-    ).withColumn("has_signal", F.col("velocity").isNotNull() | F.col("baro_altitude").isNotNull())
+    """Give the silver columns of decoded reports their silver values, and add ``has_signal``."""
+    return reports.withColumns({name: normalized_value(name) for name in (*schemas.SILVER_COLUMNS, "has_signal")})
+
+
+def first_violation(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """The first rule that a decoded report breaks, or null. The report need not be normalized."""
+    return first_true(rules.violations(normalized_value))
 
 
 def newest_first() -> list[Column]:
@@ -123,17 +139,12 @@ def rejected_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
         .where(F.col("reports") > 1)
         .select(*AIRCRAFT_IN_POLL, F.col("pos").alias("newest_pos"))
     )
-    normalized = normalize_reports(reports.withColumn("raw", F.struct("*")))
-    screened = normalized.select("raw.*", first_true(rules.violations()).alias("drop_reason"))
     displaced = F.col("pos") != F.col("newest_pos")
     return (
-        join_lookup(screened, contested, AIRCRAFT_IN_POLL, "left")
-        .select(
-            *reports.columns,
-            F.when(displaced, "duplicate").otherwise(F.col("drop_reason")).alias("reason"),
-            F.when(displaced, F.col("newest_pos")).alias("newest_pos"),
-        )
+        join_lookup(reports, contested, AIRCRAFT_IN_POLL, "left")
+        .withColumn("reason", evaluated_once(F.when(displaced, "duplicate").otherwise(first_violation(rules))))
         .where(F.col("reason").isNotNull())
+        .select(*reports.columns, "reason", F.when(displaced, F.col("newest_pos")).alias("newest_pos"))
     )
 
 
@@ -177,7 +188,7 @@ def screen_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES)
         _newest_states(payloads.check_payloads(snapshots))
         .withColumns(typed)
         .withColumn("has_signal", evaluated_once(has_signal))
-        .withColumns({name: normalize_text(name) for name in ("callsign", "origin_country")})
+        .withColumns({name: normalize_text(name) for name in _NAMES})
     )
     verdict = F.col("verdict")
     reason = F.when(verdict != payloads.ACCEPTED, verdict).otherwise(F.col("drop_reason"))

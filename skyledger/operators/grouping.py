@@ -20,14 +20,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys that are too large for one task; None if there are none.
+    """A condition that holds for the non-null keys that are too large for one task; None without any.
 
     It names at most as many keys as there are shuffle partitions. Any key beyond the largest so
     many is no larger than an average partition.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     digest = F.xxhash64(*key)
-    large = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > limit)
+    large = rows.dropna(subset=key).groupBy(digest.alias("digest")).count().where(F.col("count") > limit)
     hot = [row["digest"] for row in large.orderBy(F.desc("count")).take(shuffle_partitions(rows))]
     return digest.isin(hot) if hot else None
 

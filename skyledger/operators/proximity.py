@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.numbers import clamp, is_finite
 from skyledger.operators.graphs import connected_components
 from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
@@ -34,7 +34,7 @@ DEFAULT_SEPARATION = Separation()
 
 
 def _box(coordinate: Column) -> Column:
-    return F.floor(F.least(F.greatest(coordinate, F.lit(-_LAST_BOX)), F.lit(_LAST_BOX)))
+    return F.floor(clamp(coordinate, -_LAST_BOX, _LAST_BOX))
 
 
 def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARATION) -> DataFrame:

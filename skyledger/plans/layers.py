@@ -48,7 +48,7 @@ def build_silver(
 ) -> None:
     """Clean raw ``snapshots`` into ``lake.silver``, and record each verdict in ``lake.payload_checks``."""
     checks = lake.payload_checks.schema.names
-    screened = cleaning.screen_payloads(with_ingest_date(spread(snapshots, "snapshot_id")), rules)
+    screened = cleaning.screen_payloads(with_ingest_date(spread(snapshots)), rules)
     with cached(screened.select(*checks, *schemas.SILVER_COLUMNS, "drop_reason")) as parsed:
         replace_snapshots(lake.silver, parsed.where(F.col("drop_reason").isNull()), snapshots, span)
         replace_snapshots(lake.payload_checks, parsed.select(*checks).distinct(), snapshots, span)

@@ -9,11 +9,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import to_utc
+from skyledger.functions.times import instant, to_utc
 from skyledger.operators import cleaning, gate, payloads
 from skyledger.plans import bronze, layers, reports
 from skyledger.plans.lake import EVERYTHING, Lake, Span
 from skyledger.plans.runs import RetryPolicy, RunLog, StageFailed
+from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +30,8 @@ class Settings:
     retry: RetryPolicy = RetryPolicy()
     catalog_name: str | None = None
     """What the SQL namespaces are named after; by default, after the lake's location."""
+    warehouse: Warehouse | None = None
+    """A database table that also gets the windows that a load changes."""
     on_failure: Callable[[StageFailed], None] | None = None
     """Called when a stage has failed for good, for instance to page someone."""
 
@@ -102,7 +105,11 @@ class MedallionRun:
         layers.build_gold(self.lake, self.span)
 
     def _load(self) -> dict:
-        return {"merged": self.lake.staging.load_gold(self.span.read(self.lake.gold), self._as_of).lines_merged}
+        load = self.lake.staging.load_gold(self.span.read(self.lake.gold), self._as_of)
+        if warehouse := self._settings.warehouse:
+            warehouse.create_if_absent()
+            warehouse.upsert(self.lake.staging.read(load.dates).where(F.col("load_time") == instant(self._as_of)))
+        return {"merged": load.lines_merged}
 
     def _dashboard(self) -> dict:
         catalog = self.lake.staging.serve(self._as_of, self._settings.catalog_name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import feeds
 from skyledger.queries import AS_OF
-from skyledger.sources.datasets import read_dataset, stream_dataset
+from skyledger.sources.datasets import read_dataset, stream_dataset, stream_payloads
 from skyledger.sources.scratch import new_folder
 from skyledger.streaming.aircraft import ContactSessions, LastPositions, NewPositions, TakeoffsAndLandings
 from skyledger.streaming.loading import MedallionStream, StagingUpsertStream
@@ -23,13 +23,13 @@ def medallion_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def stream_gate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each arriving snapshot that fails decoding or the quality gate."""
     job = GateAlerts(spark, new_folder(spark, "alerts"))
-    return job.catch_up(stream_dataset(spark, data_dir, "bronze_snapshots"))
+    return job.catch_up(stream_payloads(spark, data_dir))
 
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Watch every feed as payloads land, and flag those that have stopped delivering reports."""
     job = FeedStatus(spark, new_folder(spark, "feeds"))
-    return feeds.with_staleness(job.catch_up(stream_dataset(spark, data_dir, "bronze_snapshots")), as_of)
+    return feeds.with_staleness(job.catch_up(stream_payloads(spark, data_dir)), as_of)
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

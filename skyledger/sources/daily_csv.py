@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from skyledger.functions.numbers import nan_to_null
 from skyledger.operators.grouping import join_lookup
 from skyledger.schemas import DATE, DOUBLE, TEXT, schema
-from skyledger.sources.table import Table
+from skyledger.sources.table import Layout, Table
 
 # Quoting as in RFC 4180, and no trimming, so that any text survives the round trip.
 CSV_OPTIONS = {
@@ -44,6 +44,7 @@ class DailyCsv:
             path,
             schema(schema(feed=TEXT), columns, run_date=DATE, feed_folder=TEXT),
             partition_by=("run_date", "feed_folder"),
+            layout=Layout.SCATTERED,
             format="csv",
             options=CSV_OPTIONS,
         )

@@ -40,23 +40,25 @@ def stream_dataset(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share a small input among all cores before costly work on each row, such as parsing.
+def spread(snapshots: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share the snapshots of a few small files among all cores, before their payloads are parsed.
 
-    Parquet splits only between row groups, so a few small files would leave most cores idle.
-    A large input has enough splits of its own and is not shuffled.
+    Parquet splits only between row groups, so such files would leave most cores idle. A large input
+    has enough splits of its own and is not shuffled. For a stream, ``like`` reads its files so far.
     """
-    spark = rows.sparkSession
+    spark = snapshots.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not paths:
-        is_small = rows.rdd.getNumPartitions() < cores
-    else:
-        sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
-        is_small = len(paths) <= cores // 2 and sum(sizes) < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, *key) if is_small else rows
+    paths = (snapshots if like is None else like).inputFiles()
+    sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
+    is_small = 0 < len(paths) <= cores // 2 and sum(sizes) < cores * _ROW_GROUP_BYTES
+    return snapshots.repartition(cores, "snapshot_id") if is_small else snapshots
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze snapshots of a data folder, ready to be parsed on all cores."""
-    return spread(read_dataset(spark, data_dir, "bronze_snapshots"), "snapshot_id")
+    return spread(read_dataset(spark, data_dir, "bronze_snapshots"))
+
+
+def stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_payloads` as a stream."""
+    return spread(stream_dataset(spark, data_dir, "bronze_snapshots"), read_dataset(spark, data_dir, "bronze_snapshots"))

@@ -30,8 +30,8 @@ class Layout(Enum):
     """Shuffle into evenly sized files; a large partition is split among tasks."""
     UNSHUFFLED = auto()
     """Write from where the rows are. For large layers, whose input is already grouped by date."""
-    FILE_PER_PARTITION = auto()
-    """For summaries, whose partitions stay small however much traffic there is."""
+    SCATTERED = auto()
+    """Share many small partitions among all cores; a large one stays split as its input was."""
 
 
 @dataclass(frozen=True)
@@ -192,8 +192,9 @@ class Table:
         rows = rows.to(self.schema)
         if self.layout is Layout.BALANCED:
             return rows.hint("rebalance", *self.partition_by)
-        if self.layout is Layout.FILE_PER_PARTITION:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        if self.layout is Layout.SCATTERED:
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, *self.partition_by, F.spark_partition_id())
         return rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -106,7 +106,9 @@ class ContactSessions(StreamJob):
         table = self._sessions
         table.create()
         table.recover()
-        [first_date] = batch.agg(partition_date(F.try_subtract(F.min("first_contact"), F.lit(self._max_gap)))).first()
+        [first_date] = batch.agg(F.min(partition_date(F.try_subtract("first_contact", F.lit(self._max_gap))))).first()
+        if first_date is None:
+            return
         recent = table.read().where(f"date >= DATE '{first_date}'")
         [last_epoch] = recent.agg(F.max("epoch")).first()
         if last_epoch == epoch:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import cleaning, feeds, gate
 from skyledger.plans.bronze import with_ingest_date
 from skyledger.schemas import DATE, INT, LONG, SNAPSHOT_ID, TEXT, TIMESTAMP, schema
-from skyledger.sources.datasets import spread
 from skyledger.sources.table import Table
 from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
 
@@ -23,8 +22,7 @@ class GateAlerts(StreamJob):
         self._alerts = Table(spark, f"{root}/alerts", schema(ALERTS, ingest_date=DATE), ["ingest_date"])
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        alerts = gate.alerts(spread(batch, "snapshot_id"), self._rules)
-        self._alerts.append_new(with_ingest_date(alerts), ["snapshot_id"])
+        self._alerts.append_new(with_ingest_date(gate.alerts(batch, self._rules)), ["snapshot_id"])
 
     def read(self) -> DataFrame:
         return self._alerts.read().select(ALERTS.names)

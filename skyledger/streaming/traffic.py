@@ -6,7 +6,7 @@ overwrites, and the results that it touches are computed again from the contribu
 time. The work per micro-batch depends on the time that it covers, not on the length of the history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import floor_to, nan_to_null
@@ -46,6 +46,19 @@ def is_timely(tolerance: int = HOUR_SECONDS) -> Column:
     return F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & ~too_old & ~too_early
 
 
+def _filed(contribution: DataFrame, epoch: int) -> DataFrame:
+    return contribution.withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
+
+
+def _extent(batch: DataFrame) -> Row:
+    """A micro-batch's ``first`` and ``last`` slot, its ``dates``, and the ``dates_before`` and ``dates_after`` them."""
+    first, last = F.col("first"), F.col("last")
+    days = batch.groupBy(partition_date("slot")).agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    moments = {"dates": first, "dates_before": first - DAY_SECONDS, "dates_after": last + DAY_SECONDS}
+    dates = (F.collect_set(partition_date(moment)).alias(name) for name, moment in moments.items())
+    return days.agg(F.min(first).alias("first"), F.max(last).alias("last"), *dates).first()
+
+
 class WindowTraffic(StreamJob):
     """Keeps reports, distinct aircraft and speeds per five-minute window and country, over all polls.
 
@@ -64,12 +77,13 @@ class WindowTraffic(StreamJob):
         return arrivals.where(usable).select(slot, "origin_country", "icao24", velocity.alias("velocity"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        dated = batch.withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
-        first, last, dates = dated.agg(F.min("slot"), F.max("slot"), F.collect_set("date")).first()
-        self._sightings.overwrite(with_country(dated))
+        extent = _extent(batch)
+        if not extent.dates:
+            return
+        self._sightings.overwrite(_filed(with_country(batch), epoch))
         windows = (
-            self._sightings.read_partitions(dates)
-            .where(F.col("slot").between(first, last))
+            self._sightings.read_partitions(extent.dates)
+            .where(F.col("slot").between(extent.first, extent.last))
             .groupBy("slot", "origin_country")
             .agg(
                 F.count("*").alias("reports"),
@@ -79,7 +93,7 @@ class WindowTraffic(StreamJob):
             )
             .withColumns({"window_start": epoch_timestamp("slot"), "date": partition_date("slot")})
         )
-        self._windows.upsert(windows, dates, WINDOW_KEY)
+        self._windows.upsert(windows, extent.dates, WINDOW_KEY)
 
     def read(self) -> DataFrame:
         return self._windows.read().select(WINDOW_TRAFFIC.names)
@@ -103,11 +117,10 @@ class RollingActivity(StreamJob):
     def apply(self, batch: DataFrame, epoch: int) -> None:
         slot, end = F.col("slot"), F.col("end")
         slotted = batch.withColumn("slot", floor_to("snapshot_time", POLL_SECONDS))
-        dates_around = (F.collect_set(partition_date(slot + days * DAY_SECONDS)) for days in (-1, 0, 1))
-        first, last, days_before, days, days_after = (
-            slotted.select(slot).distinct().agg(F.min(slot), F.max(slot) + DAY_SECONDS, *dates_around).first()
-        )
-        self._half_hours.overwrite(
+        extent = _extent(slotted)
+        if not extent.dates:
+            return
+        half_hours = (
             with_country(slotted)
             .groupBy(slot, "origin_country")
             .agg(
@@ -116,13 +129,13 @@ class RollingActivity(StreamJob):
                 F.count("velocity").alias("velocities"),
                 F.max("snapshot_time").alias("last_poll_time"),
             )
-            .withColumns({"date": partition_date(slot), "epoch": F.lit(epoch)})
         )
-        touched = {*days, *days_after}
+        self._half_hours.overwrite(_filed(half_hours, epoch))
+        touched = {*extent.dates, *extent.dates_after}
         periods = (
-            self._half_hours.read_partitions(touched.union(days_before))
+            self._half_hours.read_partitions(touched.union(extent.dates_before))
             .withColumn("end", F.explode(F.sequence(slot + POLL_SECONDS, slot + DAY_SECONDS, F.lit(POLL_SECONDS))))
-            .where(end.between(first, last))
+            .where(end.between(extent.first, extent.last + DAY_SECONDS))
             .groupBy(end, "origin_country")
             .agg(
                 F.sum("reports").alias("reports"),
