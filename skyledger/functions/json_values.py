@@ -35,9 +35,9 @@ def is_json(text: ColumnOrName) -> Column:
     return after_value.eqNullSafe(F.array(_seal(text)))
 
 
-def parse_object(text: ColumnOrName, *members: str) -> Column:
-    """A struct of the named members as variants; null unless ``text`` is exactly one JSON object."""
-    fields = ", ".join(f"{name}: variant" for name in members)
+def parse_object(text: ColumnOrName, **members: str) -> Column:
+    """A struct of some members; null unless ``text`` is exactly one JSON object and they fit their SQL types."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in members.items())
     seal = F.concat(F.lit('{"_seal":'), _seal(text), F.lit("}"))
     parsed = F.from_json(
         F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),

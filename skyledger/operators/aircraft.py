@@ -5,38 +5,42 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import geo
+from skyledger.functions.text import normalize_text
 from skyledger.functions.times import epoch_date
 from skyledger.operators.sequences import OrderedScan, each_change
 
 POSITION_KEY = ("icao24", "time_position")
 
 
-def distinct_aircraft_daily(silver: DataFrame) -> DataFrame:
-    """Per day and country: sightings, aircraft, and how many of them are new or back from the day before.
+def aircraft_days(silver: DataFrame) -> DataFrame:
+    """Per aircraft, day and country: its ``sightings``, and whether it ``is_new`` or ``is_back`` from the day before.
 
-    Reports are reduced to one row per aircraft, day and country before any aircraft is looked at
-    as a whole.
+    Reports are reduced to these rows before any aircraft is looked at as a whole.
     """
     day = F.col("flight_date")
-    by_day = Window.partitionBy("icao24").orderBy(F.unix_date(day))
+    by_day = Window.partitionBy("icao24").orderBy("day_no")
     return (
         silver.withColumn("flight_date", epoch_date("time_position"))
         .where(F.col("icao24").isNotNull() & day.isNotNull())
         .groupBy("icao24", day, "origin_country")
-        .count()
+        .agg(F.unix_date(day).alias("day_no"), F.count("*").alias("sightings"))
         .withColumns(
             {
                 "is_new": day == F.min(day).over(by_day),
                 "is_back": F.count("*").over(by_day.rangeBetween(-1, -1)) > 0,
             }
         )
-        .groupBy(day, "origin_country")
-        .agg(
-            F.sum("count").alias("sightings"),
-            F.count("*").alias("aircraft"),
-            F.count_if("is_new").alias("new_aircraft"),
-            F.count_if("is_back").alias("seen_day_before"),
-        )
+        .drop("day_no")
+    )
+
+
+def daily_aircraft(days: DataFrame) -> DataFrame:
+    """Count :func:`aircraft_days` per day and country: sightings, and all, new and returning aircraft."""
+    return days.groupBy("flight_date", "origin_country").agg(
+        F.sum("sightings").alias("sightings"),
+        F.count("*").alias("aircraft"),
+        F.count_if("is_new").alias("new_aircraft"),
+        F.count_if("is_back").alias("seen_day_before"),
     )
 
 
@@ -73,6 +77,26 @@ def country_history(silver: DataFrame, like: DataFrame | None = None) -> DataFra
     )
 
 
+def shared_addresses(reports: DataFrame) -> DataFrame:
+    """The addresses that had several callsigns in one poll, and so belong to several aircraft.
+
+    This takes uncleaned reports: cleaning keeps one per address, and loses the ``hidden_sightings``.
+    """
+    callsigns = F.col("callsigns")
+    return (
+        reports.where(F.col("icao24").isNotNull())
+        .groupBy("snapshot_id", "icao24")
+        .agg(F.count_distinct(normalize_text("callsign")).alias("callsigns"))
+        .where(callsigns > 1)
+        .groupBy("icao24")
+        .agg(
+            F.count("*").alias("shared_polls"),
+            F.sum(callsigns - 1).alias("hidden_sightings"),
+            F.max(callsigns).alias("most_at_once"),
+        )
+    )
+
+
 def density_grid(silver: DataFrame) -> DataFrame:
     """Traffic per day and one-degree cell, with the country that is seen most in each.
 

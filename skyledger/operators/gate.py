@@ -16,6 +16,18 @@ PASSED = "passed"
 # The columns without which a silver file cannot be aggregated.
 REQUIRED_COLUMNS = ("icao24", "origin_country", "velocity", "on_ground", "time_position")
 
+REPORT_COLUMNS = (
+    "snapshot_id",
+    "verdict",
+    "row_count",
+    "missing_columns",
+    "duplicate_keys",
+    "null_keys",
+    "negative_velocities",
+    "null_countries",
+    "countries",
+)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -70,6 +82,20 @@ def evidence_after_cleaning(counted: Column | None = None) -> dict[str, Column]:
     }
 
 
+def _with_counts(snapshots: DataFrame, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    counted = rows.groupBy("snapshot_id").agg(*(value.alias(name) for name, value in counts.items()))
+    return snapshots.join(counted, "snapshot_id", "left").fillna(0, list(counts))
+
+
+def report_after_cleaning(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
+    """The verdicts of :func:`gate_report` for silver that comes from this library's own cleaning.
+
+    That has every column, a country in every row and no aircraft twice. Checking the last again
+    would be the only shuffle of single reports in the whole job.
+    """
+    return with_verdict(_with_counts(snapshots, silver, evidence_after_cleaning()))
+
+
 def gate_report(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
     """Judge each of ``snapshots`` by its rows in ``silver``; add the verdict and all evidence.
 
@@ -85,8 +111,7 @@ def gate_report(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
         "null_countries": F.count_if(F.col("origin_country").isNull()),
         "countries": F.count_distinct("origin_country"),
     }
-    counted = rows.groupBy("snapshot_id").agg(*(value.alias(name) for name, value in counts.items()))
-    evidence = snapshots.join(counted, "snapshot_id", "left").fillna(0, list(counts))
+    evidence = _with_counts(snapshots, rows, counts)
     return with_verdict(evidence.withColumn("missing_columns", F.array_except(F.lit([*REQUIRED_COLUMNS]), header)))
 
 

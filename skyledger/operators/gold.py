@@ -78,26 +78,24 @@ def newest_per_window(gold: DataFrame) -> DataFrame:
 
 def stage_counts(reports: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
     """Per snapshot of decoded reports, the rows entering and leaving cleaning, the gate and gold."""
-    latest = cleaning.latest_per_aircraft(reports.select("snapshot_id", "pos", "last_contact", *schemas.SILVER_COLUMNS))
-    newest = cleaning.with_drop_reason(cleaning.normalize_reports(latest), rules)
-
-    kept = F.col("drop_reason").isNull()
-    counts = {"reports": F.sum("reports"), **gate.evidence_after_cleaning(kept)}
-    groups = newest.groupBy(
-        "snapshot_id",
-        F.when(kept, F.col("origin_country")).alias("country"),
-        F.when(kept, floor_to("time_position", WINDOW_SECONDS)).alias("window"),
-    ).agg(*(value.alias(name) for name, value in counts.items()))
-    totals = groups.groupBy("snapshot_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count_distinct("country").alias("countries"),
-        F.sum(F.when(F.col("window").isNotNull(), F.col("row_count")).otherwise(0)).alias("gold_flights"),
-        F.count("window").alias("gold_rows"),
+    evidence = gate.evidence_after_cleaning()
+    kept = (
+        cleaning.clean_states(reports, rules)
+        .groupBy("snapshot_id", "origin_country", floor_to("time_position", WINDOW_SECONDS).alias("window"))
+        .agg(*(value.alias(name) for name, value in evidence.items()))
+        .groupBy("snapshot_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in evidence),
+            F.count_distinct("origin_country").alias("countries"),
+            F.sum(F.when(F.col("window").isNotNull(), F.col("row_count"))).alias("gold_flights"),
+            F.count("window").alias("gold_rows"),
+        )
     )
+    raw = reports.groupBy("snapshot_id").agg(F.count("*").alias("raw_rows"))
     passed = F.col("verdict") == gate.PASSED
-    return gate.with_verdict(totals).select(
+    return gate.with_verdict(raw.join(kept, "snapshot_id", "left").fillna(0)).select(
         "snapshot_id",
-        F.col("reports").alias("raw_rows"),
+        "raw_rows",
         F.col("row_count").alias("silver_rows"),
         "countries",
         passed.alias("passed"),

@@ -1,7 +1,7 @@
 """Picking and joining by keys of which one may hold a large share of all rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +32,19 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return digest.isin(hot) if hot else None
 
 
+def within_keys(rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps``, all of which group by ``key`` and maybe more, to the rows whose key is not null.
+
+    Ordinary keys are shuffled once, after which no step needs a shuffle of its own. Hot keys are
+    not gathered like that: each step shuffles them by its own, finer groups.
+    """
+    rows = rows.dropna(subset=key)
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return steps(rows.repartition(*key))
+    return steps(rows.where(~is_hot).repartition(*key)).unionByName(steps(rows.where(is_hot)))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``. Null is a key like any other.
 

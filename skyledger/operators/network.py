@@ -23,7 +23,8 @@ def discover_airfields(reports: DataFrame, cells_per_degree: int = 100, min_repo
         .groupBy(geo.grid_cell(geo.point(), cells_per_degree).alias("node"), "icao24")
         .agg(F.count("*").alias("reports"), F.sum("latitude").alias("latitude"), F.sum("longitude").alias("longitude"))
     ).rows
-    busy = visits.groupBy("node").agg(F.sum("reports").alias("total")).where(F.col("total") >= min_reports).drop("total")
+    cells = visits.groupBy("node").agg(F.sum("reports").alias("reports"))
+    busy = cells.where(F.col("reports") >= min_reports).select("node")
 
     node = F.col("node")
     around = (_cell(node["lat_cell"] + north, node["lon_cell"] + east) for north, east in _NEIGHBOUR_STEPS)

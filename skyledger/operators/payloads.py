@@ -13,6 +13,9 @@ from skyledger.functions.columns import evaluated_once, first_true
 ACCEPTED = "accepted"
 REPORT_WIDTH = len(schemas.REPORT)
 
+# One variant per report: a single one for all of them would be limited in size.
+_STATES = "array<variant>"
+
 
 def entry(state: Column, name: str) -> Column:
     """The JSON value of a named field in a positional report; null if the report is too short."""
@@ -30,7 +33,7 @@ def parse_payloads(snapshots: DataFrame) -> DataFrame:
     ``states`` is null unless the payload is a JSON object with such an array. A member that is
     not itself an array is null in it.
     """
-    body = json_values.parse_object("payload", "time", "states")
+    body = json_values.parse_object("payload", time="variant", states=_STATES)
     return (
         snapshots.withColumn("_body", evaluated_once(body))
         .withColumn("snapshot_time", json_values.to_integer(F.col("_body.time")))
@@ -39,9 +42,14 @@ def parse_payloads(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def poll_time() -> Column:
+    """The time that a payload states, whatever its ``states`` are like."""
+    return json_values.to_integer(json_values.parse_object("payload", time="variant")["time"])
+
+
 def count_states(snapshots: DataFrame) -> DataFrame:
     """Add ``state_count``, 0 for a payload without an array of states, and ``is_empty``."""
-    states = json_values.parse_object("payload", "states")["states"].try_cast("array<variant>")
+    states = json_values.parse_object("payload", states=_STATES)["states"]
     count = F.coalesce(F.array_size(states), F.lit(0)).cast("long")
     return snapshots.withColumn("state_count", evaluated_once(count)).withColumn(
         "is_empty", F.col("state_count") == 0

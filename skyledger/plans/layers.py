@@ -9,7 +9,7 @@ from skyledger import schemas
 from skyledger.operators import cleaning, gate, gold, payloads
 from skyledger.operators.grouping import join_lookup
 from skyledger.plans.bronze import with_ingest_date
-from skyledger.plans.lake import EVERYTHING, GATE_REPORT, Lake, Span
+from skyledger.plans.lake import EVERYTHING, Lake, Span
 from skyledger.sources.datasets import spread
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table, save_result
@@ -21,10 +21,10 @@ def replace_snapshots(layer: Table, rows: DataFrame, snapshots: DataFrame, span:
     New snapshots are simply appended. Stored rows are copied only where an earlier run, finished
     or not, left some of these snapshots among others that must stay.
     """
-    if not layer.exists():
+    layer.recover()
+    if not layer.exists() or span.read(layer).isEmpty():
         layer.append(rows)
         return
-    layer.recover()
     [partition] = layer.partition_by
     stored = Span(dates=span.dates).read(layer).select(partition, "snapshot_id").distinct()
     redone = snapshots.select("snapshot_id", F.lit(True).alias("is_outdated")).distinct()
@@ -58,7 +58,7 @@ def judge_silver(lake: Lake, span: Span = EVERYTHING) -> None:
     """Run the gate over stored silver, into ``lake.gate_report`` and ``lake.quarantine``."""
     checks, silver = span.read(lake.payload_checks), span.read(lake.silver)
     accepted = checks.where(F.col("verdict") == payloads.ACCEPTED).select("snapshot_id", "ingest_date")
-    replace_snapshots(lake.gate_report, gate.gate_report(accepted, silver), checks, span)
+    replace_snapshots(lake.gate_report, gate.report_after_cleaning(accepted, silver), checks, span)
     replace_snapshots(lake.quarantine, gate.held_back(silver, span.read(lake.gate_report)), checks, span)
 
 
@@ -92,7 +92,7 @@ def gate_files(files: DataFrame, silver: DataFrame, output: str, strict: bool =
 
     If ``strict``, one failing file raises :class:`gate.QualityError`, and nothing is released.
     """
-    report = save_result(gate.gate_report(files, silver).select(GATE_REPORT.names), f"{output}/report")
+    report = save_result(gate.gate_report(files, silver).select(*gate.REPORT_COLUMNS), f"{output}/report")
     quarantined = save_result(gate.held_back(silver, report), f"{output}/quarantine")
     if strict:
         gate.enforce(report)

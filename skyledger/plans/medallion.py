@@ -79,8 +79,9 @@ class MedallionRun:
             raise ValueError(f"stage {stage} needs the output of {', '.join(unfinished)}")
         if stage == "land" and self._snapshots is None:
             raise ValueError("this run has not landed its snapshots yet, so it needs them")
+        work = (self._expire, self._land, self._silver, self._gate, self._gold, self._load, self._dashboard)
         try:
-            self.log.run(stage, getattr(self, f"_{stage}"))
+            self.log.run(stage, dict(zip(STAGES, work, strict=True))[stage])
         except StageFailed as failure:
             self._alert(failure)
             raise

@@ -44,7 +44,7 @@ class Staging:
     therefore be repeated, or arrive in any order, and an older one never undoes a newer one.
 
     A day has only 288 windows per country, too few for a file of its own. So the partitions are
-    months, within which a filter on ``flight_date`` skips row groups.
+    months, and a filter on ``flight_date`` skips the files of other months by their statistics.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -68,7 +68,8 @@ class Staging:
         """The table, or just some dates of it, without its bookkeeping columns."""
         if dates is None:
             return self.table.read().select(STAGING.names)
-        return self.table.read_partitions(_months(dates)).where(is_on_dates("flight_date", dates)).select(STAGING.names)
+        months = self.table.read_partitions(_months(dates)).select(STAGING.names)
+        return months.where(is_on_dates(F.to_date("window_start"), dates))
 
     def serve(self, as_of: datetime | None = None, name: str | None = None) -> Catalog:
         """Put the table and its views under SQL names, which later loads keep current."""

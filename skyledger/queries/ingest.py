@@ -33,8 +33,8 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read stored payloads back, with the poll time that each states and its number of reports."""
     store = Lake(spark, new_folder(spark, "scan")).bronze
     span = bronze.land(store, read_dataset(spark, data_dir, "bronze_snapshots"))
-    parsed = payloads.check_payloads(spread(span.read(store)))
-    return parsed.select("snapshot_id", "landed_at", "snapshot_time", "state_count")
+    counted = payloads.count_states(spread(span.read(store)))
+    return counted.select("snapshot_id", "landed_at", payloads.poll_time().alias("snapshot_time"), "state_count")
 
 
 def bronze_expired(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import aircraft, network, proximity, tracks
+from skyledger.operators import aircraft, network, operations, proximity, tracks
 from skyledger.operators.cleaning import clean_states
+from skyledger.operators.grouping import within_keys
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.table import save_result
@@ -15,12 +16,14 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_aircraft_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count aircraft rather than sightings per day and country, and tell new from returning ones."""
-    return aircraft.distinct_aircraft_daily(clean_states(_archive(spark, data_dir)))
+    days = within_keys(_archive(spark, data_dir), ["icao24"], lambda part: aircraft.aircraft_days(clean_states(part)))
+    return aircraft.daily_aircraft(days)
 
 
 def cross_poll_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one position history from overlapping polls, with each position once."""
-    history = aircraft.position_history(clean_states(_archive(spark, data_dir)))
+    reports = _archive(spark, data_dir)
+    history = within_keys(reports, ["icao24"], lambda part: aircraft.position_history(clean_states(part)))
     return save_result(history, new_folder(spark, "positions"))
 
 
@@ -30,6 +33,11 @@ def aircraft_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_result(aircraft.country_history(clean_states(reports), like=reports), new_folder(spark, "countries"))
 
 
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses that several aircraft use at once, and the sightings that deduplication loses to them."""
+    return aircraft.shared_addresses(_archive(spark, data_dir))
+
+
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each day's traffic on a one-degree grid, with the leading country of each cell."""
     return aircraft.density_grid(clean_states(_archive(spark, data_dir)))
@@ -60,6 +68,21 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.route_counts(_archive(spark, data_dir))
 
 
+def airline_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each airline's aircraft, flights, flying time and distance per day."""
+    return operations.airline_activity(_archive(spark, data_dir))
+
+
+def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, place by place, how long aircraft stop between two flights."""
+    return operations.turnarounds(_archive(spark, data_dir))
+
+
+def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which an aircraft's transponder sent an emergency code."""
+    return operations.emergency_episodes(_archive(spark, data_dir))
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of airborne aircraft that were close to each other in the same poll."""
     return proximity.close_encounters(clean_states(_archive(spark, data_dir)))

@@ -9,5 +9,6 @@ WITH RECURSIVE pairs AS {close_encounters}, links AS (
     FROM linked JOIN links ON links.snapshot_id = linked.snapshot_id AND links.icao24 = linked.other
 )
 SELECT snapshot_id, icao24, min(other) AS group_icao24, count(*) AS group_size, neighbours
-FROM linked JOIN (SELECT snapshot_id, icao24, count(*) AS neighbours FROM links GROUP BY ALL) USING (snapshot_id, icao24)
+FROM linked
+JOIN (SELECT snapshot_id, icao24, count(*) AS neighbours FROM links GROUP BY ALL) USING (snapshot_id, icao24)
 GROUP BY snapshot_id, icao24, neighbours

@@ -7,6 +7,7 @@ SELECT poll_date, field_name,
 FROM (
     SELECT {moment(snapshot_time)}::DATE AS poll_date, field_name, reading, {finite(reading)} AS known
     FROM state_vectors UNPIVOT INCLUDE NULLS (
-        reading FOR field_name IN (longitude, latitude, baro_altitude, velocity, true_track, vertical_rate, geo_altitude))
+        reading FOR field_name
+        IN (longitude, latitude, baro_altitude, velocity, true_track, vertical_rate, geo_altitude))
 )
 GROUP BY ALL

@@ -61,4 +61,5 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`read_payloads` as a stream."""
-    return spread(stream_dataset(spark, data_dir, "bronze_snapshots"), read_dataset(spark, data_dir, "bronze_snapshots"))
+    so_far = read_dataset(spark, data_dir, "bronze_snapshots")
+    return spread(stream_dataset(spark, data_dir, "bronze_snapshots"), like=so_far)

@@ -1,7 +1,7 @@
 """Fetching snapshots from source addresses, on the executors."""
 
 import time
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from http.client import HTTPException
@@ -10,14 +10,18 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from skyledger.functions.columns import evaluated_once, first_true
 from skyledger.functions.json_values import is_json
 from skyledger.functions.times import instant, to_epoch
+from skyledger.schemas import schema
 from skyledger.sources.landing import IDS_PER_MILLISECOND, landed_name
 
 REQUEST_TIMEOUT_SECONDS = 30.0
 
+_BODIES_IN_MEMORY = 64
+
 
 def fetch_snapshots(
     sources: DataFrame,
@@ -25,7 +29,7 @@ def fetch_snapshots(
     schemes: Collection[str] = ("http", "https"),
     requests_per_task: int = 8,
 ) -> DataFrame:
-    """Fetch each row's ``address``, and add its ``status`` and, if that is ``ok``, its ``payload``.
+    """Fetch each row's ``address``, and replace it with its ``status`` and, if that is ``ok``, its ``payload``.
 
     The status is ``unreachable`` after any error, after ``timeout`` seconds, or if the address is
     not of one of the ``schemes``. It is ``not_json`` unless the body is one JSON value in UTF-8.
@@ -48,15 +52,19 @@ def fetch_snapshots(
             return None
         return bytes(body)
 
-    def download_all(addresses: pa.Array) -> pa.Array:
+    def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(requests_per_task) as pool:
-            return pa.array(list(pool.map(download, addresses.to_pylist())), pa.binary())
+            for batch in batches:
+                for start in range(0, len(batch), _BODIES_IN_MEMORY):
+                    rows = batch.slice(start, _BODIES_IN_MEMORY)
+                    bodies = pa.array(pool.map(download, rows["address"].to_pylist()), pa.binary())
+                    yield rows.drop_columns("address").append_column("payload", bodies)
 
-    body = F.arrow_udf(download_all, "binary").asNondeterministic()("address").cast("string")
+    fetched = sources.mapInArrow(download_all, schema(sources.drop("address").schema, payload=BinaryType()))
     payload = F.col("payload")
     failures = {"unreachable": payload.isNull(), "not_json": ~(F.is_valid_utf8(payload) & is_json(payload))}
     return (
-        sources.withColumn("payload", body)
+        fetched.withColumn("payload", payload.cast("string"))
         .withColumn("status", evaluated_once(first_true(failures, otherwise="ok")))
         .withColumn("payload", F.when(F.col("status") == "ok", payload))
     )
@@ -67,8 +75,5 @@ def poll(spark: SparkSession, addresses: Mapping[str, str], now: datetime, **opt
     first_id = int(to_epoch(now) * 1000) * IDS_PER_MILLISECOND
     numbered = [(first_id + place, *source) for place, source in enumerate(sorted(addresses.items()))]
     sources = spark.createDataFrame(numbered, "snapshot_id long, feed string, address string")
-    return (
-        fetch_snapshots(sources, **options)
-        .withColumns({"landed_at": instant(now), "file_name": landed_name(instant(now))})
-        .drop("address")
-    )
+    landing = {"landed_at": instant(now), "file_name": landed_name(instant(now))}
+    return fetch_snapshots(sources, **options).withColumns(landing)

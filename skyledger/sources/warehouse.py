@@ -51,7 +51,7 @@ class Warehouse:
 
     def read(self) -> DataFrame:
         """The table, with lower-case column names, read in parallel over even ranges of time."""
-        first, last = (self._execute(f"SELECT {end}(window_key) FROM {self.table}") for end in ("MIN", "MAX"))
+        first, last = (self._execute(f"SELECT {end}(window_key) FROM {self.table}") or 0 for end in ("MIN", "MAX"))
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         rows = self.spark.read.jdbc(
             self.url, self.table, "window_key", first, last, self.max_connections, properties=options
@@ -82,7 +82,11 @@ class Warehouse:
             self._merge(distinct)
 
     def _merge(self, source: str) -> None:
+        """Apply a work table. Into an empty table it is simply inserted, which is several times faster."""
         columns = [*_KEY, *schemas.STAGING.names]
+        if self._execute(f"SELECT MAX(window_key) FROM {self.table}") is None:
+            self._execute(f"INSERT INTO {self.table} ({', '.join(columns)}) SELECT * FROM {source}")
+            return
         updates = ", ".join(f"{name} = incoming.{name}" for name in (*schemas.MEASURES, "load_time"))
         self._execute(f"""
             MERGE INTO {self.table} existing USING {source} incoming
@@ -106,7 +110,8 @@ class Warehouse:
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
             statement = connection.createStatement()
             result = statement.getResultSet() if statement.execute(sql) else None
-            return result.getLong(1) if result and result.next() else None
+            number = result.getString(1) if result and result.next() else None
+            return None if number is None else int(number)
 
 
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):

@@ -10,7 +10,7 @@ from skyledger.operators.cleaning import newest_first
 from skyledger.operators.grouping import first_per_key, join_lookup
 from skyledger.operators.sequences import OrderedScan
 from skyledger.schemas import ARCHIVE, DATE, INT, LONG, TEXT, only, schema
-from skyledger.sources.scratch import SavedCopy, cached
+from skyledger.sources.scratch import SavedCopy
 from skyledger.sources.table import Table
 from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
 from skyledger.streaming.traffic import is_timely
@@ -106,26 +106,30 @@ class ContactSessions(StreamJob):
         table = self._sessions
         table.create()
         table.recover()
-        [first_date] = batch.agg(F.min(partition_date(F.try_subtract("first_contact", F.lit(self._max_gap))))).first()
-        if first_date is None:
+        end_date = partition_date("final_contact")
+        earliest_reach = partition_date(F.try_subtract(F.min("first_contact"), F.lit(self._max_gap)))
+        reach_by_date = dict(batch.groupBy(end_date).agg(earliest_reach).collect())
+        if not reach_by_date:
             return
-        recent = table.read().where(f"date >= DATE '{first_date}'")
+        recent = table.read().where(f"date >= DATE '{min(reach_by_date.values())}'")
         [last_epoch] = recent.agg(F.max("epoch")).first()
         if last_epoch == epoch:
             return
         reached = recent.limit(0) if last_epoch is None else self._within_reach(recent, batch)
-        sessions = self._merge(reached.select(SESSIONS.names).union(batch))
-        with SavedCopy(sessions.withColumn("date", partition_date("final_contact"))) as merged:
-            touched = table.partitions_of(merged.select("date").union(reached.select("date")))
-            others = table.read_partitions(touched).join(reached, ["icao24", "first_contact"], "left_anti")
-            table.rewrite(touched, others.unionByName(merged.withColumn("epoch", F.lit(epoch))))
+        # A merged session ends with a new report or with a stored session, so on one of their dates.
+        touched = {*reach_by_date, *table.partitions_of(reached)}
+        others = table.read_partitions(touched).join(reached, ["icao24", "first_contact"], "left_anti")
+        merged = self._merge(reached.select(SESSIONS.names).union(batch))
+        table.rewrite(touched, others.unionByName(merged.withColumns({"epoch": F.lit(epoch), "date": end_date})))
 
     def read(self) -> DataFrame:
         return self._sessions.read().select(SESSIONS.names)
 
     def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored sessions that the new reports of their aircraft might extend or join."""
-        reach = batch.groupBy("icao24").agg(F.min("first_contact").alias("since"), F.max("final_contact").alias("until"))
+        reach = batch.groupBy("icao24").agg(
+            F.min("first_contact").alias("since"), F.max("final_contact").alias("until")
+        )
         too_early = exceeds_by("since", "final_contact", self._max_gap)
         too_late = exceeds_by("first_contact", "until", self._max_gap)
         return join_lookup(stored, reach, ["icao24"]).where(~too_early & ~too_late).select(stored.columns)

@@ -75,7 +75,7 @@ def _report(draw: random.Random, polled: int) -> dict:
         "vertical_rate": _mostly(draw, float(draw.randrange(-9, 9)), None, NAN),
         "sensors": draw.choice([None, None, [], [1, -2]]),
         "geo_altitude": _mostly(draw, 9800.0, None, INF),
-        "squawk": draw.choice(["0012", None]),
+        "squawk": draw.choice(["0012", "7600", "7700", None]),
         "spi": draw.choice([False, True, None]),
         "position_source": draw.choice([0, 3, None]),
     }

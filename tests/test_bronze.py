@@ -40,7 +40,8 @@ def test_retention_removes_only_old_polled_snapshots(spark, lake):
     todays_files = data_files(f"{lake.bronze.path}/ingest_date={NOW.date()}")
 
     assert [bronze.apply_retention(lake.bronze, NOW) for _ in range(2)] == [2, 0]
-    assert values(lake.bronze.read(), "payload", "landed_at") == [(row["payload"], row["landed_at"]) for row in rows[2:]]
+    staying = [(row["payload"], row["landed_at"]) for row in rows[2:]]
+    assert values(lake.bronze.read(), "payload", "landed_at") == staying
     assert data_files(f"{lake.bronze.path}/ingest_date={NOW.date()}") == todays_files
 
 

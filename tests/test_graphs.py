@@ -55,7 +55,8 @@ def test_page_rank_converges_despite_cycles_traps_and_dead_ends(spark):
 
 def test_shortest_paths_may_take_the_longer_way_and_follow_directions(spark):
     edges = [*((node, node + 1, 1, 2) for node in range(14)), (0, 14, 1, 100), (99, 0, 1, 1)]
-    found = graphs.shortest_paths(frame(spark, "src long, dst long, hops int, km long", edges), spark.range(1).toDF("node"))
+    origin = spark.range(1).toDF("node")
+    found = graphs.shortest_paths(frame(spark, "src long, dst long, hops int, km long", edges), origin)
     assert values(found) == [*((node, node, 2 * node) for node in range(14)), (14, 1, 28), (99, None, None)]
 
 

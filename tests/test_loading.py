@@ -26,7 +26,8 @@ def test_a_load_replaces_matched_windows_and_keeps_all_others(spark, lake):
     )
     for _ in range(2):
         lake.staging.load_lines(delivered, NOW)
-        assert values(lake.staging.read([NOON.date()]), "origin_country", "total_flights", "avg_altitude", "load_time") == [
+        today = lake.staging.read([NOON.date()])
+        assert values(today, "origin_country", "total_flights", "avg_altitude", "load_time") == [
             ("Arland", 1, None, NOW),
             ("arland", 8, 9000.0, NOON),
             ("Ébor", 1, 9000.0, NOW),

@@ -10,6 +10,7 @@ from skyledger.plans import backfill, bronze, layers
 from skyledger.plans.lake import Span
 from skyledger.plans.medallion import MedallionRun, Settings, account_for_snapshots, run_medallion
 from skyledger.plans.runs import RetryPolicy, RunLog, StageFailed
+from skyledger.sources.warehouse import embedded_warehouse
 from tests.builders import NOON, NOW, data_files, frame, payload, report, snapshot, snapshots, values
 
 BODIES = [
@@ -50,6 +51,15 @@ def test_bad_snapshots_block_no_others_and_a_second_run_changes_nothing(spark, l
     assert values(lake.dashboard.read().where("label = 'flights_today'"), "amount") == [2]
 
 
+def test_a_database_gets_the_windows_of_each_load_but_not_those_of_an_outdated_poll(spark, lake):
+    with embedded_warehouse(spark) as warehouse:
+        for snapshot_id, body, as_of in [(2, BODIES[3], NOON), (1, BODIES[0], NOW)]:
+            arrival = frame(spark, schemas.BRONZE, [snapshot(snapshot_id, body)])
+            MedallionRun(lake, f"run-{snapshot_id}", as_of, arrival, Settings(warehouse=warehouse)).run(until="load")
+        loaded = values(warehouse.read(), "origin_country", "total_flights", "load_time")
+    assert loaded == [("Arland", 1, NOON), ("Ébor", 1, NOW)]
+
+
 def test_old_bronze_expires_before_landing_but_old_arrivals_still_land(spark, lake):
     def last_week(snapshot_id: int):
         return frame(spark, schemas.BRONZE, [snapshot(snapshot_id, "{}", landed_at=NOW - timedelta(days=7))])

@@ -38,7 +38,8 @@ def test_imputed_speeds_are_far_better_than_the_median(spark, data_dir, reports)
     scored = run(estimates.velocity_imputation, spark, data_dir)
     learned = reports.velocity[reports.velocity.between(0, 350) & (reports.snapshot_time < CUT)]
     assert len(scored) == len(reports) - len(learned)
-    error, baseline = ((scored.velocity - guess).abs().mean() for guess in (scored.predicted_velocity, learned.median()))
+    guesses = scored.predicted_velocity, learned.median()
+    error, baseline = ((scored.velocity - guess).abs().mean() for guess in guesses)
     assert error <= 0.35 * baseline
 
 
@@ -124,7 +125,8 @@ def test_corridors_tell_shapes_apart_but_not_directions(spark):
                 fixes.append(report(f"{name}-{flight}", time_position=NOON_EPOCH + 1800 * poll, **place))
     found = air_corridors(archive(spark, *fixes), corridors=3)
     assert values(found, "corridor_no", "flights", "via_latitude") == [
-        (number, flights, pytest.approx(path[1][0], abs=0.1)) for number, (path, flights) in enumerate(routes.values(), 1)
+        (number, flights, pytest.approx(path[1][0], abs=0.1))
+        for number, (path, flights) in enumerate(routes.values(), 1)
     ]
 
 

@@ -67,6 +67,9 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, confi
     [
         "aircraft_country_history",
         "aircraft_tracks",
+        "cross_poll_dedup",
+        "distinct_aircraft_daily",
+        "emergency_episodes",
         "flight_legs",
         "gate_failure_streaks",
         "poll_gaps",

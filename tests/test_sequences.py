@@ -41,7 +41,8 @@ def _scan_by_loop(rows: list[tuple]) -> list[tuple]:
 
 
 def _flattened(scanned) -> list[tuple]:
-    return values(scanned, "key", "time", "previous.time", "next.time", "first.time", "row_no", "run_no", "flagged.time")
+    added = "previous.time", "next.time", "first.time", "row_no", "run_no", "flagged.time"
+    return values(scanned, "key", "time", *added)
 
 
 @pytest.mark.parametrize("hot_key_rows", [0, 100, 10_000], ids=["all keys hot", "one key hot", "no key hot"])
