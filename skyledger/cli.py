@@ -109,8 +109,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
-    clock = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, args.data_dir, **clock), args)
+    options = {name: vars(args)[name] for name in ("as_of", "store") if name in inspect.signature(query).parameters}
+    _deliver(query(spark, args.data_dir, **options), args)
 
 
 def _list_queries() -> None:
@@ -186,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query over a data folder", _add_clock, _add_output)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--store", help="where the query keeps its tables, model or checkpoint; default: a new folder")
 
     commands.add_parser("list", help="describe the ready-made queries")
     return parser

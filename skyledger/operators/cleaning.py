@@ -200,17 +200,22 @@ def clean_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     return screen_payloads(snapshots, rules).where(F.col("drop_reason").isNull()).select(schemas.SILVER.names)
 
 
+def funnel_counts(rules: CleaningRules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates over :func:`screen_payloads`: the aircraft, those that each rule dropped, and those kept."""
+    reason = F.col("drop_reason")
+    return [
+        F.count_if(F.col("verdict") == payloads.ACCEPTED).alias("after_dedup"),
+        *(F.count_if(reason == name).alias(name) for name in rules.violations()),
+        F.count_if(reason.isNull()).alias("kept"),
+    ]
+
+
 def cleaning_funnel(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per payload, how many reports came, how many each rule dropped and how many were kept."""
-    accepted, reason = F.col("verdict") == payloads.ACCEPTED, F.col("drop_reason")
+    accepted = F.col("verdict") == payloads.ACCEPTED
+    raw_rows = F.when(accepted, F.col("state_count")).otherwise(0)
     return (
         screen_payloads(snapshots, rules)
-        .groupBy("snapshot_id")
-        .agg(
-            F.bool_or(accepted).alias("accepted"),
-            F.max(F.when(accepted, F.col("state_count")).otherwise(0)).alias("raw_rows"),
-            F.count_if(accepted).alias("after_dedup"),
-            *(F.count_if(reason == name).alias(name) for name in rules.violations()),
-            F.count_if(reason.isNull()).alias("kept"),
-        )
+        .groupBy("snapshot_id", accepted.alias("accepted"), raw_rows.alias("raw_rows"))
+        .agg(*funnel_counts(rules))
     )

@@ -96,6 +96,11 @@ def report_after_cleaning(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
     return with_verdict(_with_counts(snapshots, silver, evidence_after_cleaning()))
 
 
+def report_from_evidence(snapshots: DataFrame, evidence: DataFrame) -> DataFrame:
+    """:func:`report_after_cleaning`, from rows that each hold the counts for a part of a snapshot."""
+    return with_verdict(_with_counts(snapshots, evidence, {name: F.sum(name) for name in evidence_after_cleaning()}))
+
+
 def gate_report(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
     """Judge each of ``snapshots`` by its rows in ``silver``; add the verdict and all evidence.
 

@@ -54,20 +54,23 @@ def window_metrics(silver: DataFrame, *carried: str) -> DataFrame:
     return _window_groups(silver, carried).where(has_window_key())
 
 
-def judged_windows(silver: DataFrame) -> DataFrame:
-    """Aggregate freshly cleaned rows, and judge their snapshots in the same pass.
+def windows_with_evidence(silver: DataFrame) -> DataFrame:
+    """Aggregate freshly cleaned rows, and count the gate's evidence per window in the same pass.
 
-    The gate's evidence is counted per window and then summed over a snapshot's windows, so the
-    reports are read once and only aggregates are shuffled. Rows without a window are still here.
+    Summed over a snapshot, the evidence gives its verdict without reading the reports again. So
+    rows without a window are still here.
     """
-    evidence = gate.evidence_after_cleaning()
-    groups = _window_groups(silver, extra=(value.alias(name) for name, value in evidence.items()))
-    snapshot = Window.partitionBy("snapshot_id")
-    return gate.with_verdict(groups.withColumns({name: F.sum(name).over(snapshot) for name in evidence}))
+    return _window_groups(silver, extra=(value.alias(name) for name, value in gate.evidence_after_cleaning().items()))
+
 
+def gold_of_payloads(snapshots: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
+    """The gold rows of the raw snapshots that pass the gate, from one parse and with nothing stored.
 
-def released_windows(judged: DataFrame) -> DataFrame:
-    """The gold rows among :func:`judged_windows`."""
+    A snapshot's windows are gathered in one task, where they take less room than its payload did.
+    """
+    snapshot = Window.partitionBy("snapshot_id")
+    totals = {name: F.sum(name).over(snapshot) for name in gate.evidence_after_cleaning()}
+    judged = gate.with_verdict(windows_with_evidence(cleaning.clean_payloads(snapshots, rules)).withColumns(totals))
     return judged.where((F.col("verdict") == gate.PASSED) & has_window_key()).select(schemas.GOLD.names)
 
 

@@ -28,7 +28,10 @@ def rebuild(lake: Lake, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
 
 
 def replay(lake: Lake, rules: cleaning.CleaningRules, span: Span = EVERYTHING) -> DataFrame:
-    """:func:`rebuild` under new ``rules``, and return the gold rows whose number of flights changed."""
+    """:func:`rebuild` under new ``rules``, and return the gold rows whose number of flights changed.
+
+    The staging table stays as it is, so that the changes can be looked at before they are loaded.
+    """
 
     def flights(name: str) -> DataFrame:
         return span.read(lake.gold).select(*_GOLD_KEY, F.col("total_flights").alias(name))
@@ -62,16 +65,9 @@ def backfill_staging(
     The result is that of loading the snapshots one by one, but the archive is cleaned only once
     and nothing larger than its window metrics is written.
     """
-    judged = SavedCopy(gold.judged_windows(cleaning.clean_states(reports, rules)))
     staging = Staging(reports.sparkSession, f"{output}/staging")
-    staging.load_gold(gold.released_windows(judged.rows), load_time)
-
-    verdicts = (
-        reports.select("snapshot_id")
-        .distinct()
-        .join(judged.rows.select("snapshot_id", "verdict").distinct(), "snapshot_id", "left")
-        .fillna({"verdict": "no_rows"})
-    )
-    held = save_result(gate.failures(verdicts), f"{output}/held")
-    judged.discard()
-    return Backfill(staging, held)
+    with SavedCopy(gold.windows_with_evidence(cleaning.clean_states(reports, rules))) as windows:
+        verdicts = gate.report_from_evidence(reports.select("snapshot_id").distinct(), windows)
+        report = save_result(verdicts, f"{output}/gate_report")
+        staging.load_gold(gate.released(windows.where(gold.has_window_key()), report), load_time)
+    return Backfill(staging, gate.failures(report))

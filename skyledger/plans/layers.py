@@ -46,12 +46,13 @@ def build_silver(
     span: Span = EVERYTHING,
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
 ) -> None:
-    """Clean raw ``snapshots`` into ``lake.silver``, and record each verdict in ``lake.payload_checks``."""
-    checks = lake.payload_checks.schema.names
+    """Clean raw ``snapshots`` into ``lake.silver``; record verdicts and losses in ``lake.payload_checks``."""
+    per_payload = ["snapshot_id", "ingest_date", "verdict", "state_count"]
     screened = cleaning.screen_payloads(with_ingest_date(spread(snapshots)), rules)
-    with cached(screened.select(*checks, *schemas.SILVER_COLUMNS, "drop_reason")) as parsed:
+    with cached(screened.select(*per_payload, *schemas.SILVER_COLUMNS, "drop_reason")) as parsed:
         replace_snapshots(lake.silver, parsed.where(F.col("drop_reason").isNull()), snapshots, span)
-        replace_snapshots(lake.payload_checks, parsed.select(*checks).distinct(), snapshots, span)
+        checks = parsed.groupBy(per_payload).agg(*cleaning.funnel_counts(rules))
+        replace_snapshots(lake.payload_checks, checks, snapshots, span)
 
 
 def judge_silver(lake: Lake, span: Span = EVERYTHING) -> None:

@@ -1,6 +1,8 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that stores something does so in a new folder under ``spark.checkpoint.dir``, and never
+A query that writes something also takes ``store``, the folder to write to; by default that is a new
+one under ``spark.checkpoint.dir``. Given the same ``store`` again, a stream resumes and a load or
+layer is brought up to date, whereas a finished result or model is never overwritten. No query
 changes the data folder. ``sql/`` states in DuckDB's SQL what each exact query returns.
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import cleaning, gold, views
 from skyledger.plans import backfill, bronze
 from skyledger.plans.lake import Lake
-from skyledger.plans.medallion import MedallionRun, account_for_snapshots, run_medallion
+from skyledger.plans.medallion import MedallionRun, account_for_snapshots, new_run_id, run_medallion
 from skyledger.queries import AS_OF
 from skyledger.sources.datasets import read_dataset, read_payloads
 from skyledger.sources.scratch import new_folder
@@ -15,24 +15,29 @@ from skyledger.sources.scratch import new_folder
 STRICTER_RULES = cleaning.CleaningRules(max_position_age=600, max_altitude=15000.0)
 
 
-def medallion_batch(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def medallion_batch(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None) -> DataFrame:
     """Run the whole job on the raw payloads, into a copy of the staging table, and return that table."""
-    lake = Lake(spark, new_folder(spark, "lake"))
+    lake = Lake(spark, store or new_folder(spark, "lake"))
     lake.staging.adopt(read_dataset(spark, data_dir, "staging_metrics"))
     return run_medallion(read_dataset(spark, data_dir, "bronze_snapshots"), lake.root, as_of).staging.read()
 
 
-def medallion_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def medallion_resume(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Stop a run after silver, finish it from its stored layers alone, and account for every snapshot."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    MedallionRun(lake, "interrupted", as_of, read_dataset(spark, data_dir, "bronze_snapshots")).run(until="silver")
-    MedallionRun(lake, "interrupted", as_of).run(until="load")
+    lake = Lake(spark, store or new_folder(spark, "lake"))
+    run_id = new_run_id(as_of)
+    MedallionRun(lake, run_id, as_of, read_dataset(spark, data_dir, "bronze_snapshots")).run(until="silver")
+    MedallionRun(lake, run_id, as_of).run(until="load")
     return account_for_snapshots(lake)
 
 
-def bronze_replay(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = STRICTER_RULES) -> DataFrame:
+def bronze_replay(
+    spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = STRICTER_RULES, store: str | None = None
+) -> DataFrame:
     """Build gold, rebuild it from stored bronze under other limits, and show which windows moved."""
-    lake = Lake(spark, new_folder(spark, "lake"))
+    lake = Lake(spark, store or new_folder(spark, "lake"))
     bronze.land(lake.bronze, read_dataset(spark, data_dir, "bronze_snapshots"))
     backfill.rebuild(lake)
     return backfill.replay(lake, rules)
@@ -40,13 +45,14 @@ def bronze_replay(spark: SparkSession, data_dir: str, rules: cleaning.CleaningRu
 
 def payloads_to_top_countries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Name today's five busiest countries straight from the raw payloads, storing nothing."""
-    silver = cleaning.clean_payloads(read_payloads(spark, data_dir))
-    windows = gold.newest_per_window(gold.released_windows(gold.judged_windows(silver)))
+    windows = gold.newest_per_window(gold.gold_of_payloads(read_payloads(spark, data_dir)))
     return views.busiest_countries(views.today_summary(windows, as_of))
 
 
-def archive_daily_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def archive_daily_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Backfill a staging table from the whole report archive, and return its ranked daily summary."""
     reports = read_dataset(spark, data_dir, "state_vectors")
-    result = backfill.backfill_staging(reports, new_folder(spark, "backfill"), as_of)
+    result = backfill.backfill_staging(reports, store or new_folder(spark, "backfill"), as_of)
     return views.country_daily_summary(result.staging.read())

@@ -29,10 +29,10 @@ def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_aircraft(_archive(spark, data_dir))
 
 
-def approx_rolling_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_aircraft(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store a small summary per hour, and estimate from those the aircraft of every trailing 24 hours."""
-    hourly = save_result(sketches.hourly_aircraft_sketches(_archive(spark, data_dir)), new_folder(spark, "sketches"))
-    return sketches.rolling_aircraft(hourly)
+    hourly = sketches.hourly_aircraft_sketches(_archive(spark, data_dir))
+    return sketches.rolling_aircraft(save_result(hourly, store or new_folder(spark, "sketches")))
 
 
 def approx_velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,27 +45,33 @@ def approx_frequent_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_callsigns(_archive(spark, data_dir))
 
 
-def ground_state_classifier(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def ground_state_classifier(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, store: str | None = None
+) -> DataFrame:
     """Learn the ground flag from the sensors, and estimate it for every report not learned from."""
-    reports, model_path = _archive(spark, data_dir), new_folder(spark, "ground-model")
+    reports, model_path = _archive(spark, data_dir), store or new_folder(spark, "ground-model")
     is_training = F.col("on_ground").isNotNull() & (F.col("snapshot_time") < to_epoch(cut))
     sensors.train_ground_state(reports.where(is_training), model_path)
     scored = sensors.score_ground_state(reports.where(~is_training), model_path)
     return scored.select("snapshot_id", "pos", "on_ground", "p_ground", "predicted")
 
 
-def velocity_imputation(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def velocity_imputation(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, store: str | None = None
+) -> DataFrame:
     """Learn speed from altitude and climb, and estimate it for every report not learned from."""
-    reports, model_path = _archive(spark, data_dir), new_folder(spark, "velocity-model")
+    reports, model_path = _archive(spark, data_dir), store or new_folder(spark, "velocity-model")
     is_training = plausible_velocity().isNotNull() & (F.col("snapshot_time") < to_epoch(cut))
     sensors.train_velocity(reports.where(is_training), model_path)
     scored = sensors.impute_velocity(reports.where(~is_training), model_path)
     return scored.select("snapshot_id", "pos", "velocity", "predicted_velocity")
 
 
-def landing_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def landing_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, store: str | None = None
+) -> DataFrame:
     """Predict which airborne aircraft will be on the ground at the next poll, beside what happened."""
-    model_path = new_folder(spark, "landing-model")
+    model_path = store or new_folder(spark, "landing-model")
     examples = SavedCopy(landings.airborne_situations(_archive(spark, data_dir)).dropna(subset="landed")).rows
     landings.train_landings(examples.where(F.col("next_time") < to_epoch(cut)), model_path)
     scored = landings.forecast_landings(examples.where(F.col("time_position") >= to_epoch(cut)), model_path)
@@ -92,8 +98,8 @@ def air_corridor_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.air_corridors(_archive(spark, data_dir))
 
 
-def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_fault_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn which readings go together, and score every report by its rarest combination."""
     reports = _archive(spark, data_dir)
-    profile = save_result(faults.learn_normal_readings(reports), new_folder(spark, "fault-model"))
+    profile = save_result(faults.learn_normal_readings(reports), store or new_folder(spark, "fault-model"))
     return faults.score_faults(reports, profile)

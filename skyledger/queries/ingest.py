@@ -15,25 +15,25 @@ from skyledger.sources.scratch import new_folder
 _LISTING = ("snapshot_id", "feed", "file_name", "landed_at")
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land every response unchanged, and give each one's digest and report count as read back."""
-    lake = Lake(spark, new_folder(spark, "ingest"))
+    lake = Lake(spark, store or new_folder(spark, "ingest"))
     return bronze.ingest(lake.bronze, read_dataset(spark, data_dir, "bronze_snapshots"), f"{lake.root}/receipts")
 
 
-def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_append(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land every response, and show how the store has grown per day and feed."""
-    store = Lake(spark, new_folder(spark, "append")).bronze
-    bronze.land(store, read_dataset(spark, data_dir, "bronze_snapshots"))
+    table = Lake(spark, store or new_folder(spark, "append")).bronze
+    bronze.land(table, read_dataset(spark, data_dir, "bronze_snapshots"))
     size = F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)))
-    return store.read().groupBy("ingest_date", "feed").agg(F.count("*").alias("snapshots"), size.alias("payload_bytes"))
+    return table.read().groupBy("ingest_date", "feed").agg(F.count("*").alias("snapshots"), size.alias("payload_bytes"))
 
 
-def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_scan(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Read stored payloads back, with the poll time that each states and its number of reports."""
-    store = Lake(spark, new_folder(spark, "scan")).bronze
-    span = bronze.land(store, read_dataset(spark, data_dir, "bronze_snapshots"))
-    counted = payloads.count_states(spread(span.read(store)))
+    table = Lake(spark, store or new_folder(spark, "scan")).bronze
+    span = bronze.land(table, read_dataset(spark, data_dir, "bronze_snapshots"))
+    counted = payloads.count_states(spread(span.read(table)))
     return counted.select("snapshot_id", "landed_at", payloads.poll_time().alias("snapshot_time"), "state_count")
 
 
@@ -42,13 +42,15 @@ def bronze_expired(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return read_dataset(spark, data_dir, "bronze_snapshots").where(bronze.is_expired(as_of)).select(*_LISTING)
 
 
-def bronze_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def bronze_retention(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Apply the two-day retention to a stored copy of the snapshots, and tell which are gone."""
     snapshots = read_dataset(spark, data_dir, "bronze_snapshots")
-    store = Lake(spark, new_folder(spark, "retention")).bronze
-    bronze.land(store, snapshots)
-    bronze.apply_retention(store, as_of)
-    remaining = store.read().select("snapshot_id", F.lit(False).alias("removed"))
+    table = Lake(spark, store or new_folder(spark, "retention")).bronze
+    bronze.land(table, snapshots)
+    bronze.apply_retention(table, as_of)
+    remaining = table.read().select("snapshot_id", F.lit(False).alias("removed"))
     return snapshots.select(*_LISTING).join(remaining, "snapshot_id", "left").fillna({"removed": True})
 
 

@@ -20,17 +20,18 @@ def distinct_aircraft_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.daily_aircraft(days)
 
 
-def cross_poll_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_poll_dedup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store one position history from overlapping polls, with each position once."""
     reports = _archive(spark, data_dir)
     history = within_keys(reports, ["icao24"], lambda part: aircraft.position_history(clean_states(part)))
-    return save_result(history, new_folder(spark, "positions"))
+    return save_result(history, store or new_folder(spark, "positions"))
 
 
-def aircraft_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def aircraft_country_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the history of the country that each aircraft address reported."""
     reports = _archive(spark, data_dir)
-    return save_result(aircraft.country_history(clean_states(reports), like=reports), new_folder(spark, "countries"))
+    history = aircraft.country_history(clean_states(reports), like=reports)
+    return save_result(history, store or new_folder(spark, "countries"))
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,9 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.density_grid(clean_states(_archive(spark, data_dir)))
 
 
-def aircraft_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def aircraft_tracks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store every aircraft's track, with the time and distance of each step."""
-    return save_result(tracks.aircraft_tracks(_archive(spark, data_dir)), new_folder(spark, "tracks"))
+    return save_result(tracks.aircraft_tracks(_archive(spark, data_dir)), store or new_folder(spark, "tracks"))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:

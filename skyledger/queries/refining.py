@@ -14,9 +14,9 @@ from skyledger.sources.scratch import new_folder
 from skyledger.sources.table import save_result
 
 
-def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_transform(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the silver layer of the raw payloads, with a verdict on each, and return its rows."""
-    lake = Lake(spark, new_folder(spark, "silver"))
+    lake = Lake(spark, store or new_folder(spark, "silver"))
     layers.build_silver(lake, read_dataset(spark, data_dir, "bronze_snapshots"))
     return lake.silver.read().select(schemas.SILVER.names)
 
@@ -38,10 +38,10 @@ def clean_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_states(read_dataset(spark, data_dir, "state_vectors"))
 
 
-def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_reports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Quarantine every archived report that cleaning drops, and list them with their reasons."""
     rejected = cleaning.rejected_reports(read_dataset(spark, data_dir, "state_vectors"))
-    quarantine = save_result(rejected, new_folder(spark, "rejected"))
+    quarantine = save_result(rejected, store or new_folder(spark, "rejected"))
     return quarantine.select("snapshot_id", "pos", "icao24", "reason", "newest_pos")
 
 
@@ -50,32 +50,33 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.stage_counts(read_dataset(spark, data_dir, "state_vectors"))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False, store: str | None = None) -> DataFrame:
     """Judge every silver file, release those that pass and quarantine the others; return the report."""
     files, rows = (read_dataset(spark, data_dir, name) for name in ("silver_files", "silver_states"))
-    return layers.gate_files(files, rows, new_folder(spark, "gate"), strict).report
+    return layers.gate_files(files, rows, store or new_folder(spark, "gate"), strict).report
 
 
-def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_aggregate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the gold layer of the silver rows, and return it."""
-    return layers.aggregate_files(read_dataset(spark, data_dir, "silver_states"), new_folder(spark, "gold"))
+    return layers.aggregate_files(read_dataset(spark, data_dir, "silver_states"), store or new_folder(spark, "gold"))
 
 
-def silver_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_daily_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export each feed's last silver snapshot of each day as CSV, and read the rows back."""
-    export = DailyCsv(spark, new_folder(spark, "silver-csv"), schemas.only(schemas.SILVER, *schemas.SILVER_COLUMNS))
+    columns = schemas.only(schemas.SILVER, *schemas.SILVER_COLUMNS)
+    export = DailyCsv(spark, store or new_folder(spark, "silver-csv"), columns)
     export.write(read_dataset(spark, data_dir, "silver_files"), read_dataset(spark, data_dir, "silver_states"))
     return export.read()
 
 
-def silver_export_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_export_sizes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export silver as CSV, and count the rows that each feed's daily output holds."""
-    return silver_daily_files(spark, data_dir).groupBy("feed", "run_date").agg(F.count("*").alias("row_count"))
+    return silver_daily_files(spark, data_dir, store).groupBy("feed", "run_date").agg(F.count("*").alias("row_count"))
 
 
-def gold_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the gold rows of each feed's last snapshot of each day as CSV, and read them back."""
     metrics = gold.window_metrics(read_dataset(spark, data_dir, "silver_states"))
-    export = DailyCsv(spark, new_folder(spark, "gold-csv"), schemas.WINDOW_METRICS)
+    export = DailyCsv(spark, store or new_folder(spark, "gold-csv"), schemas.WINDOW_METRICS)
     export.write(read_dataset(spark, data_dir, "silver_files"), metrics)
     return export.read()

@@ -102,10 +102,12 @@ def country_names(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return dashboard.country_names(country_index(spark, data_dir, as_of))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Publish the dashboard's figures, lists and search index as the latest report, and return it."""
     today, rolling = today_summary(spark, data_dir, as_of), rolling_24h_activity(spark, data_dir, as_of)
-    target = Lake(spark, new_folder(spark, "dashboard")).dashboard
+    target = Lake(spark, store or new_folder(spark, "dashboard")).dashboard
     return publish_dashboard(target, today, rolling, as_of).select(dashboard.REPORT.names)
 
 

@@ -14,62 +14,68 @@ from skyledger.streaming.monitoring import FeedStatus, GateAlerts
 from skyledger.streaming.traffic import RollingActivity, WindowTraffic
 
 
-def medallion_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def medallion_stream(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Take each landed snapshot from its payload to an initially empty staging table."""
-    job = MedallionStream(spark, new_folder(spark, "lake"), clock=lambda: as_of, until="load")
+    job = MedallionStream(spark, store or new_folder(spark, "lake"), clock=lambda: as_of, until="load")
     return job.catch_up(stream_dataset(spark, data_dir, "bronze_snapshots"))
 
 
-def stream_gate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gate_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Raise one alert for each arriving snapshot that fails decoding or the quality gate."""
-    job = GateAlerts(spark, new_folder(spark, "alerts"))
+    job = GateAlerts(spark, store or new_folder(spark, "alerts"))
     return job.catch_up(stream_payloads(spark, data_dir))
 
 
-def stream_feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_feed_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Watch every feed as payloads land, and flag those that have stopped delivering reports."""
-    job = FeedStatus(spark, new_folder(spark, "feeds"))
+    job = FeedStatus(spark, store or new_folder(spark, "feeds"))
     return feeds.with_staleness(job.catch_up(stream_payloads(spark, data_dir)), as_of)
 
 
-def stream_staging_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_staging_upsert(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
     """Apply gold lines to a copy of the staging table as they arrive."""
-    job = StagingUpsertStream(spark, new_folder(spark, "load"), clock=lambda: as_of)
+    job = StagingUpsertStream(spark, store or new_folder(spark, "load"), clock=lambda: as_of)
     job.staging.adopt(read_dataset(spark, data_dir, "staging_metrics"))
     return job.catch_up(stream_dataset(spark, data_dir, "gold_batches"))
 
 
-def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_dedup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Pass on each aircraft position once, although overlapping polls deliver it again."""
-    job = NewPositions(spark, new_folder(spark, "positions"))
+    job = NewPositions(spark, store or new_folder(spark, "positions"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_metrics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep five-minute traffic per country, with late reports adding to their window."""
-    job = WindowTraffic(spark, new_folder(spark, "windows"))
+    job = WindowTraffic(spark, store or new_folder(spark, "windows"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))
 
 
-def stream_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_activity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep each country's trailing 24-hour activity, advancing every 30 minutes."""
-    job = RollingActivity(spark, new_folder(spark, "activity"))
+    job = RollingActivity(spark, store or new_folder(spark, "activity"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))
 
 
-def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_last_position(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the last known position of every aircraft."""
-    job = LastPositions(spark, new_folder(spark, "last-positions"))
+    job = LastPositions(spark, store or new_folder(spark, "last-positions"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))
 
 
-def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_sessions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the periods in which each aircraft stays in contact."""
-    job = ContactSessions(spark, new_folder(spark, "sessions"))
+    job = ContactSessions(spark, store or new_folder(spark, "sessions"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))
 
 
-def stream_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_takeoffs_landings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Emit an event whenever an aircraft's ground state changes from one poll to its next."""
-    job = TakeoffsAndLandings(spark, new_folder(spark, "events"))
+    job = TakeoffsAndLandings(spark, store or new_folder(spark, "events"))
     return job.catch_up(stream_dataset(spark, data_dir, "state_vectors"))

@@ -4,6 +4,7 @@ A change reads and rewrites only the partitions that it touches. A table has one
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +23,10 @@ _OWNER_MARK = "_skyledger_table"
 _PENDING = "_pending"
 _READY = "_ready.json"
 
+# Hadoop commits all task output that it finds under a job's attempt number, which is always 0 in
+# Spark. Without a number of its own, a write would also commit what a killed job left behind.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 class Layout(Enum):
     """How rows are shared among the files of a write."""
@@ -203,6 +208,7 @@ class Table:
             rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.format(self.format)
             .options(**self.options, partitionOverwriteMode="dynamic")
+            .option(_ATTEMPT_OPTION, secrets.randbelow(2**31))
             .partitionBy(*self.partition_by)
             .mode(mode)
             .save(self.path)

@@ -34,9 +34,9 @@ class NewPositions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
         columns = schema(POSITIONS, date=DATE)
-        self._positions = Table(spark, f"{root}/positions", columns, ["date"], sort_by=["time_position"])
+        positions = Table(spark, f"{root}/positions", columns, ["date"], sort_by=["time_position"])
+        super().__init__(root, positions, POSITIONS.names)
         self.set_aside = Table(spark, f"{root}/set_aside", columns, ["date"], sort_by=["snapshot_id"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -47,12 +47,9 @@ class NewPositions(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         key = ["time_position", "icao24"]
-        self._positions.append_new(first_per_key(batch.where("timely"), key, ["snapshot_id", "pos"]), key)
+        self.result.append_new(first_per_key(batch.where("timely"), key, ["snapshot_id", "pos"]), key)
         self.set_aside.append_new(batch.where("NOT timely").distinct(), ["snapshot_id", "pos"])
 
-    def read(self) -> DataFrame:
-        return self._positions.read().select(POSITIONS.names)
-
 
 class LastPositions(StreamJob):
     """Keeps every aircraft's newest position, for a live map. The stream's state is one row per aircraft."""
@@ -60,8 +57,8 @@ class LastPositions(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._positions = Table(spark, f"{root}/positions", schema(LAST_POSITIONS, bucket=INT), ["bucket"])
+        positions = Table(spark, f"{root}/positions", schema(LAST_POSITIONS, bucket=INT), ["bucket"])
+        super().__init__(root, positions, LAST_POSITIONS.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         recency = F.struct("time_position", "snapshot_id", F.bitwise_not("pos"))
@@ -74,10 +71,7 @@ class LastPositions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._positions.upsert(batch, BUCKETS, ["icao24"])
-
-    def read(self) -> DataFrame:
-        return self._positions.read().select(LAST_POSITIONS.names)
+        self.result.upsert(batch, BUCKETS, ["icao24"])
 
 
 class ContactSessions(StreamJob):
@@ -89,9 +83,9 @@ class ContactSessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, max_gap: int = tracks.MAX_GAP_SECONDS):
-        super().__init__(spark, root)
         self._max_gap = max_gap
-        self._sessions = Table(spark, f"{root}/sessions", schema(SESSIONS, epoch=LONG, date=DATE), ["date"])
+        sessions = Table(spark, f"{root}/sessions", schema(SESSIONS, epoch=LONG, date=DATE), ["date"])
+        super().__init__(root, sessions, SESSIONS.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.dropna(subset=["icao24", "last_contact"]).select(
@@ -103,8 +97,7 @@ class ContactSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        table = self._sessions
-        table.create()
+        table = self.result
         table.recover()
         end_date = partition_date("final_contact")
         earliest_reach = partition_date(F.try_subtract(F.min("first_contact"), F.lit(self._max_gap)))
@@ -122,9 +115,6 @@ class ContactSessions(StreamJob):
         merged = self._merge(reached.select(SESSIONS.names).union(batch))
         table.rewrite(touched, others.unionByName(merged.withColumns({"epoch": F.lit(epoch), "date": end_date})))
 
-    def read(self) -> DataFrame:
-        return self._sessions.read().select(SESSIONS.names)
-
     def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored sessions that the new reports of their aircraft might extend or join."""
         reach = batch.groupBy("icao24").agg(
@@ -177,8 +167,8 @@ class TakeoffsAndLandings(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._events = Table(spark, f"{root}/events", schema(GROUND_EVENTS, date=DATE), ["date"], ["snapshot_id"])
+        events = Table(spark, f"{root}/events", schema(GROUND_EVENTS, date=DATE), ["date"], ["snapshot_id"])
+        super().__init__(root, events, GROUND_EVENTS.names)
         self._states = Table(spark, f"{root}/states", schema(GROUND_STATES, bucket=INT), ["bucket"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -199,9 +189,6 @@ class TakeoffsAndLandings(StreamJob):
         event = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
         with SavedCopy(states.where("is_change OR is_newest")) as notable:
             changes = notable.where("is_change").withColumns({"event": event, "date": partition_date("snapshot_time")})
-            self._events.append_new(changes, ["snapshot_id", "icao24"])
+            self.result.append_new(changes, ["snapshot_id", "icao24"])
             newest = notable.where("is_newest").withColumn("bucket", bucket_of("icao24"))
             self._states.upsert(newest, BUCKETS, ["icao24"])
-
-    def read(self) -> DataFrame:
-        return self._events.read().select(GROUND_EVENTS.names)

@@ -1,13 +1,15 @@
 """What all streaming jobs share: a folder for their tables and checkpoint, and a way to start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import POLL_SECONDS
+from skyledger.sources.table import Table
 
 POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
 
@@ -21,7 +23,7 @@ def bucket_of(key: str) -> Column:
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are applied to stored tables under ``root``.
+    """A stream whose micro-batches are applied to a ``result`` table, and maybe others, under ``root``.
 
     After a stop, Spark delivers the unfinished micro-batch again with the same ``epoch``. Every
     :meth:`apply` is written so that this changes nothing, which makes each job exactly-once.
@@ -29,9 +31,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, root: str, result: Table, columns: Sequence[str]):
         self.root = root
+        self.result = result
+        self._columns = columns
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job. Only filters and projections made here reach the scan."""
@@ -41,12 +44,13 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Store one micro-batch of the prepared stream."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The job's result so far."""
+        """The job's result so far, without the table's bookkeeping columns."""
+        return self.result.read().select(*self._columns)
 
     def start(self, arrivals: DataFrame, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
         """Start or resume the job: at intervals, or just over what has arrived if ``every`` is None."""
+        self.result.create()
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         return (
             self.prepare(arrivals)

@@ -9,7 +9,7 @@ from skyledger.functions.times import utc_now
 from skyledger.plans.lake import Lake
 from skyledger.plans.medallion import DEFAULT_SETTINGS, STAGES, MedallionRun, Settings
 from skyledger.plans.staging import Staging
-from skyledger.schemas import WINDOW_METRICS
+from skyledger.schemas import STAGING, WINDOW_METRICS
 from skyledger.sources import files
 from skyledger.streaming.job import StreamJob
 
@@ -31,30 +31,24 @@ class MedallionStream(StreamJob):
         clock: Clock = utc_now,
         until: str = STAGES[-1],
     ):
-        super().__init__(spark, root)
         self.lake = Lake(spark, root)
+        super().__init__(root, self.lake.staging.table, STAGING.names)
         self._settings = settings
         self._until = until
         self._clock = clock
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        stream_id = files.read_json(self.spark, f"{self.root}/checkpoint/metadata")["id"]
+        stream_id = files.read_json(self.lake.spark, f"{self.root}/checkpoint/metadata")["id"]
         MedallionRun(self.lake, f"{stream_id}-{epoch}", self._clock(), batch, self._settings).run(self._until)
 
-    def read(self) -> DataFrame:
-        return self.lake.staging.read()
-
 
 class StagingUpsertStream(StreamJob):
     """Applies delivered gold lines to the staging table. A redelivered batch never undoes a newer one."""
 
     def __init__(self, spark: SparkSession, root: str, clock: Clock = utc_now):
-        super().__init__(spark, root)
         self.staging = Staging(spark, f"{root}/staging")
+        super().__init__(root, self.staging.table, [*WINDOW_METRICS.names, "batch_id", "load_time"])
         self._clock = clock
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self.staging.load_lines(batch, self._clock())
-
-    def read(self) -> DataFrame:
-        return self.staging.table.read().select(*WINDOW_METRICS.names, "batch_id", "load_time")

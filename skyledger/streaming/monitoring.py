@@ -17,15 +17,12 @@ class GateAlerts(StreamJob):
     """Appends one alert for every snapshot that cannot be decoded or fails the gate."""
 
     def __init__(self, spark: SparkSession, root: str, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES):
-        super().__init__(spark, root)
         self._rules = rules
-        self._alerts = Table(spark, f"{root}/alerts", schema(ALERTS, ingest_date=DATE), ["ingest_date"])
+        alerts = Table(spark, f"{root}/alerts", schema(ALERTS, ingest_date=DATE), ["ingest_date"])
+        super().__init__(root, alerts, ALERTS.names)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._alerts.append_new(with_ingest_date(gate.alerts(batch, self._rules)), ["snapshot_id"])
-
-    def read(self) -> DataFrame:
-        return self._alerts.read().select(ALERTS.names)
+        self.result.append_new(with_ingest_date(gate.alerts(batch, self._rules)), ["snapshot_id"])
 
 
 class FeedStatus(StreamJob):
@@ -34,14 +31,11 @@ class FeedStatus(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._status = Table(spark, f"{root}/status", schema(FEED_STATUS, bucket=INT), ["bucket"])
+        status = Table(spark, f"{root}/status", schema(FEED_STATUS, bucket=INT), ["bucket"])
+        super().__init__(root, status, FEED_STATUS.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return feeds.feed_activity(arrivals).withColumn("bucket", bucket_of("feed"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._status.upsert(batch, BUCKETS, ["feed"])
-
-    def read(self) -> DataFrame:
-        return self._status.read().select(FEED_STATUS.names)
+        self.result.upsert(batch, BUCKETS, ["feed"])

@@ -66,9 +66,9 @@ class WindowTraffic(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
         self._sightings = Table(spark, f"{root}/sightings", _SIGHTINGS, ["date", "epoch"], layout=Layout.UNSHUFFLED)
-        self._windows = Table(spark, f"{root}/windows", schema(WINDOW_TRAFFIC, date=DATE), ["date"])
+        windows = Table(spark, f"{root}/windows", schema(WINDOW_TRAFFIC, date=DATE), ["date"])
+        super().__init__(root, windows, WINDOW_TRAFFIC.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         velocity = nan_to_null("velocity")
@@ -93,10 +93,7 @@ class WindowTraffic(StreamJob):
             )
             .withColumns({"window_start": epoch_timestamp("slot"), "date": partition_date("slot")})
         )
-        self._windows.upsert(windows, extent.dates, WINDOW_KEY)
-
-    def read(self) -> DataFrame:
-        return self._windows.read().select(WINDOW_TRAFFIC.names)
+        self.result.upsert(windows, extent.dates, WINDOW_KEY)
 
 
 class RollingActivity(StreamJob):
@@ -106,9 +103,9 @@ class RollingActivity(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
         self._half_hours = Table(spark, f"{root}/half_hours", _HALF_HOURS, ["date", "epoch"])
-        self._activity = Table(spark, f"{root}/activity", schema(ROLLING_ACTIVITY, date=DATE), ["date"])
+        activity = Table(spark, f"{root}/activity", schema(ROLLING_ACTIVITY, date=DATE), ["date"])
+        super().__init__(root, activity, ROLLING_ACTIVITY.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         polled = arrivals.where(is_in_calendar("snapshot_time"))
@@ -144,7 +141,4 @@ class RollingActivity(StreamJob):
             )
             .withColumns({"period_end": epoch_timestamp(end), "date": partition_date(end)})
         )
-        self._activity.upsert(periods.where(is_on_dates("date", touched)), touched, ["period_end", "origin_country"])
-
-    def read(self) -> DataFrame:
-        return self._activity.read().select(ROLLING_ACTIVITY.names)
+        self.result.upsert(periods.where(is_on_dates("date", touched)), touched, ["period_end", "origin_country"])

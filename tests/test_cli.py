@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.cli import main
-from tests.builders import NOW, payload, report, values
+from tests.builders import NOW, data_files, payload, report, values
 
 AS_OF = ["--as-of", NOW.isoformat()]
 
@@ -41,6 +41,14 @@ def test_a_query_can_be_run_by_name(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5
 
 
+def test_a_stream_query_resumes_from_its_store(spark, tiny_dir, tmp_path):
+    command = ["query", "stream_last_position", tiny_dir, "--store", str(tmp_path)]
+    main(command)
+    stored = data_files(tmp_path)
+    main(command)
+    assert data_files(tmp_path) == stored
+
+
 def test_queries_are_listed_with_their_purposes(capsys):
     main(["list"])
     assert "Name the five countries with most traffic today." in capsys.readouterr().out

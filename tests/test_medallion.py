@@ -46,6 +46,7 @@ def test_bad_snapshots_block_no_others_and_a_second_run_changes_nothing(spark, l
         (3, "gate", "negative_velocity"),
         (5, "gate", "no_rows"),
     ]
+    assert values(lake.payload_checks.read().where("too_fast > 0"), "snapshot_id", "kept") == [(5, 0)]
     assert values(lake.quarantine.read(), "snapshot_id", "icao24") == [(3, "a"), (3, "b")]
     assert values(spark.table("whole_job_analytics.rolling_24h_activity"), "flights_last_24h") == [1, 1]
     assert values(lake.dashboard.read().where("label = 'flights_today'"), "amount") == [2]

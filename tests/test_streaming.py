@@ -98,6 +98,12 @@ def test_stream_equals_its_definition(run_interrupted, name):
     run_interrupted(name, CASES[name])
 
 
+def test_a_stream_can_be_read_before_anything_has_arrived(spark, tmp_path):
+    (tmp_path / "bronze_snapshots.parquet").mkdir()
+    arrivals = stream_dataset(spark, str(tmp_path), "bronze_snapshots")
+    assert MedallionStream(spark, str(tmp_path / "job")).catch_up(arrivals).isEmpty()
+
+
 def test_the_whole_job_lands_each_payload_once(run_interrupted, spark, odd_dir):
     before_any_expiry = partial(MedallionStream, clock=lambda: FIRST_POLL)
     job = run_interrupted("medallion_stream", Case(before_any_expiry, "bronze_snapshots", _at_random, ("load_time",)))

@@ -63,6 +63,13 @@ def test_a_failing_task_changes_nothing(table, rows):
     assert values(table.read(), "version") == [5, 5, 5]
 
 
+def test_files_that_a_killed_job_left_behind_are_not_adopted(table, rows):
+    # Where a task leaves its finished files until the whole job is committed.
+    rows((1, "z", 1)).drop("part").write.parquet(f"{table.path}/_temporary/0/task_202603091200_0001_m_000000/part=1")
+    table.append_new(rows((1, "z", 1)), ["key"])
+    assert values(table.read(), "key") == ["a", "b", "c", "z"]
+
+
 def test_a_folder_with_foreign_files_is_never_written_to(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
