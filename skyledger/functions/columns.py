@@ -25,7 +25,7 @@ def first_true(conditions: Mapping[str, Column], otherwise: str | None = None) -
 
 
 def null_if_any(value: Column, *markers: object) -> Column:
-    """``value``, or null if it equals one of ``markers``. Unlike ``when``, this computes it once."""
+    """``value``, or null if it equals one of ``markers``. It is computed once, unless this is inside a ``when``."""
     return reduce(F.nullif, map(F.lit, markers), value)
 
 

@@ -28,6 +28,11 @@ def normalize_text(text: ColumnOrName) -> Column:
     return null_if_any(strip(text), *MISSING_MARKERS)
 
 
+def has_text(text: ColumnOrName) -> Column:
+    """Whether :func:`normalize_text` would leave anything."""
+    return F.coalesce(~strip(text).isin(*MISSING_MARKERS), F.lit(False))
+
+
 def search_term(text: ColumnOrName) -> Column:
     """What a user typed, stripped and in lower case; null if that leaves nothing."""
     return null_if_any(F.lower(strip(text)), "")

@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
@@ -81,22 +81,22 @@ def _centre_line(shape: np.ndarray) -> list[float]:
     return np.concatenate([shape[:3] - half, shape[-3:], shape[:3] + half]).tolist()
 
 
-def _with_line(flights: DataFrame, corridors: int) -> DataFrame:
-    """Add the centre ``line`` of each flight's corridor. Few flights are each a corridor of their own."""
-    if flights.count() <= corridors:
-        return flights.withColumn("line", _marks_of(F.col("path")))
+def _with_corridor(flights: DataFrame, corridors: int) -> DataFrame:
+    """Add each flight's ``corridor_no``, counted from the busiest corridor, and that one's centre ``line``."""
+    if flights.isEmpty():
+        return flights.withColumns({"corridor_no": F.lit(1), "line": F.lit(None).cast("array<double>")})
     shaped = flights.withColumn("features", array_to_vector(F.col("shape")))
     model = KMeans(k=corridors, maxIter=10, seed=SEED).fit(shaped)
     lines = number_table([_centre_line(centre) for centre in model.clusterCenters()])
-    return model.transform(shaped).withColumn("line", F.get(lines, "prediction"))
-
-
-def _marks_of(path: Column) -> Column:
-    return F.concat(*(path[number] for number in _MARKS.values()))
+    busiest_first = np.argsort(np.negative(model.summary.clusterSizes), kind="stable")
+    numbers = number_table((np.argsort(busiest_first) + 1).tolist())
+    return model.transform(shaped).withColumns(
+        {"corridor_no": F.get(numbers, "prediction").cast("int"), "line": F.get(lines, "prediction")}
+    )
 
 
 def air_corridors(reports: DataFrame, corridors: int = 200, half_width_km: float = 250.0) -> DataFrame:
-    """The main air corridors, busiest first, by k-means over the shapes of :func:`flight_paths`.
+    """The main air corridors, by k-means over the shapes of :func:`flight_paths`.
 
     A corridor is given by the ends and middle of its centre line. ``spread_km`` is its flights' mean
     distance from those points, and ``core_flights`` are those within ``half_width_km`` of them.
@@ -105,27 +105,22 @@ def air_corridors(reports: DataFrame, corridors: int = 200, half_width_km: float
     line = F.col("line")
 
     def distance_from_line(path: Column) -> Column:
-        squares = F.zip_with(_marks_of(path), line, lambda own, usual: (own - usual) * (own - usual))
+        own_line = F.concat(*(path[number] for number in _MARKS.values()))
+        squares = F.zip_with(own_line, line, lambda own, usual: (own - usual) * (own - usual))
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / len(_MARKS))
 
     marks = {
         name: geo.point_towards(*(line[3 * place + axis] for axis in range(3))) for place, name in enumerate(_MARKS)
     }
-    # All lines have the same size, so this window is over all corridors, whose number is fixed.
-    busiest_first = Window.partitionBy(F.array_size(line)).orderBy(F.desc("flights"), line)
     return (
-        _with_line(flights, corridors)
+        _with_corridor(flights, corridors)
         .withColumn("offset", F.least(distance_from_line(F.col("path")), distance_from_line(F.reverse("path"))))
-        .groupBy(line)
+        .groupBy("corridor_no", line)
         .agg(
             F.count("*").alias("flights"),
             F.count_if(F.col("offset") <= half_width_km).alias("core_flights"),
             F.count_distinct("icao24").alias("aircraft"),
             F.avg("offset").alias("spread_km"),
-        )
-        .select(
-            F.row_number().over(busiest_first).alias("corridor_no"),
-            "*",
             geo.distance_km(marks["from"], marks["to"]).alias("length_km"),
             *(mark[axis].alias(f"{name}_{axis}") for name, mark in marks.items() for axis in ("latitude", "longitude")),
         )

@@ -8,9 +8,9 @@ share is 1 for the usual reading, and tiny for an airliner that claims to be par
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import evaluated_once, number_table
+from skyledger.functions.columns import first_true, number_table
 from skyledger.functions.numbers import clamp, finite
-from skyledger.operators import cleaning
+from skyledger.operators.cleaning import DEFAULT_RULES
 
 # Readings fall into bins 0 to 31, with zero at the start of bin 16; one more bin is for missing ones.
 _MISSING = 32
@@ -35,14 +35,15 @@ def _bin(value: Column, width: float) -> Column:
 
 def _with_bins(reports: DataFrame) -> DataFrame:
     barometric, geometric = finite("baro_altitude"), finite("geo_altitude")
-    bins = F.struct(
-        _bin(F.col("on_ground").cast("int"), 1).alias("flag"),
-        _bin(finite("velocity"), 30).alias("speed"),
-        _bin(F.coalesce(geometric, barometric) + 500, 1500).alias("level"),
-        _bin(finite("vertical_rate") + 2.5, 5).alias("climb"),
-        _bin(barometric - geometric + 1000, 2000).alias("disagreement"),
-    )
-    return reports.withColumn("drop_reason", cleaning.first_violation()).withColumn("bins", evaluated_once(bins))
+    bins = {
+        "flag": _bin(F.col("on_ground").cast("int"), 1),
+        "speed": _bin(finite("velocity"), 30),
+        "level": _bin(F.coalesce(geometric, barometric) + 500, 1500),
+        "climb": _bin(finite("vertical_rate") + 2.5, 5),
+        "disagreement": _bin(barometric - geometric + 1000, 2000),
+    }
+    passes_limits = DEFAULT_RULES.drop_reason().isNull()
+    return reports.withColumn("passes_limits", passes_limits).withColumns(bins)
 
 
 def learn_normal_readings(reports: DataFrame) -> DataFrame:
@@ -50,15 +51,14 @@ def learn_normal_readings(reports: DataFrame) -> DataFrame:
 
     Reports that cleaning would drop are not normal, and are not learned from.
     """
-    bins = F.col("bins")
     observations = (
-        F.struct(F.lit(suspect).alias("suspect"), bins[context].alias("context"), bins[reading].alias("reading"))
+        F.struct(F.lit(suspect).alias("suspect"), F.col(context).alias("context"), F.col(reading).alias("reading"))
         for suspect, (context, reading) in RELATIONS.items()
     )
     counts = (
         _with_bins(reports)
-        .where(F.col("drop_reason").isNull())
-        .groupBy(bins)
+        .where("passes_limits")
+        .groupBy(*(reading for _, reading in RELATIONS.values()))
         .count()
         .select(F.inline(F.array(*observations)), "count")
         .where(F.col("reading") != _MISSING)
@@ -84,22 +84,24 @@ def score_faults(reports: DataFrame, profile: DataFrame, max_rarity: float = 0.0
     Gives each report's ``fault_score`` (minus the decimal logarithm of its least rarity),
     ``is_fault``, the ``suspect`` sensor of a fault, and whether it ``passes_limits`` of cleaning.
     """
-    bins, tables = F.col("bins"), _rarity_tables(profile)
-    findings = (
-        F.struct(tables[suspect][bins[context]][bins[reading]].alias("rarity"), F.lit(suspect).alias("suspect"))
+    tables = _rarity_tables(profile)
+    rarities = {
+        f"{suspect}_rarity": tables[suspect][F.col(context)][F.col(reading)]
         for suspect, (context, reading) in RELATIONS.items()
-    )
-    is_fault = F.col("worst.rarity") < max_rarity
+    }
+    least = F.least(*rarities)
+    is_fault = least < max_rarity
+    suspect = first_true({name: F.col(rarity) == least for name, rarity in zip(RELATIONS, rarities)})
     return (
         _with_bins(reports)
-        .withColumn("worst", evaluated_once(F.least(*findings)))
+        .withColumns(rarities)
         .select(
             "snapshot_id",
             "pos",
             "icao24",
-            F.log10(1 / F.col("worst.rarity")).alias("fault_score"),
+            F.log10(1 / least).alias("fault_score"),
             is_fault.alias("is_fault"),
-            F.when(is_fault, F.col("worst.suspect")).alias("suspect"),
-            F.col("drop_reason").isNull().alias("passes_limits"),
+            F.when(is_fault, suspect).alias("suspect"),
+            "passes_limits",
         )
     )

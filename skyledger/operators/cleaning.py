@@ -3,28 +3,24 @@
 The order matters. Duplicates go first, so an older report never stands in for a dropped one.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import json_values
 from skyledger.functions.columns import evaluated_once, first_true
 from skyledger.functions.numbers import nan_to_null
-from skyledger.functions.text import normalize_text
+from skyledger.functions.text import has_text, normalize_text
 from skyledger.functions.times import exceeds_by
 from skyledger.operators import payloads
-from skyledger.operators.grouping import first_per_key, join_lookup
+from skyledger.operators.grouping import first_per_key, join_lookup, within_keys
 
 AIRCRAFT_IN_POLL = ("snapshot_id", "icao24")
 
 MAX_VELOCITY = 350.0
 
-# The text columns that are stripped. An address is an identifier, and stays as it came.
-_NAMES = ("callsign", "origin_country")
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -37,21 +33,26 @@ class CleaningRules:
     max_altitude: float | None = None
     """Barometric altitude in metres; by default any altitude is kept."""
 
-    def violations(self, value: Callable[[str], Column] = F.col) -> dict[str, Column]:
-        """The reasons to drop a report, in order. A null condition keeps it.
+    def violations(self, has_signal: Column | None = None) -> dict[str, Column]:
+        """The reasons to drop a decoded report, in order. A null condition keeps it.
 
-        ``value`` gives a column's normalized value; by default the report is normalized already.
+        By default a report ``has_signal`` if it has a speed or an altitude.
         """
+        velocity, altitude = nan_to_null("velocity"), nan_to_null("baro_altitude")
         reasons = {
-            "no_signal": ~value("has_signal"),
-            "no_country": value("origin_country").isNull(),
-            "too_fast": value("velocity") > self.max_velocity,
+            "no_signal": velocity.isNull() & altitude.isNull() if has_signal is None else ~has_signal,
+            "no_country": ~has_text("origin_country"),
+            "too_fast": velocity > self.max_velocity,
             "stale": exceeds_by("last_contact", "time_position", self.max_position_age),
         }
         if self.max_altitude is not None:
-            reasons["too_high"] = value("baro_altitude") > self.max_altitude
+            reasons["too_high"] = altitude > self.max_altitude
         return reasons
 
+    def drop_reason(self, has_signal: Column | None = None) -> Column:
+        """The first of the :meth:`violations` that applies, or null for a report that is kept."""
+        return first_true(self.violations(has_signal))
+
 
 DEFAULT_RULES = CleaningRules()
 
@@ -67,35 +68,21 @@ def with_country(reports: DataFrame) -> DataFrame:
     return named.where(F.col("origin_country").isNotNull())
 
 
-def with_drop_reason(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``drop_reason`` to normalized reports: the first rule broken, or null."""
-    return reports.withColumn("drop_reason", evaluated_once(first_true(rules.violations())))
-
-
 def apply_rule(reports: DataFrame, reason: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The normalized reports that one rule, taken alone, lets through."""
+    """The decoded reports that one rule, taken alone, lets through."""
     return reports.where(~F.coalesce(rules.violations()[reason], F.lit(False)))
 
 
-def normalized_value(name: str) -> Column:
-    """The silver value of a decoded report's column, or of ``has_signal``."""
-    if name == "has_signal":
-        return normalized_value("velocity").isNotNull() | normalized_value("baro_altitude").isNotNull()
-    if name == "on_ground":
-        return F.coalesce(name, F.lit(False))
-    if name in _NAMES:
-        return normalize_text(name)
-    return nan_to_null(name) if name in schemas.SENSOR_FIELDS else F.col(name)
-
-
 def normalize_reports(reports: DataFrame) -> DataFrame:
-    """Give the silver columns of decoded reports their silver values, and add ``has_signal``."""
-    return reports.withColumns({name: normalized_value(name) for name in (*schemas.SILVER_COLUMNS, "has_signal")})
-
-
-def first_violation(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """The first rule that a decoded report breaks, or null. The report need not be normalized."""
-    return first_true(rules.violations(normalized_value))
+    """Give decoded reports their silver values. An address is an identifier, and stays as it came."""
+    return reports.withColumns(
+        {
+            **{name: nan_to_null(name) for name in schemas.SENSOR_FIELDS if name in schemas.SILVER_COLUMNS},
+            "callsign": normalize_text("callsign"),
+            "origin_country": normalize_text("origin_country"),
+            "on_ground": F.coalesce("on_ground", F.lit(False)),
+        }
+    )
 
 
 def newest_first() -> list[Column]:
@@ -125,8 +112,17 @@ def latest_per_aircraft(reports: DataFrame) -> DataFrame:
 
 def clean_states(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The silver rows of decoded reports, each with its ``snapshot_id`` and ``pos``."""
-    screened = with_drop_reason(normalize_reports(newest_reports(reports)), rules)
-    return screened.where(F.col("drop_reason").isNull()).select("snapshot_id", "pos", *schemas.SILVER_COLUMNS)
+    kept = newest_reports(reports).where(rules.drop_reason().isNull())
+    return normalize_reports(kept).select("snapshot_id", "pos", *schemas.SILVER_COLUMNS)
+
+
+def clean_archive(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`clean_states` for many polls, which measures their sizes first.
+
+    Few reports are duplicates, so thinning them out before the shuffle pays only for a hot poll.
+    The others end up whole in one partition each, where they can be aggregated without a shuffle.
+    """
+    return within_keys(reports, ["snapshot_id"], lambda polls: clean_states(polls, rules))
 
 
 def rejected_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -134,22 +130,26 @@ def rejected_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
 
     A ``duplicate`` also has ``newest_pos``, the place of the report that displaced it.
     """
-    contested = (
-        latest_per_aircraft(reports.select(*AIRCRAFT_IN_POLL, "pos", "last_contact"))
-        .where(F.col("reports") > 1)
-        .select(*AIRCRAFT_IN_POLL, F.col("pos").alias("newest_pos"))
-    )
+
+    def newest_by_window(polls: DataFrame) -> DataFrame:
+        aircraft = Window.partitionBy(*AIRCRAFT_IN_POLL).orderBy(*newest_first())
+        return polls.withColumn("newest_pos", F.first("pos").over(aircraft.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def newest_by_join(polls: DataFrame) -> DataFrame:
+        newest = newest_reports(polls).select(*AIRCRAFT_IN_POLL, F.col("pos").alias("newest_pos"))
+        return join_lookup(polls, newest, AIRCRAFT_IN_POLL, "left")
+
     displaced = F.col("pos") != F.col("newest_pos")
     return (
-        join_lookup(reports, contested, AIRCRAFT_IN_POLL, "left")
-        .withColumn("reason", evaluated_once(F.when(displaced, "duplicate").otherwise(first_violation(rules))))
+        within_keys(reports, ["snapshot_id"], newest_by_window, if_hot=newest_by_join)
+        .withColumn("reason", evaluated_once(F.when(displaced, "duplicate").otherwise(rules.drop_reason())))
         .where(F.col("reason").isNotNull())
         .select(*reports.columns, "reason", F.when(displaced, F.col("newest_pos")).alias("newest_pos"))
     )
 
 
 def _newest_states(checked: DataFrame) -> DataFrame:
-    """One row per aircraft of a payload, with its newest report as ``state``.
+    """One row per aircraft of a payload: its ``icao24``, ``last_contact`` and newest report as ``state``.
 
     A payload is in memory as one row anyway, so sorting its array replaces a shuffle of all
     reports. A rejected payload keeps one row, whose ``state`` is null.
@@ -162,13 +162,15 @@ def _newest_states(checked: DataFrame) -> DataFrame:
     def leads_its_aircraft(report: Column, rank: Column) -> Column:
         return (rank == 0) | ~report["icao24"].eqNullSafe(F.get("_ranked", rank - 1)["icao24"])
 
+    def with_state(report: Column) -> Column:
+        return report.withField("state", F.get("states", -report["earliness"]))
+
     ranked = F.sort_array(F.transform(payloads.accepted_states(), recency), asc=False)
-    winners = F.filter("_ranked", leads_its_aircraft)
-    newest = F.transform(winners, lambda report: F.get("states", -report["earliness"]))
+    newest = F.transform(F.filter("_ranked", leads_its_aircraft), with_state)
     return (
         checked.withColumn("_ranked", evaluated_once(ranked))
-        .withColumn("state", F.explode_outer(newest))
-        .drop("_ranked", "states", "payload")
+        .select("*", F.inline_outer(newest))
+        .drop("_ranked", "earliness", "states", "payload")
     )
 
 
@@ -180,19 +182,19 @@ def screen_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     """
     state = F.col("state")
     velocity, altitude = (payloads.entry(state, name) for name in ("velocity", "baro_altitude"))
-    typed = {name: payloads.typed_entry(state, name) for name in (*schemas.SILVER_COLUMNS, "last_contact")}
+    typed = {name: payloads.typed_entry(state, name) for name in schemas.SILVER_COLUMNS if name != "icao24"}
     typed["on_ground"] = json_values.is_truthy(payloads.entry(state, "on_ground"))
     # Judged before conversion: a sensor that sends junk is faulty, but it is not silent.
     has_signal = json_values.is_present(velocity) | json_values.is_present(altitude)
-    reports = (
+    verdict = F.col("verdict")
+    reason = F.when(verdict != payloads.ACCEPTED, verdict).otherwise(rules.drop_reason(F.col("has_signal")))
+    return (
         _newest_states(payloads.check_payloads(snapshots))
-        .withColumns(typed)
-        .withColumn("has_signal", evaluated_once(has_signal))
-        .withColumns({name: normalize_text(name) for name in _NAMES})
+        .withColumns({**typed, "has_signal": has_signal})
+        .withColumn("drop_reason", evaluated_once(reason))
+        .drop("state", "has_signal")
+        .transform(normalize_reports)
     )
-    verdict = F.col("verdict")
-    reason = F.when(verdict != payloads.ACCEPTED, verdict).otherwise(F.col("drop_reason"))
-    return with_drop_reason(reports.drop("state"), rules).withColumn("drop_reason", reason)
 
 
 def clean_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -83,7 +83,7 @@ def stage_counts(reports: DataFrame, rules: cleaning.CleaningRules = cleaning.DE
     """Per snapshot of decoded reports, the rows entering and leaving cleaning, the gate and gold."""
     evidence = gate.evidence_after_cleaning()
     kept = (
-        cleaning.clean_states(reports, rules)
+        cleaning.clean_archive(reports, rules)
         .groupBy("snapshot_id", "origin_country", floor_to("time_position", WINDOW_SECONDS).alias("window"))
         .agg(*(value.alias(name) for name, value in evidence.items()))
         .groupBy("snapshot_id")

@@ -11,11 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skyledger.operators.grouping import join_lookup
+from skyledger.operators.grouping import Transform, join_lookup
 from skyledger.sources.scratch import SavedCopy
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # A guess can mislead, so after this many passes only the steps run, which always converge.
 _MAX_GUESSES = 6
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 
-# The session setting for the number of rows above which a key counts as hot, and its default.
+Transform = Callable[[DataFrame], DataFrame]
+
+# A key is hot if it has more rows than an average shuffle partition, and more than this many.
+MIN_HOT_KEY_ROWS = 20_000
+
+# A session setting that replaces that rule with a fixed number of rows.
 HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
-HOT_KEY_ROWS = 20_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,27 +26,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the non-null keys that are too large for one task; None without any.
 
-    It names at most as many keys as there are shuffle partitions. Any key beyond the largest so
-    many is no larger than an average partition.
+    This reads the key columns once. It names at most as many keys as there are shuffle partitions,
+    since no more than that can be larger than an average partition.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    digest = F.xxhash64(*key)
-    large = rows.dropna(subset=key).groupBy(digest.alias("digest")).count().where(F.col("count") > limit)
-    hot = [row["digest"] for row in large.orderBy(F.desc("count")).take(shuffle_partitions(rows))]
+    rows, partitions, digest = rows.dropna(subset=key), shuffle_partitions(rows), F.xxhash64(*key)
+    fixed_limit = rows.sparkSession.conf.get(HOT_KEY_SETTING, None)
+    large = rows.groupBy(digest).count().where(F.col("count") > int(fixed_limit or MIN_HOT_KEY_ROWS))
+    sizes = dict(large.orderBy(F.desc("count")).take(partitions))
+    fair_share = rows.count() / partitions if sizes and not fixed_limit else 0
+    hot = [value for value, size in sizes.items() if size > fair_share]
     return digest.isin(hot) if hot else None
 
 
-def within_keys(rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def within_keys(rows: DataFrame, key: Sequence[str], steps: Transform, if_hot: Transform | None = None) -> DataFrame:
     """Apply ``steps``, all of which group by ``key`` and maybe more, to the rows whose key is not null.
 
     Ordinary keys are shuffled once, after which no step needs a shuffle of its own. Hot keys are
-    not gathered like that: each step shuffles them by its own, finer groups.
+    not gathered like that: each step reduces them first and shuffles them by its own, finer groups.
+    ``if_hot`` stands in for steps that cannot do so.
     """
     rows = rows.dropna(subset=key)
     is_hot = find_hot_keys(rows, key)
     if is_hot is None:
         return steps(rows.repartition(*key))
-    return steps(rows.where(~is_hot).repartition(*key)).unionByName(steps(rows.where(is_hot)))
+    return steps(rows.where(~is_hot).repartition(*key)).unionByName((if_hot or steps)(rows.where(is_hot)))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

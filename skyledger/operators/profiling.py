@@ -1,6 +1,6 @@
 """Exact statistics of the raw reports, to check that the cleaning limits still fit the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import finite, floor_to
@@ -13,23 +13,37 @@ LATENESS_PERCENTILES = (50, 95, 99)
 
 
 def field_profile(reports: DataFrame) -> DataFrame:
-    """Per day and sensor field: missing, non-finite and distinct values, range, mean and spread."""
-    values = reports.withColumn("poll_date", epoch_date("snapshot_time")).unpivot(
-        "poll_date", list(SENSOR_FIELDS), "field_name", "raw"
-    )
-    # Adding zero turns -0.0 into 0.0, so that both count as one value.
+    """Per day and sensor field: missing, non-finite and distinct values, range, mean and spread.
+
+    Equal readings are counted first, as the distinct count needs anyway, and all else follows from
+    those counts. The weighted variance is put in terms of covariances, which, unlike a sum of
+    squares, keep their precision when the spread is small beside the mean.
+    """
+    raw, value, count = F.col("raw"), F.col("value"), F.col("count")
+
+    def readings(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    weight = F.when(value.isNotNull(), count)
+    mean = F.sum(weight * value) / F.sum(weight)
+    variance = (F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value)) / F.avg(weight)
+    fields = F.posexplode(F.array(*SENSOR_FIELDS)).alias("field_no", "raw")
     return (
-        values.withColumn("value", finite("raw") + 0.0)
-        .groupBy("poll_date", "field_name")
+        reports.select(epoch_date("snapshot_time").alias("poll_date"), *SENSOR_FIELDS)
+        .select("poll_date", fields)
+        .groupBy("poll_date", "field_no", raw)
+        .count()
+        .withColumn("value", finite(raw))
+        .groupBy("poll_date", F.get(F.lit([*SENSOR_FIELDS]), "field_no").alias("field_name"))
         .agg(
-            F.count_if(F.col("raw").isNull()).alias("null_count"),
-            (F.count("raw") - F.count("value")).alias("non_finite_count"),
-            F.count("value").alias("finite_count"),
-            F.count_distinct("value").alias("distinct_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("stddev_value"),
+            readings(raw.isNull()).alias("null_count"),
+            readings(raw.isNotNull() & value.isNull()).alias("non_finite_count"),
+            readings(value.isNotNull()).alias("finite_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            mean.alias("mean_value"),
+            F.sqrt(F.abs(variance)).alias("stddev_value"),
         )
     )
 

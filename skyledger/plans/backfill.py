@@ -66,7 +66,7 @@ def backfill_staging(
     and nothing larger than its window metrics is written.
     """
     staging = Staging(reports.sparkSession, f"{output}/staging")
-    with SavedCopy(gold.windows_with_evidence(cleaning.clean_states(reports, rules))) as windows:
+    with SavedCopy(gold.windows_with_evidence(cleaning.clean_archive(reports, rules))) as windows:
         verdicts = gate.report_from_evidence(reports.select("snapshot_id").distinct(), windows)
         report = save_result(verdicts, f"{output}/gate_report")
         staging.load_gold(gate.released(windows.where(gold.has_window_key()), report), load_time)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import aircraft, network, operations, proximity, tracks
-from skyledger.operators.cleaning import clean_states
+from skyledger.operators.cleaning import clean_archive, clean_states
 from skyledger.operators.grouping import within_keys
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.scratch import new_folder
@@ -30,7 +30,7 @@ def cross_poll_dedup(spark: SparkSession, data_dir: str, store: str | None = Non
 def aircraft_country_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the history of the country that each aircraft address reported."""
     reports = _archive(spark, data_dir)
-    history = aircraft.country_history(clean_states(reports), like=reports)
+    history = aircraft.country_history(within_keys(reports, ["icao24"], clean_states), like=reports)
     return save_result(history, store or new_folder(spark, "countries"))
 
 
@@ -41,7 +41,7 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each day's traffic on a one-degree grid, with the leading country of each cell."""
-    return aircraft.density_grid(clean_states(_archive(spark, data_dir)))
+    return aircraft.density_grid(clean_archive(_archive(spark, data_dir)))
 
 
 def aircraft_tracks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of airborne aircraft that were close to each other in the same poll."""
-    return proximity.close_encounters(clean_states(_archive(spark, data_dir)))
+    return proximity.close_encounters(clean_archive(_archive(spark, data_dir)))
 
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:

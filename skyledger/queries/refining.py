@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.numbers import nan_to_null
 from skyledger.operators import cleaning, gold
+from skyledger.operators.grouping import within_keys
 from skyledger.plans import layers
 from skyledger.plans.lake import Lake
 from skyledger.sources.daily_csv import DailyCsv
@@ -30,12 +31,12 @@ def latest_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each aircraft's newest archived report in each snapshot, uncleaned."""
     reports = read_dataset(spark, data_dir, "state_vectors").withColumn("velocity", nan_to_null("velocity"))
     fields = ("icao24", "last_contact", "time_position", "callsign", "origin_country", "velocity")
-    return cleaning.latest_per_aircraft(reports.select("snapshot_id", "pos", *fields))
+    return within_keys(reports.select("snapshot_id", "pos", *fields), ["snapshot_id"], cleaning.latest_per_aircraft)
 
 
 def clean_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the silver rules to the archive of decoded reports."""
-    return cleaning.clean_states(read_dataset(spark, data_dir, "state_vectors"))
+    return cleaning.clean_archive(read_dataset(spark, data_dir, "state_vectors"))
 
 
 def rejected_reports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

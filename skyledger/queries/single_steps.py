@@ -13,12 +13,9 @@ from skyledger.queries import AS_OF
 from skyledger.sources.datasets import read_dataset, read_payloads
 
 
-def _normalized_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.normalize_reports(read_dataset(spark, data_dir, "state_vectors"))
-
-
 def _after_rule(spark: SparkSession, data_dir: str, reason: str, *evidence: str) -> DataFrame:
-    return cleaning.apply_rule(_normalized_archive(spark, data_dir), reason).select("snapshot_id", "pos", *evidence)
+    kept = cleaning.apply_rule(read_dataset(spark, data_dir, "state_vectors"), reason)
+    return cleaning.normalize_reports(kept).select("snapshot_id", "pos", *evidence)
 
 
 def drop_no_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +40,8 @@ def drop_stale_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived report the silver columns and values, dropping none."""
-    return _normalized_archive(spark, data_dir).select("snapshot_id", "pos", *schemas.SILVER_COLUMNS)
+    reports = cleaning.normalize_reports(read_dataset(spark, data_dir, "state_vectors"))
+    return reports.select("snapshot_id", "pos", *schemas.SILVER_COLUMNS)
 
 
 def _check(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:

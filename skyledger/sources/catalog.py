@@ -96,12 +96,19 @@ class Catalog:
             raise ValueError(f"{self.window_metrics} already names a table other than {self._location}")
 
     def _replace_views(self, now: str) -> None:
+        # A row inserted by hand may lack its date. Unlike a coalesce, this union lets filters skip files.
+        columns = ", ".join(schemas.STAGING.names)
+        dated = f"""(
+            SELECT flight_date, {columns} FROM {self.window_metrics} WHERE flight_date IS NOT NULL
+            UNION ALL
+            SELECT DATE(window_start), {columns} FROM {self.window_metrics} WHERE flight_date IS NULL
+        )"""
         self._spark.sql(f"""
             CREATE OR REPLACE VIEW {self.country_daily_summary} AS
             SELECT *, rank() OVER (PARTITION BY flight_date ORDER BY total_flights DESC) AS rank_by_volume
             FROM (
                 SELECT flight_date, origin_country, {_select_list(DAILY_MEASURES)}
-                FROM {self.window_metrics}
+                FROM {dated}
                 GROUP BY flight_date, origin_country
             )
         """)
@@ -109,7 +116,7 @@ class Catalog:
         self._spark.sql(f"""
             CREATE OR REPLACE VIEW {self.rolling_24h_activity} AS
             SELECT origin_country, {_select_list(ROLLING_MEASURES)}
-            FROM {self.window_metrics}
-            WHERE flight_date >= CAST({since} AS DATE) AND window_start >= {since}
+            FROM {dated}
+            WHERE flight_date >= DATE({since}) AND window_start >= {since}
             GROUP BY origin_country
         """)

@@ -38,6 +38,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_children(spark: SparkSession, path: str) -> int:
+    """The number of :func:`children`, without fetching their names."""
+    system, location = locate(spark, path)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, creating its folder if need be."""
     system, location = locate(spark, path)

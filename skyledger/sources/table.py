@@ -68,7 +68,7 @@ class Table:
         mark = f"{self.path}/{_OWNER_MARK}"
         if files.exists(self.spark, mark):
             return
-        if files.children(self.spark, self.path):
+        if files.count_children(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds files that are not a skyledger table")
         files.write_text(self.spark, mark, "")
 
@@ -101,7 +101,8 @@ class Table:
 
         The first key column should be the one that the table is sorted by: only its range is read.
         """
-        if not self.exists():
+        has_only_its_mark = files.count_children(self.spark, self.path) <= 1
+        if has_only_its_mark:
             self.append(rows)
             return
         with cached(rows):

@@ -52,11 +52,14 @@ def test_views_show_later_loads_and_survive_another_set_up(spark, lake):
     assert values(catalog.inventory(), "flights") == [0, 7, 7]
 
 
-def test_the_sql_table_has_the_staging_columns_and_a_default_load_time(spark, lake):
-    table = lake.staging.serve().window_metrics
-    spark.sql(f"INSERT INTO {table} (origin_country, flight_month) VALUES ('Arland', DATE '2026-03-01')")
-    assert spark.table(table).dtypes[: len(schemas.STAGING)] == staging(spark).dtypes
-    assert abs(spark.table(table).first()["load_time"] - utc_now()) < timedelta(minutes=5)
+def test_a_row_inserted_by_hand_gets_a_load_time_and_shows_in_both_views(spark, lake):
+    catalog = lake.staging.serve(NOW)
+    name = catalog.window_metrics
+    spark.sql(f"INSERT INTO {name} (window_start, origin_country, total_flights) SELECT TIMESTAMP_NTZ '{NOON}', 'A', 3")
+    assert spark.table(name).dtypes[: len(schemas.STAGING)] == staging(spark).dtypes
+    assert abs(spark.table(name).first()["load_time"] - utc_now()) < timedelta(minutes=5)
+    assert values(catalog.read(catalog.country_daily_summary), "flight_date") == [NOON.date()]
+    assert values(catalog.inventory(), "flights") == [3, 3, 3]
 
 
 def test_a_catalog_name_cannot_be_taken_over_by_another_table(spark, tmp_path):

@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.cli import available_queries
-from skyledger.operators import cleaning, proximity
+from skyledger.operators import cleaning, gold, proximity
 from skyledger.operators.grouping import HOT_KEY_SETTING, join_lookup
 from skyledger.queries import definitions
 from skyledger.sources.datasets import read_dataset
@@ -34,10 +35,18 @@ def test_payloads_are_parsed_once_and_cleaned_without_a_shuffle(spark, tiny_dir,
     assert plan.count("from_json(StructField(items") == 1
 
 
-def test_the_archive_is_pruned_and_thinned_before_its_one_shuffle(spark, tiny_dir, plan_of):
-    plan = plan_of(QUERIES["clean_states"](spark, tiny_dir))
+def test_the_archive_is_pruned_and_shuffled_once(spark, tiny_dir, plan_of):
+    plan = plan_of(gold.window_metrics(QUERIES["clean_states"](spark, tiny_dir)))
     assert len(re.findall(r"\) Exchange", plan)) == 1
-    assert "row_number(), 1, Partial" in plan and "sensors" not in plan
+    assert "sensors" not in plan
+
+
+def test_a_hot_poll_is_thinned_before_its_shuffle_and_shared_among_tasks(spark, configure, tiny_dir, plan_of):
+    configure({HOT_KEY_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    one_poll = read_dataset(spark, tiny_dir, "state_vectors").withColumn("snapshot_id", F.sign("snapshot_id"))
+    silver = cleaning.clean_archive(one_poll)
+    assert "row_number(), 1, Partial" in plan_of(silver)
+    assert silver.select(F.spark_partition_id()).distinct().count() >= 4
 
 
 def test_both_sql_views_skip_old_dates(spark, lake, plan_of):
@@ -67,16 +76,21 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, confi
     [
         "aircraft_country_history",
         "aircraft_tracks",
+        "archive_daily_summary",
+        "clean_states",
         "cross_poll_dedup",
         "distinct_aircraft_daily",
         "emergency_episodes",
         "flight_legs",
         "gate_failure_streaks",
+        "latest_per_aircraft",
         "poll_gaps",
         "position_jumps",
+        "rejected_reports",
         "repeated_payloads",
         "route_counts",
         "snapshot_volume_drops",
+        "stage_counts",
         "stream_contact_sessions",
         "stream_takeoffs_landings",
         "track_resample",
