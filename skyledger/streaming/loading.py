@@ -17,7 +17,7 @@ Clock = Callable[[], datetime]
 
 
 class MedallionStream(StreamJob):
-    """Takes each arrival of bronze snapshots through the whole job, into the lake at ``root``.
+    """Takes each arrival of bronze snapshots through the job's stages up to ``until``, into the lake at ``root``.
 
     A later poll replaces a window however old it is, which a watermarked aggregate could not do.
     So there is no stream state: the staging table itself knows which snapshot won each window.

@@ -1,8 +1,10 @@
 """Fetching, landing and retention. All addresses and bodies are made up, and no network is used."""
 
 import os
+import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import schemas
@@ -18,6 +20,13 @@ def test_bodies_land_unchanged_and_only_once(spark, lake):
     assert values(lake.bronze.read(), "snapshot_id", "payload") == list(enumerate([*bodies, "new"], 1))
 
 
+def test_large_payloads_are_stored_in_small_row_groups(spark, lake):
+    bodies = [random.Random(seed).randbytes(500_000).hex() for seed in range(40)]
+    bronze.land(lake.bronze, snapshots(spark, *bodies).coalesce(1))
+    [file] = data_files(lake.bronze.path)
+    assert pq.read_metadata(file).num_row_groups > 1
+
+
 def test_snapshots_without_reports_are_warned_about(spark, lake, caplog):
     receipts = bronze.ingest(lake.bronze, snapshots(spark, payload(report()), payload()), f"{lake.root}/receipts")
     assert values(receipts, "landed_name", "state_count") == [

@@ -1,6 +1,7 @@
 """From payloads to silver. The broken payloads are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -93,6 +94,34 @@ def test_each_payload_gets_the_first_verdict_that_applies(spark):
     assert values(checked, "snapshot_id", "verdict") == list(enumerate(verdicts.values(), 1))
 
 
+def _checked_in_python(body: str) -> tuple[str, int]:
+    try:
+        parsed = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "not_json", 0
+    states = parsed.get("states") if isinstance(parsed, dict) else None
+    if not (states and isinstance(states, list)):
+        return "no_states", 0
+    has_shape = all(isinstance(state, list) for state in states) and max(map(len, states)) == 17
+    return "accepted" if has_shape else "bad_shape", len(states)
+
+
+def test_verdicts_on_randomly_damaged_payloads_agree_with_pythons_parser(spark):
+    draw = random.Random(6)
+    noise = [*'[]{},:"\\ \n\t\x00-+.e0/', "", "", "null", "NaN", "[]", "{}", '""', "],[", "},{", "]}", '"states":']
+
+    def damaged() -> str:
+        body = draw.choice([payload(report(), report("é")), '{"states": [[1], 2], "time": {"a": [1]}}', "[{}]"])
+        for _ in range(draw.randint(1, 3)):
+            place = draw.choice([0, len(body), *(draw.randrange(len(body) + 1) for _ in range(4))])
+            body = body[:place] + draw.choice(noise) + body[place + draw.choice([0, 0, 1, 5]) :]
+        return body
+
+    bodies = [damaged() for _ in range(20_000)]
+    checked = values(payloads.check_payloads(snapshots(spark, *bodies)), "payload", "verdict", "state_count")
+    assert [row for row in checked if row[1:] != _checked_in_python(row[0])] == []
+
+
 def test_the_funnel_counts_each_report_under_its_first_fault(spark):
     body = payload(
         report("a"),

@@ -24,6 +24,15 @@ def test_query_equals_its_definition_without_rows(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), run_duckdb(definitions.sql_for(name), empty_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["bronze_ingest", "bronze_retention", "silver_transform", "catalog_setup", "daily_summary_refresh"]
+)
+def test_a_second_run_into_the_same_store_gives_the_same_result(spark, tiny_dir, tmp_path, name):
+    QUERIES[name](spark, tiny_dir, store=str(tmp_path))
+    repeated = QUERIES[name](spark, tiny_dir, store=str(tmp_path))
+    assert_same_rows(repeated, run_duckdb(definitions.sql_for(name), tiny_dir))
+
+
 @pytest.mark.parametrize("name", NEED_ROWS)
 def test_empty_silver_is_refused(spark, empty_dir, name):
     with pytest.raises(EmptyInputError):
