@@ -36,9 +36,7 @@ def converge(
     for pass_no in count():
         for _ in range(steps_per_pass):
             state = step(state)
-        outdated, saved = saved, SavedCopy(state)
-        if outdated:
-            outdated.discard()
+        saved = SavedCopy(state, replaces=saved)
         if is_done(saved.rows):
             return saved.rows
         state = guess_limit(saved.rows) if guess_limit and pass_no < _MAX_GUESSES else saved.rows

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,18 +32,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/skyledger/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files when it ends. Otherwise they pile up until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class SavedCopy:
     """Rows written to a new folder of their own, and read back from it as ``rows``.
 
     Unlike a cache, the copy cuts the lineage, outlives lost executors and gives the planner a true
     size to choose joins by. In a ``with`` statement it yields its rows and is discarded at the end.
+    The copy that it ``replaces`` is discarded once this one is complete.
     """
 
-    def __init__(self, rows: DataFrame, parent: str | None = None):
+    def __init__(self, rows: DataFrame, parent: str | None = None, replaces: "SavedCopy | None" = None):
         self._spark = rows.sparkSession
         self._path = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(self._spark, "copy")
-        rows.write.mode("errorifexists").parquet(self._path)
+        with _shuffles_released(self._spark):
+            rows.write.mode("errorifexists").parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+        if replaces:
+            replaces.discard()
 
     def __enter__(self) -> DataFrame:
         return self.rows
