@@ -25,6 +25,11 @@ EXAMPLES_PER_LEARNER = 2_500
 # A run of punctuation is a word of its own, and case is kept: both say much about quality.
 _WORD = re.compile(r"\w+|[^\w\s]+")
 
+# A word that completes a pair seen this few words ago is read as one special word, the echo. The model
+# thus learns what stuttering is worth in general, and not which words happened to be stuttered.
+_ECHO_WORDS = 12
+_ECHO = 1
+
 
 @dataclass(frozen=True)
 class Features:
@@ -40,6 +45,9 @@ class Features:
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The indices and values of a text's features: n-gram counts scaled to length 1, and 1 for the bias."""
         words = hash_each(map(str.encode, _WORD.findall(text)))
+        pairs = rolling_hashes(words, 2)
+        for gap in range(1, _ECHO_WORDS + 1):
+            words[gap + 1 :][pairs[gap:] == pairs[:-gap]] = _ECHO
         grams = np.concatenate([rolling_hashes(words, length) for length in range(1, self.max_words + 1)])
         indices, counts = np.unique((grams >> (64 - self.hash_bits)).astype(np.int32), return_counts=True)
         return np.append(indices, self.count - 1), np.append(counts / math.sqrt(counts @ counts or 1), 1.0)
