@@ -14,12 +14,15 @@ from pyspark.sql.types import DataType
 _SLICE_BYTES = 256 * 1024
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Consecutive row ranges that each hold a few hundred kilobytes of ``texts``, plus one text at most."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    slice_no = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
-    cuts = np.flatnonzero(np.diff(slice_no)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+def cut_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive ranges of ``sizes`` that each add up to ``limit``, plus one size at most."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
+
+
+def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive row ranges that each hold about ``limit`` bytes of ``texts``."""
+    return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def decoded(texts: pa.Array) -> list[str]:

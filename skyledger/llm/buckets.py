@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import whole_groups
+from skyledger.llm.batches import cut_by_size, whole_groups
 from skyledger.llm.union_find import LINKS, Forest, unite, with_component
 from skyledger.operators.grouping import join_lookup, shuffle_partitions
 from skyledger.sources.scratch import SavedCopy
@@ -21,6 +21,8 @@ Verifier = Callable[[pa.Table], PairTest]
 
 BLOCK_ROWS = 256
 
+_LOAD_AT_ONCE = 4096
+
 
 def unite_buckets(members: DataFrame, verifier: Verifier, block_rows: int = BLOCK_ROWS) -> SavedCopy:
     """Unite all nodes that share a bucket and pass the ``verifier``. The result is that of ``union_find.unite``.
@@ -71,11 +73,12 @@ def _spanning_links(tiles: DataFrame, verifier: Verifier) -> DataFrame:
     """Test the rows of each ``tile`` that differ in ``side``, and emit at most one link per row."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "tile"):
+        pieces = (batch[rows] for batch in batches for rows in cut_by_size(batch["load"].to_numpy(), _LOAD_AT_ONCE))
+        for rows in whole_groups(pieces, "tile"):
             yield _link_tiles(rows, verifier(rows))
 
     # The count keeps Spark from merging these small but costly partitions.
-    dealt = tiles.drop("bucket", "bucket_load", "load").repartition(shuffle_partitions(tiles), "tile")
+    dealt = tiles.drop("bucket", "bucket_load").repartition(shuffle_partitions(tiles), "tile")
     return dealt.sortWithinPartitions("tile").mapInArrow(link, LINKS)
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once
+from skyledger.llm.batches import text_function
 from skyledger.llm.buckets import unite_buckets
 from skyledger.llm.frames import attach, document_key
-from skyledger.llm.minhash import MinHash, shared_buckets
+from skyledger.llm.minhash import MinHash, node_ids, shared_buckets
 from skyledger.llm.union_find import with_component
 from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
@@ -29,31 +31,47 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     returned, a null text as null. Rows equal in id and text are one document and get the same result.
     Lines are told apart by a 64-bit hash, which confuses one line in 2^64 / (number of lines).
     """
+    hash_lines = text_function(lambda text: node_ids(_lines(text)), "array<long>")
     with (
-        SavedCopy(_lines(docs).drop("text")) as places,
-        _unite_lines(_lines(docs).select("node", "text"), places.count(), minhash) as links,
+        SavedCopy(docs.select(document_key().alias("key"), hash_lines("text").alias("nodes"))) as hashed,
+        shared_buckets(docs, _lines, _places(hashed).count(), minhash) as members,
+        SavedCopy(_suspects(_places(hashed), members)) as suspects,
+        SavedCopy(_member_texts(docs, suspects)) as texts,
+        unite_buckets(members.join(texts, "node"), minhash.pair_test) as links,
     ):
-        removals = SavedCopy(_removals(with_component(places, links))).rows
+        removals = SavedCopy(_removals(with_component(suspects, links))).rows
     marked = attach(docs, document_key(), removals, "removed_lines")
     removed = F.col("removed_lines")
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed["line_no"]))
     return marked.withColumns({"text": text, "removed_lines": F.coalesce(removed, F.array())})
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is not blank: its document's ``key``, its ``line_no``, its ``text`` and its hash ``node``."""
-    keyed = docs.select(document_key().alias("key"), "text")
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    lines = keyed.select("key", F.posexplode(trimmed).alias("line_no", "text"))
-    return lines.where(F.col("text") != "").withColumn("node", F.xxhash64("text"))
+def _lines(text: str) -> list[str]:
+    return [line.strip(_PADDING) for line in text.split("\n")]
 
 
-def _unite_lines(lines: DataFrame, count: int, minhash: MinHash) -> SavedCopy:
-    with shared_buckets(lines, count, minhash) as members:
-        wanted = join_lookup(lines, members.select("node").distinct(), ["node"], "semi")
-        with SavedCopy(wanted.distinct()) as texts:
-            load = F.ceil(F.octet_length("text") / _BYTES_PER_ROW)
-            return unite_buckets(members.join(texts.withColumn("load", load), "node"), minhash.pair_test)
+def _places(hashed: DataFrame) -> DataFrame:
+    """Every line that is not blank: its document's ``key``, its ``line_no`` and its hash ``node``."""
+    lines = hashed.select("key", F.posexplode("nodes").alias("line_no", "node"))
+    return lines.where(F.col("node") != node_ids([""]).item())
+
+
+def _suspects(places: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``places`` of the lines that have a copy, or that share a bucket, which ``is_member`` tells."""
+    repeated = places.groupBy("node").count().where("count > 1").select("node", F.lit(False).alias("is_member"))
+    nodes = repeated.union(members.select("node", F.lit(True))).groupBy("node")
+    return join_lookup(places, nodes.agg(F.bool_or("is_member").alias("is_member")), ["node"])
+
+
+def _member_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``text`` and ``load`` of each ``node`` that shares a bucket, fetched from one of its places."""
+    chosen = suspects.where("is_member").groupBy("node").agg(F.min(F.struct("key", "line_no")).alias("place"))
+    wanted = chosen.groupBy("place.key").agg(F.collect_list(F.struct("node", "place.line_no")))
+    holders = attach(docs.select("doc_id", "text"), document_key(), wanted, "wanted").where(F.isnotnull("wanted"))
+    picked = F.transform("wanted", lambda line: line.withField("text", F.col("lines")[line["line_no"]]))
+    lines = holders.select("wanted", evaluated_once(F.split("text", "\n")).alias("lines")).select(F.inline(picked))
+    load = F.ceil(F.octet_length("text") / _BYTES_PER_ROW)
+    return lines.select("node", F.btrim("text", F.lit(_PADDING)).alias("text"), load.alias("load"))
 
 
 def _removals(places: DataFrame) -> DataFrame:

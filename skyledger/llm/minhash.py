@@ -1,8 +1,9 @@
 """MinHash over character shingles: banded signatures, the buckets they share, and exact Jaccard tests."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import decoded, runs, slices, whole_groups
+from skyledger.llm.batches import cut_by_size, decoded, runs, slices, whole_groups
 from skyledger.llm.buckets import PairTest
-from skyledger.llm.words import combine_hashes, hash_each
+from skyledger.llm.words import combine_hashes, hash_each, rolling_hashes
 from skyledger.operators.grouping import join_lookup, shuffle_partitions
 from skyledger.sources.scratch import SavedCopy
 
@@ -23,7 +24,13 @@ _ENTRIES_PER_CELL = 500_000
 # A bucket with more entries than this in one batch is salted.
 _CROWDED = 8
 
-_CACHED_SHINGLES = 500_000
+# The entries of this much text are packed together.
+_PACKED_BYTES = 4 << 20
+
+# Characters are hashed in chunks that stay in the processor's cache.
+_CHUNK_CHARS = 120_000
+
+_BITMAP_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ class MinHash:
 
     def _shingle_hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit hashes of the shingles of all texts in a row, and where those of each text start."""
-        characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        characters = _characters(texts)
         hashes = np.ones(len(characters) - self.shingle_chars + 1, np.uint32)
         for shift in range(self.shingle_chars):
             hashes += characters[shift : shift + len(hashes)]
@@ -65,47 +72,84 @@ class MinHash:
         return np.delete(hashes, straddling.ravel()), starts - np.arange(len(texts)) * (self.shingle_chars - 1)
 
     def pair_test(self, members: pa.Table) -> PairTest:
-        """Compare the real shingles, not their hashes, of the members' ``text``."""
-        nodes, texts, length = members["node"].to_pylist(), decoded(members["text"]), self.shingle_chars
-        cache, cached_shingles = {}, 0
-
-        def shingles(row: int) -> set[str]:
-            nonlocal cached_shingles
-            if nodes[row] not in cache:
-                if cached_shingles > _CACHED_SHINGLES:
-                    cache.clear()
-                    cached_shingles = 0
-                text = texts[row]
-                cache[nodes[row]] = {text[start : start + length] for start in range(len(text) - length + 1)}
-                cached_shingles += len(text)
-            return cache[nodes[row]]
-
-        def is_similar(one: int, other: int) -> bool:
-            ours, theirs = shingles(one), shingles(other)
-            shared = len(ours & theirs)
-            return shared / (len(ours) + len(theirs) - shared) >= self.threshold
-
-        return lambda ones, others: np.fromiter(map(is_similar, ones.tolist(), others.tolist()), bool)
-
-
-def shared_buckets(texts: DataFrame, count: int, minhash: MinHash) -> SavedCopy:
+        """The exact Jaccard test on the members' ``text``, whose shingles are told apart by 64-bit hashes.
+
+        Each shingle flips one bit of its text's bitmap, so two bitmaps never differ in more bits than their
+        sets do in shingles. That rules out most dissimilar pairs at once, and never a similar one.
+        """
+        _, places, text_no = np.unique(members["node"].to_numpy(), return_index=True, return_inverse=True)
+        texts = decoded(members["text"].take(places))
+        sets = [shingles for chunk in _chunks(texts) for shingles in self._shingle_sets(chunk)]
+        sizes, bitmaps = np.array(list(map(len, sets))), np.vstack(list(map(_bitmaps, _chunks(sets))))
+
+        def is_similar(total: np.ndarray, different: np.ndarray) -> np.ndarray:
+            return (total - different) / (total + different) >= self.threshold
+
+        def are_linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            ones, others = text_no[ones], text_no[others]
+            total = sizes[ones] + sizes[others]
+            linked = is_similar(total, np.bitwise_count(bitmaps[ones] ^ bitmaps[others]).sum(axis=1, dtype=np.int64))
+            shared = [_count_shared(sets[one], sets[other]) for one, other in zip(ones[linked], others[linked])]
+            linked[linked] = is_similar(total[linked], total[linked] - 2 * np.array(shared, np.int64))
+            return linked
+
+        return are_linked
+
+    def _shingle_sets(self, texts: list[str]) -> list[np.ndarray]:
+        """The different shingles of each text, sorted."""
+        hashes = rolling_hashes(_characters(texts), self.shingle_chars)
+        starts = np.cumsum([0, *map(len, texts)]).tolist()
+        ranges = [slice(start, end - self.shingle_chars + 1) for start, end in pairwise(starts)]
+        for own in ranges:
+            hashes[own].sort()
+        is_new = np.append(True, hashes[1:] != hashes[:-1])
+        is_new[starts[:-1]] = True
+        return [hashes[own][is_new[own]] for own in ranges]
+
+
+def _characters(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+def _chunks(items: list[Sized]) -> list[list]:
+    return [items[rows] for rows in cut_by_size(np.array(list(map(len, items))), _CHUNK_CHARS)]
+
+
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    flips = np.zeros(len(sets) * _BITMAP_BITS, np.uint8)
+    origins = np.repeat(np.arange(len(sets)) * _BITMAP_BITS, list(map(len, sets)))
+    np.add.at(flips, origins + (np.concatenate(sets).view(np.int64) & _BITMAP_BITS - 1), np.uint8(1))
+    return np.packbits(flips & 1).view(np.uint64).reshape(len(sets), -1)
+
+
+def _count_shared(ours: np.ndarray, theirs: np.ndarray) -> int:
+    merged = np.concatenate([ours, theirs])
+    merged.sort(kind="stable")
+    return np.count_nonzero(merged[1:] == merged[:-1])
+
+
+def node_ids(texts: Iterable[str]) -> np.ndarray:
+    """The 64-bit hash by which each text is known."""
+    return hash_each(map(str.encode, texts)).view(np.int64)
+
+
+def shared_buckets(docs: DataFrame, split: Callable[[str], list[str]], count: int, minhash: MinHash) -> SavedCopy:
     """The ``bucket`` and ``node`` of every member of a bucket that holds two different nodes or more.
 
-    ``texts`` has about ``count`` rows of ``node`` and ``text``. Almost all buckets hold one node, so
-    entries are shuffled packed, at 12 bytes each, into cells that are small enough to sort in memory.
-    Of buckets with the very same members, only one is kept.
+    The members are the about ``count`` pieces that ``split`` cuts the texts into, known by :func:`node_ids`.
+    Almost all buckets hold one node, so entries are shuffled packed, at 12 bytes each, into cells that are
+    small enough to sort in memory. Of buckets with the very same members, only one is kept.
     """
-    cells = max(4 * shuffle_partitions(texts), math.ceil(count * minhash.bands / _ENTRIES_PER_CELL))
+    cells = max(4 * shuffle_partitions(docs), math.ceil(count * minhash.bands / _ENTRIES_PER_CELL))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            nodes, places = np.unique(batch["node"].to_numpy(), return_index=True)
-            distinct = batch["text"].take(places)
-            hashes = np.hstack([minhash.band_hashes(decoded(distinct[rows])) for rows in slices(distinct)]).ravel()
-            yield from _pack_entries((hashes % (cells << 32)).view(np.int64), np.tile(nodes, minhash.bands))
-
-    long_enough = texts.where(F.substring("text", minhash.shingle_chars, 1) != "").select("node", "text")
-    packed = long_enough.mapInArrow(pack, "address long, entries binary")
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], _PACKED_BYTES)):
+            distinct = dict.fromkeys(piece for text in decoded(texts) for piece in split(text))
+            if pieces := [piece for piece in distinct if len(piece) >= minhash.shingle_chars]:
+                buckets = np.hstack(list(map(minhash.band_hashes, _chunks(pieces)))).ravel() % (cells << 32)
+                yield from _pack_entries(buckets.view(np.int64), np.tile(node_ids(pieces), minhash.bands))
+
+    packed = docs.select("text").mapInArrow(pack, "address long, entries binary")
     dealt = packed.repartition("address").sortWithinPartitions("address")
     with SavedCopy(dealt.mapInArrow(_shared_entries, "bucket long, node long").distinct()) as members:
         contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("content"))
