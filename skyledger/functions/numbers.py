@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
-# Below this magnitude, ten billion values still sum exactly in a DECIMAL(38, 16).
-_EXACT_MEAN_LIMIT = 1e12
+# Means are taken in DECIMAL(38, 16), which holds values and sums below this magnitude.
+_EXACT_LIMIT = 1e22
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -50,27 +50,19 @@ def finite_sql(column: str) -> str:
 
 
 def exact_decimal_sql(column: str) -> str:
-    """SQL for a double as the decimal that it prints as; null if not finite or absurdly large."""
-    return f"CAST(IF(abs({column}) < {_EXACT_MEAN_LIMIT}D, {column}, NULL) AS DECIMAL(28, 16))"
+    """SQL for a double as the decimal that it prints as: null if not finite, and an error if too large."""
+    too_large = f"raise_error('{column} has a value too large for an exact mean: ' || {column})"
+    value = finite_sql(column)
+    return f"CAST(IF(abs({value}) >= {_EXACT_LIMIT}D, {too_large}, {value}) AS DECIMAL(38, 16))"
 
 
-def oversized_sql(column: str) -> str:
-    """SQL that is true for the finite values that :func:`exact_decimal_sql` cannot hold."""
-    return f"abs({finite_sql(column)}) >= {_EXACT_MEAN_LIMIT}D"
-
-
-def rounded_mean_sql(column: str, places: int, over: str = "") -> str:
+def rounded_mean_sql(column: str, places: int) -> str:
     """SQL for the mean of a column's finite values, rounded half away from zero.
 
     Means of rounded values often fall exactly on a tie, where the order of a floating-point sum
-    would decide the result, so the mean is taken in decimals. Only a group with a value too large
-    for them falls back on doubles. ``over`` is an optional ``OVER (...)`` clause.
+    would decide the result, so the mean is always taken in decimals.
     """
-    return (
-        f"IF(bool_or({oversized_sql(column)}) {over},"
-        f" round(avg({finite_sql(column)}) {over}, {places}),"
-        f" DOUBLE(round(avg({exact_decimal_sql(column)}) {over}, {places})))"
-    )
+    return f"DOUBLE(round(sum({exact_decimal_sql(column)}) / nullif(count({finite_sql(column)}), 0), {places}))"
 
 
 def rounded_mean(column: str, places: int) -> Column:

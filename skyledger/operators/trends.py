@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import first_true
-from skyledger.functions.numbers import exact_decimal_sql, finite, floor_to, median_of_sorted, oversized_sql
+from skyledger.functions.numbers import exact_decimal_sql, finite, floor_to, median_of_sorted
 from skyledger.functions.times import DAY_SECONDS, MICROS, epoch_micros
 from skyledger.operators.views import country_daily_summary
 
@@ -63,7 +63,6 @@ def rolling_24h_history(staging: DataFrame) -> DataFrame:
         return running.over(by_time) - F.coalesce(expired, F.lit(0))
 
     exact = F.expr(exact_decimal_sql("avg_velocity"))
-    oversized = F.when(F.expr(oversized_sql("avg_velocity")), F.col("avg_velocity"))
     sums = (
         staging.withColumn("moment", epoch_micros("window_start"))
         .withColumn("week", F.explode(F.array_distinct(F.array(own_week, floor_to(moment + _DAY, _WEEK)))))
@@ -73,21 +72,16 @@ def rolling_24h_history(staging: DataFrame) -> DataFrame:
                 "flights_last_24h": trailing_sum(F.col("total_flights")),
                 "speeds": trailing_sum(finite("avg_velocity").isNotNull().cast("int")),
                 "exact_sum": trailing_sum(exact),
-                "oversized_sum": F.sum(oversized).over(by_time.rangeBetween(-_DAY, 0)),
             }
         )
         .where(F.col("week") == own_week)
     )
-    means = (
-        F.round(F.try_divide(total, "speeds"), 2).cast("double")
-        for total in (F.col("oversized_sum") + F.col("exact_sum"), F.col("exact_sum"))
-    )
     return sums.select(
         "window_start",
         "origin_country",
         "windows",
         "flights_last_24h",
-        F.coalesce(*means).alias("avg_velocity_last_24h"),
+        F.round(F.try_divide("exact_sum", "speeds"), 2).cast("double").alias("avg_velocity_last_24h"),
     )
 
 

@@ -32,13 +32,26 @@ def test_gold_rounds_ties_to_even_in_binary(check):
 
 @pytest.mark.parametrize(
     ("readings", "mean"),
-    [([0.12, 0.13], 0.13), ([-0.12, -0.13], -0.13), ([1.015, NAN, INF, None], 1.02), ([NAN], None), ([1e300], 1e300)],
+    [
+        ([0.12, 0.13], 0.13),
+        ([-0.12, -0.13], -0.13),
+        ([1.015, NAN, INF, None], 1.02),
+        ([NAN], None),
+        ([1e17, 3.0, -1e17], 1.0),
+    ],
 )
 def test_views_round_the_exact_mean_away_from_zero(spark, readings, mean):
     rows = frame(spark, "speed double", [(reading,) for reading in readings])
     assert rows.agg(numbers.rounded_mean("speed", 2)).first()[0] == mean
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_too_large_for_an_exact_mean_is_an_error(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    with pytest.raises(Exception, match="speed has a value too large for an exact mean"):
+        frame(spark, "speed double", [(1e300,)]).agg(numbers.rounded_mean("speed", 2)).collect()
+
+
 def test_nan_becomes_null_and_zero_stays(check):
     check(numbers.nan_to_null, "double", {NAN: None, 0.0: 0.0, 245.3: 245.3, INF: INF, None: None})
 
