@@ -1,16 +1,15 @@
 """Air corridors: clusters of whole flights that take a similar path, in either direction."""
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.columns import number_table
-from skyledger.models import SEED
+from skyledger.models.clustering import k_means
 from skyledger.operators import tracks
 from skyledger.operators.cleaning import MAX_VELOCITY
 from skyledger.operators.grouping import join_lookup
@@ -21,39 +20,40 @@ WAYPOINTS = 5
 # The waypoints by which a corridor's centre line is given.
 _MARKS = {"from": 0, "via": WAYPOINTS // 2, "to": WAYPOINTS - 1}
 
+_CLUSTERS_PER_ROOT = 4
 
-def flight_paths(reports: DataFrame) -> DataFrame:
-    """Each flight's ``path``: the Earth-centred coordinates of waypoints at equal shares of its time.
+# The fit ends when no centre moves farther than this.
+_SETTLED_KM = 1.0
 
-    A flight of one fix has none, and neither has one with an impossible jump, since that is several
-    aircraft or a faulty position.
+
+def flight_paths(reports: DataFrame) -> SavedCopy:
+    """Every flight of two fixes or more, with its ``path``: Earth-centred waypoints at equal shares of its time.
+
+    A fix that is an impossible jump away from its neighbours is faulty and is left out. A flight with
+    nothing but such fixes has a null path.
     """
-    leg = ["icao24", "leg_no"]
-    fix, previous = tracks.this_fix(), F.col("previous")
-    segments = SavedCopy(
-        tracks.leg_fixes(reports).select(
-            *leg, "step_km", fix.alias("end"), F.when(F.col("continues_leg"), previous).alias("start")
+    leg, fix = ["icao24", "leg_no"], tracks.this_fix()
+    is_flown = F.col("step_km") * 1000 <= tracks.seconds_between(F.col("previous"), fix) * MAX_VELOCITY
+    ends = F.when(is_flown, F.array(F.col("previous").dropFields("on_ground"), fix))
+    with SavedCopy(tracks.leg_fixes(reports).where("continues_leg").select(*leg, ends.alias("ends"))) as steps:
+        fixes = steps.select(*leg, F.explode_outer("ends").alias("fix"))
+        time, due, before, after = F.col("fix.time_position"), F.col("due"), F.col("before"), F.col("after")
+        moments = (F.min(time) + (F.max(time) - F.min(time)) * number / (WAYPOINTS - 1) for number in range(WAYPOINTS))
+        share = F.try_divide(due - before["time_position"], tracks.seconds_between(before, after))
+        position = F.array(*geo.cartesian_km(F.col("position")))
+        waypoints = (F.max(F.when(F.col("waypoint") == number, position)) for number in range(WAYPOINTS))
+        return SavedCopy(
+            join_lookup(fixes, fixes.groupBy(*leg).agg(F.array(*moments).alias("moments")), leg)
+            .select(*leg, "fix", F.posexplode("moments").alias("waypoint", "due"))
+            .groupBy(*leg, "waypoint", due)
+            .agg(
+                F.max(F.when(time <= due, F.col("fix"))).alias("before"),
+                F.min(F.when(time >= due, F.col("fix"))).alias("after"),
+            )
+            .withColumn("position", geo.interpolate(before, after, F.coalesce(share, F.lit(0.0))))
+            .groupBy(*leg)
+            .agg(F.when(F.count(due) > 0, F.array(*waypoints)).alias("path"))
         )
-    ).rows.where(F.col("start").isNotNull())
-
-    start, end = F.col("start"), F.col("end")
-    flights = segments.groupBy(*leg).agg(
-        F.min(start["time_position"]).alias("takeoff"),
-        F.sum(tracks.seconds_between(start, end)).alias("duration"),
-        F.max(F.col("step_km") * 1000 / tracks.seconds_between(start, end)).alias("top_speed"),
-    )
-    due = F.col("takeoff") + F.col("duration") * F.col("waypoint") / (WAYPOINTS - 1)
-    share = (due - start["time_position"]) / tracks.seconds_between(start, end)
-    position = F.array(*geo.cartesian_km(F.col("position")))
-    waypoints = (F.max(F.when(F.col("waypoint") == number, position)) for number in range(WAYPOINTS))
-    return (
-        join_lookup(segments, flights.where(F.col("top_speed") <= MAX_VELOCITY), leg)
-        .withColumn("waypoint", F.explode(F.lit([*range(WAYPOINTS)])))
-        .where(share.between(0, 1))
-        .withColumn("position", geo.interpolate(start, end, share))
-        .groupBy(*leg, "takeoff")
-        .agg(F.array(*waypoints).alias("path"))
-    )
 
 
 def _shape(path: Column) -> Column:
@@ -81,48 +81,48 @@ def _centre_line(shape: np.ndarray) -> list[float]:
     return np.concatenate([shape[:3] - half, shape[-3:], shape[:3] + half]).tolist()
 
 
-def _with_corridor(flights: DataFrame, corridors: int) -> DataFrame:
-    """Add each flight's ``corridor_no``, counted from the busiest corridor, and that one's centre ``line``."""
-    if flights.isEmpty():
-        return flights.withColumns({"corridor_no": F.lit(1), "line": F.lit(None).cast("array<double>")})
-    shaped = flights.withColumn("features", array_to_vector(F.col("shape")))
-    model = KMeans(k=corridors, maxIter=10, seed=SEED).fit(shaped)
-    lines = number_table([_centre_line(centre) for centre in model.clusterCenters()])
-    busiest_first = np.argsort(np.negative(model.summary.clusterSizes), kind="stable")
-    numbers = number_table((np.argsort(busiest_first) + 1).tolist())
-    return model.transform(shaped).withColumns(
-        {"corridor_no": F.get(numbers, "prediction").cast("int"), "line": F.get(lines, "prediction")}
-    )
+def _with_centre_line(flights: DataFrame, corridors: int | None) -> DataFrame:
+    """Add the ``line`` of the cluster that each flight with a path belongs to."""
+    shaped = flights.dropna(subset="path")
+    clusters = corridors or math.ceil(_CLUSTERS_PER_ROOT * math.sqrt(shaped.count()))
+    centres, clustered = k_means(shaped, _shape(F.col("path")), clusters, _SETTLED_KM)
+    line = F.get(number_table(list(map(_centre_line, centres)) or [[]]), "cluster")
+    return clustered.withColumn("line", line).unionByName(flights.where("path IS NULL"), allowMissingColumns=True)
 
 
-def air_corridors(reports: DataFrame, corridors: int = 200, half_width_km: float = 250.0) -> DataFrame:
-    """The main air corridors, by k-means over the shapes of :func:`flight_paths`.
+def _distance_from_line(path: Column) -> Column:
+    own_line = F.concat(*(path[number] for number in _MARKS.values()))
+    squares = F.zip_with(own_line, "line", lambda own, usual: (own - usual) * (own - usual))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / len(_MARKS))
 
-    A corridor is given by the ends and middle of its centre line. ``spread_km`` is its flights' mean
-    distance from those points, and ``core_flights`` are those within ``half_width_km`` of them.
-    """
-    flights = SavedCopy(flight_paths(reports).withColumn("shape", _shape(F.col("path")))).rows
-    line = F.col("line")
 
-    def distance_from_line(path: Column) -> Column:
-        own_line = F.concat(*(path[number] for number in _MARKS.values()))
-        squares = F.zip_with(own_line, line, lambda own, usual: (own - usual) * (own - usual))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / len(_MARKS))
+def air_corridors(reports: DataFrame, corridors: int | None = None, half_width_km: float = 250.0) -> DataFrame:
+    """The air corridors, busiest first, by k-means over the shapes of all :func:`flight_paths`.
 
+    A corridor is given by the ends and middle of its centre line. Its ``flights`` are those within
+    ``half_width_km`` of these points, and ``spread_km`` is their mean distance. All other flights are
+    counted in one more row, whose ``corridor_no`` is null. There are at most ``corridors`` corridors; by
+    default, that number grows with the square root of the flights.
+    """
+    line = F.col("line")
+    offset = F.least(_distance_from_line(F.col("path")), _distance_from_line(F.reverse("path")))
     marks = {
         name: geo.point_towards(*(line[3 * place + axis] for axis in range(3))) for place, name in enumerate(_MARKS)
     }
-    return (
-        _with_corridor(flights, corridors)
-        .withColumn("offset", F.least(distance_from_line(F.col("path")), distance_from_line(F.reverse("path"))))
-        .groupBy("corridor_no", line)
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if(F.col("offset") <= half_width_km).alias("core_flights"),
-            F.count_distinct("icao24").alias("aircraft"),
-            F.avg("offset").alias("spread_km"),
-            geo.distance_km(marks["from"], marks["to"]).alias("length_km"),
-            *(mark[axis].alias(f"{name}_{axis}") for name, mark in marks.items() for axis in ("latitude", "longitude")),
-        )
-        .drop("line")
-    )
+    busiest_first = Window.orderBy(line.isNull(), F.desc("flights"), line)
+    with flight_paths(reports) as flights:
+        return SavedCopy(
+            _with_centre_line(flights, corridors)
+            .withColumn("offset", offset)
+            .withColumns({name: F.when(F.col("offset") <= half_width_km, F.col(name)) for name in ("line", "offset")})
+            .groupBy(line)
+            .agg(
+                F.count("*").alias("flights"),
+                F.count_distinct("icao24").alias("aircraft"),
+                F.avg("offset").alias("spread_km"),
+                F.when(line.isNotNull(), geo.distance_km(marks["from"], marks["to"])).alias("length_km"),
+                *(at[axis].alias(f"{name}_{axis}") for name, at in marks.items() for axis in ("latitude", "longitude")),
+            )
+            .select(F.when(line.isNotNull(), F.row_number().over(busiest_first)).alias("corridor_no"), "*")
+            .drop("line")
+        ).rows

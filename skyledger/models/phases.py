@@ -1,86 +1,39 @@
-"""Flight regimes, such as climb, cruise and descent, found without labels by k-means.
+"""Flight regimes, such as climb, cruise and descent, found without labels by k-means over all reports."""
 
-Faulty readings far from all others lead a single run of k-means astray, so it needs many starts.
-Spark therefore reduces the reports to their means in a grid of fixed size, on which the starts
-cost next to nothing, and afterwards counts every report under its own nearest centre.
-"""
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import number_table
-from skyledger.functions.numbers import clamp, is_finite
-from skyledger.models import SEED
+from skyledger.functions.numbers import is_finite
+from skyledger.models.clustering import k_means
 from skyledger.operators.cleaning import plausible_velocity
+from skyledger.sources.scratch import SavedCopy
 
 # In the order by which the regimes are numbered.
 MEASURES = ("baro_altitude", "velocity", "vertical_rate")
 
-# The grid has at most 65 x 65 x 65 cells. Its outer ones take in all that lies beyond them.
-_CELLS_PER_DEVIATION = 6
-_LAST_CELL = 32
+# Faulty readings far from all others can lead a single run astray.
+_STARTS = 4
+
+# A run ends when no centre moves by more than this share of a deviation.
+_TOLERANCE = 1e-3
 
-_STARTS = 12
-_STEPS = 25
+_PHASES = "cluster_no int, baro_altitude double, velocity double, vertical_rate double, reports long"
 
 
 def flight_phases(reports: DataFrame, clusters: int = 5) -> DataFrame:
     """The centre and size of each regime of airborne reports. Measures are scaled by their deviation."""
     usable = ~F.col("on_ground") & plausible_velocity().isNotNull() & is_finite("baro_altitude")
-    airborne = reports.where(usable & is_finite("vertical_rate")).select(*MEASURES)
-    means, spreads = airborne.agg(F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))).first()
-    scales = [spread if spread and np.isfinite(spread) else np.inf for spread in spreads]
-    centres = sorted(_learn_centres(airborne, means, scales, clusters))
-
-    gaps = [[(F.col(name) - at) / scale for name, at, scale in zip(MEASURES, centre, scales)] for centre in centres]
-    distances = F.array(*(sum(gap * gap for gap in axes) for axes in gaps)).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    centre = F.element_at(number_table(centres or [[]]), F.col("cluster_no"))
-    return (
-        airborne.groupBy(nearest.alias("cluster_no"))
-        .agg(F.count("*").alias("reports"))
-        .withColumns({name: centre[axis] for axis, name in enumerate(MEASURES)})
-        .select("cluster_no", "velocity", "baro_altitude", "vertical_rate", "reports")
-    )
-
-
-def _learn_centres(airborne: DataFrame, means: list[float], scales: list[float], clusters: int) -> list[tuple]:
-    places = (
-        clamp(F.rint((F.col(name) - mean) / scale * _CELLS_PER_DEVIATION), -_LAST_CELL, _LAST_CELL)
-        for name, mean, scale in zip(MEASURES, means, scales)
-    )
-    cells = (
-        airborne.groupBy(*places)
-        .agg(
-            F.count("*").alias("reports"),
-            F.array(*map(F.avg, MEASURES)).alias("mean"),
-            F.array(*map(F.first, MEASURES)).alias("example"),
-        )
-        .collect()
-    )
-    if len(cells) <= clusters:
-        # Nothing to learn: the centres are different reports, first of all one from each cell.
-        examples = [*(cell.example for cell in cells), *airborne.distinct().take(clusters)]
-        return list(dict.fromkeys(map(tuple, examples)))[:clusters]
-    points, weights = map(np.array, zip(*sorted((cell.mean, cell.reports) for cell in cells)))
-    draw = np.random.default_rng(SEED)
-    fits = (_k_means(points / scales, weights, clusters, draw) for _ in range(_STARTS))
-    _, labels = min(fits, key=lambda fit: fit[0])
-    return [tuple(np.average(points, 0, weights * (labels == label)).tolist()) for label in set(labels)]
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, draw: np.random.Generator) -> tuple:
-    """The cost and the labels of one weighted run from a k-means++ start. An empty cluster costs infinitely."""
-
-    def distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres, odds = [], weights
-    for _ in range(clusters):
-        centres.append(draw.choice(points, p=odds / odds.sum()))
-        odds = weights * distances(centres).min(axis=0)
-    for _ in range(_STEPS):
-        labels = distances(centres).argmin(axis=0)
-        centres = [np.average(points, 0, weights * (labels == label)) for label in np.unique(labels)]
-    return weights @ distances(centres).min(axis=0) if len(centres) == clusters else np.inf, labels
+    with SavedCopy(reports.where(usable & is_finite("vertical_rate")).select(*MEASURES)) as airborne:
+        regimes = _learn_regimes(airborne, clusters)
+    numbered = [(number, *regime) for number, regime in enumerate(sorted(regimes), 1)]
+    phases = reports.sparkSession.createDataFrame(numbered, _PHASES)
+    return phases.select("cluster_no", "velocity", "baro_altitude", "vertical_rate", "reports")
+
+
+def _learn_regimes(airborne: DataFrame, clusters: int) -> list[tuple]:
+    """The measures of each centre of the best run, followed by the number of reports nearest to it."""
+    scales = [spread or 1.0 for spread in airborne.agg(*map(F.stddev_pop, MEASURES)).first()]
+    scaled = F.array(*(F.col(name) / scale for name, scale in zip(MEASURES, scales)))
+    centres, clustered = k_means(airborne, scaled, clusters, _TOLERANCE, _STARTS, seeding_steps=clusters)
+    sizes = clustered.groupBy("cluster").count().collect()
+    return [(*(centres[cluster] * scales).tolist(), size) for cluster, size in sizes]

@@ -31,9 +31,9 @@ def discover_airfields(reports: DataFrame, cells_per_degree: int = 100, min_repo
     touching = busy.select(node.alias("src"), F.explode(F.array(*around)).alias("dst")).join(
         busy.select(node.alias("dst")), "dst", "left_semi"
     )
-    areas = busy.join(graphs.connected_components(SavedCopy(touching).rows), "node", "left").select(
-        node, F.coalesce("component", node).alias("airfield")
-    )
+    with SavedCopy(touching) as edges:
+        components = graphs.connected_components(edges)
+    areas = busy.join(components, "node", "left").select(node, F.coalesce("component", node).alias("airfield"))
     return (
         join_lookup(visits, areas, ["node"])
         .groupBy("airfield.lat_cell", "airfield.lon_cell")

@@ -78,13 +78,18 @@ def landing_forecast(
     return scored.select("icao24", "time_position", "landed", "p_landed")
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
-    """Forecast each country's flights per window from its history, beside the true counts."""
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, store: str | None = None
+) -> DataFrame:
+    """Forecast each country's flights per window from its history, beside the true counts.
+
+    The errors of the forecast and of the baseline are logged, and saved in the new folder ``store``.
+    """
     staging = read_dataset(spark, data_dir, "staging_metrics").select("window_start", "origin_country", "total_flights")
     is_training = F.col("window_start") < instant(cut)
     predicted = traffic.fit_traffic(staging.where(is_training)).predict(staging.where(~is_training))
-    errors = traffic.forecast_errors(predicted).first()
-    logger.info("absolute error: %s by the forecast, %s by the baseline", *errors)
+    errors = save_result(traffic.forecast_errors(predicted), store or new_folder(spark, "forecast-errors"))
+    logger.info("absolute error: %s by the forecast, %s by the baseline", *errors.first())
     return predicted.drop("baseline_flights")
 
 

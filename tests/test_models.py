@@ -11,7 +11,7 @@ from skyledger.functions.times import to_epoch
 from skyledger.models import faults
 from skyledger.models.corridors import air_corridors
 from skyledger.models.phases import MEASURES, flight_phases
-from skyledger.queries import estimates
+from skyledger.queries import estimates, movement
 from skyledger.sources.datasets import read_dataset
 from tests.builders import NOON, NOON_EPOCH, archive, report, values, window
 from tests.odd_data import odd_datasets, write_datasets
@@ -111,6 +111,33 @@ def test_few_different_readings_get_a_centre_each_up_to_five(spark, speeds):
     assert (len(sizes), sum(sizes)) == (min(5, len(set(speeds))), len(speeds))
 
 
+def test_centres_are_means_even_if_all_readings_lie_in_two_tight_groups(spark):
+    speeds = np.array([start + step / 1000 for start in (1, 300) for step in range(100)])
+    phases = values(flight_phases(archive(spark, *(report(velocity=speed) for speed in speeds))), "velocity", "reports")
+    assert len(phases) == 5 and sum(speed * size for speed, size in phases) == pytest.approx(speeds.sum(), abs=1.5)
+    assert sum(speed < 2 for speed, _ in phases) in (2, 3)
+
+
+def test_a_flight_loses_only_its_faulty_fix_and_a_flight_of_jumps_is_unassigned(spark):
+    longitudes = {"good": [0, 2, 4, 6, 8], "glitch": [0, 2, 120, 6, 8], "shared": [0, 90]}
+    fixes = [
+        report(icao24, longitude=float(longitude), time_position=NOON_EPOCH + 1800 * poll)
+        for icao24, track in longitudes.items()
+        for poll, longitude in enumerate(track)
+    ]
+    found = values(air_corridors(archive(spark, *fixes), corridors=2), "corridor_no", "flights", "via_longitude")
+    assert found[0] == (None, 1, None) and sum(flights for _, flights, _ in found) == 3
+    assert all(via == pytest.approx(4, abs=0.01) for _, _, via in found[1:])
+
+
+def test_every_flight_is_in_a_nearby_corridor_or_counted_as_unassigned(spark, data_dir):
+    found = run(estimates.air_corridor_discovery, spark, data_dir)
+    assert found.flights.sum() == movement.flight_legs(spark, data_dir).where("fixes > 1").count()
+    corridors = found.dropna(subset="corridor_no")
+    assert len(corridors) == len(found) - 1 and corridors.spread_km.between(0, 250).all()
+    assert corridors.flights.sum() > 0.4 * found.flights.sum()
+
+
 def test_corridors_tell_shapes_apart_but_not_directions(spark):
     routes = {
         "direct": ([(50, 0), (50, 4), (50, 8)], 9),
