@@ -9,6 +9,7 @@ from skyledger.functions.text import normalize_text
 from skyledger.functions.times import DAY_SECONDS, epoch_date, exceeds_by
 from skyledger.operators import tracks
 from skyledger.operators.cleaning import MAX_VELOCITY
+from skyledger.operators.grouping import join_lookup
 from skyledger.operators.sequences import OrderedScan
 
 # The transponder codes that are reserved worldwide for emergencies.
@@ -21,22 +22,27 @@ _AIRLINE = r"\A([A-Z]{3})\d"
 def emergency_episodes(reports: DataFrame, max_gap: int = tracks.MAX_GAP_SECONDS) -> DataFrame:
     """The periods in which an aircraft sent an emergency code, each with its first callsign.
 
-    An episode of a single poll is often a crew turning the dial past the code.
+    An episode ends with a gap, or with a poll in which the aircraft sent only other codes. One of a single
+    poll is often a crew turning the dial past the code.
     """
 
     def starts_episode(previous: Column, poll: Column) -> Column:
-        return exceeds_by(poll["snapshot_time"], previous["snapshot_time"], max_gap).cast("int")
+        after_gap = exceeds_by(poll["snapshot_time"], previous["snapshot_time"], max_gap)
+        return (after_gap | ~previous["is_sent"]).cast("int")
 
     squawk = F.col("squawk")
+    alarms = reports.where(squawk.isin(*EMERGENCY_CODES.values())).select("icao24", squawk).distinct()
+    coded = reports.dropna(subset=["icao24", "squawk"]).withColumnRenamed("squawk", "sent")
     scan = OrderedScan(
         ["icao24", "squawk"],
         "snapshot_time",
-        ["callsign"],
-        ties=["snapshot_id", "pos"],
+        ["callsign", "is_sent"],
+        ties=[F.desc("is_sent"), "snapshot_id", "pos"],
         totals={"episode_no": starts_episode},
     )
     return (
-        scan.over(reports.where(squawk.isin(*EMERGENCY_CODES.values())))
+        scan.over(join_lookup(coded, alarms, ["icao24"]).withColumn("is_sent", F.col("sent") == squawk))
+        .where("is_sent")
         .groupBy("icao24", squawk, "episode_no")
         .agg(
             first_true({meaning: squawk == code for meaning, code in EMERGENCY_CODES.items()}).alias("meaning"),

@@ -79,6 +79,12 @@ def test_an_emergency_ends_when_its_code_stays_away(spark):
     ]
 
 
+def test_another_code_ends_an_emergency_but_an_unknown_one_does_not(spark):
+    codes = {0: "7700", 30: "1200", 60: "7700", 90: None, 120: "7700"}
+    reports = archive(spark, *(fix(minute, 0, squawk=code) for minute, code in codes.items()))
+    assert values(operations.emergency_episodes(reports), "first_poll_time", "polls") == [(at(0), 1), (at(60), 2)]
+
+
 def test_an_address_is_shared_only_by_different_callsigns_in_one_poll(spark):
     shared = [report("000000", callsign=callsign) for callsign in ("A1", "B2", "C3")]
     repeated = [report(callsign="A1"), report(callsign=" A1 "), report(callsign="B2", snapshot_id=2)]
