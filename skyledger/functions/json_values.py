@@ -9,7 +9,11 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 
 from skyledger.functions.columns import ColumnOrName, first_true, null_if_any
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
+
+# JSON text falls apart into strings, empty objects, the punctuation of other objects, and all the rest.
+_PIECE = r'"(?:[^"\\]++|\\.)*+"|\{\s*+\}|[{}:]|[^"{}:]++'
 
 # Decimal notation only: a bare cast would also take "12f", "0x1p3" and "Infinity".
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
@@ -48,11 +52,28 @@ def parse_object(text: ColumnOrName, **members: str) -> Column:
     def between_seals(result: Column) -> Column:
         before, body, after = (F.get(result["items"], place) for place in range(3))
         intact = (before["_seal"] == _seal(text)) & (after["_seal"] == before["_seal"])
-        return F.when(result["malformed"].isNull() & intact, body)
+        return F.when(result["malformed"].isNull() & intact, body.dropFields("_seal"))
 
     return F.get(F.transform(F.array(parsed), between_seals), 0)
 
 
+def without_member_names(text: Column) -> Column:
+    """Valid JSON with each object turned into ``{"members": [name, value, ...]}``.
+
+    A variant cannot hold an object that repeats a name, but it can hold this.
+    """
+
+    def rewritten(piece: Column) -> Column:
+        return F.when(piece == "{", '{"members":[').when(piece == ":", ",").when(piece == "}", "]}").otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), rewritten), "")
+
+
+def parse_array(text: Column) -> Column:
+    """The members of a JSON array, as one variant each."""
+    return F.from_json(text, "array<variant>", _STRICT)
+
+
 def is_present(value: Column) -> Column:
     """False for an absent value and for JSON ``null``."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -3,7 +3,9 @@
 The order matters. Duplicates go first, so an older report never stands in for a dropped one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ AIRCRAFT_IN_POLL = ("snapshot_id", "icao24")
 
 MAX_VELOCITY = 350.0
 
+Fields = Callable[[str], Column]
+"""A report's fields by name: the columns of a row, or the entries of a report inside a payload."""
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -33,25 +38,25 @@ class CleaningRules:
     max_altitude: float | None = None
     """Barometric altitude in metres; by default any altitude is kept."""
 
-    def violations(self, has_signal: Column | None = None) -> dict[str, Column]:
+    def violations(self, has_signal: Column | None = None, field: Fields = F.col) -> dict[str, Column]:
         """The reasons to drop a decoded report, in order. A null condition keeps it.
 
         By default a report ``has_signal`` if it has a speed or an altitude.
         """
-        velocity, altitude = nan_to_null("velocity"), nan_to_null("baro_altitude")
+        velocity, altitude = nan_to_null(field("velocity")), nan_to_null(field("baro_altitude"))
         reasons = {
             "no_signal": velocity.isNull() & altitude.isNull() if has_signal is None else ~has_signal,
-            "no_country": ~has_text("origin_country"),
+            "no_country": ~has_text(field("origin_country")),
             "too_fast": velocity > self.max_velocity,
-            "stale": exceeds_by("last_contact", "time_position", self.max_position_age),
+            "stale": exceeds_by(field("last_contact"), field("time_position"), self.max_position_age),
         }
         if self.max_altitude is not None:
             reasons["too_high"] = altitude > self.max_altitude
         return reasons
 
-    def drop_reason(self, has_signal: Column | None = None) -> Column:
+    def drop_reason(self, has_signal: Column | None = None, field: Fields = F.col) -> Column:
         """The first of the :meth:`violations` that applies, or null for a report that is kept."""
-        return first_true(self.violations(has_signal))
+        return first_true(self.violations(has_signal, field))
 
 
 DEFAULT_RULES = CleaningRules()
@@ -148,16 +153,18 @@ def rejected_reports(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     )
 
 
-def _newest_states(checked: DataFrame) -> DataFrame:
-    """One row per aircraft of a payload: its ``icao24``, ``last_contact`` and newest report as ``state``.
+def _with_newest_states(snapshots: DataFrame) -> DataFrame:
+    """Check payloads, and replace them with ``newest``: each aircraft's ``icao24`` and newest report as ``state``.
 
     A payload is in memory as one row anyway, so sorting its array replaces a shuffle of all
-    reports. A rejected payload keeps one row, whose ``state`` is null.
+    reports. For a rejected payload the array is null.
     """
 
     def recency(state: Column, place: Column) -> Column:
-        fields = (payloads.typed_entry(state, name) for name in ("icao24", "last_contact"))
-        return F.struct(*fields, (-place).alias("earliness"))
+        # The double keeps fractions of a second, and the integer the last digits of a huge value.
+        moment = json_values.to_number(payloads.entry(state, "last_contact")).alias("moment")
+        icao24, last_contact = (payloads.typed_entry(state, name) for name in ("icao24", "last_contact"))
+        return F.struct(icao24, moment, last_contact, (-place).alias("earliness"))
 
     def leads_its_aircraft(report: Column, rank: Column) -> Column:
         return (rank == 0) | ~report["icao24"].eqNullSafe(F.get("_ranked", rank - 1)["icao24"])
@@ -168,38 +175,55 @@ def _newest_states(checked: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.transform(payloads.accepted_states(), recency), asc=False)
     newest = F.transform(F.filter("_ranked", leads_its_aircraft), with_state)
     return (
-        checked.withColumn("_ranked", evaluated_once(ranked))
-        .select("*", F.inline_outer(newest))
-        .drop("_ranked", "earliness", "states", "payload")
+        payloads.check_payloads(snapshots)
+        .withColumn("_ranked", evaluated_once(ranked))
+        .withColumn("newest", evaluated_once(newest))
+        .drop("_ranked", "states", "payload")
     )
 
 
-def screen_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each payload's newest report per aircraft, typed, with its ``drop_reason`` (null if kept).
-
-    Rows keep their snapshot's other columns and those of :func:`payloads.check_payloads`. A
-    rejected payload gives one row without a report, whose reason is the payload's verdict.
-    """
-    state = F.col("state")
+def _has_signal(state: Column) -> Column:
+    """Judged before conversion: a sensor that sends junk is faulty, but it is not silent."""
     velocity, altitude = (payloads.entry(state, name) for name in ("velocity", "baro_altitude"))
+    return json_values.is_present(velocity) | json_values.is_present(altitude)
+
+
+def _screen(deduplicated: DataFrame, rules: CleaningRules) -> DataFrame:
+    state, verdict = F.col("state"), F.col("verdict")
     typed = {name: payloads.typed_entry(state, name) for name in schemas.SILVER_COLUMNS if name != "icao24"}
     typed["on_ground"] = json_values.is_truthy(payloads.entry(state, "on_ground"))
-    # Judged before conversion: a sensor that sends junk is faulty, but it is not silent.
-    has_signal = json_values.is_present(velocity) | json_values.is_present(altitude)
-    verdict = F.col("verdict")
     reason = F.when(verdict != payloads.ACCEPTED, verdict).otherwise(rules.drop_reason(F.col("has_signal")))
     return (
-        _newest_states(payloads.check_payloads(snapshots))
-        .withColumns({**typed, "has_signal": has_signal})
+        deduplicated.select("*", F.inline_outer("newest"))
+        .withColumns({**typed, "has_signal": _has_signal(state)})
         .withColumn("drop_reason", evaluated_once(reason))
-        .drop("state", "has_signal")
+        .drop("newest", "moment", "earliness", "state", "has_signal")
         .transform(normalize_reports)
     )
 
 
-def clean_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The silver rows of raw payloads. Needs no shuffle."""
-    return screen_payloads(snapshots, rules).where(F.col("drop_reason").isNull()).select(schemas.SILVER.names)
+def screen_payloads(snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each payload's newest report per aircraft, typed, with its ``drop_reason`` (null if kept).
+
+    Rows keep their snapshot's other columns and those of :func:`payloads.check_payloads`. A
+    rejected payload gives one row without a report, whose reason is the payload's verdict.
+    """
+    return _screen(_with_newest_states(snapshots), rules)
+
+
+def clean_payloads(
+    snapshots: DataFrame, rules: CleaningRules = DEFAULT_RULES, spoils: Callable[[Fields], Column] | None = None
+) -> DataFrame:
+    """The silver rows of raw payloads, except those in which a silver row ``spoils`` all. Needs no shuffle."""
+
+    def is_kept_and_spoils(report: Column) -> Column:
+        field = partial(payloads.typed_entry, report["state"])
+        return F.when(spoils(field), rules.drop_reason(_has_signal(report["state"]), field).isNull())
+
+    deduplicated = _with_newest_states(snapshots)
+    if spoils:
+        deduplicated = deduplicated.where(~F.exists("newest", is_kept_and_spoils).eqNullSafe(True))
+    return _screen(deduplicated, rules).where(F.col("drop_reason").isNull()).select(schemas.SILVER.names)
 
 
 def funnel_counts(rules: CleaningRules = DEFAULT_RULES) -> list[Column]:

@@ -82,6 +82,11 @@ def evidence_after_cleaning(counted: Column | None = None) -> dict[str, Column]:
     }
 
 
+def spoils_snapshot(field: cleaning.Fields) -> Column:
+    """Whether one freshly cleaned row is enough to have its snapshot held back."""
+    return field("icao24").isNull() | (field("velocity") < 0)
+
+
 def _with_counts(snapshots: DataFrame, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
     counted = rows.groupBy("snapshot_id").agg(*(value.alias(name) for name, value in counts.items()))
     return snapshots.join(counted, "snapshot_id", "left").fillna(0, list(counts))
@@ -114,7 +119,8 @@ def gate_report(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
         **evidence_after_cleaning(),
         "duplicate_keys": F.count("*") - F.count_distinct(F.struct("icao24")),
         "null_countries": F.count_if(F.col("origin_country").isNull()),
-        "countries": F.count_distinct("origin_country"),
+        # Countries are few, and a second distinct count would make Spark copy every row.
+        "countries": F.array_size(F.collect_set("origin_country")).cast("long"),
     }
     evidence = _with_counts(snapshots, rows, counts)
     return with_verdict(evidence.withColumn("missing_columns", F.array_except(F.lit([*REQUIRED_COLUMNS]), header)))

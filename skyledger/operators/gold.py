@@ -1,13 +1,14 @@
 """Gold: traffic per snapshot, five-minute window and country."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import floor_to, nan_to_null, round_half_even
-from skyledger.functions.times import WINDOW_SECONDS, epoch_timestamp
+from skyledger.functions.times import DAY_SECONDS, WINDOW_SECONDS, epoch_timestamp, to_epoch
 from skyledger.operators import cleaning, gate
 from skyledger.operators.grouping import first_per_key
 
@@ -63,15 +64,18 @@ def windows_with_evidence(silver: DataFrame) -> DataFrame:
     return _window_groups(silver, extra=(value.alias(name) for name, value in gate.evidence_after_cleaning().items()))
 
 
-def gold_of_payloads(snapshots: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
-    """The gold rows of the raw snapshots that pass the gate, from one parse and with nothing stored.
+def gold_of_payloads(
+    snapshots: DataFrame, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES, day: date | None = None
+) -> DataFrame:
+    """The gold rows, of one ``day`` or of all, of the raw snapshots that pass the gate. Nothing is stored.
 
-    A snapshot's windows are gathered in one task, where they take less room than its payload did.
+    Each snapshot is judged within its payload's row, so only reports of the day are ever shuffled.
     """
-    snapshot = Window.partitionBy("snapshot_id")
-    totals = {name: F.sum(name).over(snapshot) for name in gate.evidence_after_cleaning()}
-    judged = gate.with_verdict(windows_with_evidence(cleaning.clean_payloads(snapshots, rules)).withColumns(totals))
-    return judged.where((F.col("verdict") == gate.PASSED) & has_window_key()).select(schemas.GOLD.names)
+    released = cleaning.clean_payloads(snapshots, rules, spoils=gate.spoils_snapshot)
+    if day:
+        midnight = int(to_epoch(datetime.combine(day, time.min)))
+        released = released.where(F.col("time_position").between(midnight, midnight + DAY_SECONDS - 1))
+    return window_metrics(released)
 
 
 def newest_per_window(gold: DataFrame) -> DataFrame:

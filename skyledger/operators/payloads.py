@@ -27,15 +27,23 @@ def typed_entry(state: Column, name: str) -> Column:
     return json_values.convert(entry(state, name), schemas.REPORT[name].dataType).alias(name)
 
 
+def _body() -> Column:
+    """A payload's ``time`` and ``states``. It is parsed again only if no variant could hold one of its values."""
+    has_states = json_values.parse_object("payload", states="array<string>")["states"].isNotNull()
+    as_text = json_values.parse_object("payload", time="string", states="string")
+    states = json_values.parse_array(json_values.without_member_names(as_text["states"]))
+    salvaged = F.when(has_states, F.struct(F.try_parse_json(as_text["time"]).alias("time"), states.alias("states")))
+    return F.coalesce(json_values.parse_object("payload", time="variant", states=_STATES), salvaged)
+
+
 def parse_payloads(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_time`` and ``states``, an array of arrays of JSON values.
 
     ``states`` is null unless the payload is a JSON object with such an array. A member that is
     not itself an array is null in it.
     """
-    body = json_values.parse_object("payload", time="variant", states=_STATES)
     return (
-        snapshots.withColumn("_body", evaluated_once(body))
+        snapshots.withColumn("_body", evaluated_once(_body()))
         .withColumn("snapshot_time", json_values.to_integer(F.col("_body.time")))
         .withColumn("states", evaluated_once(F.col("_body.states").try_cast("array<array<variant>>")))
         .drop("_body")
@@ -49,8 +57,7 @@ def poll_time() -> Column:
 
 def count_states(snapshots: DataFrame) -> DataFrame:
     """Add ``state_count``, 0 for a payload without an array of states, and ``is_empty``."""
-    states = json_values.parse_object("payload", states=_STATES)["states"]
-    count = F.coalesce(F.array_size(states), F.lit(0)).cast("long")
+    count = F.coalesce(F.array_size(_body()["states"]), F.lit(0)).cast("long")
     return snapshots.withColumn("state_count", evaluated_once(count)).withColumn(
         "is_empty", F.col("state_count") == 0
     )

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.times import to_utc
 from skyledger.operators import cleaning, gold, views
 from skyledger.plans import backfill, bronze
 from skyledger.plans.lake import Lake
@@ -45,7 +46,7 @@ def bronze_replay(
 
 def payloads_to_top_countries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Name today's five busiest countries straight from the raw payloads, storing nothing."""
-    windows = gold.newest_per_window(gold.gold_of_payloads(read_payloads(spark, data_dir)))
+    windows = gold.newest_per_window(gold.gold_of_payloads(read_payloads(spark, data_dir), day=to_utc(as_of).date()))
     return views.busiest_countries(views.today_summary(windows, as_of))
 
 

@@ -10,5 +10,7 @@ FROM (
                {json_truthy(e[9])} AS on_ground),
            (e[8] ->> '$') IS NULL AND (e[10] ->> '$') IS NULL AS silent
     FROM {decode_states} d JOIN {raw_reports} USING (snapshot_id, pos)
-    QUALIFY row_number() OVER (PARTITION BY snapshot_id, icao24 ORDER BY last_contact DESC NULLS LAST, pos) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY snapshot_id, icao24 ORDER BY {json_number(e[5])} DESC NULLS LAST, last_contact DESC NULLS LAST, pos
+    ) = 1
 )

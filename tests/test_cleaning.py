@@ -143,3 +143,18 @@ def test_rejected_reports_keep_their_raw_fields(spark):
         (0, "TST1    ", "duplicate", 1),
         (1, "TST1    ", "too_fast", None),
     ]
+
+
+@pytest.mark.parametrize("entry", ['{"a": 1, "a": {"}:": { }}}', "9" * 1200], ids=["repeated name", "long number"])
+def test_an_entry_that_is_rare_but_valid_json_nulls_only_itself(spark, entry):
+    body = payload(report("a", velocity="ENTRY"), report("b", callsign='{":\\')).replace('"ENTRY"', entry)
+    polled = snapshots(spark, body)
+    assert values(payloads.check_payloads(polled), "verdict", "snapshot_time") == [("accepted", NOON_EPOCH)]
+    assert values(payloads.count_states(polled), "state_count") == [2]
+    silver = values(cleaning.clean_payloads(polled), "icao24", "callsign", "velocity")
+    assert silver == [("a", "TST1", None), ("b", '{":\\', 200.0)]
+
+
+def test_fractions_of_a_second_decide_which_report_is_newest(spark):
+    older, newer = (report(last_contact=NOON_EPOCH + part, velocity=part) for part in (0.2, 0.7))
+    assert values(cleaning.clean_payloads(snapshots(spark, payload(older, newer))), "velocity") == [0.7]
