@@ -5,6 +5,8 @@ from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from http.client import HTTPException
+from queue import Empty, SimpleQueue
+from threading import Thread
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -37,20 +39,27 @@ def fetch_snapshots(
     """
     allowed = frozenset(schemes)
 
-    def download(address: str | None) -> bytes | None:
-        if address is None or address.partition(":")[0].lower() not in allowed:
-            return None
-        deadline = time.monotonic() + timeout
+    def read(address: str, deadline: float, answers: SimpleQueue) -> None:
         body = bytearray()
         try:
             with urlopen(address, timeout=timeout) as response:
-                while piece := response.read1(1 << 16):
-                    if time.monotonic() > deadline:
-                        return None
+                while time.monotonic() < deadline and (piece := response.read1(1 << 16)):
                     body += piece
         except (OSError, ValueError, HTTPException):
+            answers.put(None)
+        else:
+            answers.put(bytes(body) if time.monotonic() < deadline else None)
+
+    def download(address: str | None) -> bytes | None:
+        if address is None or address.partition(":")[0].lower() not in allowed:
+            return None
+        # A request can block in places that no socket timeout covers, so it gets a thread that can be left behind.
+        answers = SimpleQueue()
+        Thread(target=read, args=(address, time.monotonic() + timeout, answers), daemon=True).start()
+        try:
+            return answers.get(timeout=timeout)
+        except Empty:
             return None
-        return bytes(body)
 
     def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(requests_per_task) as pool:
