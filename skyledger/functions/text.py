@@ -36,3 +36,8 @@ def has_text(text: ColumnOrName) -> Column:
 def search_term(text: ColumnOrName) -> Column:
     """What a user typed, stripped and in lower case; null if that leaves nothing."""
     return null_if_any(F.lower(strip(text)), "")
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

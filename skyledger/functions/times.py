@@ -87,6 +87,11 @@ def epoch_micros(timestamp: ColumnOrName) -> Column:
     return (seconds * MICROS).cast("long")
 
 
+def micros_timestamp(micros: ColumnOrName) -> Column:
+    """Microseconds since 1970 as a timestamp."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_SQL))
+
+
 def floor_to_window(seconds: ColumnOrName, width: int = WINDOW_SECONDS) -> Column:
     """The start of the tumbling window of ``width`` seconds that holds an epoch."""
     return epoch_timestamp(floor_to(seconds, width))

@@ -99,6 +99,9 @@ GOLD = schema(SNAPSHOT_ID, WINDOW_METRICS)
 
 STAGING = schema(WINDOW_METRICS, load_time=TIMESTAMP)
 
+# A staging row with the batch and line, or just the snapshot, that it came from.
+VERSIONED = schema(STAGING, batch_id=LONG, line_no=LONG)
+
 GOLD_LINES = schema(
     schema(batch_id=LONG, line_no=LONG, produced_at=TIMESTAMP, window_start=TEXT),
     only(WINDOW_METRICS, "origin_country", *MEASURES),

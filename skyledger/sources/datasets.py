@@ -1,6 +1,7 @@
 """The input datasets: one Parquet file or folder each, named ``<name>.parquet``, in a data folder."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ DATASETS = {
     "country_searches": schemas.SEARCHES,
 }
 
+# A backlog of payloads is worked off in micro-batches of about this size.
+BYTES_PER_BATCH = 64 * 1024**3
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -26,21 +30,19 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Read a dataset as a stream, which picks up the files that are added to it later."""
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"no dataset {name} in {data_dir}")
     reader = spark.readStream.schema(DATASETS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def spread(snapshots: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(snapshots: DataFrame, like: DataFrame | None = None, by: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Share the snapshots of a few small files among all cores, before their payloads are parsed.
 
     Parquet splits only between row groups, so such files would leave most cores idle. A large input
@@ -48,10 +50,10 @@ def spread(snapshots: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     spark = snapshots.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = (snapshots if like is None else like).inputFiles()
+    paths = files.input_uris(snapshots if like is None else like)
     sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
     is_small = 0 < len(paths) <= cores // 2 and sum(sizes) < cores * _ROW_GROUP_BYTES
-    return snapshots.repartition(cores, "snapshot_id") if is_small else snapshots
+    return snapshots.repartition(cores, *by) if is_small else snapshots
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

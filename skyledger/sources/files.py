@@ -2,8 +2,9 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -30,6 +31,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def modified_micros(spark: SparkSession, uri: str) -> int:
+    """When the file at ``uri`` was last written, in microseconds since 1970."""
+    system, location = locate(spark, unquote(uri))
+    return system.getFileStatus(location).getModificationTime() * 1000
+
+
+def input_uris(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one piece instead of name by name."""
+    listed = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    return listed.mkString(" ").split()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = locate(spark, path)
@@ -44,6 +57,12 @@ def count_children(spark: SparkSession, path: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, creating its folder if need be."""
     system, location = locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.text import sql_text
 from skyledger.operators.grouping import first_per_key
 from skyledger.sources import files
 from skyledger.sources.scratch import SavedCopy, cached
@@ -37,14 +38,20 @@ class Layout(Enum):
     """Write from where the rows are. For large layers, whose input is already grouped by date."""
     SCATTERED = auto()
     """Share many small partitions among all cores; a large one stays split as its input was."""
+    ONE_FILE = auto()
+    """Share partitions of a bounded size among all cores, each as one file."""
+
+
+def _levels(partition: object) -> tuple:
+    return tuple(partition) if isinstance(partition, tuple | list) else (partition,)
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of files with a declared schema, which includes the partition columns.
 
-    Partitions are addressed by the value of the first partition column: a date, a number or a
-    plain name. ``sort_by`` orders the rows of a file, so that range filters skip row groups.
+    A partition is addressed by the value of the first partition column, or by a tuple of the first few:
+    dates, numbers or plain names. ``sort_by`` orders the rows of a file, so that range filters skip row groups.
     """
 
     spark: SparkSession
@@ -84,6 +91,11 @@ class Table:
             return self.spark.range(0).select(*nulls).limit(0)
         return self._reader().option("basePath", self.path).load(folders).selectExpr(*self.schema.names)
 
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, as text."""
+        prefix = f"{self.partition_by[0]}="
+        return [name.removeprefix(prefix) for name in files.children(self.spark, self.path) if name.startswith(prefix)]
+
     def stored_among(self, partitions: Collection) -> list:
         """Those of ``partitions`` that the table has."""
         return [value for value in partitions if files.exists(self.spark, self._folder(value))]
@@ -131,13 +143,23 @@ class Table:
         else:
             self.overwrite(first_per_key(rows, key, newest_first) if version else rows)
 
-    def delete_where(self, condition: Column) -> int:
-        """Take out the rows for which ``condition`` is true, and return their number."""
+    def delete_where(self, condition: Column, partitions: Collection | None = None) -> int:
+        """Take the rows for which ``condition`` is true out of some ``partitions`` or all; return their number.
+
+        A partition that loses all its rows is dropped. Only those that lose some are written again.
+        """
         self.recover()
-        counts = dict(self.read().where(condition).groupBy(self.partition_by[0]).count().collect())
-        if counts:
-            self.rewrite(counts, self.read_partitions(counts).where(~condition.eqNullSafe(True)))
-        return sum(counts.values())
+        rows = self.read() if partitions is None else self.read_partitions(partitions)
+        goes = condition.eqNullSafe(True)
+        counts = rows.groupBy(F.struct(*self.partition_by)).agg(F.count_if(goes), F.bool_and(goes)).collect()
+        depths = range(1, len(self.partition_by) + 1)
+        staying = {leaf[:depth] for leaf, _, all_go in counts if not all_go for depth in depths}
+        emptied = {next(leaf[:d] for d in depths if leaf[:d] not in staying) for leaf, _, all_go in counts if all_go}
+        for partition in emptied:
+            self.truncate(*partition)
+        if thinned := [tuple(leaf) for leaf, going, all_go in counts if going and not all_go]:
+            self.rewrite(thinned, self.read_partitions(thinned).where(~goes))
+        return sum(going for _, going, _ in counts)
 
     def rewrite(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``; they may be derived from the table.
@@ -148,7 +170,7 @@ class Table:
         """
         self.create()
         copy = SavedCopy(self._arrange(rows), f"{self.path}/{_PENDING}")
-        names = sorted(map(str, partitions))
+        names = sorted([str(value) for value in _levels(partition)] for partition in partitions)
         files.write_text(self.spark, f"{copy.path}/{_READY}", json.dumps(names))
         self._publish(copy.path, names)
         copy.discard()
@@ -164,19 +186,27 @@ class Table:
     def truncate(self, *partition: object) -> None:
         """Leave no rows in one partition, given by its values. Dynamic overwrite cannot do that."""
         self.create()
-        if not files.exists(self.spark, self._folder(*partition)):
+        if not files.exists(self.spark, self._folder(partition)):
             return
-        fixed = dict(zip(self.partition_by, partition))
-        view = f"table_{uuid.uuid4().hex}"
-        self._reader().option("partitionOverwriteMode", "static").load(self.path).createTempView(view)
-        spec = ", ".join(f"{name} = '{value}'" for name, value in fixed.items())
-        nulls = ", ".join("NULL" for name in self.schema.names if name not in fixed)
+        name = f"default.skyledger_{uuid.uuid4().hex}"
+        fixed = (f"{column} = '{value}'" for column, value in zip(self.partition_by, partition))
+        spec = ", ".join([*fixed, *self.partition_by[len(partition) :]])
+        nulls = ", ".join(["NULL"] * (len(self.schema) - len(partition)))
+        # A table declared over the folder needs no listing of it, and dropping that name leaves the files alone.
+        self.spark.sql(f"""
+            CREATE TABLE {name} ({self.schema.toDDL()}) USING {self.format} OPTIONS (partitionOverwriteMode 'static')
+            PARTITIONED BY ({", ".join(self.partition_by)}) LOCATION {sql_text(files.qualified(self.spark, self.path))}
+        """)
         try:
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
         finally:
-            self.spark.catalog.dropTempView(view)
+            self.spark.sql(f"DROP TABLE {name}")
 
-    def _publish(self, folder: str, partitions: Sequence[str]) -> None:
+    def _publish(self, folder: str, names: Sequence[Sequence[str]]) -> None:
+        partitions = list(map(_levels, names))
+        # Dynamic overwrite replaces only the innermost folders that rows fall into.
+        for outer in (partition for partition in partitions if len(partition) < len(self.partition_by)):
+            self.truncate(*outer)
         self._swap(self.spark.read.schema(self.schema).parquet(folder), partitions)
         files.write_text(self.spark, f"{folder}/{_READY}", json.dumps(None))
 
@@ -188,8 +218,9 @@ class Table:
             if old_files and files.children(self.spark, self._folder(value)) == old_files:
                 self.truncate(value)
 
-    def _folder(self, *partition: object) -> str:
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, partition))])
+    def _folder(self, partition: object) -> str:
+        levels = zip(self.partition_by, _levels(partition))
+        return "/".join([self.path, *(f"{name}={value}" for name, value in levels)])
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).schema(self.schema).options(**self.options)
@@ -198,10 +229,10 @@ class Table:
         rows = rows.to(self.schema)
         if self.layout is Layout.BALANCED:
             return rows.hint("rebalance", *self.partition_by)
+        cores = self.spark.sparkContext.defaultParallelism
         if self.layout is Layout.SCATTERED:
-            cores = self.spark.sparkContext.defaultParallelism
             return rows.repartition(cores, *self.partition_by, F.spark_partition_id())
-        return rows
+        return rows.repartition(cores, *self.partition_by) if self.layout is Layout.ONE_FILE else rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.create()
