@@ -1,17 +1,20 @@
 """The staging table in an external SQL database, reached through JDBC."""
 
+import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.numbers import finite
+from skyledger.functions.numbers import clamp, nan_to_null
 from skyledger.functions.times import epoch_micros
+from skyledger.sources import warehouse_views
 from skyledger.sources.scratch import cached
 
 # Databases differ in whether case and trailing spaces tell names apart, in how long a key may be
@@ -22,14 +25,30 @@ _COLUMNS = """
     window_key BIGINT NOT NULL,
     country_key CHAR(32) NOT NULL,
     window_start TIMESTAMP NOT NULL,
-    origin_country VARCHAR(32000) NOT NULL,
+    origin_country {text_type} NOT NULL,
     total_flights BIGINT,
     avg_velocity DOUBLE PRECISION,
     max_velocity DOUBLE PRECISION,
     avg_altitude DOUBLE PRECISION,
     on_ground_count BIGINT,
-    load_time TIMESTAMP
+    load_time TIMESTAMP,
+    batch_id BIGINT,
+    line_no BIGINT
 """
+_SAME_KEY = " AND ".join(f"existing.{name} = incoming.{name}" for name in _KEY)
+
+# The order of the staging table: by batch or snapshot, then by line. Rows of unknown origin come first.
+_IS_NOT_OLDER = """
+    existing.batch_id IS NULL OR incoming.batch_id > existing.batch_id
+    OR incoming.batch_id = existing.batch_id AND (existing.line_no IS NULL OR incoming.line_no >= existing.line_no)
+"""
+
+# SQL has no infinity, so the greatest double stands in for it.
+_INFINITE = sys.float_info.max
+
+
+class MixedLoads(ValueError):
+    """Snapshots and delivered batches were loaded into one table, although their ids cannot be compared."""
 
 
 @dataclass(frozen=True)
@@ -41,65 +60,97 @@ class Warehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     table: str = "window_metrics"
     max_connections: int = 8
+    text_type: str = "CLOB"
+    """The database's type for text of any length."""
 
     def create_if_absent(self) -> None:
         """Create the table, unless it can be queried already."""
         try:
             self._execute(f"SELECT COUNT(*) FROM {self.table} WHERE 1 = 0")
         except Py4JJavaError:
-            self._execute(f"CREATE TABLE {self.table} ({_COLUMNS}, PRIMARY KEY ({', '.join(_KEY)}))")
+            self._execute(f"CREATE TABLE {self.table} ({self._columns}, PRIMARY KEY ({', '.join(_KEY)}))")
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._execute(f"SELECT MAX(window_key) FROM {self.table}") is None
 
     def read(self) -> DataFrame:
         """The table, with lower-case column names, read in parallel over even ranges of time."""
         first, last = (self._execute(f"SELECT {end}(window_key) FROM {self.table}") or 0 for end in ("MIN", "MAX"))
-        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        rows = self.spark.read.jdbc(
-            self.url, self.table, "window_key", first, last, self.max_connections, properties=options
-        )
-        return rows.toDF(*(name.lower() for name in rows.columns)).select(schemas.STAGING.names)
+        bounds = {"lowerBound": first, "upperBound": last, "numPartitions": self.max_connections}
+        rows = self._read(self.table, column="window_key", **bounds).select(schemas.STAGING.names)
+        return rows.withColumns({name: _with_infinities(F.col(name)) for name in schemas.FLOAT_MEASURES})
 
     def upsert(self, windows: DataFrame) -> None:
         """Insert or replace staging rows, which hold each key once. Nothing is ever deleted.
 
-        The executors fill a work table in parallel, and one ``MERGE`` applies it atomically.
-        Measures that SQL cannot hold, NaN and the infinities, are sent as null.
+        As in ``Staging``, a row never replaces one of a greater ``batch_id`` and ``line_no``. The executors
+        fill a work table in parallel, and one ``MERGE`` applies it atomically. NaN is sent as null, and an
+        infinity as the greatest double, which :meth:`read` turns back.
         """
         keys = {"window_key": epoch_micros("window_start"), "country_key": F.sha2("origin_country", 256).substr(1, 32)}
-        storable = windows.withColumns({**keys, **{name: finite(name) for name in schemas.FLOAT_MEASURES}})
+        measures = {name: clamp(nan_to_null(name), -_INFINITE, _INFINITE) for name in schemas.FLOAT_MEASURES}
         options = {**self.properties, "batchsize": "10000", "numPartitions": str(self.max_connections)}
-        with cached(storable.select(*_KEY, *schemas.STAGING.names).sortWithinPartitions(*_KEY)) as rows:
-            with self._work_table() as sent:
-                rows.write.jdbc(self.url, sent, "append", options)
-                self._merge_once(sent, rows.count())
-
-    def _merge_once(self, sent: str, expected: int) -> None:
-        """Merge a work table. A task that was lost after its commit has sent its rows twice."""
-        if self._execute(f"SELECT COUNT(*) FROM {sent}") == expected:
+        # Unlike uuid(), this differs when a task is repeated.
+        send_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+        storable = windows.to(schemas.VERSIONED).withColumns({**keys, **measures})
+        with cached(storable.sortWithinPartitions(*_KEY)) as rows, self._work_table() as sent:
+            rows.withColumn("send_id", send_id).write.jdbc(self.url, sent, "append", options)
+            self._drop_repeats(sent, rows.count())
             self._merge(sent)
-            return
-        with self._work_table() as distinct:
-            self._execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {sent}")
-            self._merge(distinct)
+
+    def serve_views(self, as_of: datetime) -> None:
+        """Create or replace the views ``<table>_daily`` and ``<table>_last_24h``, the latter as of ``as_of``."""
+        for name, query in warehouse_views.definitions(self.table, as_of).items():
+            # Standard SQL can neither replace a view nor drop it only if it exists.
+            with suppress(Py4JJavaError):
+                self._execute(f"DROP VIEW {name}")
+            self._execute(f"CREATE VIEW {name} AS {query}")
+
+    def read_views(self) -> tuple[DataFrame, DataFrame]:
+        """The daily summary and the 24-hour activity, as the database computes them."""
+        return self._read(f"{self.table}_daily"), self._read(f"{self.table}_last_24h")
+
+    @property
+    def _columns(self) -> str:
+        return _COLUMNS.format(text_type=self.text_type)
+
+    def _read(self, name: str, **partitioning: object) -> DataFrame:
+        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        rows = self.spark.read.jdbc(self.url, name, properties=options, **partitioning)
+        return rows.toDF(*(column.lower() for column in rows.columns))
+
+    def _drop_repeats(self, sent: str, expected: int) -> None:
+        """A task that was lost after its commit has sent its rows twice."""
+        if self._execute(f"SELECT COUNT(*) FROM {sent}") != expected:
+            firsts = f"SELECT MIN(send_id) FROM {sent} GROUP BY {', '.join(_KEY)}"
+            self._execute(f"DELETE FROM {sent} WHERE send_id IN (SELECT send_id FROM {sent} EXCEPT {firsts})")
 
     def _merge(self, source: str) -> None:
         """Apply a work table. Into an empty table it is simply inserted, which is several times faster."""
-        columns = [*_KEY, *schemas.STAGING.names]
-        if self._execute(f"SELECT MAX(window_key) FROM {self.table}") is None:
-            self._execute(f"INSERT INTO {self.table} ({', '.join(columns)}) SELECT * FROM {source}")
+        columns = [*_KEY, *schemas.VERSIONED.names]
+        listed = ", ".join(columns)
+        if self.is_empty():
+            self._execute(f"INSERT INTO {self.table} ({listed}) SELECT {listed} FROM {source}")
             return
-        updates = ", ".join(f"{name} = incoming.{name}" for name in (*schemas.MEASURES, "load_time"))
+        if self._execute(f"""
+            SELECT COUNT(*) FROM {source} incoming JOIN {self.table} existing ON {_SAME_KEY}
+            WHERE incoming.batch_id IS NOT NULL AND incoming.line_no IS NULL AND existing.line_no IS NOT NULL
+               OR existing.batch_id IS NOT NULL AND existing.line_no IS NULL AND incoming.line_no IS NOT NULL
+        """):
+            raise MixedLoads(f"{self.table} would get windows from both snapshots and batches")
+        replaced = (*schemas.MEASURES, "load_time", *schemas.LINE_ORDER)
         self._execute(f"""
-            MERGE INTO {self.table} existing USING {source} incoming
-            ON {" AND ".join(f"existing.{name} = incoming.{name}" for name in _KEY)}
-            WHEN MATCHED THEN UPDATE SET {updates}
-            WHEN NOT MATCHED THEN INSERT ({", ".join(columns)})
-            VALUES ({", ".join(f"incoming.{name}" for name in columns)})
+            MERGE INTO {self.table} existing USING {source} incoming ON {_SAME_KEY}
+            WHEN MATCHED AND ({_IS_NOT_OLDER})
+                THEN UPDATE SET {", ".join(f"{name} = incoming.{name}" for name in replaced)}
+            WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({", ".join(f"incoming.{name}" for name in columns)})
         """)
 
     @contextmanager
     def _work_table(self) -> Iterator[str]:
         name = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {name} ({_COLUMNS})")
+        self._execute(f"CREATE TABLE {name} ({self._columns}, send_id CHAR(36) NOT NULL)")
         try:
             yield name
         finally:
@@ -114,6 +165,10 @@ class Warehouse:
             return None if number is None else int(number)
 
 
+def _with_infinities(measure: Column) -> Column:
+    return F.when(F.abs(measure) == _INFINITE, measure * float("inf")).otherwise(measure)
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     settings = spark._jvm.java.util.Properties()
     for name, value in properties.items():
