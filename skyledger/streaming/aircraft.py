@@ -9,10 +9,11 @@ from skyledger.operators import tracks
 from skyledger.operators.cleaning import newest_first
 from skyledger.operators.grouping import first_per_key, join_lookup
 from skyledger.operators.sequences import OrderedScan
-from skyledger.schemas import ARCHIVE, DATE, INT, LONG, TEXT, only, schema
+from skyledger.schemas import ARCHIVE, DATE, LONG, TEXT, only, schema
+from skyledger.sources.change_log import ChangeLog
 from skyledger.sources.scratch import SavedCopy
 from skyledger.sources.table import Table
-from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
+from skyledger.streaming.job import KeyedAggregate, StreamJob
 from skyledger.streaming.traffic import is_timely
 
 POSITIONS = only(ARCHIVE, "icao24", "time_position", "snapshot_id", "pos", "latitude", "longitude")
@@ -51,14 +52,11 @@ class NewPositions(StreamJob):
         self.set_aside.append_new(batch.where("NOT timely").distinct(), ["snapshot_id", "pos"])
 
 
-class LastPositions(StreamJob):
+class LastPositions(KeyedAggregate):
     """Keeps every aircraft's newest position, for a live map. The stream's state is one row per aircraft."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str):
-        positions = Table(spark, f"{root}/positions", schema(LAST_POSITIONS, bucket=INT), ["bucket"])
-        super().__init__(root, positions, LAST_POSITIONS.names)
+        super().__init__(root, ChangeLog(spark, f"{root}/positions", LAST_POSITIONS, ["icao24"]), LAST_POSITIONS.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         recency = F.struct("time_position", "snapshot_id", F.bitwise_not("pos"))
@@ -67,12 +65,9 @@ class LastPositions(StreamJob):
             .withColumn("baro_altitude", nan_to_null("baro_altitude"))
             .groupBy("icao24")
             .agg(F.max_by(F.struct(*LAST_REPORT.names), recency).alias("newest"), F.count("*").alias("reports"))
-            .select("icao24", "newest.*", "reports", bucket_of("icao24").alias("bucket"))
+            .select("icao24", "newest.*", "reports")
         )
 
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.result.upsert(batch, BUCKETS, ["icao24"])
-
 
 class ContactSessions(StreamJob):
     """Keeps the periods in which each aircraft stayed in contact. A late report can join two of them.
@@ -169,14 +164,14 @@ class TakeoffsAndLandings(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         events = Table(spark, f"{root}/events", schema(GROUND_EVENTS, date=DATE), ["date"], ["snapshot_id"])
         super().__init__(root, events, GROUND_EVENTS.names)
-        self._states = Table(spark, f"{root}/states", schema(GROUND_STATES, bucket=INT), ["bucket"])
+        self._states = ChangeLog(spark, f"{root}/states", GROUND_STATES, ["icao24"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.dropna(subset=["icao24", "on_ground"]).select(*GROUND_STATES.names, "last_contact", "pos")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self._states.recover()
-        known = self._states.read_partitions(BUCKETS).select(GROUND_STATES.names)
+        self._states.table.recover()
+        known = self._states.read(among=batch)
         seen_until = known.select("icao24", F.col("snapshot_id").alias("seen_until"))
         polled = join_lookup(batch, seen_until, ["icao24"], "left").where("(snapshot_id > seen_until) IS NOT FALSE")
         scan = OrderedScan(["icao24"], "snapshot_id", ["snapshot_time", "on_ground"], ties=newest_first())
@@ -190,5 +185,4 @@ class TakeoffsAndLandings(StreamJob):
         with SavedCopy(states.where("is_change OR is_newest")) as notable:
             changes = notable.where("is_change").withColumns({"event": event, "date": partition_date("snapshot_time")})
             self.result.append_new(changes, ["snapshot_id", "icao24"])
-            newest = notable.where("is_newest").withColumn("bucket", bucket_of("icao24"))
-            self._states.upsert(newest, BUCKETS, ["icao24"])
+            self._states.write(notable.where("is_newest"), epoch)

@@ -4,23 +4,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import POLL_SECONDS
+from skyledger.sources.change_log import ChangeLog
 from skyledger.sources.table import Table
 
 POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
 
-# The partitions of a table that has one row per key and no date to go by. Each can have many files.
-BUCKETS = range(4)
-
-
-def bucket_of(key: str) -> Column:
-    """The one of :data:`BUCKETS` that a key belongs in."""
-    return F.pmod(F.hash(key), F.lit(len(BUCKETS)))
-
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to a ``result`` table, and maybe others, under ``root``.
@@ -44,9 +36,13 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Store one micro-batch of the prepared stream."""
 
+    def stored(self) -> DataFrame:
+        """The current rows of the result table."""
+        return self.result.read()
+
     def read(self) -> DataFrame:
         """The job's result so far, without the table's bookkeeping columns."""
-        return self.result.read().select(*self._columns)
+        return self.stored().select(*self._columns)
 
     def start(self, arrivals: DataFrame, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
         """Start or resume the job: at intervals, or just over what has arrived if ``every`` is None."""
@@ -65,3 +61,19 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return the result."""
         self.start(arrivals, every=None).awaitTermination()
         return self.read()
+
+
+class KeyedAggregate(StreamJob):
+    """A streaming aggregate with one row per key. Each micro-batch stores only the rows that it updates."""
+
+    output_mode = "update"
+
+    def __init__(self, root: str, changes: ChangeLog, columns: Sequence[str]):
+        super().__init__(root, changes.table, columns)
+        self._changes = changes
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        self._changes.write(batch, epoch)
+
+    def stored(self) -> DataFrame:
+        return self._changes.read()

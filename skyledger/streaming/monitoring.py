@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import cleaning, feeds, gate
 from skyledger.plans.bronze import with_ingest_date
-from skyledger.schemas import DATE, INT, LONG, SNAPSHOT_ID, TEXT, TIMESTAMP, schema
+from skyledger.schemas import DATE, LONG, SNAPSHOT_ID, TEXT, TIMESTAMP, schema
+from skyledger.sources.change_log import ChangeLog
 from skyledger.sources.table import Table
-from skyledger.streaming.job import BUCKETS, StreamJob, bucket_of
+from skyledger.streaming.job import KeyedAggregate, StreamJob
 
 ALERTS = schema(SNAPSHOT_ID, feed=TEXT, landed_at=TIMESTAMP, stage=TEXT, reason=TEXT, rows_held=LONG)
 
@@ -25,17 +26,11 @@ class GateAlerts(StreamJob):
         self.result.append_new(with_ingest_date(gate.alerts(batch, self._rules)), ["snapshot_id"])
 
 
-class FeedStatus(StreamJob):
+class FeedStatus(KeyedAggregate):
     """Keeps each feed's poll counts and latest delivery. The stream's state is one row per feed."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str):
-        status = Table(spark, f"{root}/status", schema(FEED_STATUS, bucket=INT), ["bucket"])
-        super().__init__(root, status, FEED_STATUS.names)
+        super().__init__(root, ChangeLog(spark, f"{root}/status", FEED_STATUS, ["feed"]), FEED_STATUS.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return feeds.feed_activity(arrivals).withColumn("bucket", bucket_of("feed"))
-
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.result.upsert(batch, BUCKETS, ["feed"])
+        return feeds.feed_activity(arrivals)

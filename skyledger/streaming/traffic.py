@@ -35,7 +35,7 @@ ROLLING_ACTIVITY = schema(
 )
 
 _CONTRIBUTION = schema(date=DATE, epoch=LONG, slot=LONG, origin_country=TEXT)
-_SIGHTINGS = schema(_CONTRIBUTION, icao24=TEXT, velocity=DOUBLE)
+_SIGHTINGS = schema(_CONTRIBUTION, icao24=TEXT, reports=LONG, velocity_sum=DOUBLE, velocities=LONG, max_velocity=DOUBLE)
 _HALF_HOURS = schema(_CONTRIBUTION, reports=LONG, velocity_sum=DOUBLE, velocities=LONG, last_poll_time=LONG)
 
 
@@ -50,6 +50,11 @@ def _filed(contribution: DataFrame, epoch: int) -> DataFrame:
     return contribution.withColumns({"date": partition_date("slot"), "epoch": F.lit(epoch)})
 
 
+def _report_totals() -> list[Column]:
+    speeds = F.sum("velocity").alias("velocity_sum"), F.count("velocity").alias("velocities")
+    return [F.count("*").alias("reports"), *speeds]
+
+
 def _extent(batch: DataFrame) -> Row:
     """A micro-batch's ``first`` and ``last`` slot, its ``dates``, and the ``dates_before`` and ``dates_after`` them."""
     first, last = F.col("first"), F.col("last")
@@ -62,11 +67,12 @@ def _extent(batch: DataFrame) -> Row:
 class WindowTraffic(StreamJob):
     """Keeps reports, distinct aircraft and speeds per five-minute window and country, over all polls.
 
-    An exact count of aircraft needs their addresses, so the sightings themselves are stored.
+    An exact count of aircraft needs their addresses, so each micro-batch stores one partial result per
+    window, country and aircraft. Only the windows and countries that it touches are added up again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._sightings = Table(spark, f"{root}/sightings", _SIGHTINGS, ["date", "epoch"], layout=Layout.UNSHUFFLED)
+        self._sightings = Table(spark, f"{root}/sightings", _SIGHTINGS, ["date", "epoch"], ["slot"], Layout.UNSHUFFLED)
         windows = Table(spark, f"{root}/windows", schema(WINDOW_TRAFFIC, date=DATE), ["date"])
         super().__init__(root, windows, WINDOW_TRAFFIC.names)
 
@@ -77,23 +83,29 @@ class WindowTraffic(StreamJob):
         return arrivals.where(usable).select(slot, "origin_country", "icao24", velocity.alias("velocity"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        extent = _extent(batch)
-        if not extent.dates:
+        key = ["slot", "origin_country"]
+        slots_by_date = dict(batch.groupBy(partition_date("slot")).agg(F.collect_set("slot")).collect())
+        if not slots_by_date:
             return
-        self._sightings.overwrite(_filed(with_country(batch), epoch))
+        per_aircraft = with_country(batch).groupBy(*key, "icao24")
+        sightings = per_aircraft.agg(*_report_totals(), F.max("velocity").alias("max_velocity"))
+        self._sightings.overwrite(_filed(sightings, epoch))
+
+        own = self._sightings.read_partitions([(day, epoch) for day in slots_by_date])
+        slots = ", ".join(str(slot) for of_date in slots_by_date.values() for slot in of_date)
+        earlier = self._sightings.read_partitions(slots_by_date).where(f"epoch < {epoch} AND slot IN ({slots})")
         windows = (
-            self._sightings.read_partitions(extent.dates)
-            .where(F.col("slot").between(extent.first, extent.last))
-            .groupBy("slot", "origin_country")
+            own.unionByName(earlier.join(own.select(key).distinct(), key, "left_semi"))
+            .groupBy(key)
             .agg(
-                F.count("*").alias("reports"),
+                F.sum("reports").alias("reports"),
                 F.count_distinct("icao24").alias("aircraft"),
-                F.avg("velocity").alias("avg_velocity"),
-                F.max("velocity").alias("max_velocity"),
+                F.try_divide(F.sum("velocity_sum"), F.sum("velocities")).alias("avg_velocity"),
+                F.max("max_velocity").alias("max_velocity"),
             )
             .withColumns({"window_start": epoch_timestamp("slot"), "date": partition_date("slot")})
         )
-        self.result.upsert(windows, extent.dates, WINDOW_KEY)
+        self.result.upsert(windows, slots_by_date, WINDOW_KEY)
 
 
 class RollingActivity(StreamJob):
@@ -117,16 +129,8 @@ class RollingActivity(StreamJob):
         extent = _extent(slotted)
         if not extent.dates:
             return
-        half_hours = (
-            with_country(slotted)
-            .groupBy(slot, "origin_country")
-            .agg(
-                F.count("*").alias("reports"),
-                F.sum("velocity").alias("velocity_sum"),
-                F.count("velocity").alias("velocities"),
-                F.max("snapshot_time").alias("last_poll_time"),
-            )
-        )
+        per_country = with_country(slotted).groupBy(slot, "origin_country")
+        half_hours = per_country.agg(*_report_totals(), F.max("snapshot_time").alias("last_poll_time"))
         self._half_hours.overwrite(_filed(half_hours, epoch))
         touched = {*extent.dates, *extent.dates_after}
         periods = (
