@@ -1,5 +1,6 @@
 """The staging table: the newest metrics of every five-minute window and country."""
 
+import json
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant, is_on_dates
 from skyledger.operators import deliveries, gold
-from skyledger.schemas import DATE, GOLD_LINES, LINE_ORDER, LONG, STAGING, TEXT, WINDOW_KEY, schema
-from skyledger.sources.catalog import Catalog
+from skyledger.operators.grouping import first_per_key
+from skyledger.schemas import DATE, GOLD_LINES, LINE_ORDER, STAGING, TEXT, VERSIONED, WINDOW_KEY, schema
+from skyledger.sources import files
+from skyledger.sources.catalog import SCOPE, Catalog, refresh_tables_at
 from skyledger.sources.scratch import SavedCopy
-from skyledger.sources.table import Table
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.table import Layout, Table
+from skyledger.sources.warehouse import MixedLoads, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -28,33 +31,36 @@ class LoadReport:
     dates: frozenset[date]
 
 
-def _months(dates: Collection[date]) -> set[date]:
-    return {day.replace(day=1) for day in dates}
+def _partitions(dates: Collection[date]) -> list[tuple]:
+    return [(SCOPE, day.replace(day=1), day) for day in dates if day]
 
 
 def _dated(windows: DataFrame) -> DataFrame:
     day = F.to_date("window_start")
-    return windows.withColumns({"flight_date": day, "flight_month": F.trunc(day, "month")})
+    return windows.withColumns({"scope": F.lit(SCOPE), "flight_month": F.trunc(day, "month"), "flight_date": day})
 
 
 class Staging:
-    """The stored staging table.
+    """The stored staging table, with one file per date.
 
     Each row remembers the ``batch_id`` (or snapshot) and ``line_no`` that it came from. Loads can
-    therefore be repeated, or arrive in any order, and an older one never undoes a newer one.
+    therefore be repeated, or arrive in any order, and an older one never undoes a newer one. Snapshot ids
+    and batch ids cannot be compared, so a table takes loads of only one of these kinds.
 
-    A day has only 288 windows per country, too few for a file of its own. So the partitions are
-    months, and a filter on ``flight_date`` skips the files of other months by their statistics.
+    Rows inserted through SQL are read at once. The next load files them, and keeps the later written row
+    where a key has two.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
             spark,
             path,
-            schema(STAGING, batch_id=LONG, line_no=LONG, flight_date=DATE, flight_month=DATE),
-            partition_by=["flight_month"],
+            schema(VERSIONED, scope=TEXT, flight_month=DATE, flight_date=DATE),
+            partition_by=["scope", "flight_month", "flight_date"],
             sort_by=WINDOW_KEY,
+            layout=Layout.ONE_FILE,
         )
+        self._served = f"{path}/scope={SCOPE}"
         self.quarantine = Table(
             spark,
             f"{path}_quarantine",
@@ -62,31 +68,37 @@ class Staging:
             partition_by=["produced_month"],
             sort_by=LINE_ORDER,
         )
-        self._catalog: Catalog | None = None
+
+    def stored(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The table, or just some dates of it, with the origin of each row. An absent table is an error."""
+        if dates is not None and not self._has_inserted_rows():
+            return self.table.read_partitions(_partitions(dates)).select(VERSIONED.names)
+        rows = self.table.spark.read.schema(VERSIONED).option("recursiveFileLookup", True).parquet(self.table.path)
+        return rows if dates is None else rows.where(is_on_dates(F.to_date("window_start"), dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The table, or just some dates of it, without its bookkeeping columns."""
-        if dates is None:
-            return self.table.read().select(STAGING.names)
-        months = self.table.read_partitions(_months(dates)).select(STAGING.names)
-        return months.where(is_on_dates(F.to_date("window_start"), dates))
+        """What is :meth:`stored`, without the bookkeeping columns."""
+        return self.stored(dates).select(STAGING.names)
 
     def serve(self, as_of: datetime | None = None, name: str | None = None) -> Catalog:
-        """Put the table and its views under SQL names, which later loads keep current."""
+        """Put the table and its views under SQL names, which all later loads of this session keep current."""
         self.table.create()
-        self._catalog = Catalog(self.table.spark, self.table.path, name)
-        self._catalog.set_up(as_of)
-        return self._catalog
+        files.make_folder(self.table.spark, self._served)
+        catalog = Catalog(self.table.spark, self.table.path, name)
+        catalog.set_up(as_of)
+        return catalog
 
     def adopt(self, rows: DataFrame) -> None:
         """Take over rows of another staging table, with their load times, below anything loaded here."""
-        if self.table.exists():
-            self._upsert(rows, self.table.partitions_of(_dated(rows)))
+        if files.count_children(self.table.spark, self._served):
+            self._upsert(rows, [day for (day,) in rows.select(F.to_date("window_start")).distinct().collect()])
         else:
             self.table.overwrite(_dated(rows))
+            refresh_tables_at(self.table.spark, self.table.path)
 
     def load_gold(self, metrics: DataFrame, load_time: datetime) -> LoadReport:
         """Upsert the gold rows of any number of snapshots. The latest snapshot wins each window."""
+        self._dedicate_to("snapshots")
         merged = dict(metrics.groupBy(F.to_date("window_start")).count().collect())
         stamps = {"batch_id": F.col("snapshot_id"), "load_time": instant(load_time)}
         self._upsert(deliveries.without_nan(metrics).withColumns(stamps), merged)
@@ -94,6 +106,7 @@ class Staging:
 
     def load_lines(self, lines: DataFrame, load_time: datetime) -> LoadReport:
         """Upsert delivered gold lines, and quarantine those that name no window or no country."""
+        self._dedicate_to("batches")
         day = F.when(gold.has_window_key(), F.to_date("window_start"))
         merged = dict(deliveries.convert_lines(lines).groupBy(day).agg(F.count_distinct(*LINE_ORDER)).collect())
         rejected = merged.pop(None, 0)
@@ -104,10 +117,24 @@ class Staging:
         logger.info("merged %d gold lines and rejected %d", report.lines_merged, report.lines_rejected)
         return report
 
+    def _dedicate_to(self, kind: str) -> None:
+        self.table.create()
+        mark = f"{self.table.path}/_loaded_from.json"
+        if (earlier := files.read_json(self.table.spark, mark)) is None:
+            files.write_text(self.table.spark, mark, json.dumps(kind))
+        elif earlier != kind:
+            raise MixedLoads(f"{self.table.path} is loaded from {earlier}, whose ids say nothing about those of {kind}")
+
+    def _has_inserted_rows(self) -> bool:
+        return any(name.endswith(".parquet") for name in files.children(self.table.spark, self._served))
+
     def _upsert(self, windows: DataFrame, dates: Collection[date]) -> None:
-        self.table.upsert(_dated(windows), _months(dates), WINDOW_KEY, version=LINE_ORDER)
-        if self._catalog:
-            self._catalog.refresh()
+        self.table.recover()
+        if self._has_inserted_rows():
+            latest_first = [F.desc_nulls_last("load_time"), F.asc_nulls_first("batch_id")]
+            self.table.rewrite([SCOPE], _dated(first_per_key(self.stored(), WINDOW_KEY, latest_first)))
+        self.table.upsert(_dated(windows), _partitions(dates), WINDOW_KEY, version=LINE_ORDER)
+        refresh_tables_at(self.table.spark, self.table.path)
 
 
 def load_warehouse(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> DataFrame:

@@ -1,2 +1,2 @@
-SELECT origin_country, rank_by_volume, total_flights AS flights_today, flights_last_24h
-FROM {today_summary} JOIN {rolling_24h_activity} USING (origin_country)
+SELECT origin_country, rank_by_volume, coalesce(total_flights, 0) AS flights_today, flights_last_24h
+FROM {rolling_24h_activity} LEFT JOIN {today_summary} USING (origin_country)

@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.text import sql_text
 from skyledger.functions.times import NOW_SQL, instant_sql
 from skyledger.operators.views import DAILY_MEASURES, ROLLING_MEASURES, ROLLING_PERIOD
 from skyledger.sources import files
 
+# The SQL table is all that lies in this partition of the staging table: the folders of its dates, and
+# beside them the files that SQL inserts.
+SCOPE = "served"
+
 
 def _select_list(measures: dict[str, str]) -> str:
     return ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def refresh_tables_at(spark: SparkSession, location: str) -> None:
+    """Make the files that a load has changed visible under every SQL name that was set up for ``location``."""
+    for namespace in files.children(spark, f"{location}.catalog"):
+        if spark.catalog.tableExists(table := f"{namespace}.window_metrics"):
+            spark.catalog.refreshTable(table)
 
 
 class Catalog:
@@ -43,15 +51,11 @@ class Catalog:
     def set_up(self, as_of: datetime | None = None) -> None:
         """Create what is absent and replace the views. Without ``as_of`` the views follow the clock."""
         for namespace in (self.staging, self.analytics):
-            folder = _text_literal(f"{self._location}.catalog/{namespace}")
+            folder = sql_text(f"{self._location}.catalog/{namespace}")
             self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {folder}")
         self._create_table()
         self._replace_views(instant_sql(as_of) if as_of else NOW_SQL)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Make the dates and files that a load has added visible under the SQL names."""
-        self._spark.catalog.recoverPartitions(self.window_metrics)
+        self._spark.catalog.refreshTable(self.window_metrics)
 
     def read(self, name: str) -> DataFrame:
         """All rows of the table or of a view, with lower-case column names."""
@@ -79,16 +83,15 @@ class Catalog:
         return reduce(DataFrame.union, summaries)
 
     def _create_table(self) -> None:
-        location = _text_literal(self._location)
+        location = sql_text(self._location)
         self._spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.window_metrics} (
                 {schemas.WINDOW_METRICS.toDDL()},
-                load_time TIMESTAMP_NTZ DEFAULT {NOW_SQL},
-                flight_date DATE COMMENT 'the date of window_start, by which files are skipped'
+                load_time TIMESTAMP_NTZ DEFAULT {NOW_SQL}
             )
             USING parquet
-            PARTITIONED BY (flight_month DATE)
-            LOCATION {location}
+            OPTIONS (recursiveFileLookup true)
+            LOCATION {sql_text(f"{self._location}/scope={SCOPE}")}
             TBLPROPERTIES ('skyledger.location' = {location})
         """)
         registered = self._spark.sql(f"SHOW TBLPROPERTIES {self.window_metrics} ('skyledger.location')").first()
@@ -96,12 +99,13 @@ class Catalog:
             raise ValueError(f"{self.window_metrics} already names a table other than {self._location}")
 
     def _replace_views(self, now: str) -> None:
-        # A row inserted by hand may lack its date. Unlike a coalesce, this union lets filters skip files.
-        columns = ", ".join(schemas.STAGING.names)
+        # A loaded row's date is taken from its file's path, so that filters on it skip whole files.
+        folder_date = "try_cast(regexp_extract(_metadata.file_path, '/flight_date=([^/]*)/[^/]*$') AS DATE)"
+        rows = f"{', '.join(schemas.STAGING.names)} FROM {self.window_metrics}"
         dated = f"""(
-            SELECT flight_date, {columns} FROM {self.window_metrics} WHERE flight_date IS NOT NULL
+            SELECT {folder_date} AS flight_date, {rows} WHERE {folder_date} IS NOT NULL
             UNION ALL
-            SELECT DATE(window_start), {columns} FROM {self.window_metrics} WHERE flight_date IS NULL
+            SELECT DATE(window_start), {rows} WHERE {folder_date} IS NULL
         )"""
         self._spark.sql(f"""
             CREATE OR REPLACE VIEW {self.country_daily_summary} AS

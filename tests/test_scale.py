@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from skyledger.operators import cleaning, gold, proximity
 from skyledger.operators.grouping import HOT_KEY_SETTING, join_lookup
 from skyledger.queries import definitions
 from skyledger.sources.datasets import read_dataset
-from tests.builders import NOON_EPOCH, NOW, archived, report, staging, window
+from tests.builders import NOON_EPOCH, NOW, archived, data_files, report, staging, window
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.odd_data import write_datasets
 
@@ -32,7 +33,13 @@ def plan_of(capsys):
 def test_payloads_are_parsed_once_and_cleaned_without_a_shuffle(spark, tiny_dir, plan_of):
     plan = plan_of(cleaning.clean_payloads(read_dataset(spark, tiny_dir, "bronze_snapshots")))
     assert not re.search("Exchange|Python", plan)
-    assert plan.count("from_json(StructField(items") == 1
+    assert plan.count("from_json(StructField(items,ArrayType(StructType(StructField(time,VariantType") == 1
+
+
+def test_only_todays_reports_reach_the_first_shuffle(spark, tiny_dir, plan_of):
+    plan = plan_of(gold.gold_of_payloads(read_dataset(spark, tiny_dir, "bronze_snapshots"), day=NOW.date()))
+    below, _ = re.split(r"\) Exchange", plan)
+    assert f">= {NOON_EPOCH - 12 * 3600}" in below
 
 
 def test_the_archive_is_pruned_and_shuffled_once(spark, tiny_dir, plan_of):
@@ -49,12 +56,12 @@ def test_a_hot_poll_is_thinned_before_its_shuffle_and_shared_among_tasks(spark,
     assert silver.select(F.spark_partition_id()).distinct().count() >= 4
 
 
-def test_both_sql_views_skip_old_dates(spark, lake, plan_of):
-    lake.staging.adopt(staging(spark, window()))
+def test_both_sql_views_skip_old_dates(spark, lake):
+    lake.staging.adopt(staging(spark, window(), window(window_start=NOW - timedelta(days=2))))
     catalog = lake.staging.serve(NOW)
+    data_files(lake.staging.table.path)[0].write_text("made unreadable for the test")
     today = catalog.read(catalog.country_daily_summary).where("flight_date = DATE '2026-03-09'")
-    assert "EqualTo(flight_date,2026-03-09)" in plan_of(today)
-    assert "GreaterThanOrEqual(flight_date,2026-03-08)" in plan_of(catalog.read(catalog.rolling_24h_activity))
+    assert today.count() == catalog.read(catalog.rolling_24h_activity).count() == 1
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, configure, plan_of):
