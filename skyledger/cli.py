@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import queries, schemas
 from skyledger.functions.times import to_utc, utc_now
 from skyledger.operators.cleaning import DEFAULT_RULES, CleaningRules
-from skyledger.plans import backfill, bronze
+from skyledger.plans import backfill, bronze, layers
+from skyledger.plans.inbox import Inbox
 from skyledger.plans.lake import EVERYTHING, Lake, Span
 from skyledger.plans.medallion import STAGES, MedallionRun, Settings, new_run_id
 from skyledger.session import build_session
 from skyledger.sources import fetch, landing
+from skyledger.sources.daily_csv import open_csv
+from skyledger.sources.datasets import BYTES_PER_BATCH
 from skyledger.sources.scratch import SavedCopy
 from skyledger.sources.table import save_result
 from skyledger.sources.warehouse import Warehouse
@@ -53,7 +56,10 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
         rules=_rules(args),
         retention=timedelta(days=args.retention_days),
         catalog_name=args.catalog,
-        warehouse=Warehouse(spark, args.jdbc_url, properties) if args.jdbc_url else None,
+        warehouse=Warehouse(spark, args.jdbc_url, properties, text_type=args.jdbc_text_type) if args.jdbc_url else None,
+        csv_folder=args.csv,
+        views_follow_clock=not args.pin_views,
+        strict=args.strict,
     )
 
 
@@ -65,13 +71,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake(spark, args.lake)
     if args.landing:
-        snapshots = landing.read_landed_files(spark, args.landing)
+        snapshots = Inbox(lake, args.landing)
     else:
         snapshots = spark.read.schema(schemas.BRONZE).parquet(args.snapshots) if args.snapshots else None
     run_id = args.run_id or new_run_id(args.as_of)
     logger.info("run id: %s", run_id)
-    run = MedallionRun(Lake(spark, args.lake), run_id, args.as_of, snapshots, _settings(spark, args))
+    run = MedallionRun(lake, run_id, args.as_of, snapshots, _settings(spark, args))
     if args.stage:
         run.run_stage(args.stage)
     else:
@@ -89,13 +96,25 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.landing:
-        arrivals = landing.stream_landed_files(spark, args.landing)
+        arrivals = landing.watch_landing(spark, args.landing, args.batch_bytes)
     else:
-        arrivals = spark.readStream.schema(schemas.BRONZE).parquet(args.snapshots)
-    job = MedallionStream(spark, args.lake, _settings(spark, args))
+        reader = spark.readStream.schema(schemas.BRONZE).option("maxBytesPerTrigger", args.batch_bytes)
+        arrivals = reader.parquet(args.snapshots)
+    job = MedallionStream(spark, args.lake, _settings(spark, args), landing=args.landing)
     job.start(arrivals, every=None if args.once else POLL_INTERVAL).awaitTermination()
 
 
+def _gate_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    silver = open_csv(spark, args.folder)
+    output = f"{args.lake}/gated/{new_run_id(utc_now())}"
+    logger.info("released and quarantined rows go to %s", output)
+    _deliver(layers.gate_files(silver.silver_files(), silver.silver_rows(), output, args.strict).report, args)
+
+
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    Lake(spark, args.lake).staging.load_lines(open_csv(spark, args.folder).gold_lines(), args.as_of)
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(backfill.replay(Lake(spark, args.lake), _rules(args), Span(args.first_id, args.last_id)), args)
 
@@ -136,6 +155,10 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--catalog", help="what the SQL namespaces are named after")
     command.add_argument("--jdbc-url", help="a database whose table window_metrics is loaded too")
     command.add_argument("--jdbc-properties", type=Path, help="a JSON file of its settings, such as user and password")
+    command.add_argument("--jdbc-text-type", default=Warehouse.text_type, help="its type for text of any length")
+    command.add_argument("--csv", help="a folder to which silver and gold are also exported, per feed and day")
+    command.add_argument("--pin-views", action="store_true", help="keep the 24-hour view at the time of the run")
+    command.add_argument("--strict", action="store_true", help="fail if any snapshot is rejected or held back")
 
 
 def _add_input(command: argparse.ArgumentParser, required: bool) -> None:
@@ -175,6 +198,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "process newly landed snapshots every 30 minutes", _add_settings)
     _add_input(stream, required=True)
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="the most to take in one micro-batch")
+
+    gate = command("gate-csv", _gate_csv, "check silver CSV files, and sort their rows into a new folder", _add_output)
+    gate.add_argument("folder", help="the CSV files")
+    gate.add_argument("--strict", action="store_true", help="fail if any file is held back")
+
+    load = command("load-csv", _load_csv, "upsert gold CSV files into the staging table", _add_clock)
+    load.add_argument("folder", help="the CSV files")
 
     replay = command("replay", _replay, "rebuild silver and gold from bronze", _add_limits, _add_output)
     replay.add_argument("--first-id", type=int, default=EVERYTHING.first_id)

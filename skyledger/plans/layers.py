@@ -1,6 +1,7 @@
 """Building the stored silver and gold layers, with the gate between them."""
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +12,26 @@ from skyledger.operators.grouping import join_lookup
 from skyledger.plans.bronze import with_ingest_date
 from skyledger.plans.lake import EVERYTHING, Lake, Span
 from skyledger.sources.datasets import spread
-from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table, save_result
 
 
-def replace_snapshots(layer: Table, rows: DataFrame, snapshots: DataFrame, span: Span = EVERYTHING) -> None:
-    """Make ``rows`` all that the layer holds of ``snapshots``, which lie in ``span``.
+def remove_snapshots(layer: Table, snapshots: DataFrame, span: Span = EVERYTHING) -> None:
+    """Take out what an earlier run, finished or not, stored of ``snapshots``, which lie in ``span``.
 
-    New snapshots are simply appended. Stored rows are copied only where an earlier run, finished
-    or not, left some of these snapshots among others that must stay.
+    Rows are copied only where some of these snapshots share a partition with others that must stay.
     """
+    layer.create()
     layer.recover()
-    if not layer.exists() or span.read(layer).isEmpty():
-        layer.append(rows)
-        return
-    [partition] = layer.partition_by
-    stored = Span(dates=span.dates).read(layer).select(partition, "snapshot_id").distinct()
-    redone = snapshots.select("snapshot_id", F.lit(True).alias("is_outdated")).distinct()
-    marked = stored.join(redone, "snapshot_id", "left")
-    outdated, staying = marked.agg(
-        F.collect_set(F.when(F.col("is_outdated"), F.col(partition))), F.count_if(F.col("is_outdated").isNull())
-    ).first()
-    if not staying:
-        layer.overwrite(rows, outdated)
+    if not layer.partitions() or span.read(layer).isEmpty():
         return
-    if outdated:
+    redone = snapshots.select("snapshot_id").distinct()
+    if outdated := layer.partitions_of(join_lookup(span.read(layer), redone, ["snapshot_id"], "left_semi")):
         layer.rewrite(outdated, join_lookup(layer.read_partitions(outdated), redone, ["snapshot_id"], "left_anti"))
+
+
+def replace_snapshots(layer: Table, rows: DataFrame, snapshots: DataFrame, span: Span = EVERYTHING) -> None:
+    """Make ``rows`` all that the layer holds of ``snapshots``, which lie in ``span``."""
+    remove_snapshots(layer, snapshots, span)
     layer.append(rows)
 
 
@@ -46,13 +41,21 @@ def build_silver(
     span: Span = EVERYTHING,
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
 ) -> None:
-    """Clean raw ``snapshots`` into ``lake.silver``; record verdicts and losses in ``lake.payload_checks``."""
-    per_payload = ["snapshot_id", "ingest_date", "verdict", "state_count"]
+    """Clean raw ``snapshots`` into ``lake.silver`` and ``lake.dropped``, with one parse and one write.
+
+    Their verdicts and losses, for ``lake.payload_checks``, are then counted from a few columns of those files.
+    """
+    lake.reports.create()
+    for layer in (lake.silver, lake.dropped):
+        remove_snapshots(layer, snapshots, span)
     screened = cleaning.screen_payloads(with_ingest_date(spread(snapshots)), rules)
-    with cached(screened.select(*per_payload, *schemas.SILVER_COLUMNS, "drop_reason")) as parsed:
-        replace_snapshots(lake.silver, parsed.where(F.col("drop_reason").isNull()), snapshots, span)
-        checks = parsed.groupBy(per_payload).agg(*cleaning.funnel_counts(rules))
-        replace_snapshots(lake.payload_checks, checks, snapshots, span)
+    lake.reports.append(screened.withColumn("layer", F.when(F.isnull("drop_reason"), "silver").otherwise("dropped")))
+
+    folders = ["silver", "dropped"] if span.dates is None else list(product(["silver", "dropped"], span.dates))
+    stored = lake.reports.read_partitions(folders).where(F.col("snapshot_id").between(span.first_id, span.last_id))
+    counts = stored.groupBy("snapshot_id", "ingest_date", "verdict", "state_count").agg(*cleaning.funnel_counts(rules))
+    checks = counts.join(snapshots.select("snapshot_id"), "snapshot_id", "left_semi")
+    replace_snapshots(lake.payload_checks, checks, snapshots, span)
 
 
 def judge_silver(lake: Lake, span: Span = EVERYTHING) -> None:

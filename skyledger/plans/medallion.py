@@ -8,12 +8,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.times import instant, to_utc
 from skyledger.operators import cleaning, gate, payloads
 from skyledger.plans import bronze, layers, reports
+from skyledger.plans.inbox import Inbox
 from skyledger.plans.lake import EVERYTHING, Lake, Span
-from skyledger.plans.runs import RetryPolicy, RunLog, StageFailed
+from skyledger.plans.runs import BadInput, RetryPolicy, RunLog, StageFailed
+from skyledger.sources import daily_csv
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,6 +36,12 @@ class Settings:
     """What the SQL namespaces are named after; by default, after the lake's location."""
     warehouse: Warehouse | None = None
     """A database table that also gets the windows that a load changes."""
+    csv_folder: str | None = None
+    """Where each feed's last run of each day is also exported, as ``silver`` and ``gold`` CSV."""
+    views_follow_clock: bool = False
+    """Whether the served 24-hour view moves on with the time, rather than staying at the run's ``as_of``."""
+    strict: bool = False
+    """Whether one snapshot that is rejected or held fails the run, so that nothing of it is loaded."""
     on_failure: Callable[[StageFailed], None] | None = None
     """Called when a stage has failed for good, for instance to page someone."""
 
@@ -42,8 +52,8 @@ DEFAULT_SETTINGS = Settings()
 class MedallionRun:
     """One run of the job. Each stage reads only what the stages before it have stored.
 
-    To resume a run, create it again with the same ``run_id``. It needs its ``snapshots`` only
-    until they have landed.
+    To resume a run, create it again with the same ``run_id``. It needs its ``snapshots``, bronze rows
+    or the ``Inbox`` of a landing folder, only until they have landed.
     """
 
     def __init__(
@@ -51,7 +61,7 @@ class MedallionRun:
         lake: Lake,
         run_id: str,
         as_of: datetime,
-        snapshots: DataFrame | None = None,
+        snapshots: DataFrame | Inbox | None = None,
         settings: Settings = DEFAULT_SETTINGS,
     ):
         self.lake = lake
@@ -85,36 +95,54 @@ class MedallionRun:
         except StageFailed as failure:
             self._alert(failure)
             raise
+        if stage == "land" and isinstance(self._snapshots, Inbox):
+            self._snapshots.acknowledge(self.span)
 
     def _expire(self) -> dict:
         return {"removed": bronze.apply_retention(self.lake.bronze, self._as_of, self._settings.retention)}
 
     def _land(self) -> dict:
-        return asdict(bronze.land(self.lake.bronze, self._snapshots))
+        arrivals = self._snapshots.new_snapshots() if isinstance(self._snapshots, Inbox) else self._snapshots
+        return asdict(bronze.land(self.lake.bronze, arrivals))
 
     def _silver(self) -> None:
         layers.build_silver(self.lake, self.span.read(self.lake.bronze), self.span, self._settings.rules)
+        self._export("silver", self.lake.silver, daily_csv.SILVER_EXPORT, self.lake.payload_checks, payloads.ACCEPTED)
 
     def _gate(self) -> dict:
         layers.judge_silver(self.lake, self.span)
         held = dict(layers.held_snapshots(self.lake, self.span).groupBy("verdict").count().collect())
+        if held and self._settings.strict:
+            raise BadInput(f"snapshots held back: {held}")
         if held:
             logger.warning("snapshots held back: %s", held)
         return {"held": held}
 
     def _gold(self) -> None:
         layers.build_gold(self.lake, self.span)
+        self._export("gold", self.lake.gold, daily_csv.GOLD_EXPORT, self.lake.gate_report, gate.PASSED)
+
+    def _export(self, name: str, layer: Table, columns: StructType, verdicts: Table, needed: str) -> None:
+        """Export a layer as daily CSV. A snapshot that did not get that far leaves its day's output alone."""
+        if folder := self._settings.csv_folder:
+            arrived = self.span.read(verdicts).where(F.col("verdict") == needed)
+            runs = self.span.read(self.lake.bronze).join(arrived, "snapshot_id", "left_semi")
+            export = daily_csv.DailyCsv(self.lake.spark, f"{folder}/{name}", columns)
+            export.write(runs.withColumnRenamed("landed_at", "written_at"), self.span.read(layer))
 
     def _load(self) -> dict:
         load = self.lake.staging.load_gold(self.span.read(self.lake.gold), self._as_of)
         if warehouse := self._settings.warehouse:
             warehouse.create_if_absent()
-            warehouse.upsert(self.lake.staging.read(load.dates).where(F.col("load_time") == instant(self._as_of)))
+            warehouse.upsert(self.lake.staging.stored(load.dates).where(F.col("load_time") == instant(self._as_of)))
+            warehouse.serve_views(self._as_of)
         return {"merged": load.lines_merged}
 
     def _dashboard(self) -> dict:
         catalog = self.lake.staging.serve(self._as_of, self._settings.catalog_name)
         reports.refresh_dashboard(self.lake.dashboard, catalog, self._as_of)
+        if self._settings.views_follow_clock:
+            catalog.set_up()
         return {"views": catalog.analytics}
 
     def _alert(self, failure: StageFailed) -> None:
@@ -148,7 +176,7 @@ def account_for_snapshots(lake: Lake, span: Span = EVERYTHING) -> DataFrame:
     )
     gold_rows = span.read(lake.gold).groupBy("snapshot_id").agg(F.count("*").alias("gold_rows"))
     wins = (
-        lake.staging.table.read()
+        lake.staging.stored()
         .groupBy(F.col("batch_id").alias("snapshot_id"))
         .agg(F.count("*").alias("staging_rows"), F.sum("total_flights").alias("staging_flights"))
     )

@@ -28,6 +28,10 @@ class RetryPolicy:
         return min(self.first_pause * 2 ** (attempt - 1), self.longest_pause)
 
 
+class BadInput(ValueError):
+    """A stage refuses its input. Trying again would not help, so it is not retried."""
+
+
 class StageFailed(RuntimeError):
     """A stage failed on its last attempt. The error itself is this one's cause."""
 
@@ -64,7 +68,7 @@ class RunLog:
                 result = work()
             except Exception as error:
                 self._record(stage, "failed", attempt, error=f"{type(error).__name__}: {error}")
-                if attempt > self._retry.retries:
+                if attempt > self._retry.retries or isinstance(error, BadInput):
                     raise StageFailed(stage, attempt) from error
                 logger.warning("stage %s failed on attempt %d and will be retried: %s", stage, attempt, error)
                 time.sleep(self._retry.pause_after(attempt).total_seconds())

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.numbers import nan_to_null
 from skyledger.operators import cleaning, gold
-from skyledger.operators.grouping import within_keys
+from skyledger.operators.grouping import join_lookup, within_keys
 from skyledger.plans import layers
 from skyledger.plans.lake import Lake
-from skyledger.sources.daily_csv import DailyCsv
+from skyledger.sources import daily_csv
 from skyledger.sources.datasets import read_dataset, read_payloads
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.table import save_result
@@ -62,22 +62,28 @@ def gold_aggregate(spark: SparkSession, data_dir: str, store: str | None = None)
     return layers.aggregate_files(read_dataset(spark, data_dir, "silver_states"), store or new_folder(spark, "gold"))
 
 
+def _silver_export(spark: SparkSession, data_dir: str, store: str | None) -> daily_csv.DailyCsv:
+    export = daily_csv.DailyCsv(spark, store or new_folder(spark, "silver-csv"), daily_csv.SILVER_EXPORT)
+    export.write(read_dataset(spark, data_dir, "silver_files"), read_dataset(spark, data_dir, "silver_states"))
+    return export
+
+
 def silver_daily_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export each feed's last silver snapshot of each day as CSV, and read the rows back."""
-    columns = schemas.only(schemas.SILVER, *schemas.SILVER_COLUMNS)
-    export = DailyCsv(spark, store or new_folder(spark, "silver-csv"), columns)
-    export.write(read_dataset(spark, data_dir, "silver_files"), read_dataset(spark, data_dir, "silver_states"))
-    return export.read()
+    return _silver_export(spark, data_dir, store).read()
 
 
 def silver_export_sizes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Export silver as CSV, and count the rows that each feed's daily output holds."""
-    return silver_daily_files(spark, data_dir, store).groupBy("feed", "run_date").agg(F.count("*").alias("row_count"))
+    """Export silver as CSV, and count the rows that each feed's daily output holds, if any."""
+    export, day = _silver_export(spark, data_dir, store), ["feed", "run_date"]
+    sizes = export.read().groupBy(day).agg(F.count("*").alias("row_count"))
+    return export.runs().select(day).join(sizes, day, "left").fillna(0, ["row_count"])
 
 
 def gold_daily_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export the gold rows of each feed's last snapshot of each day as CSV, and read them back."""
-    metrics = gold.window_metrics(read_dataset(spark, data_dir, "silver_states"))
-    export = DailyCsv(spark, store or new_folder(spark, "gold-csv"), schemas.WINDOW_METRICS)
-    export.write(read_dataset(spark, data_dir, "silver_files"), metrics)
+    runs, silver = (read_dataset(spark, data_dir, name) for name in ("silver_files", "silver_states"))
+    exported = join_lookup(silver, daily_csv.last_runs(runs).select("snapshot_id"), ["snapshot_id"], "left_semi")
+    export = daily_csv.DailyCsv(spark, store or new_folder(spark, "gold-csv"), daily_csv.GOLD_EXPORT)
+    export.write(runs, gold.window_metrics(exported))
     return export.read()

@@ -156,4 +156,4 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored silver layer with its declared schema, each row with the feed of its file."""
     files = read_dataset(spark, data_dir, "silver_files").select("snapshot_id", "feed")
-    return read_dataset(spark, data_dir, "silver_states").join(files, "snapshot_id")
+    return read_dataset(spark, data_dir, "silver_states").join(files, "snapshot_id", "left")

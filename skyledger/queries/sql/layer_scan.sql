@@ -1 +1 @@
-SELECT silver_states.*, feed FROM silver_states JOIN silver_files USING (snapshot_id)
+SELECT silver_states.*, feed FROM silver_states LEFT JOIN silver_files USING (snapshot_id)

@@ -1 +1,3 @@
-SELECT feed, run_date, count(*) AS row_count FROM {silver_daily_files} GROUP BY ALL
+SELECT feed, run_date, count(silver_states.snapshot_id) AS row_count
+FROM {last_runs} LEFT JOIN silver_states USING (snapshot_id)
+GROUP BY ALL

@@ -1,26 +1,42 @@
 """CSV exports of silver or gold: one output per feed and run date, holding that day's last run."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skyledger.functions.numbers import nan_to_null
 from skyledger.operators.grouping import join_lookup
-from skyledger.schemas import DATE, DOUBLE, TEXT, schema
+from skyledger.schemas import DATE, DOUBLE, LONG, SILVER, SILVER_COLUMNS, TEXT, WINDOW_METRICS, only, schema
+from skyledger.sources.csv_layers import CSV_DIALECT, CsvLayer, read_csv_layer
 from skyledger.sources.table import Layout, Table
 
-# Quoting as in RFC 4180, and no trimming, so that any text survives the round trip.
+SILVER_EXPORT = only(SILVER, *SILVER_COLUMNS)
+GOLD_EXPORT = WINDOW_METRICS
+
 CSV_OPTIONS = {
+    **CSV_DIALECT,
     "header": "true",
-    "multiLine": "true",
-    "escape": '"',
+    "enforceSchema": "false",
     "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "mode": "FAILFAST",
 }
 
+_FOLDERS = schema(run_date=DATE, feed_folder=TEXT)
+
+
+def last_runs(runs: DataFrame) -> DataFrame:
+    """The greatest ``snapshot_id`` of each ``feed`` and ``run_date``, the date of ``written_at``."""
+    days = runs.groupBy("feed", F.to_date("written_at").alias("run_date"))
+    return days.agg(F.max("snapshot_id").alias("snapshot_id"))
+
+
+def _run_table(spark: SparkSession, path: str) -> Table:
+    """Which snapshot each output holds."""
+    return Table(spark, f"{path}/_runs/last", schema(feed=TEXT, snapshot_id=LONG, run_date=DATE), ["run_date"])
+
 
 def _folder_name(feed: Column) -> Column:
     """The feed's own name if every file system can hold and tell it apart, and else its digest."""
@@ -39,11 +55,12 @@ class DailyCsv:
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         self._columns = columns
+        self._runs = _run_table(spark, path)
         self._table = Table(
             spark,
             path,
-            schema(schema(feed=TEXT), columns, run_date=DATE, feed_folder=TEXT),
-            partition_by=("run_date", "feed_folder"),
+            schema(schema(feed=TEXT), columns, _FOLDERS),
+            partition_by=_FOLDERS.names,
             layout=Layout.SCATTERED,
             format="csv",
             options=CSV_OPTIONS,
@@ -53,21 +70,41 @@ class DailyCsv:
         """Replace the output of each feed and date in ``runs`` with the ``rows`` of its last snapshot.
 
         ``runs`` has ``snapshot_id``, ``feed`` and ``written_at``. A last run without rows leaves its
-        day empty.
+        day only a header, and a run older than the one that a day holds is skipped.
         """
-        last_runs = (
-            runs.groupBy("feed", F.to_date("written_at").alias("run_date"))
-            .agg(F.max("snapshot_id").alias("snapshot_id"))
-            .withColumn("feed_folder", _folder_name(F.col("feed")))
-        )
-        if self._table.exists():
-            without_rows = last_runs.join(rows.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
-            for partition in without_rows.select(*self._table.partition_by).toLocalIterator():
-                self._table.truncate(*partition)
-        values = rows.withColumns({field.name: _as_written(field) for field in self._columns})
-        self._table.overwrite(join_lookup(values, last_runs, ["snapshot_id"]))
+        self._table.create()
+        arriving = last_runs(runs)
+        self._runs.upsert(arriving, self._runs.partitions_of(arriving), ["feed", "run_date"], ["snapshot_id"])
+        due = self.runs().join(runs, "snapshot_id", "left_semi").withColumn("feed_folder", _folder_name(F.col("feed")))
+        values = rows.select("snapshot_id", *(_as_written(field).alias(field.name) for field in self._columns))
+        self._table.overwrite(join_lookup(values, due, ["snapshot_id"]))
+
+        # Spark writes no file for no rows, so the header of an empty day is written as its only row.
+        names = ["feed", *self._columns.names]
+        as_text = schema(schema(**dict.fromkeys(names, TEXT)), _FOLDERS)
+        headers = due.join(rows.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+        headless = replace(self._table, schema=as_text, options={**CSV_OPTIONS, "header": "false"})
+        headless.overwrite(headers.withColumns({name: F.lit(name) for name in names}))
+
+    def runs(self) -> DataFrame:
+        """The ``snapshot_id`` that the output of each ``feed`` and ``run_date`` holds."""
+        return self._runs.read()
 
     def read(self) -> DataFrame:
         """All outputs, with their declared types. An absent path is an error."""
         feed = F.coalesce("feed", F.lit("")).alias("feed")
         return self._table.read().select(feed, "run_date", *self._columns.names)
+
+
+def open_csv(spark: SparkSession, path: str) -> CsvLayer:
+    """The CSV files under ``path``, ready for the gate or the loader. A :class:`DailyCsv` keeps its snapshot ids."""
+    runs = _run_table(spark, path)
+    if not runs.exists():
+        return read_csv_layer(spark, path)
+
+    def identify(files: DataFrame) -> DataFrame:
+        folders = {name: F.regexp_extract("file_name", f".*/{name}=([^/]*)/", 1) for name in _FOLDERS.names}
+        placed = files.drop("feed").withColumns(folders).withColumn("run_date", F.col("run_date").try_cast("date"))
+        return placed.join(runs.read().withColumn("feed_folder", _folder_name(F.col("feed"))), _FOLDERS.names)
+
+    return read_csv_layer(spark, path, identify)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import utc_now
+from skyledger.plans.inbox import Inbox
 from skyledger.plans.lake import Lake
 from skyledger.plans.medallion import DEFAULT_SETTINGS, STAGES, MedallionRun, Settings
 from skyledger.plans.staging import Staging
@@ -21,6 +22,8 @@ class MedallionStream(StreamJob):
 
     A later poll replaces a window however old it is, which a watermarked aggregate could not do.
     So there is no stream state: the staging table itself knows which snapshot won each window.
+
+    With a ``landing`` folder, the arrivals are the names that ``sources.landing.watch_landing`` gives.
     """
 
     def __init__(
@@ -30,16 +33,22 @@ class MedallionStream(StreamJob):
         settings: Settings = DEFAULT_SETTINGS,
         clock: Clock = utc_now,
         until: str = STAGES[-1],
+        landing: str | None = None,
     ):
         self.lake = Lake(spark, root)
         super().__init__(root, self.lake.staging.table, STAGING.names)
         self._settings = settings
         self._until = until
+        self._landing = landing
         self._clock = clock
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         stream_id = files.read_json(self.lake.spark, f"{self.root}/checkpoint/metadata")["id"]
-        MedallionRun(self.lake, f"{stream_id}-{epoch}", self._clock(), batch, self._settings).run(self._until)
+        snapshots = Inbox(self.lake, self._landing, among=batch) if self._landing else batch
+        MedallionRun(self.lake, f"{stream_id}-{epoch}", self._clock(), snapshots, self._settings).run(self._until)
+
+    def stored(self) -> DataFrame:
+        return self.lake.staging.stored()
 
 
 class StagingUpsertStream(StreamJob):
@@ -52,3 +61,6 @@ class StagingUpsertStream(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self.staging.load_lines(batch, self._clock())
+
+    def stored(self) -> DataFrame:
+        return self.staging.stored()

@@ -54,6 +54,17 @@ def test_retention_removes_only_old_polled_snapshots(spark, lake):
     assert data_files(f"{lake.bronze.path}/ingest_date={NOW.date()}") == todays_files
 
 
+def test_retention_rewrites_only_the_half_hour_at_its_limit(spark, lake):
+    polls = [snapshot(minute, "{}", landed_at=NOON + timedelta(minutes=minute)) for minute in range(-60, 90, 10)]
+    bronze.land(lake.bronze, frame(spark, schemas.BRONZE, [*polls, snapshot(1, "{}", file_name="notes.json")]))
+    for minutes, removed in [(15, 8), (45, 3)]:
+        before = set(data_files(lake.bronze.path))
+        assert bronze.apply_retention(lake.bronze, NOON + timedelta(days=2, minutes=minutes)) == removed
+        [rewritten] = set(data_files(lake.bronze.path)) - before
+        assert pq.read_table(rewritten)["snapshot_id"].to_pylist() == [minutes + 5]
+    assert values(lake.bronze.read(), "snapshot_id") == [1, 50, 60, 70, 80]
+
+
 def test_a_missing_store_or_folder_holds_nothing(spark, lake):
     assert bronze.apply_retention(lake.bronze, NOW) == 0
     assert landing.read_landed_files(spark, f"{lake.root}/landing").isEmpty()
@@ -92,3 +103,10 @@ def test_one_failed_fetch_does_not_stop_the_others(spark, addresses):
 @pytest.mark.parametrize("options", [{}, {"schemes": ["file"], "timeout": 0}], ids=["other scheme", "too slow"])
 def test_fetching_gives_up(spark, addresses, options):
     assert set(values(fetch.poll(spark, addresses, NOW, **options), "status")) == {"unreachable"}
+
+
+def test_a_source_that_never_answers_is_left_behind(spark, addresses, tmp_path):
+    os.mkfifo(tmp_path / "stalled")
+    sources = {"good": addresses["good"], "stalled": (tmp_path / "stalled").as_uri()}
+    fetched = fetch.poll(spark, sources, NOW, schemes=["file"], timeout=1)
+    assert values(fetched, "feed", "status") == [("good", "ok"), ("stalled", "unreachable")]

@@ -6,18 +6,35 @@ import pytest
 
 from skyledger import schemas
 from skyledger.functions.times import utc_now
+from skyledger.operators import views
 from skyledger.plans.reports import StoredDailySummary
 from skyledger.plans.staging import LoadReport, Staging, load_warehouse
+from skyledger.queries.loading import warehouse_load
 from skyledger.sources.daily_csv import DailyCsv
-from skyledger.sources.warehouse import embedded_warehouse
-from tests.builders import NAN, NOON, NOON_EPOCH, NOW, data_files, frame, line, lines, report, staging, values, window
+from skyledger.sources.warehouse import MixedLoads, embedded_warehouse
+from tests.builders import (
+    INF,
+    NAN,
+    NOON,
+    NOON_EPOCH,
+    NOW,
+    data_files,
+    frame,
+    line,
+    lines,
+    report,
+    staging,
+    values,
+    window,
+)
+from tests.odd_data import write_datasets
 
 LAST_MONTH = NOON - timedelta(days=30)
 
 
 def test_a_load_replaces_matched_windows_and_keeps_all_others(spark, lake):
     lake.staging.adopt(staging(spark, window("Arland", 9), window("arland", 8), window(window_start=LAST_MONTH)))
-    old_files = data_files(f"{lake.staging.table.path}/flight_month=2026-02-01")
+    old_files = data_files(f"{lake.staging.table.path}/scope=served/flight_month=2026-02-01")
     delivered = lines(
         spark,
         line(1, total_flights=5),
@@ -32,7 +49,7 @@ def test_a_load_replaces_matched_windows_and_keeps_all_others(spark, lake):
             ("arland", 8, 9000.0, NOON),
             ("Ébor", 1, 9000.0, NOW),
         ]
-    assert data_files(f"{lake.staging.table.path}/flight_month=2026-02-01") == old_files
+    assert data_files(f"{lake.staging.table.path}/scope=served/flight_month=2026-02-01") == old_files
 
 
 def test_unloadable_lines_are_quarantined_once_and_counted(spark, lake):
@@ -56,12 +73,45 @@ def test_a_row_inserted_by_hand_gets_a_load_time_and_shows_in_both_views(spark,
     catalog = lake.staging.serve(NOW)
     name = catalog.window_metrics
     spark.sql(f"INSERT INTO {name} (window_start, origin_country, total_flights) SELECT TIMESTAMP_NTZ '{NOON}', 'A', 3")
-    assert spark.table(name).dtypes[: len(schemas.STAGING)] == staging(spark).dtypes
+    assert spark.table(name).dtypes == staging(spark).dtypes
     assert abs(spark.table(name).first()["load_time"] - utc_now()) < timedelta(minutes=5)
     assert values(catalog.read(catalog.country_daily_summary), "flight_date") == [NOON.date()]
     assert values(catalog.inventory(), "flights") == [3, 3, 3]
 
 
+def test_a_load_leaves_one_row_per_key_after_a_plain_insert(spark, lake):
+    lake.staging.adopt(staging(spark, window("Ébor", 9), window(window_start=LAST_MONTH)))
+    catalog = lake.staging.serve(NOW)
+    inserted = staging(spark, window("Arland", 3), window("Ébor", 4, load_time=NOW))
+    spark.sql(f"INSERT INTO {catalog.window_metrics} SELECT * FROM {{inserted}}", inserted=inserted)
+    assert ("Arland", 3) in values(lake.staging.read([NOON.date()]), "origin_country", "total_flights")
+
+    lake.staging.load_lines(lines(spark, line(1, total_flights=5)), NOW)
+    expected = [("Arland", 1), ("Arland", 5), ("Ébor", 4)]
+    for rows in (lake.staging.read(), *map(catalog.read, (catalog.window_metrics, catalog.country_daily_summary))):
+        assert values(rows, "origin_country", "total_flights") == expected
+
+
+def test_views_show_loads_made_through_another_object(spark, lake):
+    lake.staging.adopt(staging(spark, window("Arland", 9)))
+    catalog = lake.staging.serve(NOW)
+    assert values(catalog.read(catalog.country_daily_summary), "total_flights") == [9]
+    delivered = lines(spark, line(1, total_flights=2), line(1, 2, window_start=str(LAST_MONTH)))
+    Staging(spark, lake.staging.table.path).load_lines(delivered, NOW)
+    assert values(catalog.read(catalog.country_daily_summary), "total_flights") == [1, 2]
+
+
+def test_snapshots_and_batches_are_never_mixed_in_silence(spark, lake):
+    lake.staging.load_gold(frame(spark, schemas.GOLD, [window(snapshot_id=2**60)]), NOON)
+    with pytest.raises(MixedLoads, match="loaded from snapshots"):
+        lake.staging.load_lines(lines(spark, line(1)), NOW)
+    with embedded_warehouse(spark) as warehouse:
+        warehouse.create_if_absent()
+        warehouse.upsert(lake.staging.stored())
+        with pytest.raises(MixedLoads):
+            load_warehouse(warehouse, lines(spark, line(1)), NOW)
+
+
 def test_a_catalog_name_cannot_be_taken_over_by_another_table(spark, tmp_path):
     Staging(spark, str(tmp_path / "one")).serve(name="contested")
     with pytest.raises(ValueError, match="already names a table"):
@@ -100,6 +150,41 @@ def test_the_database_ends_with_the_rows_of_the_staging_table(spark, lake):
         assert values(warehouse.read()) == values(lake.staging.read())
 
 
+def test_the_database_agrees_on_old_batches_infinities_and_long_names(spark, lake):
+    name = "L" * 50_000
+    newer = [line(2, total_flights=7, avg_velocity=-INF, max_velocity=INF), line(2, 2, origin_country=name)]
+    with embedded_warehouse(spark) as warehouse:
+        for delivered in (newer, [line(1), line(3, origin_country=name, total_flights=8)]):
+            load_warehouse(warehouse, lines(spark, *delivered), NOW)
+            lake.staging.load_lines(lines(spark, *delivered), NOW)
+        assert values(warehouse.read()) == values(lake.staging.read())
+    columns = ("origin_country", "total_flights", "avg_velocity", "max_velocity")
+    assert values(lake.staging.read(), *columns) == [("Arland", 7, -INF, INF), (name, 8, 200, 250)]
+
+
+def test_a_target_with_live_rows_is_not_seeded_again(spark, tmp_path):
+    folder = write_datasets(tmp_path, {"staging_metrics": [window("Ébor", 1)], "gold_batches": [line(1)]})
+    with embedded_warehouse(spark) as warehouse:
+        warehouse.create_if_absent()
+        warehouse.upsert(staging(spark, window("Ébor", 6)))
+        warehouse_load(spark, folder, target=warehouse)
+        assert values(warehouse.read(), "origin_country", "total_flights") == [("Arland", 1), ("Ébor", 6)]
+
+
+def test_the_database_serves_the_same_views_as_spark(spark):
+    later = NOON + timedelta(minutes=5)
+    ties = [window(avg_velocity=0.12), window(window_start=later, avg_velocity=0.13, max_velocity=INF), window("B", 2)]
+    stored = staging(spark, *ties, window("C", avg_velocity=-1.015, avg_altitude=None), window(window_start=LAST_MONTH))
+    with embedded_warehouse(spark) as warehouse:
+        warehouse.create_if_absent()
+        warehouse.upsert(stored)
+        for as_of in (LAST_MONTH, NOW):
+            warehouse.serve_views(as_of)
+        expected = views.country_daily_summary(stored), views.rolling_24h_activity(stored, NOW)
+        for served, own in zip(warehouse.read_views(), expected):
+            assert served.columns == own.columns and values(served) == values(own)
+
+
 def test_rows_that_a_repeated_task_sent_twice_are_merged_once(spark, monkeypatch):
     rows = staging(spark, window("Arland"), window("Ébor"))
     send = type(rows.write).jdbc

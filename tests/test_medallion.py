@@ -96,6 +96,21 @@ def test_a_failed_run_is_recorded_and_resumes_without_its_half_written_output(sp
     assert data_files(lake.silver.path) == silver_files
 
 
+def test_a_strict_run_fails_at_once_on_an_empty_poll(spark, lake):
+    alerts = []
+    with pytest.raises(StageFailed, match="gate failed 1 times"):
+        run_medallion(snapshots(spark, BODIES[0], payload()), lake.root, NOW, Settings(strict=True, on_failure=alerts.append))
+    assert [str(alert.__cause__) for alert in alerts] == ["snapshots held back: {'no_states': 1}"]
+    assert not lake.staging.table.exists()
+
+
+def test_served_views_can_age_with_the_clock_while_the_dashboard_keeps_its_time(spark, lake, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.catalog.NOW_SQL", f"TIMESTAMP_NTZ '{NOW + timedelta(days=1)}'")
+    run_medallion(snapshots(spark, BODIES[0]), lake.root, NOW, Settings(catalog_name="aging", views_follow_clock=True))
+    assert spark.table("aging_analytics.rolling_24h_activity").isEmpty()
+    assert values(lake.dashboard.read().where("label = 'flights_last_24h'"), "amount") == [3]
+
+
 def test_a_stage_that_recovers_is_done(spark, tmp_path):
     divisors = iter([0, 0, 4])
     log = RunLog(spark, str(tmp_path), AT_ONCE)

@@ -11,14 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import schemas
 from skyledger.queries import definitions
+from skyledger.sources.change_log import ChangeLog
 from skyledger.sources.datasets import read_dataset, stream_dataset
 from skyledger.streaming.aircraft import ContactSessions, LastPositions, NewPositions, TakeoffsAndLandings
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.loading import MedallionStream, StagingUpsertStream
 from skyledger.streaming.monitoring import FeedStatus, GateAlerts
 from skyledger.streaming.traffic import RollingActivity, WindowTraffic
-from tests.builders import NOW
+from tests.builders import NOW, archived, arrow_table, data_files, frame, report, values
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.odd_data import FIRST_POLL
 
@@ -107,7 +109,8 @@ def test_a_stream_can_be_read_before_anything_has_arrived(spark, tmp_path):
 def test_the_whole_job_lands_each_payload_once(run_interrupted, spark, odd_dir):
     before_any_expiry = partial(MedallionStream, clock=lambda: FIRST_POLL)
     job = run_interrupted("medallion_stream", Case(before_any_expiry, "bronze_snapshots", _at_random, ("load_time",)))
-    assert_same_rows(job.lake.bronze.read().drop("ingest_date"), read_dataset(spark, odd_dir, "bronze_snapshots"))
+    arrived = read_dataset(spark, odd_dir, "bronze_snapshots")
+    assert_same_rows(job.lake.bronze.read().select(arrived.columns), arrived)
     silver = run_duckdb(definitions.sql_for("silver_transform"), odd_dir)
     assert_same_rows(job.lake.silver.read().drop("ingest_date"), silver)
 
@@ -118,3 +121,26 @@ def test_redelivered_lines_undo_nothing_and_are_quarantined_once(run_interrupted
     job = run_interrupted("stream_staging_upsert", Case(new_job, "gold_batches", _at_random))
     loadable = run_duckdb(definitions.sql_for("conform_gold"), odd_dir)["loadable"].to_pylist()
     assert job.staging.quarantine.read().count() == loadable.count(False)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"), [(LastPositions, "positions"), (TakeoffsAndLandings, "states"), (WindowTraffic, "sightings")]
+)
+def test_one_aircraft_adds_one_row_of_state_and_touches_no_other(spark, tmp_path, job, folder):
+    (tmp_path / "state_vectors.parquet").mkdir()
+    stored = []
+    for number, reports in enumerate([[report(f"a{n}") for n in range(30)], [report("a3", snapshot_id=2)] * 5]):
+        pq.write_table(arrow_table(schemas.ARCHIVE, archived(*reports)), tmp_path / f"state_vectors.parquet/{number}")
+        job(spark, f"{tmp_path}/job").catch_up(stream_dataset(spark, str(tmp_path), "state_vectors"))
+        stored.append(set(data_files(f"{tmp_path}/job/{folder}")))
+    assert stored[0] < stored[1]
+    assert sum(pq.read_metadata(file).num_rows for file in stored[1] - stored[0]) == 1
+
+
+def test_a_change_log_is_compacted_and_survives_a_repeated_epoch(spark, tmp_path):
+    columns = schemas.schema(key=schemas.TEXT, value=schemas.LONG)
+    log = ChangeLog(spark, str(tmp_path), columns, ["key"], max_epochs=2)
+    for epoch, keys in [(0, "ab"), (1, "bc"), (2, "c"), (2, "c"), (3, "")]:
+        log.write(frame(spark, columns, [(key, epoch) for key in keys]), epoch)
+        assert len(log.table.partitions()) <= 2
+    assert values(log.read()) == [("a", 0), ("b", 1), ("c", 2)]
