@@ -1,6 +1,5 @@
 """Reading silver or gold CSV files by their own headers, so that they can be gated or loaded."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.functions.times import micros_timestamp
-from skyledger.operators.grouping import join_lookup
+from skyledger.operators.grouping import Transform, join_lookup
 from skyledger.sources.landing import with_new_ids
 from skyledger.sources.scratch import SavedCopy
 
@@ -55,7 +54,7 @@ class CsvLayer:
         return lines.select(*((given[name] if name in given else by_name(name)).alias(name) for name in columns.names))
 
 
-def read_csv_layer(spark: SparkSession, path: str, identify: Callable[[DataFrame], DataFrame] = with_new_ids) -> CsvLayer:
+def read_csv_layer(spark: SparkSession, path: str, identify: Transform = with_new_ids) -> CsvLayer:
     """Read every ``*.csv`` under ``path``, whatever its columns and their order. An absent path is an error.
 
     ``identify`` gives each file its ``snapshot_id``. By default a file is a snapshot of its own, later than

@@ -189,16 +189,17 @@ class Table:
         if not files.exists(self.spark, self._folder(partition)):
             return
         name = f"default.skyledger_{uuid.uuid4().hex}"
-        fixed = (f"{column} = '{value}'" for column, value in zip(self.partition_by, partition))
-        spec = ", ".join([*fixed, *self.partition_by[len(partition) :]])
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(partition)))
+        fixed = dict(zip(self.partition_by, partition))
+        spec = ", ".join(f"{column} = '{value}'" for column, value in fixed.items())
         # A table declared over the folder needs no listing of it, and dropping that name leaves the files alone.
+        # With one more partition level left open, Spark does not put an empty folder in the partition's place.
         self.spark.sql(f"""
-            CREATE TABLE {name} ({self.schema.toDDL()}) USING {self.format} OPTIONS (partitionOverwriteMode 'static')
-            PARTITIONED BY ({", ".join(self.partition_by)}) LOCATION {sql_text(files.qualified(self.spark, self.path))}
+            CREATE TABLE {name} (content INT) USING parquet OPTIONS (partitionOverwriteMode 'static')
+            PARTITIONED BY ({", ".join(f"{column} STRING" for column in fixed)}, below INT)
+            LOCATION {sql_text(files.qualified(self.spark, self.path))}
         """)
         try:
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}, below) SELECT NULL, NULL WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
@@ -216,7 +217,7 @@ class Table:
         self._write(rows, "overwrite")
         for value, old_files in before.items():
             if old_files and files.children(self.spark, self._folder(value)) == old_files:
-                self.truncate(value)
+                self.truncate(*_levels(value))
 
     def _folder(self, partition: object) -> str:
         levels = zip(self.partition_by, _levels(partition))

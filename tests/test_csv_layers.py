@@ -26,7 +26,8 @@ def test_an_older_run_cannot_replace_a_newer_one_even_if_that_was_empty(spark, t
 def test_files_are_gated_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "north"
     folder.mkdir()
-    (folder / "a.csv").write_text('on_ground,velocity,note,origin_country,time_position,icao24\nTrue,1.5,,"A,\nB",7,007\n')
+    shuffled_header = "on_ground,velocity,note,origin_country,time_position,icao24"
+    (folder / "a.csv").write_text(f'{shuffled_header}\nTrue,1.5,,"A,\nB",7,007\n')
     (folder / "b.csv").write_text("icao24,origin_country,on_ground,time_position\r\nabc,C,false,8\r\n")
     silver = open_csv(spark, str(folder))
     output = gate_files(silver.silver_files(), silver.silver_rows(), str(tmp_path / "gated"))

@@ -98,8 +98,9 @@ def test_a_failed_run_is_recorded_and_resumes_without_its_half_written_output(sp
 
 def test_a_strict_run_fails_at_once_on_an_empty_poll(spark, lake):
     alerts = []
+    strict = Settings(strict=True, on_failure=alerts.append)
     with pytest.raises(StageFailed, match="gate failed 1 times"):
-        run_medallion(snapshots(spark, BODIES[0], payload()), lake.root, NOW, Settings(strict=True, on_failure=alerts.append))
+        run_medallion(snapshots(spark, BODIES[0], payload()), lake.root, NOW, strict)
     assert [str(alert.__cause__) for alert in alerts] == ["snapshots held back: {'no_states': 1}"]
     assert not lake.staging.table.exists()
 

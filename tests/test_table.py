@@ -40,6 +40,11 @@ def test_deleting_can_empty_a_partition_and_spares_unknown_conditions(table):
     assert values(table.read()) == [(1, "a", 5)]
 
 
+def test_a_rewrite_empties_the_partitions_that_it_gives_no_rows(table, rows):
+    table.rewrite([1, 2], rows((2, "z", 1)))
+    assert values(table.read()) == [(2, "z", 1)] and table.partitions() == ["2"]
+
+
 def test_rows_lost_in_an_interrupted_swap_come_back(table, rows, monkeypatch):
     def die_after_clearing(self, *arguments):
         self.truncate(1)

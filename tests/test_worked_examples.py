@@ -112,7 +112,8 @@ def test_reconciliation_counts_each_key_once(run):
 
 
 def test_the_rollup_weights_speeds_by_flights(run):
-    stored = [window("A", 1, avg_velocity=100.0), window("B", 3), window("A", 5, avg_velocity=NAN, window_start=at(-20000))]
+    stored = [window("A", 1, avg_velocity=100.0), window("B", 3)]
+    stored.append(window("A", 5, avg_velocity=NAN, window_start=NOON - 14 * DAY))
     february, march = date(2026, 2, 1), date(2026, 3, 1)
     columns = ("level", "month_start", "origin_country", "total_flights", "weighted_velocity")
     assert run("traffic_rollup", *columns, staging_metrics=stored) == [
@@ -146,7 +147,7 @@ def test_ranks_are_compared_with_the_day_before_only(run):
 
 def test_the_weekly_profile_marks_tied_peaks(run):
     flights = {0: 1, 5: 2, 10: 4, 55: 13, 60: 0, -1440 - 570: 3}
-    stored = [window(flights=count, window_start=at(minutes), on_ground_count=min(count, 1)) for minutes, count in flights.items()]
+    stored = [window(flights=n, window_start=at(minutes), on_ground_count=min(n, 1)) for minutes, n in flights.items()]
     assert [row[1:] for row in run("weekly_traffic_profile", staging_metrics=stored)] == [
         (1, 12, 4, 5, 3, 0.2, True),
         (1, 13, 1, 0, 0, None, False),
@@ -157,7 +158,8 @@ def test_the_weekly_profile_marks_tied_peaks(run):
 def test_an_anomaly_needs_a_week_of_history_and_more_than_a_factor_of_two(run):
     cases = {"surge": (7, 21), "double": (7, 20), "half": (7, 5), "drop": (7, 4), "young": (6, 99)}
     stored = [window(name, today) for name, (_, today) in cases.items()]
-    stored += [window(name, 10, window_start=NOON - (28 - n) * DAY) for name in cases for n in range(-1, cases[name][0])]
+    for name, (days, _) in cases.items():
+        stored += [window(name, 10, window_start=NOON - ago * DAY) for ago in range(29 - days, 30)]
     assert run("traffic_anomalies", staging_metrics=stored) == [
         (TODAY, "drop", 4, 10, 7, "drop"),
         (TODAY, "surge", 21, 10, 7, "surge"),
@@ -178,7 +180,8 @@ def test_a_search_sees_only_what_was_loaded_by_then(run):
 
 
 def test_every_country_of_the_last_day_is_in_the_view_scan(run):
-    stored = [window("Both", 2), window("Both", 3, window_start=at(-800)), window("Yesterday", 5, window_start=at(-800))]
+    last_night = {"window_start": at(-800)}
+    stored = [window("Both", 2), window("Both", 3, **last_night), window("Yesterday", 5, **last_night)]
     assert run("view_scan", staging_metrics=stored) == [("Both", 1, 2, 5), ("Yesterday", None, 0, 5)]
 
 
@@ -198,8 +201,8 @@ def test_grid_cells_are_floored_and_ties_go_to_the_lowest_name(run):
 
 def test_aircraft_are_new_only_once_under_any_country(run):
     def seen(icao24: str, days_ago: int, country: str, snapshot_id: int) -> dict:
-        moment = NOON_EPOCH - 86400 * days_ago
-        return report(icao24, origin_country=country, time_position=moment, last_contact=moment, snapshot_id=snapshot_id)
+        times = dict.fromkeys(["time_position", "last_contact"], NOON_EPOCH - 86400 * days_ago)
+        return report(icao24, origin_country=country, snapshot_id=snapshot_id, **times)
 
     earlier = [seen("old", 2, "B", 1), seen("regular", 1, "B", 2)]
     today = [*(seen(icao24, 0, "A", 3) for icao24 in ("old", "regular", "new")), seen("new", 0, "A", 4)]
@@ -207,7 +210,7 @@ def test_aircraft_are_new_only_once_under_any_country(run):
 
 
 def test_the_first_poll_of_a_position_wins(run):
-    reports = [report(snapshot_id=900, callsign="LATER"), report(callsign=None), report(snapshot_id=950, velocity=999.0)]
+    reports = [report(snapshot_id=900), report(callsign=None), report(snapshot_id=950, velocity=999.0)]
     columns = ("snapshot_id", "callsign", "times_seen", "last_snapshot_id")
     assert run("cross_poll_dedup", *columns, state_vectors=archived(*reports)) == [(1, None, 2, 900)]
 
