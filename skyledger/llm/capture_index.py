@@ -103,11 +103,12 @@ def build_index(captures: DataFrame, folder: str, range_captures: int = RANGE_CA
 
 
 def _splitters(entries: DataFrame, range_captures: int) -> list[str]:
-    """The first key of every range but the lowest, from a sample of a few keys per range."""
+    """The first key of every range but the lowest, from a sample. About one key per range is collected."""
     total = entries.count()
     ranges = max(math.ceil(total / range_captures), shuffle_partitions(entries))
-    sample = entries.select("key").where(uniform_hash("key") * total < ranges * _SAMPLES_PER_RANGE).distinct()
-    return sorted(sample.toArrow()["key"].to_pylist())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    sample = entries.select("key").where(uniform_hash("key") * total < ranges * _SAMPLES_PER_RANGE).orderBy("key")
+    thinned = sample.where(F.monotonically_increasing_id() % _SAMPLES_PER_RANGE == 0)
+    return sorted(set(thinned.toArrow()["key"].to_pylist()))[1:]
 
 
 def _cut_run(splitters: list[str], run: pa.RecordBatch) -> pa.RecordBatch:
