@@ -37,7 +37,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def prose(seed: object, words: int) -> str:
     """Random words, which texts of other seeds hardly share."""
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices("abcdefghiklmnoprstuvé", k=generator.randint(4, 8))) for _ in range(words))
+    spellings = (generator.choices("abcdefghiklmnoprstuvé", k=generator.randint(4, 8)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def odd_rows() -> list[tuple]:

@@ -36,7 +36,8 @@ def test_word_spans_point_at_the_words(text):
 
 def test_null_and_invalid_texts_reach_python_as_strings(spark):
     texts = spark.sql("VALUES (CAST(X'61FF' AS string)), (NULL) AS texts(text)")
-    assert [shown for (shown,) in texts.select(text_function(ascii, "string")("text")).collect()] == ["'a\\ufffd'", "''"]
+    shown = texts.select(text_function(ascii, "string")("text")).collect()
+    assert [text for (text,) in shown] == ["'a\\ufffd'", "''"]
 
 
 def test_rows_are_numbered_without_gaps_across_stripes(spark):

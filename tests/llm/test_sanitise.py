@@ -59,7 +59,8 @@ def test_entities_equal_those_of_the_plain_patterns(text):
 
 def test_long_runs_that_almost_match_take_linear_time():
     started = time.process_time()
-    assert find_entities("@ " + "a" * 300_000 + " " + "1" * 300_000 + " +1" + " " * 300_000 + "9" * 5000 + ".1.1.1") == []
+    long_runs = ["@", "a" * 300_000, "1" * 300_000, "+1" + " " * 300_000, "9" * 5000 + ".1.1.1"]
+    assert find_entities(" ".join(long_runs)) == []
     assert time.process_time() - started < 5
 
 

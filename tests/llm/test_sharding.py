@@ -25,7 +25,8 @@ def by_shard(rows):
 def test_forty_shards_have_nearly_equal_bytes(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
     rows = queries.document_shards(spark, data_dir).collect()
-    assert sorted(row[:4] for row in rows) == [(n, len(texts[n]) + 16, zlib.crc32(texts[n]), "bytes") for n in sorted(texts)]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in rows) == expected
     sizes = {shard: sum(row.size for row in members) for shard, members in by_shard(rows).items()}
     assert sorted(sizes) == list(range(40))
     assert all(abs(size - sum(sizes.values()) / 40) <= max(row.size for row in rows) for size in sizes.values())
@@ -58,7 +59,8 @@ def test_a_huge_group_of_copies_is_shared_out_the_same_way_for_any_partitioning(
 
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, odd_docs, tmp_path):
     awkward = F.expr("CASE doc_id WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') WHEN 3 THEN double('-inf') END")
-    docs = odd_docs.withColumns({"shard": F.lit("old"), "slot": F.lit("old"), "x": awkward, "y": F.lit(None).cast("int")})
+    stale = dict.fromkeys(["shard", "slot"], F.lit("old"))
+    docs = odd_docs.withColumns({**stale, "x": awkward, "y": F.lit(None).cast("int")})
     sharded = assign_shards(docs, ["source", "n_chars", "x", "y"], 16)
     rows = sharded.collect()
     assert sorted((row[:5] for row in rows), key=repr) == sorted(odd_rows(), key=repr) and has_clashes_intact(rows)
