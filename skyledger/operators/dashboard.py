@@ -1,10 +1,12 @@
 """The data behind the dashboard, from today's summary and the rolling 24-hour view."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import timestamp_text
-from skyledger.operators.views import ROLLING_MEASURES, top_countries
+from skyledger.operators.views import ROLLING_MEASURES, rolling_with_today, top_countries
 from skyledger.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
 
 LIST_LENGTH = 10
@@ -30,6 +32,12 @@ def country_index(today: DataFrame, rolling: DataFrame) -> DataFrame:
     return renamed.join(rolling, "origin_country", "full")
 
 
+def index_of_windows(staging: DataFrame, as_of: datetime) -> DataFrame:
+    """The :func:`country_index` straight from the staging table, without a join."""
+    both = rolling_with_today(staging, as_of).withColumnsRenamed(TODAY_FIELDS)
+    return both.select("origin_country", *TODAY_FIELDS.values(), *ROLLING_MEASURES)
+
+
 def entry_json() -> Column:
     """A country's index entry as JSON that cannot close the ``<script>`` it is embedded in.
 

@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.functions.numbers import finite_sql, rounded_mean_sql
 from skyledger.functions.times import instant, to_utc
+from skyledger.schemas import MEASURES
 
 ROLLING_PERIOD = timedelta(hours=24)
 STALE_AFTER = timedelta(minutes=40)
 
-DAILY_MEASURES = {
-    "total_flights": "sum(total_flights)",
-    "avg_velocity": rounded_mean_sql("avg_velocity", 2),
-    "peak_velocity": f"max({finite_sql('max_velocity')})",
-    "avg_altitude": rounded_mean_sql("avg_altitude", 1),
-    "total_on_ground": "sum(on_ground_count)",
-}
+
+def _daily_measures(prefix: str = "") -> dict[str, str]:
+    return {
+        "total_flights": f"sum({prefix}total_flights)",
+        "avg_velocity": rounded_mean_sql(f"{prefix}avg_velocity", 2),
+        "peak_velocity": f"max({finite_sql(f'{prefix}max_velocity')})",
+        "avg_altitude": rounded_mean_sql(f"{prefix}avg_altitude", 1),
+        "total_on_ground": f"sum({prefix}on_ground_count)",
+    }
+
+
+DAILY_MEASURES = _daily_measures()
 
 ROLLING_MEASURES = {
     "flights_last_24h": "sum(total_flights)",
@@ -72,6 +78,19 @@ def rolling_24h_activity(staging: DataFrame, as_of: datetime) -> DataFrame:
     return activity.orderBy(F.desc("flights_last_24h"), "origin_country")
 
 
+def rolling_with_today(staging: DataFrame, as_of: datetime) -> DataFrame:
+    """Both views from one scan and one aggregate, since today lies within the last 24 hours.
+
+    The daily columns are null for a country without a window today.
+    """
+    is_today = F.to_date("window_start") == F.to_date(instant(as_of))
+    recent = windows_between(staging, to_utc(as_of) - ROLLING_PERIOD)
+    marked = recent.withColumn("today", F.when(is_today, F.struct("window_start", *MEASURES)))
+    measures = {"flight_date": "DATE(max(today.window_start))", **_daily_measures("today."), **ROLLING_MEASURES}
+    ranked = rank_by_volume(marked.groupBy("origin_country").agg(*_aggregates(measures)))
+    return ranked.withColumn("rank_by_volume", F.when(F.isnotnull("flight_date"), F.col("rank_by_volume")))
+
+
 def top_countries(view: DataFrame, measure: str, count: int) -> DataFrame:
     """The ``count`` countries with the greatest ``measure``; nulls last, ties by name."""
     return view.orderBy(F.desc_nulls_last(measure), "origin_country").limit(count)

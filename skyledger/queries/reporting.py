@@ -74,7 +74,7 @@ def load_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def country_index(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge today's summary and the 24-hour activity into one row per country."""
-    return dashboard.country_index(today_summary(spark, data_dir, as_of), rolling_24h_activity(spark, data_dir, as_of))
+    return dashboard.index_of_windows(_staging(spark, data_dir), as_of)
 
 
 def country_index_json(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
