@@ -56,6 +56,9 @@ def find_contamination(
     An item without words matches nothing, repeated items count once, and an item with a null id hits
     words but is not listed. Each document is judged on its own and scanned once, with no shuffle. A
     benchmark of more than ``automaton_words`` is broadcast in parts of about that size, with one scan each.
+
+    A null or empty text has no words and is clean, a long one is scanned whole, and repeated rows get the
+    same findings. Other columns pass through, and no rows give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     items = items.where(F.col("text").rlike(PLAIN_WORD))

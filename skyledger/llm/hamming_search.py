@@ -56,7 +56,7 @@ def nearest_codes(
     Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and the Hamming ``distance``. Ties go to the
     lower id, and a query that is among the codes finds itself. Only codes of equal length are compared,
     so there may be fewer than ``k``. Rows with a null id or without a code are left out, and repeated rows
-    count once.
+    count once. Other columns are ignored, and an empty side gives no rows.
 
     Every code is indexed, in shards of about ``shard_rows``. Each task searches one shard for one block of
     about ``query_block_rows`` queries, and the shards' answers are merged.

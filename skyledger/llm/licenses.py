@@ -67,7 +67,10 @@ def scan_licenses(
 
     Names are found wherever their words stand in a row. For a notice, diagonals at most ``max_drift``
     apart are merged, and the span must reach ``min_similarity``. Matches of different templates may
-    overlap and are all listed. Repeated rows get the same result.
+    overlap and are all listed.
+
+    A null or empty text has no words, a long one is scanned whole, and repeated rows get the same result.
+    Other columns pass through, and no rows give no rows.
     """
     rules = [_prepare(template, min_similarity, max_drift) for template in templates]
     if not rules:

@@ -29,6 +29,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     Blank lines stay, and a line shorter than a shingle matches only its exact copies. Every row is
     returned, a null text as null. Rows equal in id and text are one document and get the same result.
+    Lines of any length are compared whole, other columns pass through, and no rows give no rows.
     Lines are told apart by a 64-bit hash, which confuses one line in 2^64 / (number of lines).
     """
     hash_lines = text_function(lambda text: node_ids(_lines(text)), "array<long>")

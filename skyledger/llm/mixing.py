@@ -70,6 +70,7 @@ def plan_mix(
     Sizes count words between ASCII white space, and documents without any get no copy. Draws are hashes of
     the ``seed`` and the id, or the text if the id is null, so reruns and retried tasks agree. Repeated rows
     share their draw and are taken or left together. One task sees a row per source, and none a whole source.
+    A long text is never cut, other columns pass through, and no rows give an empty mix.
     """
     unit = _unit(importance, seed)
     units = SavedCopy(docs.select("doc_id", unit.alias("unit"))).rows

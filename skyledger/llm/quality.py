@@ -158,5 +158,9 @@ def train(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score ``min_score`` or more. Repeated rows share their fate."""
+    """The rows of ``docs``, unchanged, that score ``min_score`` or more.
+
+    Texts are scored whole, a null one like an empty one. Repeated rows share their fate, other columns play
+    no part, and no rows give no rows.
+    """
     return docs.where(model.score("text") >= min_score)

@@ -72,8 +72,9 @@ def sanitise(
     itself. Documents without entities are left alone, unless terms are to be hidden ``everywhere``.
 
     Spans have ``kind``, ``start``, ``end`` (code points, exclusive) and ``replacement``, and are ordered by
-    start, then kind. Entities that overlap are all listed, and replaced as one. A null text stays null,
-    and repeated rows each count as a document.
+    start, then kind. Entities that overlap are all listed, and replaced as one. Texts of any length are read
+    whole, a null or empty one stays as it is, and repeated rows each count as a document. Other columns pass
+    through, and no rows give no rows.
     """
     holders = SavedCopy(_with_entities(docs, True)).rows
     exposed = docs if everywhere else holders

@@ -145,6 +145,9 @@ def assign_shards(
     is shared out evenly. Only rows equal in all of these always stay together. A shard misses its share
     by about one document at most, and may be empty if there are too few. The tree is grown from a narrow
     copy of the metadata, and only histograms of it are collected.
+
+    A null text has no bytes, and a text larger than a shard is not cut. Repeated rows get slots of their own.
+    Other columns pass through, and no rows give no rows.
     """
     if not dimensions or (shards is not None and shards < 1) or target_bytes < 1:
         raise ValueError("sharding needs a dimension, and a positive number of shards or bytes")

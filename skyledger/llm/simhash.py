@@ -133,8 +133,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id it is linked to.
 
-    Links may run through other documents. All texts without words form one group, repeated rows are
-    repeated here too, and a group with only null ids has a null ``component_id``.
+    Links may run through other documents. Texts are read whole, and all null, empty or blank ones form one
+    group. Repeated rows are repeated here too, and a group with only null ids has a null ``component_id``.
+    Other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "key.doc_id", F.col("node").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
@@ -146,7 +147,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the lowest id.
 
-    Equal ids are decided by a hash of the text, and then of the other columns.
+    Equal ids are decided by a hash of the text, and then of the other columns, which all pass through.
     """
     firsts = _grouped(docs, shingle_words, max_distance).where("key = first").select("key")
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))

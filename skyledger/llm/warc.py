@@ -51,7 +51,8 @@ def write_archives(
     Of equal payloads of ``min_revisit_bytes`` or more, that with the lowest ``page_id`` is a response, and
     the others are revisits that refer to it. ``captured_at`` is a UTC time without a zone, 1970 if unknown.
     A null html is an empty payload, a null url is ``about:blank``, and white space in a url is escaped.
-    Record ids follow from the content, so a repeated row is the same record written again.
+    Record ids follow from the content, so a repeated row is the same record written again. Payloads are
+    never cut, other columns are ignored, and no rows give no archives.
 
     Each attempt of a task writes files of its own, which are closed after ``archive_bytes``. Only those of
     successful attempts enter the folder's manifest, so a lost executor adds or loses no record.
