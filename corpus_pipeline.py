@@ -4,7 +4,8 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The data fold
 ``documents``, ``labels`` and ``benchmark``.
 
 Every stage takes the documents that the one before it kept, and changes none of their columns; the last
-adds ``shard`` and ``slot``. Null texts count as empty, and an empty table stays empty.
+adds ``shard`` and ``slot``. Null texts count as empty, long ones are read whole, a null id loses every tie,
+and an empty table stays empty.
 """
 
 import argparse
