@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import feeds
 from skyledger.queries import AS_OF
-from skyledger.sources.datasets import BYTES_PER_BATCH, read_dataset, stream_dataset, stream_payloads
+from skyledger.sources.datasets import read_dataset, stream_dataset, stream_payloads
 from skyledger.sources.scratch import new_folder
 from skyledger.streaming.aircraft import ContactSessions, LastPositions, NewPositions, TakeoffsAndLandings
 from skyledger.streaming.loading import MedallionStream, StagingUpsertStream
@@ -19,7 +20,7 @@ def medallion_stream(
 ) -> DataFrame:
     """Take each landed snapshot from its payload to an initially empty staging table."""
     job = MedallionStream(spark, store or new_folder(spark, "lake"), clock=lambda: as_of, until="load")
-    return job.catch_up(stream_dataset(spark, data_dir, "bronze_snapshots", BYTES_PER_BATCH))
+    return job.catch_up(stream_payloads(spark, data_dir, by=F.hour("landed_at")))
 
 
 def stream_gate_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

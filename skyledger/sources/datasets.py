@@ -1,12 +1,12 @@
 """The input datasets: one Parquet file or folder each, named ``<name>.parquet``, in a data folder."""
 
 import re
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.functions.columns import ColumnOrName
 from skyledger.sources import files
 
 DATASETS = {
@@ -42,7 +42,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_batc
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def spread(snapshots: DataFrame, like: DataFrame | None = None, by: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+def spread(snapshots: DataFrame, like: DataFrame | None = None, by: ColumnOrName = "snapshot_id") -> DataFrame:
     """Share the snapshots of a few small files among all cores, before their payloads are parsed.
 
     Parquet splits only between row groups, so such files would leave most cores idle. A large input
@@ -53,7 +53,7 @@ def spread(snapshots: DataFrame, like: DataFrame | None = None, by: Sequence[str
     paths = files.input_uris(snapshots if like is None else like)
     sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
     is_small = 0 < len(paths) <= cores // 2 and sum(sizes) < cores * _ROW_GROUP_BYTES
-    return snapshots.repartition(cores, *by) if is_small else snapshots
+    return snapshots.repartition(cores, by) if is_small else snapshots
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "bronze_snapshots"))
 
 
-def stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payloads(spark: SparkSession, data_dir: str, by: ColumnOrName = "snapshot_id") -> DataFrame:
     """:func:`read_payloads` as a stream."""
     so_far = read_dataset(spark, data_dir, "bronze_snapshots")
-    return spread(stream_dataset(spark, data_dir, "bronze_snapshots"), like=so_far)
+    return spread(stream_dataset(spark, data_dir, "bronze_snapshots", BYTES_PER_BATCH), like=so_far, by=by)

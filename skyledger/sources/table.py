@@ -155,8 +155,7 @@ class Table:
         depths = range(1, len(self.partition_by) + 1)
         staying = {leaf[:depth] for leaf, _, all_go in counts if not all_go for depth in depths}
         emptied = {next(leaf[:d] for d in depths if leaf[:d] not in staying) for leaf, _, all_go in counts if all_go}
-        for partition in emptied:
-            self.truncate(*partition)
+        self.truncate(*emptied)
         if thinned := [tuple(leaf) for leaf, going, all_go in counts if going and not all_go]:
             self.rewrite(thinned, self.read_partitions(thinned).where(~goes))
         return sum(going for _, going, _ in counts)
@@ -183,31 +182,30 @@ class Table:
             if partitions is not None:
                 self._publish(folder, partitions)
 
-    def truncate(self, *partition: object) -> None:
-        """Leave no rows in one partition, given by its values. Dynamic overwrite cannot do that."""
+    def truncate(self, *partitions: object) -> None:
+        """Leave no rows in ``partitions``, with one static overwrite. A dynamic one cannot do that."""
         self.create()
-        if not files.exists(self.spark, self._folder(partition)):
+        root = files.qualified(self.spark, self.path)
+        folders = [root + self._folder(value).removeprefix(self.path) for value in self.stored_among(partitions)]
+        if not folders:
             return
+        # An external table of just these partitions needs no listing, and dropping it removes only its name.
         name = f"default.skyledger_{uuid.uuid4().hex}"
-        fixed = dict(zip(self.partition_by, partition))
-        spec = ", ".join(f"{column} = '{value}'" for column, value in fixed.items())
-        # A table declared over the folder needs no listing of it, and dropping that name leaves the files alone.
-        # With one more partition level left open, Spark does not put an empty folder in the partition's place.
+        parts = (f"PARTITION (fate = 'emptied', no = {no}) LOCATION {sql_text(at)}" for no, at in enumerate(folders))
         self.spark.sql(f"""
             CREATE TABLE {name} (content INT) USING parquet OPTIONS (partitionOverwriteMode 'static')
-            PARTITIONED BY ({", ".join(f"{column} STRING" for column in fixed)}, below INT)
-            LOCATION {sql_text(files.qualified(self.spark, self.path))}
+            PARTITIONED BY (fate STRING, no INT) LOCATION {sql_text(root)}
         """)
         try:
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}, below) SELECT NULL, NULL WHERE false")
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION (fate = 'emptied', no) SELECT NULL, NULL WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
     def _publish(self, folder: str, names: Sequence[Sequence[str]]) -> None:
         partitions = list(map(_levels, names))
         # Dynamic overwrite replaces only the innermost folders that rows fall into.
-        for outer in (partition for partition in partitions if len(partition) < len(self.partition_by)):
-            self.truncate(*outer)
+        self.truncate(*(partition for partition in partitions if len(partition) < len(self.partition_by)))
         self._swap(self.spark.read.schema(self.schema).parquet(folder), partitions)
         files.write_text(self.spark, f"{folder}/{_READY}", json.dumps(None))
 
@@ -215,9 +213,8 @@ class Table:
         """Overwrite, and then empty those of ``partitions`` that still have their old files."""
         before = {value: files.children(self.spark, self._folder(value)) for value in partitions}
         self._write(rows, "overwrite")
-        for value, old_files in before.items():
-            if old_files and files.children(self.spark, self._folder(value)) == old_files:
-                self.truncate(*_levels(value))
+        after = {value: files.children(self.spark, self._folder(value)) for value in partitions}
+        self.truncate(*(value for value in partitions if before[value] and after[value] == before[value]))
 
     def _folder(self, partition: object) -> str:
         levels = zip(self.partition_by, _levels(partition))
