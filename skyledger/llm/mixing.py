@@ -68,8 +68,8 @@ def plan_mix(
     square root of the size by default; null or non-positive values count as almost zero.
 
     Sizes count words between ASCII white space, and documents without any get no copy. Draws are hashes of
-    the ``seed`` and the id, or the text if the id is null, so reruns and retried tasks agree. Repeated rows
-    share their draw and are taken or left together. One task sees a row per source, and none a whole source.
+    the ``seed``, the id and the text, so reruns and retried tasks agree. Repeated rows share their draw and are
+    taken or left together. One task sees a row per source, and none a whole source.
     A long text is never cut, other columns pass through, and no rows give an empty mix.
     """
     unit = _unit(importance, seed)
@@ -89,7 +89,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _unit(importance: ColumnOrName | None, seed: int) -> Column:
     """What sampling needs to know about a document."""
-    draw = uniform_hash(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
+    draw = uniform_hash(F.lit(seed), "doc_id", "text")
 
     def describe(size: Column) -> Column:
         raw = F.sqrt(size) if importance is None else F.nanvl(as_column(importance).cast("double"), F.lit(0.0))

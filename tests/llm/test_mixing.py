@@ -69,6 +69,11 @@ def test_the_sample_is_the_lowest_pareto_ranks_and_follows_importance(spark):
     assert sum(n % 2 for n in lowest) == pytest.approx(0.6 * 2000, abs=50)
 
 
+def test_different_texts_under_one_id_are_drawn_apart(spark):
+    docs = table(spark, DOCUMENTS, [(7, f"word{n}", "en", "web") for n in range(100)])
+    assert plan_mix(docs, table(spark, WEIGHTS, [("web", 1)]), budget_share=0.3).documents().count() == 30
+
+
 def test_reruns_agree_and_seeds_differ(spark, configure):
     generator = random.Random(8)
     docs = corpus(spark, {source: [int(generator.lognormvariate(3, 1)) for _ in range(400)] for source in "abc"})
