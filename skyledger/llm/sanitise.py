@@ -28,7 +28,7 @@ from skyledger.sources.scratch import SavedCopy
 
 MAX_DISCLOSURE = 0.9
 CONTEXT_WORDS = 20
-MIN_TEXTS = 2
+MIN_TEXTS = 1
 
 # The kind of the spans that hide a revealing term.
 TERM = "term"
@@ -51,8 +51,9 @@ def disclosures(docs: DataFrame, context_words: int = CONTEXT_WORDS, min_texts:
     """How much each ``term`` tells about each ``entity``: in ``bits``, and as ``disclosure``, PMI / IC.
 
     A document counts for a pair if the term is among the ``context_words`` on either side of the entity.
-    A pair must be seen in ``min_texts`` different texts, since one sighting cannot tell a rare word
-    from a revealing one. An entity that is in every document carries no information: its disclosure is null.
+    A pair must be seen in ``min_texts`` different texts. One is the cautious choice, since most people are
+    mentioned only once; more spare words that are merely rare. An entity that is in every document carries no
+    information, and its disclosure is null.
     """
     with SavedCopy(_with_entities(docs.select("text"), True)) as holders:
         return SavedCopy(_disclosures(docs, holders, context_words, min_texts)).rows

@@ -65,7 +65,7 @@ def test_long_runs_that_almost_match_take_linear_time():
 
 
 def test_disclosure_is_the_share_of_the_information_that_a_term_gives(letters):
-    found = {row.term: row for row in disclosures(letters).collect()}
+    found = {row.term: row for row in disclosures(letters, min_texts=2).collect()}
     assert {row.entity for row in found.values()} == {"email:zm@example.org"}
     assert {term: row.bits for term, row in found.items()} == pytest.approx(
         {"zorvath": 4, "zor*": 4, "marlowe": 4, "mar*": math.log2(32 / 31), "today": 0, "tod*": 0}
@@ -74,7 +74,7 @@ def test_disclosure_is_the_share_of_the_information_that_a_term_gives(letters):
 
 
 def test_revealing_terms_are_generalised_or_else_removed(letters):
-    rows = sorted(sanitise(letters).collect())
+    rows = sorted(sanitise(letters, min_texts=2).collect())
     assert [row.text for row in rows[:3]] == [
         "Write to [REMOVED] mar* at [EMAIL] today. [REMOVED] sails.",
         "The market: [EMAIL], [REMOVED] mar*, Oakhaven, today",
@@ -84,6 +84,13 @@ def test_revealing_terms_are_generalised_or_else_removed(letters):
     assert [row[:2] for row in rows[3:]] == sorted(letters.collect())[3:]
 
 
+def test_by_default_one_sighting_is_enough_but_common_words_stay(letters):
+    assert [row.text for row in sorted(sanitise(letters).collect())[1:3]] == [
+        "The market: [EMAIL], [REMOVED] mar*, [REMOVED], today",
+        "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [IP] today",
+    ]
+
+
 def test_terms_can_be_hidden_in_documents_without_entities(spark, letters):
     docs = letters.union(documents(spark, ["Zorvath again"]))
     assert "Zorvath again" in [row.text for row in sanitise(docs, 0.8).collect()]
@@ -100,7 +107,7 @@ def test_overlapping_entities_are_all_listed_and_an_entity_in_every_text_reveals
 def test_the_query_reports_every_plain_span(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
     rows = queries.personal_data(spark, data_dir).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.n_term for row in rows)
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
