@@ -39,17 +39,20 @@ def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFra
     return joined.withColumn(name, F.col(note)).drop(row_key, note_key, note)
 
 
-def number_rows(rows: DataFrame, name: str, group: Column, position: Column, ties: Sequence[Column]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, group: Column, position: Column, ties: Sequence[Column], like: DataFrame | None = None
+) -> DataFrame:
     """``rows`` with the column ``name``: their place from 0 in their ``group``, by ``position``, then ``ties``.
 
     Positions should be spread evenly from 0 to 1. Each group is cut into stripes of them, which are
-    counted first and then numbered by separate tasks, so a group may be of any size.
+    counted first and then numbered by separate tasks, so a group may be of any size. If ``rows`` are costly,
+    the stripes are counted in ``like``, a narrow copy with the same groups and positions.
     """
     place, stripe, before = (unused_name(rows, wish) for wish in ("place", "stripe", "before"))
-    stripe_no = F.floor(F.col(place) * shuffle_partitions(rows))
-    striped = rows.withColumn(place, position).withColumn(stripe, F.struct(group.alias("group"), stripe_no.alias("no")))
+    own_stripe = F.struct(group.alias("group"), F.floor(position * shuffle_partitions(rows)).alias("no"))
+    sizes = (rows if like is None else like).groupBy(own_stripe.alias(stripe)).count()
     so_far = F.sum("count").over(Window.partitionBy(f"{stripe}.group").orderBy(f"{stripe}.no"))
-    offsets = striped.groupBy(stripe).count().select(stripe, (so_far - F.col("count")).alias(before))
+    offsets = sizes.select(stripe, (so_far - F.col("count")).alias(before))
+    striped = rows.withColumns({place: position, stripe: own_stripe}).join(offsets, stripe)
     in_stripe = F.row_number().over(Window.partitionBy(stripe).orderBy(place, *ties)) - 1
-    numbered = striped.join(offsets, stripe).withColumn(name, F.col(before) + in_stripe)
-    return numbered.drop(place, stripe, before)
+    return striped.withColumn(name, F.col(before) + in_stripe).drop(place, stripe, before)

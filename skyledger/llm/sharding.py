@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skyledger.functions.columns import evaluated_once
 from skyledger.llm.frames import number_rows, uniform_hash, unused_name
 from skyledger.sources.scratch import SavedCopy
 
@@ -155,18 +156,19 @@ def assign_shards(
     located = docs.withColumn(name, _point(docs, dimensions))
     point, values = F.col(name), [F.col(name)["values"][place] for place in range(len(dimensions))]
 
-    with SavedCopy(located.select(name)) as points:
-        total, box = points.agg(F.coalesce(F.sum(point["size"]), F.lit(0)), _extents(values)).first()
-        keys = F.array(*(_key(value, *extent, point["tie"]) for value, extent in zip(values, box)))
-        shards = shards or max(math.ceil(total / target_bytes), 1)
-        tree = _KdTree(shards)
-        weighed = points.select(keys.alias("keys"), point["size"].alias("size"))
-        tree.grow(weighed, len(dimensions), slack=_TOLERANCE * total / shards)
-
-    keyed = located.withColumn(name, point.withField("keys", keys))
-    sharded = keyed.withColumn("shard", tree.node(point["keys"])["first"])
-    ties = [F.asc_nulls_last("doc_id"), point]
-    return number_rows(sharded, "slot", F.col("shard"), uniform_hash(point["tie"], "doc_id"), ties).drop(name)
+    points = SavedCopy(located.select(name)).rows
+    total, box = points.agg(F.coalesce(F.sum(point["size"]), F.lit(0)), _extents(values)).first()
+    keys = F.array(*(_key(value, *extent, point["tie"]) for value, extent in zip(values, box)))
+    shards = shards or max(math.ceil(total / target_bytes), 1)
+    tree = _KdTree(shards)
+    weighed = points.select(keys.alias("keys"), point["size"].alias("size"))
+    tree.grow(weighed, len(dimensions), slack=_TOLERANCE * total / shards)
+
+    def with_shard(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", evaluated_once(keys)).withColumn("shard", tree.node(F.col("shard"))["first"])
+
+    shuffle, ties = uniform_hash(point["tie"]), [F.asc_nulls_last("doc_id"), point]
+    return number_rows(with_shard(located), "slot", F.col("shard"), shuffle, ties, like=with_shard(points)).drop(name)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -150,7 +150,8 @@ def drop_near_duplicates(
     Equal ids are decided by a hash of the text, and then of the other columns, which all pass through.
     """
     firsts = _grouped(docs, shingle_words, max_distance).where("key = first").select("key")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    # With the saved key's very type, the join reuses the shuffle that removes repeated rows.
+    rows = docs.select(F.struct("*").alias("row"), document_key().cast(firsts.schema["key"].dataType).alias("key"))
     details = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     return first_per_key(rows, ["key"], [details]).join(firsts, "key", "left_semi").select("row.*")
 

@@ -67,7 +67,8 @@ def _skip_generation(links: DataFrame) -> DataFrame:
 
 
 def _unite_partitions(links: DataFrame) -> DataFrame:
-    return links.repartition("node").sortWithinPartitions("node").mapInArrow(_unite_locally, LINKS)
+    parents = links.groupBy("node").agg(F.collect_set("parent").alias("parents")).sortWithinPartitions("node")
+    return parents.select("node", F.explode("parents").alias("parent")).mapInArrow(_unite_locally, LINKS)
 
 
 def _unite_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

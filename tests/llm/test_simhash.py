@@ -81,6 +81,13 @@ def test_the_lowest_id_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in simhash.drop_near_duplicates(docs).collect()) == [0, 1]
 
 
+def test_texts_are_shuffled_only_once(spark, tiny_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    simhash.drop_near_duplicates(queries.read_table(spark, tiny_dir, "documents")).explain()
+    texts_and_keys = 2
+    assert capsys.readouterr().out.count("Exchange") == texts_and_keys
+
+
 def test_odd_rows_are_grouped(odd_docs):
     groups = simhash.near_duplicate_groups(odd_docs).collect()
     assert len(groups) == len(odd_rows())
