@@ -1,6 +1,5 @@
 """The input datasets: one Parquet file or folder each, named ``<name>.parquet``, in a data folder."""
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_batc
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{files.as_pattern(str(data_dir))}/{{{name}.parquet}}")
 
 
 def spread(snapshots: DataFrame, like: DataFrame | None = None, by: ColumnOrName = "snapshot_id") -> DataFrame:

@@ -1,7 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
-from typing import Any
+import re
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,33 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def modified_micros(spark: SparkSession, uri: str) -> int:
-    """When the file at ``uri`` was last written, in microseconds since 1970."""
+class FileStatus(NamedTuple):
+    """When a file was last written, in microseconds since 1970, its bytes, and its path with a scheme."""
+
+    micros: int
+    length: int
+    path: str
+
+
+def status(spark: SparkSession, uri: str) -> FileStatus:
+    """What the file system knows about the file at ``uri``."""
     system, location = locate(spark, unquote(uri))
-    return system.getFileStatus(location).getModificationTime() * 1000
+    found = system.getFileStatus(location)
+    return FileStatus(found.getModificationTime() * 1000, found.getLen(), unquote(uri))
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def hidden_uris(spark: SparkSession, folder: str) -> list[str]:
+    """The files in ``folder`` and its direct subfolders whose names start with a dot or an underscore."""
+    uris = []
+    for names in ("[._]*", "*/[._]*"):
+        system, pattern = locate(spark, f"{as_pattern(folder)}/{names}")
+        uris += [found.getPath().toUri().toString() for found in system.globStatus(pattern) or () if found.isFile()]
+    return uris
 
 
 def input_uris(rows: DataFrame) -> list[str]:
