@@ -137,13 +137,18 @@ class Staging:
         refresh_tables_at(self.table.spark, self.table.path)
 
 
-def load_warehouse(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> DataFrame:
-    """Upsert delivered gold lines into a database; return what each batch inserted, updated and lost.
+def send_lines(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> None:
+    """Upsert delivered gold lines into a database.
 
     Spark settles which line wins each window, so the database receives every key only once.
     """
-    warehouse.create_if_absent()
-    outcomes = SavedCopy(deliveries.merge_outcomes(lines, warehouse.read().select(*WINDOW_KEY)))
     winners = deliveries.winning_lines(deliveries.loadable_lines(lines))
     warehouse.upsert(winners.withColumn("load_time", instant(load_time)))
+
+
+def load_warehouse(warehouse: Warehouse, lines: DataFrame, load_time: datetime) -> DataFrame:
+    """:func:`send_lines` to a table that need not exist yet; return what each batch inserted, updated and lost."""
+    warehouse.create_if_absent()
+    outcomes = SavedCopy(deliveries.merge_outcomes(lines, warehouse.read().select(*WINDOW_KEY)))
+    send_lines(warehouse, lines, load_time)
     return outcomes.rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.numbers import clamp, nan_to_null
-from skyledger.functions.times import epoch_micros
+from skyledger.functions.times import MICROS, epoch_micros, to_epoch
 from skyledger.sources import warehouse_views
 from skyledger.sources.scratch import cached
 
@@ -62,13 +62,12 @@ class Warehouse:
     max_connections: int = 8
     text_type: str = "CLOB"
     """The database's type for text of any length."""
+    epoch_sql: str = "EXTRACT(EPOCH FROM CURRENT_TIMESTAMP)"
+    """How the database says "seconds since 1970"."""
 
     def create_if_absent(self) -> None:
         """Create the table, unless it can be queried already."""
-        try:
-            self._execute(f"SELECT COUNT(*) FROM {self.table} WHERE 1 = 0")
-        except Py4JJavaError:
-            self._execute(f"CREATE TABLE {self.table} ({self._columns}, PRIMARY KEY ({', '.join(_KEY)}))")
+        self._create_if_absent(self.table, f"{self._columns}, PRIMARY KEY ({', '.join(_KEY)})")
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -99,13 +98,23 @@ class Warehouse:
             self._drop_repeats(sent, rows.count())
             self._merge(sent)
 
-    def serve_views(self, as_of: datetime) -> None:
-        """Create or replace the views ``<table>_daily`` and ``<table>_last_24h``, the latter as of ``as_of``."""
-        for name, query in warehouse_views.definitions(self.table, as_of).items():
+    def serve_views(self, as_of: datetime | None = None) -> None:
+        """Create or replace the views ``<table>_daily`` and ``<table>_last_24h``, and :meth:`set_clock`."""
+        self._create_if_absent(self._clock, "reader VARCHAR(128) NOT NULL, micros BIGINT NOT NULL")
+        real = f"CAST({self.epoch_sql} AS BIGINT) * {MICROS}"
+        now = f"(SELECT COALESCE(MAX(micros), {real}) FROM {self._clock} WHERE reader = CURRENT_USER)"
+        for name, query in warehouse_views.definitions(self.table, now).items():
             # Standard SQL can neither replace a view nor drop it only if it exists.
             with suppress(Py4JJavaError):
                 self._execute(f"DROP VIEW {name}")
             self._execute(f"CREATE VIEW {name} AS {query}")
+        self.set_clock(as_of)
+
+    def set_clock(self, as_of: datetime | None) -> None:
+        """Stop the 24-hour view's clock at ``as_of`` for this database user. With None it follows the real one."""
+        self._execute(f"DELETE FROM {self._clock} WHERE reader = CURRENT_USER")
+        if as_of:
+            self._execute(f"INSERT INTO {self._clock} VALUES (CURRENT_USER, {round(to_epoch(as_of) * MICROS)})")
 
     def read_views(self) -> tuple[DataFrame, DataFrame]:
         """The daily summary and the 24-hour activity, as the database computes them."""
@@ -115,6 +124,16 @@ class Warehouse:
     def _columns(self) -> str:
         return _COLUMNS.format(text_type=self.text_type)
 
+    @property
+    def _clock(self) -> str:
+        return f"{self.table}_clock"
+
+    def _create_if_absent(self, name: str, columns: str) -> None:
+        try:
+            self._execute(f"SELECT COUNT(*) FROM {name} WHERE 1 = 0")
+        except Py4JJavaError:
+            self._execute(f"CREATE TABLE {name} ({columns})")
+
     def _read(self, name: str, **partitioning: object) -> DataFrame:
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         rows = self.spark.read.jdbc(self.url, name, properties=options, **partitioning)
@@ -186,9 +205,14 @@ def embedded_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
         raise RuntimeError("executors cannot reach an embedded database; pass a Warehouse of your own")
     url = f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex}"
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    _connect(spark, f"{url};create=true", {}).close()
+    with closing(_connect(spark, f"{url};create=true", {})) as connection:
+        # Derby's own clock knows only local time.
+        connection.createStatement().execute("""
+            CREATE FUNCTION epoch_millis() RETURNS BIGINT
+            LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL EXTERNAL NAME 'java.lang.System.currentTimeMillis'
+        """)
     try:
-        yield Warehouse(spark, url)
+        yield Warehouse(spark, url, epoch_sql="epoch_millis() / 1000")
     finally:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):

@@ -7,7 +7,7 @@ import pytest
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.operators import views
-from skyledger.plans.reports import StoredDailySummary
+from skyledger.plans.reports import StoredDailySummary, read_warehouse_index
 from skyledger.plans.staging import LoadReport, Staging, load_warehouse
 from skyledger.queries.loading import warehouse_load
 from skyledger.sources.daily_csv import DailyCsv
@@ -185,6 +185,19 @@ def test_the_database_serves_the_same_views_as_spark(spark):
             assert served.columns == own.columns and values(served) == values(own)
 
 
+def test_the_databases_24_hour_view_follows_the_real_clock_unless_one_is_set(spark):
+    now = utc_now().replace(microsecond=0)
+    limit, margin = now - timedelta(hours=24), timedelta(minutes=20)
+    rows = staging(spark, window("Arland", window_start=limit + margin), window("Ébor", window_start=limit - margin))
+    with embedded_warehouse(spark) as warehouse:
+        warehouse.create_if_absent()
+        warehouse.serve_views()
+        warehouse.upsert(rows)
+        readings = [read_warehouse_index(warehouse, as_of) for as_of in (None, now - margin, now + 2 * margin)]
+        assert [values(reading, "origin_country") for reading in readings] == [["Arland"], ["Arland", "Ébor"], []]
+        assert values(warehouse.read_views()[1], "origin_country") == ["Arland"]
+
+
 def test_rows_that_a_repeated_task_sent_twice_are_merged_once(spark, monkeypatch):
     rows = staging(spark, window("Arland"), window("Ébor"))
     send = type(rows.write).jdbc
