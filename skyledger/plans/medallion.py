@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
@@ -15,7 +14,7 @@ from skyledger.operators import cleaning, gate, payloads
 from skyledger.plans import bronze, layers, reports
 from skyledger.plans.inbox import Inbox
 from skyledger.plans.lake import EVERYTHING, Lake, Span
-from skyledger.plans.runs import BadInput, RetryPolicy, RunLog, StageFailed
+from skyledger.plans.runs import BadInput, FailureHandler, RetryPolicy, RunLog, StageFailed, report_failure
 from skyledger.sources import daily_csv
 from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
@@ -42,8 +41,8 @@ class Settings:
     """Whether the served 24-hour view moves on with the time, rather than staying at the run's ``as_of``."""
     strict: bool = False
     """Whether one snapshot that is rejected or held fails the run, so that nothing of it is loaded."""
-    on_failure: Callable[[StageFailed], None] | None = None
-    """Called when a stage has failed for good, for instance to page someone."""
+    on_failure: FailureHandler | None = None
+    """Called when a stage has failed for good, or a scheduled poll is refused, for instance to page someone."""
 
 
 DEFAULT_SETTINGS = Settings()
@@ -93,7 +92,7 @@ class MedallionRun:
         try:
             self.log.run(stage, dict(zip(STAGES, work, strict=True))[stage])
         except StageFailed as failure:
-            self._alert(failure)
+            report_failure(failure, self._settings.on_failure)
             raise
         if stage == "land" and isinstance(self._snapshots, Inbox):
             self._snapshots.acknowledge(self.span)
@@ -135,7 +134,7 @@ class MedallionRun:
         if warehouse := self._settings.warehouse:
             warehouse.create_if_absent()
             warehouse.upsert(self.lake.staging.stored(load.dates).where(F.col("load_time") == instant(self._as_of)))
-            warehouse.serve_views(self._as_of)
+            warehouse.serve_views(None if self._settings.views_follow_clock else self._as_of)
         return {"merged": load.lines_merged}
 
     def _dashboard(self) -> dict:
@@ -145,15 +144,6 @@ class MedallionRun:
             catalog.set_up()
         return {"views": catalog.analytics}
 
-    def _alert(self, failure: StageFailed) -> None:
-        if self._settings.on_failure is None:
-            logger.error("%s, and no failure callback is set", failure)
-            return
-        try:
-            self._settings.on_failure(failure)
-        except Exception:
-            logger.exception("the failure callback itself failed")
-
 
 def new_run_id(as_of: datetime) -> str:
     """An id that no other run has, and that sorts by time."""

@@ -32,14 +32,46 @@ class BadInput(ValueError):
     """A stage refuses its input. Trying again would not help, so it is not retried."""
 
 
-class StageFailed(RuntimeError):
-    """A stage failed on its last attempt. The error itself is this one's cause."""
+class RunFailed(RuntimeError):
+    """Something that a run was given did not get past ``stage``."""
 
-    def __init__(self, stage: str, attempts: int):
-        super().__init__(f"stage {stage} failed {attempts} times")
+    def __init__(self, stage: str, message: str):
+        super().__init__(message)
         self.stage = stage
 
 
+class StageFailed(RunFailed):
+    """A stage failed on its last attempt. The error itself is this one's cause."""
+
+    def __init__(self, stage: str, attempts: int, error: Exception):
+        super().__init__(stage, f"stage {stage} failed {attempts} times: {error}")
+
+
+class PollsFailed(RunFailed):
+    """A stage refused ``count`` polls for one ``reason``. ``layers.held_snapshots`` lists them all."""
+
+    def __init__(self, stage: str, reason: str, count: int, first_id: int):
+        others = f" and {count - 1} more" if count > 1 else ""
+        super().__init__(stage, f"poll {first_id}{others} failed at {stage}: {reason}")
+        self.reason = reason
+        self.count = count
+        self.first_id = first_id
+
+
+FailureHandler = Callable[[RunFailed], None]
+
+
+def report_failure(failure: RunFailed, handler: FailureHandler | None) -> None:
+    """Tell the ``handler`` of a failure, or else the log. A handler that breaks never hides the failure."""
+    if handler is None:
+        logger.warning("%s, and no failure callback is set", failure)
+        return
+    try:
+        handler(failure)
+    except Exception:
+        logger.exception("%s, and the failure callback itself failed", failure)
+
+
 class RunLog:
     """One small JSON file per stage, with its ``status``: ``running``, ``failed`` or ``done``.
 
@@ -69,7 +101,7 @@ class RunLog:
             except Exception as error:
                 self._record(stage, "failed", attempt, error=f"{type(error).__name__}: {error}")
                 if attempt > self._retry.retries or isinstance(error, BadInput):
-                    raise StageFailed(stage, attempt) from error
+                    raise StageFailed(stage, attempt, error) from error
                 logger.warning("stage %s failed on attempt %d and will be retried: %s", stage, attempt, error)
                 time.sleep(self._retry.pause_after(attempt).total_seconds())
             else:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import to_utc
 from skyledger.operators import cleaning, gold, views
-from skyledger.plans import backfill, bronze
+from skyledger.plans import backfill, bronze, schedule
 from skyledger.plans.lake import Lake
-from skyledger.plans.medallion import MedallionRun, account_for_snapshots, new_run_id, run_medallion
+from skyledger.plans.medallion import MedallionRun, Settings, account_for_snapshots, new_run_id, run_medallion
+from skyledger.plans.runs import FailureHandler
 from skyledger.queries import AS_OF
 from skyledger.sources.datasets import read_dataset, read_payloads
 from skyledger.sources.scratch import new_folder
@@ -34,6 +35,19 @@ def medallion_resume(
     return account_for_snapshots(lake)
 
 
+def daily_poll_runs(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    store: str | None = None,
+    on_failure: FailureHandler | None = None,
+) -> DataFrame:
+    """Run every poll as the schedule would, and tell per feed and day what failed and what its CSV outputs hold."""
+    lake = Lake(spark, store or new_folder(spark, "lake"))
+    schedule.run_polls(lake, read_dataset(spark, data_dir, "bronze_snapshots"), as_of, Settings(on_failure=on_failure))
+    return schedule.daily_outcomes(lake)
+
+
 def bronze_replay(
     spark: SparkSession, data_dir: str, rules: cleaning.CleaningRules = STRICTER_RULES, store: str | None = None
 ) -> DataFrame:
