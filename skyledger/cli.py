@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import queries, schemas
 from skyledger.functions.times import to_utc, utc_now
 from skyledger.operators.cleaning import DEFAULT_RULES, CleaningRules
-from skyledger.plans import backfill, bronze, layers
+from skyledger.plans import backfill, bronze, layers, schedule
+from skyledger.plans.csv_load import load_silver_csv
+from skyledger.plans.folder_sync import FolderSync
 from skyledger.plans.inbox import Inbox
 from skyledger.plans.lake import EVERYTHING, Lake, Span
 from skyledger.plans.medallion import STAGES, MedallionRun, Settings, new_run_id
@@ -52,11 +54,12 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    dialect = {"text_type": args.jdbc_text_type, "epoch_sql": args.jdbc_epoch_sql}
     return Settings(
         rules=_rules(args),
         retention=timedelta(days=args.retention_days),
         catalog_name=args.catalog,
-        warehouse=Warehouse(spark, args.jdbc_url, properties, text_type=args.jdbc_text_type) if args.jdbc_url else None,
+        warehouse=Warehouse(spark, args.jdbc_url, properties, **dialect) if args.jdbc_url else None,
         csv_folder=args.csv,
         views_follow_clock=not args.pin_views,
         strict=args.strict,
@@ -89,9 +92,17 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     addresses = dict(source.split("=", 1) for source in args.sources)
     with SavedCopy(fetch.poll(spark, addresses, args.as_of, schemes=("http", "https", "file"))) as fetched:
         answers = fetched.where("status = 'ok'").drop("status")
-        MedallionRun(Lake(spark, args.lake), new_run_id(args.as_of), args.as_of, answers, _settings(spark, args)).run()
+        refused = schedule.run_polls(Lake(spark, args.lake), answers, args.as_of, _settings(spark, args))
         if failed := dict(fetched.where("status != 'ok'").select("feed", "status").collect()):
             sys.exit(f"feeds that could not be fetched: {failed}")
+        if refused:
+            sys.exit("; ".join(map(str, refused)))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    sync = FolderSync(Lake(spark, args.lake), args.folder, timedelta(days=args.retention_days))
+    number = sync.run(args.as_of)
+    _deliver(sync.history().where(f"{number} IN (landed_run, expired_run)"), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +122,12 @@ def _gate_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(layers.gate_files(silver.silver_files(), silver.silver_rows(), output, args.strict).report, args)
 
 
+def _run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    output = f"{args.lake}/gated/{new_run_id(args.as_of)}"
+    logger.info("quarantined rows and gold go to %s", output)
+    _deliver(load_silver_csv(args.folder, Lake(spark, args.lake).staging, output, args.as_of, args.strict).report, args)
+
+
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     Lake(spark, args.lake).staging.load_lines(open_csv(spark, args.folder).gold_lines(), args.as_of)
 
@@ -156,6 +173,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--jdbc-url", help="a database whose table window_metrics is loaded too")
     command.add_argument("--jdbc-properties", type=Path, help="a JSON file of its settings, such as user and password")
     command.add_argument("--jdbc-text-type", default=Warehouse.text_type, help="its type for text of any length")
+    command.add_argument("--jdbc-epoch-sql", default=Warehouse.epoch_sql, help="its SQL for the seconds since 1970")
     command.add_argument("--csv", help="a folder to which silver and gold are also exported, per feed and day")
     command.add_argument("--pin-views", action="store_true", help="keep the 24-hour view at the time of the run")
     command.add_argument("--strict", action="store_true", help="fail if any snapshot is rejected or held back")
@@ -164,7 +182,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
 def _add_input(command: argparse.ArgumentParser, required: bool) -> None:
     source = command.add_mutually_exclusive_group(required=required)
     source.add_argument("--snapshots", help="Parquet files of bronze rows")
-    source.add_argument("--landing", help="a folder of <feed>/flights_*.json files")
+    source.add_argument("--landing", help="a folder with a subfolder of raw files for each feed")
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:
@@ -195,14 +213,20 @@ def build_parser() -> argparse.ArgumentParser:
     poll = command("poll", _poll, "fetch each feed once and run the whole job", _add_clock, _add_settings)
     poll.add_argument("sources", nargs="+", metavar="FEED=ADDRESS")
 
+    sync = command("sync", _sync, "expire bronze and land a folder's new files, nothing more", _add_clock, _add_output)
+    sync.add_argument("folder", help="the landing folder")
+    sync.add_argument("--retention-days", type=float, default=bronze.RETENTION.days)
+
     stream = command("stream", _stream, "process newly landed snapshots every 30 minutes", _add_settings)
     _add_input(stream, required=True)
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="the most to take in one micro-batch")
 
     gate = command("gate-csv", _gate_csv, "check silver CSV files, and sort their rows into a new folder", _add_output)
-    gate.add_argument("folder", help="the CSV files")
-    gate.add_argument("--strict", action="store_true", help="fail if any file is held back")
+    run_csv = command("run-csv", _run_csv, "gate, aggregate and load silver CSV files", _add_clock, _add_output)
+    for gating in (gate, run_csv):
+        gating.add_argument("folder", help="the CSV files")
+        gating.add_argument("--strict", action="store_true", help="fail if any file is held back")
 
     load = command("load-csv", _load_csv, "upsert gold CSV files into the staging table", _add_clock)
     load.add_argument("folder", help="the CSV files")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.functions.times import micros_timestamp
 from skyledger.operators.grouping import Transform, join_lookup
+from skyledger.sources.files import input_uris, status
 from skyledger.sources.landing import with_new_ids
 from skyledger.sources.scratch import SavedCopy
 
@@ -20,6 +22,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Records are read as this many fields, and again as more if any header reaches into the upper half of them.
+_USUAL_FIELDS = 24
+
 
 @dataclass(frozen=True)
 class CsvLayer:
@@ -54,29 +59,67 @@ class CsvLayer:
         return lines.select(*((given[name] if name in given else by_name(name)).alias(name) for name in columns.names))
 
 
-def read_csv_layer(spark: SparkSession, path: str, identify: Transform = with_new_ids) -> CsvLayer:
+def with_own_ids(files: DataFrame) -> DataFrame:
+    """Make each file a snapshot of its own: ``42.csv`` is snapshot 42, and other names are numbered by their time."""
+    named = F.regexp_extract("file_name", r"/(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("long")
+    others = with_new_ids(files.where(named.isNull()))
+    return files.withColumn("snapshot_id", named).where(named.isNotNull()).unionByName(others)
+
+
+def read_csv_layer(spark: SparkSession, path: str, identify: Transform = with_own_ids) -> CsvLayer:
     """Read every ``*.csv`` under ``path``, whatever its columns and their order. An absent path is an error.
 
-    ``identify`` gives each file its ``snapshot_id``. By default a file is a snapshot of its own, later than
-    all files written before it, and its feed is its folder's name.
+    ``identify`` gives each file its ``snapshot_id``. By default a file's feed is its folder's name. A blank
+    file has neither columns nor lines.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    (commas,) = spark.read.options(**options).text(path).agg(F.max(F.regexp_count("value", F.lit(",")))).first()
-    fields = [f"field_{place}" for place in range((commas or 0) + 1)]
-    reader = spark.read.options(**options, **CSV_DIALECT).schema(schemas.schema(**dict.fromkeys(fields, schemas.TEXT)))
-    # One task reads each file from its top, so its records get consecutive numbers. Saving them fixes those.
-    records = SavedCopy(
-        reader.csv(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            micros_timestamp(F.unix_micros("_metadata.file_modification_time")).alias("landed_at"),
-            F.monotonically_increasing_id().alias("record_no"),
-            F.array(*fields).alias("values"),
-        )
-    ).rows
-    files = records.groupBy("file_name", "landed_at", F.element_at(F.split("file_name", "/"), -2).alias("feed")).agg(
+    fields, records = _USUAL_FIELDS, None
+    while True:
+        scan = _scan(spark, path, fields)
+        records = SavedCopy(scan, replaces=records)
+        headers = SavedCopy(_headers(records.rows))
+        if headers.rows.where(F.exists(F.slice("column_names", fields // 2 + 1, fields), F.isnotnull)).isEmpty():
+            break
+        headers.discard()
+        fields *= 4
+
+    with headers as filled:
+        files = _with_blank_files(filled, input_uris(scan))
+        files = identify(files.withColumn("feed", F.element_at(F.split("file_name", "/"), -2)))
+        so_far = F.sum("lines").over(Window.partitionBy("snapshot_id").orderBy("file_name"))
+        return CsvLayer(SavedCopy(files.withColumn("lines_before", so_far - F.col("lines"))).rows, records.rows)
+
+
+def _scan(spark: SparkSession, path: str, fields: int) -> DataFrame:
+    """The first ``fields`` values of each record. One task reads a file from its top, and numbers its records."""
+    columns = schemas.schema(**{f"field_{place}": schemas.TEXT for place in range(fields)})
+    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup="true", pathGlobFilter="*.csv").schema(columns)
+    return reader.csv(path).select(
+        _file_name(F.col("_metadata.file_path")),
+        micros_timestamp(F.unix_micros("_metadata.file_modification_time")).alias("landed_at"),
+        F.monotonically_increasing_id().alias("record_no"),
+        F.array(*columns.names).alias("values"),
+    )
+
+
+def _file_name(uri: Column) -> Column:
+    """One spelling of a URI, which Spark gives with one slash or three after the scheme."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/")).alias("file_name")
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    return records.groupBy("file_name", "landed_at").agg(
         F.min_by("values", "record_no").alias("column_names"),
         F.min("record_no").alias("header_no"),
         (F.count("*") - 1).alias("lines"),
     )
-    so_far = F.sum("lines").over(Window.partitionBy("snapshot_id").orderBy("file_name"))
-    return CsvLayer(identify(files).withColumn("lines_before", so_far - F.col("lines")), records)
+
+
+def _with_blank_files(headers: DataFrame, uris: list[str]) -> DataFrame:
+    """``headers`` with a row for each of ``uris`` that gave no record, so that the gate hears of it."""
+    spark = headers.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})).select(_file_name(F.col("uri")))
+    blank = [(uri, status(spark, uri).micros) for (uri,) in listed.join(headers, "file_name", "left_anti").collect()]
+    if not blank:
+        return headers
+    dated = spark.createDataFrame(blank, "file_name string, micros long")
+    return headers.union(dated.select("file_name", micros_timestamp("micros"), F.array(), F.lit(0), F.lit(0)))

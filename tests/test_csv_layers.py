@@ -5,11 +5,12 @@ import pytest
 from skyledger import schemas
 from skyledger.cli import main
 from skyledger.operators.gate import QualityError
+from skyledger.plans.csv_load import load_silver_csv
 from skyledger.plans.lake import Lake
 from skyledger.plans.layers import gate_files
 from skyledger.plans.medallion import MedallionRun, Settings
 from skyledger.sources.daily_csv import GOLD_EXPORT, SILVER_EXPORT, DailyCsv, open_csv
-from tests.builders import NOON, NOW, frame, payload, report, snapshot, values
+from tests.builders import NOON, NOON_EPOCH, NOW, frame, payload, report, snapshot, values
 
 
 def test_an_older_run_cannot_replace_a_newer_one_even_if_that_was_empty(spark, tmp_path):
@@ -54,3 +55,35 @@ def test_the_jobs_exported_gold_loads_into_an_equal_staging_table(spark, lake, t
     main(["load-csv", f"{tmp_path}/other", f"{tmp_path}/csv/gold", "--as-of", NOW.isoformat()])
     assert values(Lake(spark, f"{tmp_path}/other").staging.read()) == values(lake.staging.read())
     assert values(lake.staging.read(), "origin_country", "total_flights") == [("Arland", 2), ('É, "bor"', 1)]
+
+
+def test_delivered_files_reach_staging_by_the_ids_in_their_names(lake, tmp_path):
+    header = "icao24,origin_country,velocity,on_ground,time_position"
+    unknown = "".join(f"extra_{place}," for place in range(40))
+    delivered = {
+        "10.csv": f'{unknown}{header}\n{"," * 40}007," É,""\r\nx ",1.5,true,{NOON_EPOCH}\n',
+        "9.csv": f'{header}\n7," É,""\r\nx ",9,false,{NOON_EPOCH}\n07,Arland,,false,{NOON_EPOCH}\n',
+        "11.csv": f"{header}\na,Arland,1,false,{NOON_EPOCH}\na,Arland,1,false,{NOON_EPOCH}\n",
+        "12.csv": "icao24,origin_country,on_ground\na,Arland,false\n",
+        "13.csv": "",
+    }
+    (folder := tmp_path / "silver").mkdir()
+    for name, text in delivered.items():
+        (folder / name).write_bytes(text.encode())
+
+    gated = load_silver_csv(str(folder), lake.staging, f"{tmp_path}/first", NOW)
+    assert values(gated.report.where("verdict != 'passed'"), "snapshot_id", "verdict") == [
+        (11, "duplicate_key"),
+        (12, "missing_columns"),
+        (13, "no_rows"),
+    ]
+    assert values(gated.quarantined, "snapshot_id") == [11, 11, 12]
+    expected = [(NOON, ' É,"\r\nx ', 1, 1.5, 1.5, None, 1, NOW), (NOON, "Arland", 1, None, None, None, 0, NOW)]
+    assert values(lake.staging.read()) == expected
+    main(["run-csv", lake.root, str(folder), "--as-of", NOW.isoformat()])
+    assert values(lake.staging.read()) == expected
+
+
+def test_an_absent_folder_of_silver_files_is_an_error(lake, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_silver_csv(f"{tmp_path}/absent", lake.staging, f"{tmp_path}/output", NOW)
