@@ -57,7 +57,8 @@ def daily_outcomes(lake: Lake, settings: Settings = DEFAULT_SETTINGS) -> DataFra
     folder = _csv_folder(lake, settings)
     polls = lake.bronze.read().select("snapshot_id", "feed", F.col("ingest_date").alias("run_date"))
     failed = (F.count_if(F.col("stage") == stage).alias(f"failed_{stage}") for stage in ("silver", "gate"))
-    runs = polls.join(held_snapshots(lake), "snapshot_id", "left").groupBy(_DAY).agg(F.count("*").alias("runs"), *failed)
+    judged = polls.join(held_snapshots(lake), "snapshot_id", "left")
+    runs = judged.groupBy(_DAY).agg(F.count("*").alias("runs"), *failed)
     outputs = (
         ("silver", SILVER_EXPORT, {"silver_rows": F.count("*")}),
         ("gold", GOLD_EXPORT, {"gold_rows": F.count("*"), "gold_flights": F.sum("total_flights")}),
