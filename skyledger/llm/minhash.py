@@ -140,7 +140,8 @@ def shared_buckets(docs: DataFrame, split: Callable[[str], list[str]], count: in
     Almost all buckets hold one node, so entries are shuffled packed, at 12 bytes each, into cells that are
     small enough to sort in memory. Of buckets with the very same members, only one is kept.
     """
-    cells = max(4 * shuffle_partitions(docs), math.ceil(count * minhash.bands / _ENTRIES_PER_CELL))
+    partitions = shuffle_partitions(docs)
+    cells = max(4 * partitions, math.ceil(count * minhash.bands / _ENTRIES_PER_CELL))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], _PACKED_BYTES)):
@@ -150,7 +151,9 @@ def shared_buckets(docs: DataFrame, split: Callable[[str], list[str]], count: in
                 yield from _pack_entries(buckets.view(np.int64), np.tile(node_ids(pieces), minhash.bands))
 
     packed = docs.select("text").mapInArrow(pack, "address long, entries binary")
-    dealt = packed.repartition("address").sortWithinPartitions("address")
+    # Cells are equally full and few per task, so they are dealt in turn. A hash would heap them on some tasks.
+    task = F.pmod(F.shiftright("address", 32) + F.col("address") % 2**32, F.lit(partitions)).cast("int")
+    dealt = packed.repartitionById(partitions, task).sortWithinPartitions("address")
     with SavedCopy(dealt.mapInArrow(_shared_entries, "bucket long, node long").distinct()) as members:
         contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("content"))
         different = contents.groupBy("content").agg(F.min("bucket").alias("bucket"))
