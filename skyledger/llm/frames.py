@@ -44,9 +44,9 @@ def number_rows(
 ) -> DataFrame:
     """``rows`` with the column ``name``: their place from 0 in their ``group``, by ``position``, then ``ties``.
 
-    Positions should be spread evenly from 0 to 1. Each group is cut into stripes of them, which are
-    counted first and then numbered by separate tasks, so a group may be of any size. If ``rows`` are costly,
-    the stripes are counted in ``like``, a narrow copy with the same groups and positions.
+    Positions should nowhere be denser than if spread evenly from 0 to 1. Each group is cut into stripes of
+    them, which are counted first and then numbered by separate tasks, so a group may be of any size. If
+    ``rows`` are costly, the stripes are counted in ``like``, a narrow copy with the same groups and positions.
     """
     place, stripe, before = (unused_name(rows, wish) for wish in ("place", "stripe", "before"))
     own_stripe = F.struct(group.alias("group"), F.floor(position * shuffle_partitions(rows)).alias("no"))

@@ -179,8 +179,9 @@ def _last_ranks(units: DataFrame, strata: DataFrame) -> DataFrame:
     plans = strata.select("stratum", F.struct("docs", "importance", "sample_size"))
     unit, plan, rank = F.col("unit"), F.col("plan"), F.col("last_rank")
     sampled = attach(units, _stratum(unit), plans, "plan").where(plan["sample_size"] > 0)
-    ranked = sampled.select(_stratum(unit).alias("stratum"), "plan", _rank(unit, plan).alias("last_rank"))
-    # Undoing the stratum's mean odds spreads the ranks evenly from 0 to 1, in the same order.
-    mean_odds = plan["sample_size"] / (plan["docs"] - plan["sample_size"] + 1)
-    numbered = number_rows(ranked, "place", F.col("stratum"), 1 - 1 / (1 + rank * mean_odds), [rank])
+    ranked = sampled.select(_stratum(unit).alias("stratum"), "plan", "unit.draw", _rank(unit, plan).alias("last_rank"))
+    # Whatever the inclusion odds, a rank's logarithm has a density of 1/4 at most. Certain documents all have
+    # rank 0, and are spread by their draws below any logarithm.
+    position = F.coalesce(F.log(rank) / 4, F.col("draw") - 1000)
+    numbered = number_rows(ranked, "place", F.col("stratum"), position, [rank])
     return numbered.where(F.col("place") == plan["sample_size"] - 1).select("stratum", "last_rank")
