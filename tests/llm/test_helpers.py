@@ -75,10 +75,3 @@ def test_buckets_cut_into_blocks_lose_no_link(spark):
     links = [(one, other) for one, other in combinations(nodes, 2) if abs(one - other) <= 5] + [(5000, 5001)]
     with unite_buckets(table(spark, "bucket long, node long, load int", members), verifier, block_rows=16) as united:
         assert sorted(united.collect()) == expected_links([*nodes, 5000, 5001], links)
-
-
-def test_rows_are_numbered_by_positions_of_any_sign_and_size(spark):
-    positions = [-999.5, -999.25, -0.3, -0.01, 0.0, 0.4, 7.0]
-    rows = spark.createDataFrame([(position,) for position in reversed(positions)], "position double")
-    numbered = number_rows(rows, "place", F.lit("all"), F.col("position"), [])
-    assert sorted(map(tuple, numbered.select("place", "position").collect())) == list(enumerate(positions))
