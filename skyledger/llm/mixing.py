@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column, evaluated_once
-from skyledger.llm.frames import attach, number_rows, uniform_hash, unused_name
+from skyledger.llm.frames import attach, uniform_hash, unused_name
+from skyledger.llm.selection import nth_lowest
 from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
 
@@ -69,13 +70,18 @@ def plan_mix(
 
     Sizes count words between ASCII white space, and documents without any get no copy. Draws are hashes of
     the ``seed``, the id and the text, so reruns and retried tasks agree. Repeated rows share their draw and are
-    taken or left together. One task sees a row per source, and none a whole source.
+    taken or left together. The last rank drawn is found from histograms, so documents are never sorted: one
+    task sees a row per source, and none a whole source.
+
     A long text is never cut, other columns pass through, and no rows give an empty mix.
     """
     unit = _unit(importance, seed)
     units = SavedCopy(docs.select("doc_id", unit.alias("unit"))).rows
-    with SavedCopy(_sample_sizes(_strata_with_targets(units, weights, budget_share, max_copies))) as strata:
-        planned = strata.join(_last_ranks(units, strata), "stratum", "left")
+    with (
+        SavedCopy(_sample_sizes(_strata_with_targets(units, weights, budget_share, max_copies))) as strata,
+        nth_lowest(_ranks(units, strata)) as last_drawn,
+    ):
+        planned = strata.join(last_drawn.selectExpr("group AS stratum", "low AS last_rank"), "stratum", "left")
         plans = planned.select("stratum", F.struct(*planned.drop("stratum").columns).alias("plan"))
         return Mix(docs, unit, units, SavedCopy(plans.hint("rebalance")).rows)
 
@@ -108,9 +114,13 @@ def _stratum(unit: Column) -> Column:
 
 
 def _rank(unit: Column, plan: Column) -> Column:
-    """Random odds over inclusion odds: 0 if inclusion is certain, and null if nothing is to be drawn."""
+    """Random odds over inclusion odds, r, as r / (1 + r), which keeps the order and lies from 0 to 1.
+
+    It is 0 if inclusion is certain, and null if nothing is to be drawn.
+    """
     chance = plan["sample_size"] * unit["importance"].cast("double") / plan["importance"]
-    return unit["draw"] / (1 - unit["draw"]) * F.try_divide(F.greatest(1 - chance, F.lit(0.0)), chance)
+    ratio = unit["draw"] / (1 - unit["draw"]) * F.try_divide(F.greatest(1 - chance, F.lit(0.0)), chance)
+    return ratio / (1 + ratio)
 
 
 def _copies(unit: Column, plan: Column) -> Column:
@@ -170,17 +180,13 @@ def _sample_sizes(strata: DataFrame) -> DataFrame:
     longest_first = Window.partitionBy("source").orderBy(F.desc("stratum.length_class"))
     so_far = F.collect_list(F.struct("quota", "docs", "words")).over(longest_first)
     rounded = F.aggregate("so_far", F.struct(F.lit(0.0).alias("sample_size"), F.lit(0.0).alias("carry")), round_next)
-    kept = ["stratum", "source_size", "target", "whole_copies", "docs", "importance"]
+    kept = ["stratum", "source_size", "target", "whole_copies", "importance"]
     return quotas.withColumn("so_far", so_far).select(*kept, rounded["sample_size"].cast("long").alias("sample_size"))
 
 
-def _last_ranks(units: DataFrame, strata: DataFrame) -> DataFrame:
-    """The ``last_rank`` that is drawn in each ``stratum`` with a sample."""
-    plans = strata.select("stratum", F.struct("docs", "importance", "sample_size"))
-    unit, plan, rank = F.col("unit"), F.col("plan"), F.col("last_rank")
+def _ranks(units: DataFrame, strata: DataFrame) -> DataFrame:
+    """Each document's rank as ``value``, if a sample of ``n`` is drawn from its stratum, the ``group``."""
+    plans = strata.select("stratum", F.struct("importance", "sample_size"))
+    unit, plan = F.col("unit"), F.col("plan")
     sampled = attach(units, _stratum(unit), plans, "plan").where(plan["sample_size"] > 0)
-    ranked = sampled.select(_stratum(unit).alias("stratum"), "plan", _rank(unit, plan).alias("last_rank"))
-    # Undoing the stratum's mean odds spreads the ranks evenly from 0 to 1, in the same order.
-    mean_odds = plan["sample_size"] / (plan["docs"] - plan["sample_size"] + 1)
-    numbered = number_rows(ranked, "place", F.col("stratum"), 1 - 1 / (1 + rank * mean_odds), [rank])
-    return numbered.where(F.col("place") == plan["sample_size"] - 1).select("stratum", "last_rank")
+    return sampled.select(_stratum(unit), _rank(unit, plan), plan["sample_size"]).toDF("group", "value", "n")

@@ -69,6 +69,14 @@ def test_the_sample_is_the_lowest_pareto_ranks_and_follows_importance(spark):
     assert sum(n % 2 for n in lowest) == pytest.approx(0.6 * 2000, abs=50)
 
 
+@pytest.mark.parametrize("drawn", [3, 2997])
+def test_the_sample_size_is_exact_when_hardly_any_or_nearly_all_are_drawn(spark, drawn):
+    docs = corpus(spark, {"web": [4] * 3000}).withColumn("worth", 1 + F.col("doc_id") % 2)
+    mix = plan_mix(docs, table(spark, WEIGHTS, [("web", 1)]), budget_share=drawn / 3000, importance="worth")
+    taken = Counter(row.worth for row in mix.documents().collect())
+    assert taken.total() == drawn and (drawn == 3 or taken[2] == 1500)
+
+
 def test_different_texts_under_one_id_are_drawn_apart(spark):
     docs = table(spark, DOCUMENTS, [(7, f"word{n}", "en", "web") for n in range(100)])
     assert plan_mix(docs, table(spark, WEIGHTS, [("web", 1)]), budget_share=0.3).documents().count() == 30
