@@ -52,6 +52,24 @@ def within_keys(rows: DataFrame, key: Sequence[str], steps: Transform, if_hot: T
     return steps(rows.where(~is_hot).repartition(*key)).unionByName((if_hot or steps)(rows.where(is_hot)))
 
 
+def salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, key: Sequence[str], spread_by: ColumnOrName
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``, with a ``salt`` to join on as well. The same rows meet as without it.
+
+    The ``rows`` of a hot key are dealt to one salt per shuffle partition, by a hash of ``spread_by``, and
+    its ``partners`` are repeated for each. All other keys have the salt 0.
+    """
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return rows.withColumn("salt", F.lit(0)), partners.withColumn("salt", F.lit(0))
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    return (
+        rows.withColumn("salt", F.pmod(F.hash(spread_by), salts)),
+        partners.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``. Null is a key like any other.
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.numbers import clamp, is_finite
 from skyledger.operators.graphs import connected_components
-from skyledger.operators.grouping import join_lookup
+from skyledger.operators.grouping import join_lookup, shuffle_partitions
 from skyledger.sources.scratch import SavedCopy
 
+BLOCK_AIRCRAFT = 1000
+
 # A box of the search grid is this many times as wide as the separation along the same axis.
 _BOX_WIDTHS = 8
 
@@ -33,19 +35,72 @@ class Separation:
 DEFAULT_SEPARATION = Separation()
 
 
-def _box(coordinate: Column) -> Column:
-    return F.floor(clamp(coordinate, -_LAST_BOX, _LAST_BOX))
-
-
-def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARATION) -> DataFrame:
+def close_encounters(
+    silver: DataFrame, separation: Separation = DEFAULT_SEPARATION, block_aircraft: int = BLOCK_AIRCRAFT
+) -> DataFrame:
     """The pairs of airborne aircraft that are close in position, altitude and time in one poll.
 
     Aircraft are placed in a grid over altitude, time and three Earth-centred axes, which has no
     seam at longitude 180 or the poles. One that is near the upper edge of its box also visits the
     box beyond, which makes fewer than two boxes on average. A pair counts in the one box where no
     axis has both of them visiting. Boxes are small along every axis, so the pairs compared stay in
-    proportion to the pairs found, even in crowded airspace.
+    proportion to the pairs found. A box of more than ``block_aircraft`` is cut into blocks of about
+    that size, and its pairs of blocks are shared among all tasks.
+    """
+    return _close_pairs(silver, separation, block_aircraft).selectExpr(
+        "snapshot_id", "a.icao24 AS icao24_a", "b.icao24 AS icao24_b", "distance_km", "altitude_gap"
+    )
+
+
+def encounter_groups(
+    silver: DataFrame, separation: Separation = DEFAULT_SEPARATION, block_aircraft: int = BLOCK_AIRCRAFT
+) -> DataFrame:
+    """Join :func:`close_encounters` into formations: per aircraft, its group and its direct neighbours."""
+    links = SavedCopy(encounter_links(silver, separation, block_aircraft)).rows
+    members = connected_components(links)
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("neighbours").alias("neighbours"))
+    return join_lookup(members.join(degrees, "node"), sizes, ["component"]).select(
+        "node.*", F.col("component.icao24").alias("group_icao24"), "group_size", "neighbours"
+    )
+
+
+def encounter_links(
+    silver: DataFrame, separation: Separation = DEFAULT_SEPARATION, block_aircraft: int = BLOCK_AIRCRAFT
+) -> DataFrame:
+    """A bounded number of links per aircraft, from ``src`` to ``dst``, that connect what all its encounters do.
+
+    The aircraft of one :func:`_huddle` are connected among themselves, so a link to the lowest stands
+    for all ``neighbours`` there. Pairs are reduced like that by the task that finds them, and are neither
+    shuffled nor saved.
     """
+    ends = (F.struct(F.col(f"{own}.icao24"), F.col(other).alias("other")) for own, other in ("ab", "ba"))
+    directed = _close_pairs(silver, separation, block_aircraft).select("snapshot_id", F.inline(F.array(*ends)))
+    links = directed.groupBy("snapshot_id", "icao24", *_huddle(F.col("other"), separation)).agg(
+        F.min("other.icao24").alias("lowest"), F.count("*").alias("neighbours")
+    )
+    return links.selectExpr(
+        "struct(snapshot_id, icao24) AS src", "struct(snapshot_id, lowest AS icao24) AS dst", "neighbours"
+    )
+
+
+def _huddle(aircraft: Column, separation: Separation) -> list[Column]:
+    """An aircraft's cell in a grid so fine that all aircraft in one cell are close to each other."""
+    place = [F.floor(3 * km / separation.distance_km) for km in geo.cartesian_km(aircraft)]
+    steps = {"baro_altitude": separation.altitude_m / 3, "time_position": max(separation.seconds // 3, 1)}
+    # Unlike quotients, remainders are exact however absurd a reading is.
+    return [*place, *(aircraft[name] - aircraft[name] % step for name, step in steps.items())]
+
+
+def _box(coordinate: Column) -> Column:
+    return F.floor(clamp(coordinate, -_LAST_BOX, _LAST_BOX))
+
+
+def _in_boxes(silver: DataFrame, separation: Separation) -> DataFrame:
+    """Each airborne ``aircraft`` in every ``box`` it is compared in. ``visiting`` has a bit for each axis it left."""
+    known = F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & is_finite("baro_altitude")
+    details = ["icao24", "time_position", "baro_altitude", "latitude", "longitude"]
+    airborne = silver.where(~F.col("on_ground") & known & geo.has_position()).select("snapshot_id", *details)
     x, y, z = geo.cartesian_km(geo.point())
     axes = {
         "x": x / separation.distance_km,
@@ -54,14 +109,8 @@ def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARAT
         "level": F.col("baro_altitude") / separation.altitude_m,
         "moment": F.col("time_position") / max(separation.seconds, 1),
     }
-    known = F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & is_finite("baro_altitude")
-    airborne = silver.where(~F.col("on_ground") & known & geo.has_position()).select(
-        "snapshot_id",
-        F.struct("icao24", "time_position", "baro_altitude", "latitude", "longitude").alias("aircraft"),
-        *((value / _BOX_WIDTHS).alias(axis) for axis, value in axes.items()),
-    )
-
-    placed = airborne.withColumn("visiting", F.lit(0))
+    placed = SavedCopy(airborne).rows.withColumns({axis: value / _BOX_WIDTHS for axis, value in axes.items()})
+    placed = placed.withColumn("visiting", F.lit(0))
     for bit, axis in enumerate(axes):
         home = _box(F.col(axis))
         placed = (
@@ -69,39 +118,34 @@ def close_encounters(silver: DataFrame, separation: Separation = DEFAULT_SEPARAT
             .withColumns({axis: home + F.col("step"), "visiting": F.col("visiting") + F.shiftleft("step", bit)})
             .drop("step")
         )
-
-    def side(name: str) -> DataFrame:
-        return placed.select("snapshot_id", *axes, F.struct("aircraft.*", "visiting").alias(name))
+    return placed.select(F.struct("snapshot_id", *axes).alias("box"), F.struct(*details, "visiting").alias("aircraft"))
+
+
+def _close_pairs(silver: DataFrame, separation: Separation, block_aircraft: int) -> DataFrame:
+    """Each close pair once: ``snapshot_id``, the aircraft ``a`` and ``b``, ``distance_km`` and ``altitude_gap``."""
+    placed = _in_boxes(silver, separation).withColumn("box_hash", F.xxhash64("box"))
+    crowded = placed.groupBy("box_hash").agg(F.ceil(F.count("*") / block_aircraft).alias("blocks")).where("blocks > 1")
+    sized = placed.join(SavedCopy(crowded).rows, "box_hash", "left").fillna({"blocks": 1})
+    tile = [*placed.select("box.*").columns, "block_a", "block_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        tiled = sized.select(
+            "box.*",
+            F.col("aircraft").alias(own),
+            F.pmod(F.xxhash64("aircraft.icao24"), "blocks").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
+        )
+        # A broadcast, or merging these small but costly partitions, would put a crowd back into one task.
+        return tiled.repartition(shuffle_partitions(silver), *tile).hint("merge")
 
     a, b = F.col("a"), F.col("b")
     counts_here = (a["visiting"].bitwiseAND(b["visiting"]) == 0) & (a["icao24"] < b["icao24"])
     time_gap = F.try_subtract(a["time_position"], b["time_position"])
+    altitude_gap = F.abs(a["baro_altitude"] - b["baro_altitude"])
     return (
-        side("a")
-        .join(side("b"), ["snapshot_id", *axes])
+        side("a", "b")
+        .join(side("b", "a"), tile)
         .where(counts_here & time_gap.between(-separation.seconds, separation.seconds))
-        .select(
-            "snapshot_id",
-            a["icao24"].alias("icao24_a"),
-            b["icao24"].alias("icao24_b"),
-            geo.distance_km(a, b).alias("distance_km"),
-            F.abs(a["baro_altitude"] - b["baro_altitude"]).alias("altitude_gap"),
-        )
+        .select("snapshot_id", a, b, geo.distance_km(a, b).alias("distance_km"), altitude_gap.alias("altitude_gap"))
         .where((F.col("altitude_gap") < separation.altitude_m) & (F.col("distance_km") < separation.distance_km))
     )
-
-
-def encounter_groups(encounters: DataFrame) -> DataFrame:
-    """Join :func:`close_encounters` into formations: per aircraft, its group and its direct neighbours."""
-    ends = (F.struct("snapshot_id", F.col(name).alias("icao24")) for name in ("icao24_a", "icao24_b"))
-    links = SavedCopy(encounters.select(*ends).toDF("src", "dst")).rows
-    members = connected_components(links)
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    degrees = (
-        links.select(F.explode(F.array("src", "dst")).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("neighbours"))
-    )
-    return join_lookup(members.join(degrees, "node"), sizes, ["component"]).select(
-        "node.*", F.col("component.icao24").alias("group_icao24"), "group_size", "neighbours"
-    )

@@ -7,7 +7,7 @@ from skyledger.functions.columns import first_true
 from skyledger.functions.numbers import floor_to
 from skyledger.functions.text import search_term
 from skyledger.functions.times import DAY_SECONDS, HOUR_SECONDS, MICROS, epoch_micros
-from skyledger.operators.grouping import first_per_key, join_lookup
+from skyledger.operators.grouping import first_per_key, join_lookup, salt_hot_keys
 
 _HOUR = HOUR_SECONDS * MICROS
 _DAY = DAY_SECONDS * MICROS
@@ -53,7 +53,8 @@ def lookup_point_in_time(searches: DataFrame, staging: DataFrame) -> DataFrame:
 
     A window is visible from its start or its load, whichever is later, until it is 24 hours old.
     That period is cut at full hours. All windows that cover a whole hour merge into one row, so a
-    search meets only that row and the windows that appear or expire within its own hour.
+    search meets only that row and the windows that appear or expire within its own hour. The searches
+    of a very popular name and hour are shared among all tasks.
     """
     asked = searches.select(
         "search_id", search_term("search_text").alias("term"), epoch_micros("searched_at").alias("moment")
@@ -72,8 +73,8 @@ def lookup_point_in_time(searches: DataFrame, staging: DataFrame) -> DataFrame:
         periods.where((since <= until) & (until >= earliest_search))
         .withColumn("hour", F.explode(F.sequence(floor_to(since, _HOUR), until, F.lit(_HOUR))))
         .groupBy(
-            F.col("term").alias("name"),
-            hour.alias("piece_hour"),
+            "term",
+            hour,
             F.greatest(since, hour).alias("since"),
             F.least(until, hour + _HOUR).alias("until"),
         )
@@ -83,7 +84,9 @@ def lookup_point_in_time(searches: DataFrame, staging: DataFrame) -> DataFrame:
             F.max("load_time").alias("load_time"),
         )
     )
-    visible = (F.col("term") == F.col("name")) & (hour == F.col("piece_hour")) & F.col("moment").between(since, until)
+    asked, pieces = salt_hot_keys(asked, pieces, ["term", "hour"], "search_id")
+    pieces = pieces.withColumnsRenamed({"term": "name", "hour": "piece_hour", "salt": "piece_salt"})
+    visible = F.expr("term = name AND hour = piece_hour AND salt = piece_salt AND moment BETWEEN since AND until")
     return (
         asked.join(pieces, visible, "left")
         .groupBy("search_id")

@@ -91,7 +91,7 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group aircraft that are linked by close encounters, poll by poll."""
-    return proximity.encounter_groups(close_encounters(spark, data_dir))
+    return proximity.encounter_groups(clean_archive(_archive(spark, data_dir)))
 
 
 def airfield_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

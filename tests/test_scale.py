@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from skyledger.cli import available_queries
 from skyledger.operators import cleaning, gold, proximity
-from skyledger.operators.grouping import HOT_KEY_SETTING, join_lookup
+from skyledger.operators.grouping import HOT_KEY_SETTING, join_lookup, salt_hot_keys
 from skyledger.queries import definitions
 from skyledger.sources.datasets import read_dataset
-from tests.builders import NOON_EPOCH, NOW, archived, data_files, report, staging, window
+from tests.builders import NOON_EPOCH, NOW, archive, archived, data_files, report, staging, window
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.odd_data import write_datasets
 
@@ -78,6 +78,15 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, confi
     assert "skew=true" in plan_of(joined)
 
 
+def test_salting_spreads_a_hot_key_and_repeats_only_its_partners(spark, configure):
+    configure({HOT_KEY_SETTING: "100"})
+    rows = spark.range(2400).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    salted, partners = salt_hot_keys(rows, spark.range(3).toDF("key"), ["key"], "id")
+    assert max(row["count"] for row in salted.groupBy("key", "salt").count().collect()) < 150
+    assert dict(partners.groupBy("key").count().collect()) == {0: 8, 1: 1, 2: 1}
+    assert salted.join(partners, ["key", "salt"]).count() == 800 + 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -91,6 +100,7 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, confi
         "flight_legs",
         "gate_failure_streaks",
         "latest_per_aircraft",
+        "lookup_point_in_time",
         "poll_gaps",
         "position_jumps",
         "rejected_reports",
@@ -109,7 +119,8 @@ def test_splitting_hot_keys_changes_no_result(spark, configure, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), run_duckdb(definitions.sql_for(name), odd_dir))
 
 
-def test_the_search_grid_finds_every_pair_in_crowded_airspace_once(spark, tmp_path):
+@pytest.mark.parametrize("block_aircraft", [proximity.BLOCK_AIRCRAFT, 40])
+def test_the_search_grid_finds_every_pair_in_crowded_airspace_once(spark, tmp_path, block_aircraft):
     draw = random.Random(4)
 
     def somewhere(number: int) -> dict:
@@ -123,4 +134,28 @@ def test_the_search_grid_finds_every_pair_in_crowded_airspace_once(spark, tmp_pa
     expected = run_duckdb(definitions.sql_for("close_encounters"), folder)
     silver = cleaning.clean_states(read_dataset(spark, folder, "state_vectors"))
     assert expected.num_rows > 1000
-    assert_same_rows(proximity.close_encounters(silver), expected)
+    assert_same_rows(proximity.close_encounters(silver, block_aircraft=block_aircraft), expected)
+
+
+def test_a_crowd_on_one_spot_is_shared_among_tasks_and_keeps_one_link_per_aircraft(spark):
+    crowd = archive(spark, *(report(f"{number:06x}") for number in range(600)))
+    pairs = proximity.close_encounters(crowd, block_aircraft=50)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 // 2 and max(per_task) < sum(per_task) / 4
+    links = proximity.encounter_links(crowd, block_aircraft=50).collect()
+    assert [link.neighbours for link in links] == [599] * 600
+
+
+def test_thinned_links_give_the_same_groups_as_all_pairs(spark, tmp_path):
+    draw = random.Random(5)
+    centres = [(draw.uniform(50, 50.4), draw.uniform(10, 10.4)) for _ in range(20)]
+
+    def near_a_centre(number: int) -> dict:
+        latitude, longitude = (degrees + draw.gauss(0, 0.008) for degrees in draw.choice(centres))
+        height = draw.choice([draw.uniform(9000, 9400), 1e20 + 16384 * draw.randrange(2)])
+        return report(f"{number:06x}", latitude=latitude, longitude=longitude, baro_altitude=height)
+
+    folder = write_datasets(tmp_path, {"state_vectors": archived(*map(near_a_centre, range(240)))})
+    expected = run_duckdb(definitions.sql_for("encounter_groups"), folder)
+    assert len(set(expected["group_icao24"].to_pylist())) > 5
+    assert_same_rows(QUERIES["encounter_groups"](spark, folder), expected)
