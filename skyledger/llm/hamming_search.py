@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
 
 NEIGHBOURS = 10
@@ -59,22 +60,32 @@ def nearest_codes(
     count once. Other columns are ignored, and an empty side gives no rows.
 
     Every code is indexed, in shards of about ``shard_rows``. Each task searches one shard for one block of
-    about ``query_block_rows`` queries, and the shards' answers are merged.
+    about ``query_block_rows`` queries, and the shards' answers are merged. Copies are never compared with
+    each other one by one: queries with one code share a search, and of the rows with one code only the ``k``
+    that win its ties compete. Neither changes an answer.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    with SavedCopy(_usable(queries)) as asked, SavedCopy(_usable(codes)) as indexed:
-        blocks = max(math.ceil(asked.count() / query_block_rows), 1)
+    contenders = _first(k, _usable(codes), "code", ["id"]).drop("rank")
+    with SavedCopy(_usable(queries)) as asked, SavedCopy(contenders) as indexed:
+        searched = asked.select("code").distinct()
+        blocks = max(math.ceil(searched.count() / query_block_rows), 1)
         cores = queries.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(indexed.count() / shard_rows), math.ceil(cores / blocks))
-        by_block = _dealt(asked, "block", blocks, "shard", shards)
+        by_block = _dealt(searched, "block", blocks, "shard", shards)
         found = by_block.cogroup(_dealt(indexed, "shard", shards, "block", blocks)).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k),
-            "query_id long, query_code binary, neighbour_id long, distance int",
+            lambda block, shard: _search_shard(block, shard, k), "code binary, neighbour_id long, distance int"
         )
-        nearest_first = Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbour_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-        return SavedCopy(ranked.select("query_id", "rank", "neighbour_id", "distance")).rows
+        nearest = _first(k, found, "code", ["distance", "neighbour_id"]).groupBy("code")
+        answers = nearest.agg(F.collect_list(F.struct("rank", "neighbour_id", "distance")).alias("neighbours"))
+        answered = join_lookup(asked, answers, ["code"])
+        return SavedCopy(answered.select(F.col("id").alias("query_id"), F.inline("neighbours"))).rows
+
+
+def _first(k: int, rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The first ``k`` rows of each key, with their ``rank``. No task sends more than these into the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -84,10 +95,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
     """Split ``rows`` into ``own_count`` parts, and group each part with every part of the other side."""
     parts = rows.select(
-        "id",
-        "code",
+        "*",
         F.length("code").alias("code_bytes"),
-        F.pmod(F.xxhash64("id", "code"), F.lit(own_count)).cast("int").alias(own),
+        F.pmod(F.xxhash64(*rows.columns), F.lit(own_count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
     )
     task = ["code_bytes", "block", "shard"]
@@ -102,8 +112,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         best = MultiIndex(_segments(shard["code"])).search(_segments(queries["code"]), k)
     asker, place = np.nonzero(best != _NONE)
     distance, row = np.divmod(best[asker, place], _ROWS)
-    columns = [*queries.select(["id", "code"]).take(asker).columns, shard["id"].take(row), distance.astype(np.int32)]
-    return pa.table(columns, ["query_id", "query_code", "neighbour_id", "distance"])
+    columns = [queries["code"].take(asker), shard["id"].take(row), distance.astype(np.int32)]
+    return pa.table(columns, ["code", "neighbour_id", "distance"])
 
 
 def _segments(codes: pa.ChunkedArray) -> np.ndarray:
