@@ -6,9 +6,12 @@ word moves the remaining ones to a neighbour.
 """
 
 import math
+from bisect import bisect
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +39,9 @@ _FINDINGS = """struct<n_words: long, matches: array<struct<
     first_word: long, end_word: long, start: long, end: long, template: int, label: string, similarity: double
 >>>"""
 
+# The first word of a match, its exclusive end and its similarity.
+_Span = tuple[int, int, float]
+
 
 class _Rule(NamedTuple):
     """A template, prepared for matching."""
@@ -52,6 +58,16 @@ class _Rule(NamedTuple):
         edits = math.floor(round((1 - self.min_similarity) * len(self.words), 6))
         return max(len(self.words) - self.gram_words + 1 - edits * self.gram_words, 1)
 
+    @property
+    def reach(self) -> int:
+        """How far apart the diagonals of one match can lie: the most words that may be inserted into it."""
+        return math.ceil(2 * len(self.words) * (1 / self.min_similarity - 1))
+
+    def may_match(self, words: list[bytes]) -> bool:
+        """Whether enough of the template's words are among ``words``, in any order."""
+        present = sum(map(set(words).__contains__, self.words))
+        return 2 * present / (len(self.words) + present) >= self.min_similarity
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -66,17 +82,20 @@ def scan_licenses(
     ``similarity``: twice the words that align, divided by the words of both.
 
     Names are found wherever their words stand in a row. For a notice, diagonals at most ``max_drift``
-    apart are merged, and the span must reach ``min_similarity``. Matches of different templates may
-    overlap and are all listed.
+    apart are merged into a band, and every span in it that reaches ``min_similarity`` is a match. Matches of
+    one notice never overlap; those of different templates may, and are all listed.
 
     A null or empty text has no words, a long one is scanned whole, and repeated rows get the same result.
     Other columns pass through, and no rows give no rows.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     rules = [_prepare(template, min_similarity, max_drift) for template in templates]
     if not rules:
         raise ValueError("there are no templates to look for")
     bands = _merge_diagonals(_votes(docs, rules))
-    candidates = bands.groupBy("key").agg(F.collect_list(F.struct("template", "low", "high")).alias("bands"))
+    band = F.struct("template", "low", "high", "diagonals")
+    candidates = bands.groupBy("key").agg(F.collect_list(band).alias("bands"))
     verify = text_function(partial(_verify, rules), _FINDINGS)
     marked = attach(docs, document_key(), SavedCopy(candidates).rows, "licenses")
     return marked.withColumn("licenses", evaluated_once(verify("text", "licenses")))
@@ -121,7 +140,8 @@ def _votes(docs: DataFrame, rules: list[_Rule]) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """The bands of neighbouring diagonals, from ``low`` to ``high``, that have enough votes together."""
+    """The bands of neighbouring ``diagonals``, from ``low`` to ``high``, that have enough votes together."""
+    diagonals = F.collect_list(F.struct("diagonal", "votes")).alias("diagonals")
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     starts_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_drift")
     return (
@@ -129,27 +149,55 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
         .withColumn("starts_band", starts_band)
         .withColumn("band", F.count_if("starts_band").over(in_order))
         .groupBy("key", "template", "min_votes", "band")
-        .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), F.sum("votes").alias("votes"))
+        .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), diagonals, F.sum("votes").alias("votes"))
         .where("votes >= min_votes")
     )
 
 
 def _verify(rules: list[_Rule], text: str, bands: list[dict] | None) -> tuple[int, list[tuple]]:
-    """Align each band's template with the words that the band covers, and keep the spans that fit."""
-    words, matches = plain_words(text), set()
+    """Compare each template with the words that its bands cover, and keep the spans that fit."""
+    words, matches = plain_words(text), []
     places = plain_word_spans(text) if bands else None
-    for band in bands or ():
-        rule = rules[band["template"]]
-        origin = max(band["low"] - rule.max_drift, 0)
-        covered = words[origin : band["high"] + len(rule.words) + rule.max_drift]
-        first, end, similarity = _best_span(rule.words, covered)
-        if similarity >= rule.min_similarity:
-            first, end = origin + first, origin + end
-            matches.add((first, end, places[first, 0], places[end - 1, 1], band["template"], rule.label, similarity))
+    for template, own_bands in groupby(sorted(bands or (), key=itemgetter("template")), itemgetter("template")):
+        rule = rules[template]
+        find = _name_spans if len(rule.words) < NOTICE_WORDS else _notice_spans
+        for first, end, similarity in find(rule, words, list(own_bands)):
+            matches.append((first, end, places[first, 0], places[end - 1, 1], template, rule.label, similarity))
     return len(words), sorted(matches)
 
 
-def _best_span(template: list[bytes], words: list[bytes]) -> tuple[int, int, float]:
+def _name_spans(rule: _Rule, words: list[bytes], bands: list[dict]) -> list[_Span]:
+    """The matches of a name, each of whose bands is a single diagonal."""
+    ranges = ((band["low"], band["low"] + len(rule.words)) for band in bands)
+    return [(first, end, 1.0) for first, end in ranges if words[max(first, 0) : end] == rule.words]
+
+
+def _notice_spans(rule: _Rule, words: list[bytes], bands: list[dict]) -> list[_Span]:
+    """The matches of a notice, none overlapping, each sought around the strongest diagonal that is left.
+
+    Stray votes can stretch a band over several notices, or a whole book. An alignment therefore takes only
+    the words within reach of its diagonal, and its cost depends on the template alone.
+    """
+    voted = ((-own["votes"], own["diagonal"], band["low"], band["high"]) for band in bands for own in band["diagonals"])
+    spans, tried = [], set()
+    for _, diagonal, low, high in sorted(voted):
+        middle = diagonal + len(rule.words) // 2
+        place = bisect(spans, middle, key=itemgetter(0))
+        free_from = spans[place - 1][1] if place else 0
+        free_to = spans[place][0] if place < len(spans) else len(words)
+        origin = max(max(diagonal - rule.reach, low) - rule.max_drift, free_from)
+        limit = min(min(diagonal + rule.reach, high) + len(rule.words) + rule.max_drift, free_to)
+        is_taken = place > 0 and middle < free_from
+        if is_taken or (origin, limit) in tried or not rule.may_match(words[origin:limit]):
+            continue
+        tried.add((origin, limit))
+        first, end, similarity = _best_span(rule.words, words[origin:limit])
+        if similarity >= rule.min_similarity:
+            spans.insert(place, (origin + first, origin + end, similarity))
+    return spans
+
+
+def _best_span(template: list[bytes], words: list[bytes]) -> _Span:
     """The range of ``words`` that is most like ``template``. Stray equal words at either end are left out."""
     blocks = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()[:-1]
     best = 0, 0, 0.0

@@ -34,6 +34,11 @@ def test_every_place_of_a_name_counts_and_near_misses_do_not(spark):
     assert others == [[], []]
 
 
+def test_places_of_a_name_may_overlap(spark):
+    [found] = matches(spark, ["free free free free"], [Template("own", "free free free")])
+    assert [match[:2] for match in found] == [(0, 3), (1, 4)]
+
+
 def test_each_notice_is_found_whole_inside_other_text(spark):
     texts = [f"{prose(1, 40)} # {notice.text} */ {prose(2, 40)}" for notice in NOTICES]
     for notice, text, found in zip(NOTICES, texts, matches(spark, texts)):
@@ -52,12 +57,42 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark):
     assert [match[:2] for match in doubled] == [(0, 40), (40, 80)]
 
 
+def test_every_notice_of_a_band_is_found(spark):
+    words = prose(4, 40).split()
+    edited = [*words[:15], "new", *words[15:30], *words[31:]]
+    # Pieces of the notice in reverse order vote on every eighth diagonal between those of its two copies.
+    bridge = [word for start in range(36, -1, -4) for word in words[start : start + 4]]
+    texts = [" ".join(text) for text in (words + bridge + words, edited + bridge + edited)]
+    exact, altered = matches(spark, texts, [Template("own", " ".join(words))])
+    assert [match[:2] + (match.similarity,) for match in exact] == [(0, 40, 1.0), (80, 120, 1.0)]
+    assert [match[:2] + (match.similarity,) for match in altered] == [(0, 40, 39 / 40), (80, 120, 39 / 40)]
+
+
+def test_a_drift_longer_than_the_notice_does_not_merge_its_copies(spark):
+    notice = prose(5, 14)
+    [found] = matches(spark, [" ".join([notice] * 5)], [Template("own", notice)], 0.8, 20)
+    assert [match[:2] for match in found] == [(start, start + 14) for start in range(0, 70, 14)]
+
+
+def test_a_notice_is_found_in_a_band_as_long_as_a_book(spark):
+    words = prose(6, 40).split()
+    echoes = words[20:24] * 12_000
+    [found] = matches(spark, [" ".join(echoes + words + echoes)], [Template("own", " ".join(words))])
+    assert [match[:2] for match in found] == [(48_000, 48_040)]
+
+
 def test_templates_without_words_are_refused(no_docs):
     for templates in ([], [Template("blank", "...")]):
         with pytest.raises(ValueError, match="template"):
             scan_licenses(no_docs, templates)
 
 
+def test_a_similarity_that_everything_or_nothing_reaches_is_refused(no_docs):
+    for min_similarity in (0, 1.1):
+        with pytest.raises(ValueError, match="min_similarity"):
+            scan_licenses(no_docs, min_similarity=min_similarity)
+
+
 def test_odd_rows_each_get_their_own_matches(odd_docs):
     templates = [Template("repeated", prose(1, 3)), Template("twin", prose(3, 20)), Template("unnamed", prose(5, 1))]
     templates.append(Template("far", " ".join(prose(6, 150_000).split()[-15:])))
