@@ -1,5 +1,7 @@
 """Licence names and notices. The altered notices are made up for the tests."""
 
+import random
+
 import pytest
 
 from skyledger.llm import queries
@@ -81,6 +83,22 @@ def test_a_notice_is_found_in_a_band_as_long_as_a_book(spark):
     assert [match[:2] for match in found] == [(48_000, 48_040)]
 
 
+def test_randomly_edited_notices_are_each_found_once(spark):
+    generator = random.Random(1)
+
+    def edited(notice):
+        words = notice.text.split()
+        for _ in range(generator.randint(0, len(words) // 7)):
+            place = generator.randrange(len(words))
+            words[place : place + 1] = generator.choice([[], ["other"], ["new", words[place]]])
+        return " ".join([*words, prose(generator.random(), generator.choice([0, 0, 3, 30]))])
+
+    planted = [(generator.randrange(len(NOTICES)), generator.randint(1, 3)) for _ in range(600)]
+    texts = [" ".join(edited(NOTICES[template]) for _ in range(copies)) for template, copies in planted]
+    for (template, copies), found in zip(planted, matches(spark, texts, NOTICES), strict=True):
+        assert sum(match.template == template for match in found) == copies
+
+
 def test_templates_without_words_are_refused(no_docs):
     for templates in ([], [Template("blank", "...")]):
         with pytest.raises(ValueError, match="template"):
