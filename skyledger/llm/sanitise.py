@@ -5,18 +5,17 @@ IC(c) = -log P(c) bits, and a term t reveals PMI(c; t) = log(P(c, t) / (P(c) P(t
 Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization", 2016). All probabilities
 are shares of the documents of the whole corpus.
 
-A term is a lower-cased run of letters and digits. Its generalisation is its stem: ``mar*`` for ``marlowe``.
+A term is a lower-cased run of letters and digits outside the entities. Its generalisation is its stem:
+``mar*`` for ``marlowe``.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
@@ -27,14 +26,12 @@ from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
 
 MAX_DISCLOSURE = 0.9
-CONTEXT_WORDS = 20
 MIN_TEXTS = 1
 
 # The kind of the spans that hide a revealing term.
 TERM = "term"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
-_CONTEXTS = "array<struct<entity: string, terms: array<string>>>"
 _WORD = re.compile(r"[^\W_]+")
 _STEM_CHARS = 3
 _COUNTED_TERMS = 500_000
@@ -47,24 +44,20 @@ class _Span(NamedTuple):
     replacement: str
 
 
-def disclosures(docs: DataFrame, context_words: int = CONTEXT_WORDS, min_texts: int = MIN_TEXTS) -> DataFrame:
+def disclosures(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """How much each ``term`` tells about each ``entity``: in ``bits``, and as ``disclosure``, PMI / IC.
 
-    A document counts for a pair if the term is among the ``context_words`` on either side of the entity.
+    A document counts for a pair if it holds both the term and the entity, however far apart.
     A pair must be seen in ``min_texts`` different texts. One is the cautious choice, since most people are
     mentioned only once; more spare words that are merely rare. An entity that is in every document carries no
     information, and its disclosure is null.
     """
-    with SavedCopy(_with_entities(docs.select("text"), True)) as holders:
-        return SavedCopy(_disclosures(docs, holders, context_words, min_texts)).rows
+    with SavedCopy(_distinct_texts(_with_entities(docs, True))) as texts, SavedCopy(_mentions(texts)) as mentions:
+        return SavedCopy(_disclosures(docs, texts, mentions, min_texts)).rows
 
 
 def sanitise(
-    docs: DataFrame,
-    max_disclosure: float = MAX_DISCLOSURE,
-    context_words: int = CONTEXT_WORDS,
-    min_texts: int = MIN_TEXTS,
-    everywhere: bool = False,
+    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_texts: int = MIN_TEXTS, everywhere: bool = False
 ) -> DataFrame:
     """``docs`` with a sanitised ``text``, and ``pii_spans`` that say what was replaced in the original.
 
@@ -79,11 +72,9 @@ def sanitise(
     """
     holders = SavedCopy(_with_entities(docs, True)).rows
     exposed = docs if everywhere else holders
-    revealing = _disclosures(docs, holders, context_words, min_texts).where(F.col("disclosure") > max_disclosure)
-    list_terms = text_function(lambda text: list(_terms(text)), "array<string>")
-    listed = exposed.select(document_key().alias("key"), list_terms("text").alias("terms"))
+    listed = exposed.select(document_key().alias("key"), _list_terms().alias("terms"))
     terms = listed.select("key", F.explode_outer("terms").alias("term"))
-    with SavedCopy(revealing.select("term").distinct()) as hidden:
+    with _revealing_terms(docs, holders, max_disclosure, min_texts) as hidden:
         to_hide = SavedCopy(terms.join(hidden, "term", "semi").groupBy("key").agg(F.collect_set("term").alias("terms")))
 
     rewrite = text_function(_rewrite, f"struct<text: string, spans: {_SPANS}>")
@@ -100,35 +91,75 @@ def _with_entities(docs: DataFrame, wanted: bool) -> DataFrame:
     return docs.where(text_function(lambda text: bool(find_entities(text)) == wanted, "boolean")("text"))
 
 
-def _disclosures(docs: DataFrame, holders: DataFrame, context_words: int, min_texts: int) -> DataFrame:
-    find_contexts = text_function(partial(_contexts, context_words), _CONTEXTS)
-    hashed = holders.select(F.xxhash64("text").alias("text_hash"), "text")
-    contexts = hashed.select("text_hash", F.inline(find_contexts("text")))
-    pairs = (
-        contexts.select("entity", F.explode("terms").alias("term"), "text_hash")
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("both_docs"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+def _list_terms() -> Column:
+    return text_function(lambda text: list(_terms(text)), "array<string>")("text")
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text"))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each ``entity`` of each text, with the number of its documents and a digest of their texts, its ``company``."""
+    list_entities = text_function(lambda text: list({entity.value for entity in find_entities(text)}), "array<string>")
+    listed = texts.select("text_hash", "copies", list_entities("text").alias("entities"))
+    mentions = listed.select("text_hash", "copies", F.explode_outer("entities").alias("entity"))
+    totals = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"), F.bit_xor("text_hash").alias("company")
     )
-    entity_counts = contexts.groupBy("entity").agg(F.count("*").alias("entity_docs"))
+    return join_lookup(mentions, totals, ["entity"])
+
+
+def _revealing_terms(docs: DataFrame, holders: DataFrame, max_disclosure: float, min_texts: int) -> SavedCopy:
+    """Every ``term`` with a disclosure above ``max_disclosure``.
+
+    Entities of the very same texts have the same disclosures, so one stands for all. A directory's many
+    addresses are then not each paired with its many names.
+    """
+    with SavedCopy(_distinct_texts(holders)) as texts:
+        alike = _mentions(texts).groupBy("text_hash", "copies", "entity_docs", "company")
+        with SavedCopy(alike.agg(F.min("entity").alias("entity"))) as mentions:
+            return SavedCopy(_disclosures(docs, texts, mentions, min_texts, max_disclosure).select("term").distinct())
+
+
+def _disclosures(
+    docs: DataFrame, texts: DataFrame, mentions: DataFrame, min_texts: int, above: float | None = None
+) -> DataFrame:
+    """The disclosures of all terms of ``texts`` about their ``mentions``, or only those ``above`` a value.
+
+    No pair is in more documents than its entity. A term that is too common to get ``above`` even then is
+    not paired, which changes no result.
+    """
+    information = F.log2(docs.count() / F.col("entity_docs"))
+
+    def bits(shared_docs: str) -> Column:
+        return information + F.log2(F.col(shared_docs) / F.col("term_docs"))
+
+    def is_wanted(shared_docs: str) -> Column:
+        return F.lit(True) if above is None else F.try_divide(bits(shared_docs), information) > above
+
     partial_counts = docs.select("text").mapInArrow(_count_terms, "term string, docs long")
     term_counts = partial_counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
-    counted = join_lookup(join_lookup(pairs, entity_counts, ["entity"]), term_counts, ["term"])
-    information = F.log2(docs.count() / F.col("entity_docs"))
-    bits = information + F.log2(F.col("both_docs") / F.col("term_docs"))
-    return counted.select("entity", "term", bits.alias("bits"), F.try_divide(bits, information).alias("disclosure"))
+    listed = texts.select("text_hash", _list_terms().alias("terms"))
+    terms = join_lookup(listed.select("text_hash", F.explode_outer("terms").alias("term")), term_counts, ["term"])
+    return (
+        terms.join(mentions, "text_hash")
+        .where(is_wanted("entity_docs"))
+        .groupBy("entity", "term", "entity_docs", "term_docs")
+        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= min_texts) & is_wanted("both_docs"))
+        .withColumn("bits", bits("both_docs"))
+        .select("entity", "term", "bits", F.try_divide("bits", information).alias("disclosure"))
+    )
 
 
 def _stem(word: str) -> str | None:
     return f"{word[:_STEM_CHARS]}*" if len(word) > _STEM_CHARS else None
 
 
-def _with_stems(words: set[str]) -> set[str]:
-    return words.union(filter(None, map(_stem, words)))
-
-
 def _terms(text: str) -> set[str]:
-    return _with_stems(set(map(str.lower, _WORD.findall(text))))
+    words = set(map(str.lower, _WORD.findall(_blanked(text, find_entities(text)))))
+    return words.union(filter(None, map(_stem, words)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,31 +180,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield drain()
 
 
-def _free_words(text: str, entities: list[Entity]) -> Iterator[re.Match]:
-    """The words that remain of ``text`` when its entities are blanked out."""
+def _blanked(text: str, entities: list[Entity]) -> str:
+    """``text`` with spaces in place of its entities."""
     pieces, done = [], 0
     for _, start, end, _ in entities:
         pieces += [text[done:start], " " * (end - max(start, done))]
         done = max(done, end)
-    return _WORD.finditer("".join([*pieces, text[done:]]))
-
-
-def _contexts(context_words: int, text: str) -> list[tuple[str, list[str]]]:
-    """Each entity of a text, with the terms around any of its mentions."""
-    entities = find_entities(text)
-    words = list(_free_words(text, entities))
-    around = {entity.value: set() for entity in entities}
-    for entity in entities:
-        place = bisect_left(words, entity.start, key=lambda word: word.start())
-        nearby = words[max(place - context_words, 0) : place + context_words]
-        around[entity.value].update(word[0].lower() for word in nearby)
-    return [(value, list(_with_stems(terms))) for value, terms in around.items()]
+    return "".join([*pieces, text[done:]])
 
 
 def _rewrite(text: str, revealing_terms: list[str] | None) -> tuple[str, list[_Span]]:
     entities, revealing = find_entities(text), set(revealing_terms or ())
     spans = [_Span(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in entities]
-    for word in _free_words(text, entities) if revealing else ():
+    for word in _WORD.finditer(_blanked(text, entities)) if revealing else ():
         if (term := word[0].lower()) in revealing:
             stem = _stem(term)
             spans.append(_Span(TERM, *word.span(), stem if stem and stem not in revealing else "[REMOVED]"))

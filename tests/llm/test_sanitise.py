@@ -2,8 +2,11 @@
 
 import hashlib
 import math
+import random
 import re
 import time
+from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +94,55 @@ def test_by_default_one_sighting_is_enough_but_common_words_stay(letters):
     ]
 
 
+def test_a_name_is_as_revealing_far_from_its_entity_as_beside_it(spark):
+    body = prose(1, 500)
+    texts = [f"Zorvath {body} Quillon zm@example.org", f"Quillon {body} zm@example.org", *[body] * 30]
+    docs = documents(spark, texts)
+    found = {row.term: row.disclosure for row in disclosures(docs).collect()}
+    assert [found.get("zorvath"), found["quillon"]] == pytest.approx([1, 1])
+    assert [row.text for row in sorted(sanitise(docs).collect())[:2]] == [
+        f"[REMOVED] {body} [REMOVED] [EMAIL]",
+        f"[REMOVED] {body} [EMAIL]",
+    ]
+
+
+def test_a_name_is_hidden_although_it_is_part_of_an_entity_or_touches_one(spark):
+    texts = ["Zorvath zorvath@example.org", "zorvath@example.org", "Quillon10.0.0.1", *["today"] * 29]
+    rows = sorted(sanitise(documents(spark, texts)).collect())
+    assert [row.text for row in rows[:3]] == ["[REMOVED] [EMAIL]", "[EMAIL]", "[REMOVED][IP]"]
+
+
+@pytest.mark.parametrize(("max_disclosure", "min_texts"), [(0.9, 1), (0.55, 1), (0.3, 2)])
+def test_hidden_terms_equal_those_of_scoring_every_pair(spark, max_disclosure, min_texts):
+    generator = random.Random(1)
+    names, addresses = [f"w{no:x}" for no in range(256)], [f"{no}@example.org" for no in range(40)]
+    drawn = [
+        (set(generator.choices(names, [1 / no**2 for no in range(4, 260)], k=60)), generator.sample(addresses, count))
+        for count in generator.choices([0, 0, 1, 3], k=60)
+    ]
+    drawn += drawn[:15]
+    alone = Counter(value for terms, entities in drawn for value in [*terms, *entities])
+    both, texts = (Counter(pair for doc in docs for pair in product(*doc)) for docs in (drawn, drawn[:60]))
+    expected = {
+        term
+        for (term, entity), count in both.items()
+        if texts[term, entity] >= min_texts
+        and 1 + math.log(count / alone[term], len(drawn) / alone[entity]) > max_disclosure
+    }
+    originals = [" ".join([*sorted(terms), *entities]) for terms, entities in drawn]
+    rows = sorted(sanitise(documents(spark, originals), max_disclosure, min_texts=min_texts).collect())
+    assert expected
+    for (terms, entities), text, row in zip(drawn, originals, rows, strict=True):
+        hidden = {text[span.start : span.end] for span in row.pii_spans if span.kind == "term"}
+        assert hidden == (terms & expected if entities else set())
+
+
+def test_every_name_of_a_long_directory_is_hidden(spark):
+    directory = " ".join([*(f"name{no}" for no in range(20_000)), *(f"{no}@example.org" for no in range(20_000))])
+    row = min(sanitise(documents(spark, [directory, "today"])).collect())
+    assert Counter(row.text.split()) == {"[REMOVED]": 20_000, "[EMAIL]": 20_000}
+
+
 def test_terms_can_be_hidden_in_documents_without_entities(spark, letters):
     docs = letters.union(documents(spark, ["Zorvath again"]))
     assert "Zorvath again" in [row.text for row in sanitise(docs, 0.8).collect()]
