@@ -8,7 +8,6 @@ word moves the remaining ones to a neighbour.
 import math
 from bisect import bisect
 from collections.abc import Sequence
-from difflib import SequenceMatcher
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -81,9 +80,10 @@ def scan_licenses(
     exclusive), the place of its ``template`` among ``templates``, that template's ``label``, and their
     ``similarity``: twice the words that align, divided by the words of both.
 
-    Names are found wherever their words stand in a row. For a notice, diagonals at most ``max_drift``
-    apart are merged into a band, and every span in it that reaches ``min_similarity`` is a match. Matches of
-    one notice never overlap; those of different templates may, and are all listed.
+    Names are found wherever their words stand in a row. For a notice, diagonals are merged into a band if
+    they are at most ``max_drift`` apart, or as far as the longest insertion that ``min_similarity`` allows.
+    Every span around them that reaches ``min_similarity`` is a match. Matches of one notice never overlap;
+    those of different templates may, and are all listed.
 
     A null or empty text has no words, a long one is scanned whole, and repeated rows get the same result.
     Other columns pass through, and no rows give no rows.
@@ -107,7 +107,9 @@ def _prepare(template: Template, min_similarity: float, max_drift: int) -> _Rule
         raise ValueError(f"the template for {template.label!r} has no words")
     if len(words) < NOTICE_WORDS:
         return _Rule(template.label, words, min(_NAME_GRAM, len(words)), 1.0, 0)
-    return _Rule(template.label, words, _NOTICE_GRAM, min_similarity, max_drift)
+    rule = _Rule(template.label, words, _NOTICE_GRAM, min_similarity, max_drift)
+    # The votes before and after a long insertion must count together, as neither may be enough alone.
+    return rule._replace(max_drift=max(max_drift, rule.reach))
 
 
 def _gram_hashes(lengths: Sequence[int], words: list[bytes]) -> list[np.ndarray]:
@@ -178,15 +180,15 @@ def _notice_spans(rule: _Rule, words: list[bytes], bands: list[dict]) -> list[_S
     Stray votes can stretch a band over several notices, or a whole book. An alignment therefore takes only
     the words within reach of its diagonal, and its cost depends on the template alone.
     """
-    voted = ((-own["votes"], own["diagonal"], band["low"], band["high"]) for band in bands for own in band["diagonals"])
+    voted = ((-own["votes"], own["diagonal"]) for band in bands for own in band["diagonals"])
     spans, tried = [], set()
-    for _, diagonal, low, high in sorted(voted):
+    for _, diagonal in sorted(voted):
         middle = diagonal + len(rule.words) // 2
         place = bisect(spans, middle, key=itemgetter(0))
         free_from = spans[place - 1][1] if place else 0
         free_to = spans[place][0] if place < len(spans) else len(words)
-        origin = max(max(diagonal - rule.reach, low) - rule.max_drift, free_from)
-        limit = min(min(diagonal + rule.reach, high) + len(rule.words) + rule.max_drift, free_to)
+        origin = max(diagonal - rule.reach, free_from)
+        limit = min(diagonal + len(rule.words) + rule.reach, free_to)
         is_taken = place > 0 and middle < free_from
         if is_taken or (origin, limit) in tried or not rule.may_match(words[origin:limit]):
             continue
@@ -198,14 +200,26 @@ def _notice_spans(rule: _Rule, words: list[bytes], bands: list[dict]) -> list[_S
 
 
 def _best_span(template: list[bytes], words: list[bytes]) -> _Span:
-    """The range of ``words`` that is most like ``template``. Stray equal words at either end are left out."""
-    blocks = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()[:-1]
+    """The range of ``words`` that is most like ``template``. Stray equal words at either end are left out.
+
+    The words that align are a longest common subsequence, so a piece of a neighbouring copy cannot mislead.
+    It is counted with one bit per template word (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004).
+    """
+    masks, all_bits = {}, (1 << len(template)) - 1
+    for place, word in enumerate(template):
+        masks[word] = masks.get(word, 0) | 1 << place
+    shared = [(place, masks[word]) for place, word in enumerate(words) if word in masks]
     best = 0, 0, 0.0
-    for place, opening in enumerate(blocks):
-        aligned = 0
-        for closing in blocks[place:]:
-            aligned, end = aligned + closing.size, closing.b + closing.size
-            similarity = 2 * aligned / (len(template) + end - opening.b)
+    for opening, (first, _) in enumerate(shared):
+        unaligned = all_bits
+        for last, mask in shared[opening:]:
+            hits = unaligned & mask
+            unaligned = ((unaligned + hits) | (unaligned - hits)) & all_bits
+            aligned = len(template) - unaligned.bit_count()
+            similarity = 2 * aligned / (len(template) + last + 1 - first)
             if similarity > best[2]:
-                best = opening.b, end, similarity
+                best = first, last + 1, similarity
+        # No later start aligns more words than this one did.
+        if 2 * aligned / (len(template) + aligned) <= best[2]:
+            break
     return best

@@ -59,6 +59,24 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark):
     assert [match[:2] for match in doubled] == [(0, 40), (40, 80)]
 
 
+def test_a_notice_is_found_across_any_insertion_that_the_similarity_allows(spark):
+    words, lengths = NOTICES[0].text.replace("/", " ").split(), (9, 20, 33)
+    texts = [" ".join([*words[:33], prose(7, length), *words[33:]]) for length in (*lengths, 34)]
+    *found, too_long = matches(spark, texts, NOTICES[:1])
+    for length, own in zip(lengths, found, strict=True):
+        assert [match[:2] + (match.similarity,) for match in own] == [(0, 67 + length, 134 / (134 + length))]
+    assert too_long == []
+
+
+def test_votes_on_both_sides_of_a_long_insertion_count_together(spark):
+    words = prose(8, 40).split()
+    # Only the first and the last seven words stay in a row: four votes each, where five are needed.
+    inserted = {7: 1, 10: 1, 13: 1, 16: 1, 19: 10, 22: 1, 25: 1, 28: 1, 31: 1, 33: 1}
+    text = " ".join("new " * inserted.get(place, 0) + word for place, word in enumerate(words))
+    [found] = matches(spark, [text], [Template("own", " ".join(words))])
+    assert [match[:2] + (match.similarity,) for match in found] == [(0, 59, 80 / 99)]
+
+
 def test_every_notice_of_a_band_is_found(spark):
     words = prose(4, 40).split()
     edited = [*words[:15], "new", *words[15:30], *words[31:]]
