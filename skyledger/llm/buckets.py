@@ -34,7 +34,7 @@ def unite_buckets(members: DataFrame, verifier: Verifier, block_rows: int = BLOC
     exactly those that testing every pair of every bucket would give.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("load").alias("bucket_load"))
-    with SavedCopy(join_lookup(members, sizes.where("members > 1").drop("members"), ["bucket"])) as shared:
+    with SavedCopy(_join_buckets(members, sizes.where("members > 1").drop("members"))) as shared:
         tile = F.xxhash64("bucket", _block(F.ceil(F.col("bucket_load") / block_rows)))
         own_blocks = shared.withColumns({"tile": tile, "side": F.col("node"), "component": F.col("node")})
         within_blocks = unite(_spanning_links(own_blocks, verifier))
@@ -45,6 +45,15 @@ def unite_buckets(members: DataFrame, verifier: Verifier, block_rows: int = BLOC
             return unite(links.unionByName(_spanning_links(_open_tiles(labelled, block_rows), verifier)))
 
 
+def _join_buckets(members: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``members`` with the summary of their bucket, always by a shuffle.
+
+    A node is a member of many buckets, but Spark sizes exploded or well-compressed rows as if it were in
+    one. It would broadcast millions of them.
+    """
+    return join_lookup(members, summaries.hint("merge"), ["bucket"])
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
@@ -59,7 +68,7 @@ def _open_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     block, partner = F.col("block"), F.col("partner")
     partners = F.sequence(F.lit(0), stray_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1)
     return (
-        join_lookup(members, mains, ["bucket"])
+        _join_buckets(members, mains)
         .where(stray_blocks > 0)
         .withColumn("block", F.when(is_main, stray_blocks + _block(main_blocks)).otherwise(_block(stray_blocks)))
         .withColumn("partner", F.explode(partners))

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from skyledger.llm import queries, simhash
+from skyledger.llm import buckets, queries, simhash
+from skyledger.sources.scratch import SavedCopy
 from tests.llm.corpus import documents, has_clashes_intact, lowest_linked, odd_rows, prose, table
 
 
@@ -88,6 +89,21 @@ def test_texts_are_shuffled_only_once(spark, tiny_dir, configure, capsys):
     assert capsys.readouterr().out.count("Exchange") == texts_and_keys
 
 
+def test_the_many_keys_of_each_fingerprint_are_never_broadcast(spark, monkeypatch, capsys):
+    plans = []
+
+    def explain_and_save(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return SavedCopy(rows)
+
+    monkeypatch.setattr(buckets, "SavedCopy", explain_and_save)
+    groups = simhash.near_duplicate_groups(documents(spark, [prose(seed % 3, 50) for seed in range(6)]))
+    assert sorted(row.component_id for row in groups.collect()) == [0, 0, 1, 1, 2, 2]
+    exploding = [plan for plan in plans if "Generate" in plan]
+    assert exploding and not any("Broadcast" in plan for plan in exploding)
+
+
 def test_odd_rows_are_grouped(odd_docs):
     groups = simhash.near_duplicate_groups(odd_docs).collect()
     assert len(groups) == len(odd_rows())
