@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from skyledger.functions.columns import evaluated_once
 from skyledger.llm.batches import decoded, slices, text_function
 from skyledger.llm.entities import Entity, find_entities
 from skyledger.llm.frames import attach, document_key
+from skyledger.llm.words import hash_each, plain_words
 from skyledger.operators.grouping import join_lookup
 from skyledger.sources.scratch import SavedCopy
 
@@ -36,6 +38,9 @@ _WORD = re.compile(r"[^\W_]+")
 _STEM_CHARS = 3
 _COUNTED_TERMS = 500_000
 
+# A Bloom filter of 16 MB at most. A fuller one lets more terms through to the exact join, and loses none.
+_MAX_FILTER_CELLS = 1 << 21
+
 
 class _Span(NamedTuple):
     kind: str
@@ -72,9 +77,9 @@ def sanitise(
     """
     holders = SavedCopy(_with_entities(docs, True)).rows
     exposed = docs if everywhere else holders
-    listed = exposed.select(document_key().alias("key"), _list_terms().alias("terms"))
-    terms = listed.select("key", F.explode_outer("terms").alias("term"))
     with _revealing_terms(docs, holders, max_disclosure, min_texts) as hidden:
+        listed = exposed.select(document_key().alias("key"), _list_suspects(hidden).alias("terms"))
+        terms = listed.select("key", F.explode_outer("terms").alias("term"))
         to_hide = SavedCopy(terms.join(hidden, "term", "semi").groupBy("key").agg(F.collect_set("term").alias("terms")))
 
     rewrite = text_function(_rewrite, f"struct<text: string, spans: {_SPANS}>")
@@ -95,6 +100,26 @@ def _list_terms() -> Column:
     return text_function(lambda text: list(_terms(text)), "array<string>")("text")
 
 
+def _list_suspects(hidden: DataFrame) -> Column:
+    """A text's terms that may be ``hidden``, by a Bloom filter, so that its many others are never shuffled.
+
+    A term's hash picks one cell of 64 bits, and three bits within it.
+    """
+    cells = np.zeros(min(hidden.count() + 1, _MAX_FILTER_CELLS), np.uint64)
+    cell = F.shiftrightunsigned(F.xxhash64("term"), 18) % len(cells)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(term), {shift}) & 63))" for shift in (0, 6, 12)))
+    filled = hidden.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+
+    def suspects(text: str) -> list[str]:
+        terms = list(_terms(text))
+        hashes = hash_each(map(str.encode, terms))
+        wanted = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
+        return [terms[place] for place in np.flatnonzero(cells[(hashes >> 18) % len(cells)] & wanted == wanted)]
+
+    return text_function(suspects, "array<string>")("text")
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     return docs.groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text"))
 
@@ -158,8 +183,15 @@ def _stem(word: str) -> str | None:
 
 
 def _terms(text: str) -> set[str]:
-    words = set(map(str.lower, _WORD.findall(_blanked(text, find_entities(text)))))
-    return words.union(filter(None, map(_stem, words)))
+    # Splitting at ASCII separators is far faster than the pattern, which only the other words still need.
+    joined = b" ".join(set(plain_words(_blanked(text, find_entities(text))))).decode()
+    words = set(joined.split(" ") if joined else ())
+    if not joined.isascii():
+        others = [word for word in words if not word.isascii()]
+        words.difference_update(others)
+        words.update(map(str.lower, _WORD.findall(" ".join(others))))
+    words.update([f"{word[:_STEM_CHARS]}*" for word in words if len(word) > _STEM_CHARS])
+    return words
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,28 @@ def plain_spans(text):
     return sorted(((kind, *m.span()) for kind, m in matches if is_valid(kind, m[0])), key=lambda span: span[1])
 
 
+def plain_term_spans(texts):
+    """The spans of each text's words that disclose over 90 % of any entity, by scoring every pair."""
+    words, alone, both = {}, Counter(), Counter()
+    for doc_id, text in texts.items():
+        entities = find_entities(text)
+        for _, start, end, _ in entities:
+            text = text[:start] + " " * (end - start) + text[end:]
+        words[doc_id] = [(word[0].lower(), *word.span()) for word in re.finditer(r"[^\W_]+", text)]
+        terms, values = {word[0] for word in words[doc_id]}, {entity.value for entity in entities}
+        alone.update(terms | values)
+        both.update(product(terms, values))
+    revealing = {
+        term
+        for (term, entity), count in both.items()
+        if 1 + math.log(count / alone[term], len(texts) / alone[entity]) > 0.9
+    }
+    return {
+        doc_id: [f"term:{start}:{end}" for term, start, end in found if term in revealing]
+        for doc_id, found in words.items()
+    }
+
+
 @pytest.fixture(scope="module")
 def letters(spark):
     """Two letters of one person, whose name occurs nowhere else, in a corpus of 32."""
@@ -160,13 +182,22 @@ def test_the_query_reports_every_plain_span(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
     rows = queries.personal_data(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.n_term for row in rows)
+    term_spans = plain_term_spans(texts)
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("term:")) == listed
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        assert spans or not row.spans
+        assert [span for span in row.spans.split(",") if span.startswith("term:")] == term_spans[row.doc_id]
+
+
+def test_the_query_hides_a_revealing_name_in_a_document_without_an_entity(spark, tmp_path):
+    texts = ["Ask ZORVÄTH—today", *["Zorväth zm@example.org"] * 9, *["ask today"] * 90]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.personal_data(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == ["term:4:11", *["term:0:7,email:8:22"] * 9, *[""] * 90]
+    assert rows[0].sanitised_sha256 == hashlib.sha256("Ask [REMOVED]—today".encode()).hexdigest()
 
 
 def test_odd_rows_without_personal_data_are_unchanged(odd_docs):
