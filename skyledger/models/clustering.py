@@ -1,4 +1,4 @@
-"""k-means over all rows, run by MLlib until it has converged."""
+"""k-means over all rows, run until it has converged: by MLlib, or region by region if there are many centres."""
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -6,7 +6,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models import SEED
+from skyledger.models import SEED, regional_k_means
+
+# MLlib compares every row with every centre, in one Spark job for each of hundreds of steps.
+_MAX_MLLIB_CLUSTERS = 256
 
 
 def k_means(
@@ -21,6 +24,9 @@ def k_means(
     if lowest == highest:
         # MLlib needs two different points.
         return [np.array(lowest)] if lowest else [], rows.withColumn("cluster", F.lit(0))
+    if clusters > _MAX_MLLIB_CLUSTERS:
+        centres = regional_k_means.fit(rows, point, clusters, tolerance, range(SEED, SEED + starts), seeding_steps)
+        return list(centres), rows.withColumn("cluster", regional_k_means.nearest_centre(point, centres))
     vectors = rows.withColumn("features", array_to_vector(point))
     estimator = KMeans(k=clusters, tol=tolerance, initSteps=seeding_steps, maxIter=2**31 - 1, predictionCol="cluster")
     models = (estimator.setSeed(SEED + start).fit(vectors) for start in range(starts))

@@ -36,26 +36,28 @@ def flight_paths(reports: DataFrame) -> SavedCopy:
     is_flown = F.col("step_km") * 1000 <= tracks.seconds_between(F.col("previous"), fix) * MAX_VELOCITY
     ends = F.when(is_flown, F.array(F.col("previous").dropFields("on_ground"), fix))
     with SavedCopy(tracks.leg_fixes(reports).where("continues_leg").select(*leg, ends.alias("ends"))) as steps:
-        fixes = steps.select(*leg, F.explode_outer("ends").alias("fix"))
-        time, due, before, after = F.col("fix.time_position"), F.col("due"), F.col("before"), F.col("after")
-        moments = (F.min(time) + (F.max(time) - F.min(time)) * number / (WAYPOINTS - 1) for number in range(WAYPOINTS))
-        share = F.try_divide(due - before["time_position"], tracks.seconds_between(before, after))
-        position = F.array(*geo.cartesian_km(F.col("position")))
-        waypoints = (F.max(F.when(F.col("waypoint") == number, position)) for number in range(WAYPOINTS))
+        first, last = F.min(F.col("ends")[0]["time_position"]), F.max(F.col("ends")[1]["time_position"])
+        moments = [(first + (last - first) * no / (WAYPOINTS - 1)).alias(f"due_{no}") for no in range(WAYPOINTS)]
+        dues = [F.col(f"due_{no}") for no in range(WAYPOINTS)]
+        positions = [F.col(f"position_{no}") for no in range(WAYPOINTS)]
+        path = F.array(*(F.array(*geo.cartesian_km(position)) for position in positions))
         return SavedCopy(
-            join_lookup(fixes, fixes.groupBy(*leg).agg(F.array(*moments).alias("moments")), leg)
-            .select(*leg, "fix", F.posexplode("moments").alias("waypoint", "due"))
-            .groupBy(*leg, "waypoint", due)
-            .agg(
-                F.max(F.when(time <= due, F.col("fix"))).alias("before"),
-                F.min(F.when(time >= due, F.col("fix"))).alias("after"),
-            )
-            .withColumn("position", geo.interpolate(before, after, F.coalesce(share, F.lit(0.0))))
-            .groupBy(*leg)
-            .agg(F.when(F.count(due) > 0, F.array(*waypoints)).alias("path"))
+            join_lookup(steps, steps.groupBy(*leg).agg(*moments), leg)
+            .groupBy(*leg, *dues)
+            .agg(*(_position_at(due).alias(f"position_{no}") for no, due in enumerate(dues)))
+            .select(*leg, F.when(dues[0].isNotNull(), path).alias("path"))
         )
 
 
+def _position_at(due: Column) -> Column:
+    """An aggregate over a flight's steps: its position at ``due``, between the nearest of their ``ends``."""
+    start, end = F.col("ends")[0], F.col("ends")[1]
+    before = F.max(F.when(end["time_position"] <= due, end).when(start["time_position"] <= due, start))
+    after = F.min(F.when(start["time_position"] >= due, start).when(end["time_position"] >= due, end))
+    share = F.try_divide(due - before["time_position"], tracks.seconds_between(before, after))
+    return geo.interpolate(before, after, F.coalesce(share, F.lit(0.0)))
+
+
 def _shape(path: Column) -> Column:
     """A path as numbers that are the same in both directions, and close for close paths.
 

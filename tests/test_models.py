@@ -6,9 +6,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.functions.times import to_epoch
-from skyledger.models import faults
+from skyledger.models import clustering, faults, regional_k_means
 from skyledger.models.corridors import air_corridors
 from skyledger.models.phases import MEASURES, flight_phases
 from skyledger.queries import estimates, movement
@@ -157,6 +158,34 @@ def test_corridors_tell_shapes_apart_but_not_directions(spark):
     ]
 
 
+def test_many_centres_settle_over_all_rows_without_a_job_for_every_step(spark, monkeypatch):
+    monkeypatch.setattr(regional_k_means, "REGION_ROWS", 2000)
+    monkeypatch.delattr(clustering, "KMeans")
+    points = np.random.default_rng(1).uniform(-1000, 1000, (5000, 3))
+    points = np.vstack([points, points[:500], np.zeros((3000, 3))])
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y", "z"]))
+    centres, clustered = clustering.k_means(rows, F.array("x", "y", "z"), 300, 1e-6)
+    found = clustered.toArrow().to_pandas()
+    distances = np.linalg.norm(found[["x", "y", "z"]].to_numpy()[:, None] - np.array(centres), axis=2)
+    assert (len(centres), len(found)) == (300, len(points))
+    assert list(found.cluster) == list(distances.argmin(axis=1))
+    assert found.groupby("cluster").mean().to_numpy() == pytest.approx(np.array(centres), abs=1e-5)
+
+
+def test_many_centres_are_no_more_than_the_different_points(spark):
+    rows = spark.range(600).select((F.col("id") % 3 / 7).alias("x"))
+    centres, clustered = clustering.k_means(rows, F.array("x"), 300, 1e-6, starts=2)
+    assert sorted(np.ravel(centres)) == pytest.approx([0, 1 / 7, 2 / 7])
+    assert values(clustered.groupBy("cluster").count(), "count") == [200] * 3
+
+
+def test_the_pruned_search_finds_the_nearest_of_all_centres():
+    centres, points = np.random.default_rng(2).standard_cauchy((2, 1500, 4))
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    labels, nearest = regional_k_means.CentreIndex(centres).nearest(points)
+    assert list(labels) == list(distances.argmin(axis=1)) and nearest == pytest.approx(distances.min(axis=1))
+
+
 def test_readings_that_do_not_fit_together_are_faults(spark, data_dir):
     profile = faults.learn_normal_readings(read_dataset(spark, data_dir, "state_vectors"))
     # Made-up faults, each within the fixed limits of cleaning.
