personal_data: keep rows without a partner out of the shuffles

Symptom: Sanitising shuffled about twice the size of its input.
Evidence: Of 195 MB shuffled for 0.10 GB, 114 MB were all texts going to a join that adds something to under a quarter of them, and 66 MB were terms and term counts, many of which can never be paired.
Fix: Filter before these joins with the existing Bloom filter of 16 MB at most, now a class of its own. Texts with nothing to hide stay in place, and terms that meet no entity or are too common for any are dropped early. The joins stay exact.
Effect: at 0.6 GB of input CPU 667 -> 659 s, shuffle 0.31 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 3.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 128 -> 119 MB; at 6 GB of input CPU 4687 -> 4371 s, shuffle 9.27 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 25.38 -> 32.19 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 407 -> 143 MB; with hot keys, at 0.6 GB of input CPU 360 -> 375 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 283 -> 77 MB.

@@ -12,6 +12,7 @@ A term is a lower-cased run of letters and digits outside the entities. Its gene
 import re
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
 from skyledger.llm.batches import decoded, slices, text_function
+from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.entities import Entity, find_entities
 from skyledger.llm.frames import attach, document_key
 from skyledger.llm.words import hash_each, plain_words
@@ -38,9 +40,6 @@ _WORD = re.compile(r"[^\W_]+")
 _STEM_CHARS = 3
 _COUNTED_TERMS = 500_000
 
-# A Bloom filter of 16 MB at most. A fuller one lets more terms through to the exact join, and loses none.
-_MAX_FILTER_CELLS = 1 << 21
-
 
 class _Span(NamedTuple):
     kind: str
@@ -57,8 +56,12 @@ def disclosures(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     mentioned only once; more spare words that are merely rare. An entity that is in every document carries no
     information, and its disclosure is null.
     """
-    with SavedCopy(_distinct_texts(_with_entities(docs, True))) as texts, SavedCopy(_mentions(texts)) as mentions:
-        return SavedCopy(_disclosures(docs, texts, mentions, min_texts)).rows
+    with (
+        SavedCopy(_distinct_texts(_with_entities(docs, True))) as texts,
+        SavedCopy(_mentions(texts)) as mentions,
+        _disclosures(docs, texts, mentions, min_texts) as found,
+    ):
+        return SavedCopy(found).rows
 
 
 def sanitise(
@@ -83,7 +86,7 @@ def sanitise(
         to_hide = SavedCopy(terms.join(hidden, "term", "semi").groupBy("key").agg(F.collect_set("term").alias("terms")))
 
     rewrite = text_function(_rewrite, f"struct<text: string, spans: {_SPANS}>")
-    rewritten = attach(exposed, document_key(), to_hide.rows, "pii_spans")
+    rewritten = _with_terms_to_hide(exposed, to_hide.rows, "pii_spans")
     rewritten = rewritten.withColumn("pii_spans", evaluated_once(rewrite("text", "pii_spans")))
     text = F.when(F.isnotnull("text"), F.col("pii_spans.text"))
     sanitised = rewritten.withColumns({"text": text, "pii_spans": F.col("pii_spans.spans")})
@@ -96,32 +99,31 @@ def _with_entities(docs: DataFrame, wanted: bool) -> DataFrame:
     return docs.where(text_function(lambda text: bool(find_entities(text)) == wanted, "boolean")("text"))
 
 
+def _with_terms_to_hide(docs: DataFrame, to_hide: DataFrame, name: str) -> DataFrame:
+    """``docs`` with their terms ``to_hide`` as ``name``, or null. Only texts that may have some are shuffled."""
+    affected, others = BloomFilter(to_hide, F.col("key.text_hash")).split(docs, document_key()["text_hash"])
+    unaffected = others.withColumn(name, F.lit(None).cast("array<string>"))
+    return attach(affected, document_key(), to_hide, name).union(unaffected)
+
+
 def _list_terms() -> Column:
     return text_function(lambda text: list(_terms(text)), "array<string>")("text")
 
 
 def _list_suspects(hidden: DataFrame) -> Column:
-    """A text's terms that may be ``hidden``, by a Bloom filter, so that its many others are never shuffled.
-
-    A term's hash picks one cell of 64 bits, and three bits within it.
-    """
-    cells = np.zeros(min(hidden.count() + 1, _MAX_FILTER_CELLS), np.uint64)
-    cell = F.shiftrightunsigned(F.xxhash64("term"), 18) % len(cells)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(term), {shift}) & 63))" for shift in (0, 6, 12)))
-    filled = hidden.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    """A text's terms that may be ``hidden``, by a Bloom filter, so that its many others are never shuffled."""
+    known = BloomFilter(hidden, F.xxhash64("term"), per_cell=1)
 
     def suspects(text: str) -> list[str]:
         terms = list(_terms(text))
-        hashes = hash_each(map(str.encode, terms))
-        wanted = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63) | 1 << (hashes >> 12 & 63)
-        return [terms[place] for place in np.flatnonzero(cells[(hashes >> 18) % len(cells)] & wanted == wanted)]
+        return [terms[place] for place in np.flatnonzero(known.passes(hash_each(map(str.encode, terms))))]
 
     return text_function(suspects, "array<string>")("text")
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return docs.groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.groupBy("text").agg(F.count("*").alias("copies"))
+    return texts.withColumns({"text_hash": F.xxhash64("text"), "terms": _list_terms()})
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -143,17 +145,22 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, max_disclosure: float,
     """
     with SavedCopy(_distinct_texts(holders)) as texts:
         alike = _mentions(texts).groupBy("text_hash", "copies", "entity_docs", "company")
-        with SavedCopy(alike.agg(F.min("entity").alias("entity"))) as mentions:
-            return SavedCopy(_disclosures(docs, texts, mentions, min_texts, max_disclosure).select("term").distinct())
+        with (
+            SavedCopy(alike.agg(F.min("entity").alias("entity"))) as mentions,
+            _disclosures(docs, texts, mentions, min_texts, max_disclosure) as found,
+        ):
+            return SavedCopy(found.select("term").distinct())
 
 
+@contextmanager
 def _disclosures(
     docs: DataFrame, texts: DataFrame, mentions: DataFrame, min_texts: int, above: float | None = None
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The disclosures of all terms of ``texts`` about their ``mentions``, or only those ``above`` a value.
 
     No pair is in more documents than its entity. A term that is too common to get ``above`` even then is
-    not paired, which changes no result.
+    not paired, and the counts of a term that none of ``texts`` holds are not shuffled. Neither changes a result.
+    The rows can be read only inside the ``with`` block.
     """
     information = F.log2(docs.count() / F.col("entity_docs"))
 
@@ -163,19 +170,26 @@ def _disclosures(
     def is_wanted(shared_docs: str) -> Column:
         return F.lit(True) if above is None else F.try_divide(bits(shared_docs), information) > above
 
+    listed = texts.select("text_hash", F.explode_outer("terms").alias("term"))
     partial_counts = docs.select("text").mapInArrow(_count_terms, "term string, docs long")
-    term_counts = partial_counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
-    listed = texts.select("text_hash", _list_terms().alias("terms"))
-    terms = join_lookup(listed.select("text_hash", F.explode_outer("terms").alias("term")), term_counts, ["term"])
-    return (
-        terms.join(mentions, "text_hash")
-        .where(is_wanted("entity_docs"))
-        .groupBy("entity", "term", "entity_docs", "term_docs")
-        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= min_texts) & is_wanted("both_docs"))
-        .withColumn("bits", bits("both_docs"))
-        .select("entity", "term", "bits", F.try_divide("bits", information).alias("disclosure"))
-    )
+    needed_counts, _ = BloomFilter(listed, F.xxhash64("term")).split(partial_counts, F.xxhash64("term"))
+    counts = needed_counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
+    if above is not None:
+        # The threshold, solved for the term's documents. One more allows for rounding.
+        most_docs = F.col("entity_docs") * F.pow(2.0, (1 - above) * information) + 1
+        counts = counts.where(F.col("term_docs") <= mentions.agg(F.max(most_docs)).scalar())
+    with SavedCopy(counts) as term_counts:
+        candidates, _ = BloomFilter(term_counts, F.xxhash64("term")).split(listed, F.xxhash64("term"))
+        yield (
+            join_lookup(candidates, term_counts, ["term"])
+            .join(mentions, "text_hash")
+            .where(is_wanted("entity_docs"))
+            .groupBy("entity", "term", "entity_docs", "term_docs")
+            .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
+            .where((F.col("texts") >= min_texts) & is_wanted("both_docs"))
+            .withColumn("bits", bits("both_docs"))
+            .select("entity", "term", "bits", F.try_divide("bits", information).alias("disclosure"))
+        )
 
 
 def _stem(word: str) -> str | None:

@@ -17,6 +17,7 @@ from skyledger.llm import queries
 from skyledger.llm.entities import find_entities
 from skyledger.llm.sanitise import disclosures, sanitise
 from tests.llm.corpus import documents, has_clashes_intact, odd_rows, prose
+from tests.measuring import work_of
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -171,6 +172,29 @@ def test_terms_can_be_hidden_in_documents_without_entities(spark, letters):
     assert "[REMOVED] again" in [row.text for row in sanitise(docs, 0.8, everywhere=True).collect()]
 
 
+def test_texts_with_nothing_to_hide_and_their_terms_are_not_shuffled(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    generator = random.Random(1)
+    harmless = [generator.randbytes(800).hex(" ", 8).translate(str.maketrans("01234", "ghijk")) for _ in range(1000)]
+    harmless = [text for text in harmless if not find_entities(text)]
+    documents(spark, ["Zorvath zm@example.org", *harmless]).write.parquet(f"{tmp_path}/docs")
+    with work_of(spark) as work:
+        rows = sorted(sanitise(spark.read.parquet(f"{tmp_path}/docs"), everywhere=True).collect())
+    assert [row.text for row in rows] == ["[REMOVED] [EMAIL]", *harmless]
+    assert 0 < work.bytes_shuffled < sum(map(len, harmless)) / 10
+
+
+@pytest.mark.parametrize("max_cells", [1, 1000])
+def test_null_and_repeated_rows_are_each_sanitised_once_however_full_the_filters(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("skyledger.llm.bloom._MAX_CELLS", max_cells)
+    named = [(doc_id, "Zorvath zm@example.org", "[REMOVED] [EMAIL]") for doc_id in (1, 1, None)]
+    named += [(no, f"{no:03x}name {no}@example.org today", "[REMOVED] [EMAIL] today") for no in range(300)]
+    plain = [(doc_id, text, text) for doc_id in (1, 1, None) for text in (None, "", "today", "a rare word")]
+    docs = spark.createDataFrame(named + plain, "doc_id long, text string, expected string")
+    rows = sanitise(docs, everywhere=True).collect()
+    assert Counter(row[:3] for row in rows) == Counter((doc_id, text, text) for doc_id, _, text in named + plain)
+
+
 def test_overlapping_entities_are_all_listed_and_an_entity_in_every_text_reveals_nothing(spark):
     texts = [f"😀 call +4222222222222@example.org {ending}" for ending in ("now", "soon")]
     row = min(sanitise(documents(spark, texts)).collect())
