@@ -12,6 +12,7 @@ from skyledger.plans.medallion import MedallionRun, Settings, account_for_snapsh
 from skyledger.plans.runs import RetryPolicy, RunLog, StageFailed
 from skyledger.sources.warehouse import embedded_warehouse
 from tests.builders import NOON, NOW, data_files, frame, payload, report, snapshot, snapshots, values
+from tests.measuring import work_of
 
 BODIES = [
     payload(report("a"), report("b"), report("c", origin_country="Ébor")),
@@ -141,3 +142,29 @@ def test_a_replay_changes_only_its_span_and_leaves_bronze_alone(spark, lake):
     assert values(lake.silver.read(), "snapshot_id") == values(lake.gold.read(), "snapshot_id") == [1, 3, 4]
     assert lake.quarantine.read().isEmpty()
     assert data_files(lake.bronze.path) == bronze_files
+
+
+def store_gold(lake, ids_by_day: list[list[int | None]]) -> None:
+    days = ((NOON.date() + timedelta(days=no), ids) for no, ids in enumerate(ids_by_day))
+    rows = [{"snapshot_id": snapshot_id, "ingest_date": day} for day, ids in days for snapshot_id in ids]
+    lake.gold.append(frame(lake.spark, lake.gold.schema, rows))
+
+
+def test_days_that_are_redone_whole_are_read_only_once(spark, lake):
+    store_gold(lake, [[1, 2] * 100, [3] * 100])
+    with work_of(spark) as work:
+        layers.remove_snapshots(lake.gold, frame(spark, "snapshot_id long", [(1,), (2,), (3,)]))
+    assert work.rows_read == 300
+    assert lake.gold.read().isEmpty()
+
+
+@pytest.mark.parametrize("span", [Span(), Span(2, 4)])
+def test_snapshots_that_are_not_redone_keep_their_rows_even_repeated_or_null(spark, lake, span):
+    store_gold(lake, [[5], [1, 1, 2], [3, 3], [4, None]])
+    untouched = data_files(f"{lake.gold.path}/ingest_date={NOON.date()}")
+    layers.remove_snapshots(lake.gold, frame(spark, "snapshot_id long", []), span)
+    assert lake.gold.read().count() == 8
+
+    layers.remove_snapshots(lake.gold, frame(spark, "snapshot_id long", [(2,), (2,), (3,), (4,)]), span)
+    assert values(lake.gold.read(), "snapshot_id") == [None, 1, 1, 5]
+    assert data_files(f"{lake.gold.path}/ingest_date={NOON.date()}") == untouched
