@@ -10,6 +10,7 @@ from skyledger.functions.numbers import nan_to_null
 from skyledger.operators.grouping import join_lookup
 from skyledger.schemas import DATE, DOUBLE, LONG, SILVER, SILVER_COLUMNS, TEXT, WINDOW_METRICS, only, schema
 from skyledger.sources.csv_layers import CSV_DIALECT, CsvLayer, read_csv_layer
+from skyledger.sources.scratch import SavedCopy
 from skyledger.sources.table import Layout, Table
 
 SILVER_EXPORT = only(SILVER, *SILVER_COLUMNS)
@@ -70,21 +71,25 @@ class DailyCsv:
         """Replace the output of each feed and date in ``runs`` with the ``rows`` of its last snapshot.
 
         ``runs`` has ``snapshot_id``, ``feed`` and ``written_at``. A last run without rows leaves its
-        day only a header, and a run older than the one that a day holds is skipped.
+        day only a header, and a run older than the one that a day holds is skipped. Both inputs are read once.
         """
         self._table.create()
-        arriving = last_runs(runs)
-        self._runs.upsert(arriving, self._runs.partitions_of(arriving), ["feed", "run_date"], ["snapshot_id"])
-        due = self.runs().join(runs, "snapshot_id", "left_semi").withColumn("feed_folder", _folder_name(F.col("feed")))
         values = rows.select("snapshot_id", *(_as_written(field).alias(field.name) for field in self._columns))
-        self._table.overwrite(join_lookup(values, due, ["snapshot_id"]))
-
-        # Spark writes no file for no rows, so the header of an empty day is written as its only row.
+        with SavedCopy(runs.select("snapshot_id", "feed", "written_at").hint("rebalance")) as listed:
+            arriving = last_runs(listed)
+            self._runs.upsert(arriving, self._runs.partitions_of(arriving), ["feed", "run_date"], ["snapshot_id"])
+            due = self.runs().join(listed, "snapshot_id", "left_semi")
+            due = due.withColumn("feed_folder", _folder_name(F.col("feed")))
+            with SavedCopy(join_lookup(values, due, ["snapshot_id"])) as exported:
+                self._table.overwrite(exported)
+                self._write_headers(due.join(exported.select("snapshot_id").distinct(), "snapshot_id", "left_anti"))
+
+    def _write_headers(self, empty_days: DataFrame) -> None:
+        """Spark writes no file for no rows, so the header of an empty day is written as its only row."""
         names = ["feed", *self._columns.names]
         as_text = schema(schema(**dict.fromkeys(names, TEXT)), _FOLDERS)
-        headers = due.join(rows.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
         headless = replace(self._table, schema=as_text, options={**CSV_OPTIONS, "header": "false"})
-        headless.overwrite(headers.withColumns({name: F.lit(name) for name in names}))
+        headless.overwrite(empty_days.withColumns({name: F.lit(name) for name in names}))
 
     def runs(self) -> DataFrame:
         """The ``snapshot_id`` that the output of each ``feed`` and ``run_date`` holds."""

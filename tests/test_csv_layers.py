@@ -1,6 +1,7 @@
 """CSV layers on their way out of the job, and back in to the gate and the loader. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.cli import main
@@ -10,7 +11,9 @@ from skyledger.plans.lake import Lake
 from skyledger.plans.layers import gate_files
 from skyledger.plans.medallion import MedallionRun, Settings
 from skyledger.sources.daily_csv import GOLD_EXPORT, SILVER_EXPORT, DailyCsv, open_csv
+from skyledger.sources.table import save_result
 from tests.builders import NOON, NOON_EPOCH, NOW, frame, payload, report, snapshot, values
+from tests.measuring import work_of
 
 
 def test_an_older_run_cannot_replace_a_newer_one_even_if_that_was_empty(spark, tmp_path):
@@ -24,6 +27,36 @@ def test_an_older_run_cannot_replace_a_newer_one_even_if_that_was_empty(spark, t
     assert [run(9, "nine"), run(2, "two"), run(10), run(9, "nine")] == [["nine"], ["nine"], [], []]
 
 
+def test_an_export_reads_its_runs_and_its_rows_once(spark, tmp_path):
+    runs_read = spark.sparkContext.accumulator(0)
+
+    def run(snapshot_id: int) -> tuple:
+        runs_read.add(1)
+        return snapshot_id, "north", NOON
+
+    listing = schemas.only(schemas.SILVER_FILES, "snapshot_id", "feed", "written_at")
+    runs = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 2).map(run), listing)
+    rows = spark.range(10_000).select((F.col("id") % 100).alias("snapshot_id"), F.hex("id").alias("icao24"))
+    stored = save_result(rows, f"{tmp_path}/rows")
+    export = DailyCsv(spark, f"{tmp_path}/csv", schemas.only(schemas.SILVER, "icao24"))
+    with work_of(spark) as work:
+        export.write(runs, stored)
+    assert (runs_read.value, work.rows_read // 10_000) == (100, 1)
+    assert values(export.read(), "icao24") == values(stored.where("snapshot_id = 99"), "icao24")
+
+
+def test_an_export_copes_with_null_repeated_and_empty_runs(spark, tmp_path):
+    listed = [(1, "north"), (1, "north"), (1, "south"), (None, "north"), (None, "east"), (2, "west"), (3, "blank")]
+    runs = frame(spark, schemas.SILVER_FILES, [(*run, NOON) for run in listed])
+    rows = frame(spark, "snapshot_id long, icao24 string", [(1, "a"), (1, "a"), (None, "b"), (3, None), (3, "")])
+    export = DailyCsv(spark, str(tmp_path), schemas.only(schemas.SILVER, "icao24"))
+    for arriving in (runs, runs.limit(0)):
+        export.write(arriving, rows)
+        assert values(export.read(), "feed", "icao24") == sorted([("blank", None), ("north", "a"), ("south", "a")] * 2)
+    [file] = tmp_path.glob("*/feed_folder=west/*.csv")
+    assert file.read_text() == "feed,icao24\n"
+
+
 def test_files_are_gated_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "north"
     folder.mkdir()
